@@ -69,8 +69,13 @@ def _merge_neighbours(pieces: DataFrame, keys: Sequence[str], state: Sequence[st
     for name in state:
         breaks |= ~F.col(name).eqNullSafe(F.lag(name).over(order))
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marks = {
+        "_break_unix": F.when(breaks, F.col("start_unix")),
+        "_has_previous": gap.isNotNull(),
+        "next_unix": F.coalesce("next_unix", F.lead("start_unix").over(order)),
+    }
     return (
-        pieces.withColumns({"_break_unix": F.when(breaks, F.col("start_unix")), "_has_previous": gap.isNotNull()})
+        pieces.withColumns(marks)
         .withColumn("start_unix", F.max("_break_unix").over(so_far))
         .groupBy(*keys, "_scope", "start_unix", *state)
         .agg(

@@ -48,8 +48,9 @@ def decode_updates(updates: DataFrame) -> DataFrame:
     """
     decoded = _parse(updates, "body", record(PATCH, _id=record(**{"$oid": TEXT})))
     oid = F.col("_fields._id.`$oid`")
+    supplied = F.json_object_keys("body")
     patch = [
-        F.expr(f"IF(_raw.{_field(name)} IS NULL, NULL, struct(_fields.{_field(name)} AS value)) AS {name}")
+        F.when(F.array_contains(supplied, _field(name)), F.expr(f"struct(_fields.{_field(name)} AS value)")).alias(name)
         for name in PATCH.names
     ]
     reason = F.when(F.isnull("_fields"), "malformed").when(oid.isNull(), "no_id")
