@@ -1,16 +1,18 @@
 """Strict JSON on top of ``from_json``.
 
-On its own ``from_json`` ignores text after the object, turns any value into a string on request and
-cannot tell an absent field from a null one. So documents are parsed inside an envelope, which trailing
-text breaks, and with variant leaves, which keep their JSON type until it has been checked.
+On its own ``from_json`` ignores text after the object, and turns any value into a string where the schema
+asks for one. So documents are parsed inside an envelope, which trailing text breaks, and types that are in
+doubt are settled by reading the values as variants.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from railgauge.functions.basics import Source, column
-from railgauge.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, record
+from railgauge.schemas import BOOLEAN, DOUBLE, LONG, TEXT, record
 
 _PARSER_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -18,12 +20,15 @@ _PARSER_OPTIONS = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
-# How ``schema_of_variant`` must describe a value for it to have each declared type.
-_TYPE_TESTS = {TEXT: "= 'STRING'", INT: "= 'BIGINT'", LONG: "= 'BIGINT'", DOUBLE: "RLIKE '^(BIGINT|DOUBLE|DECIMAL)'"}
+# How ``schema_of_variant`` describes the values that each type accepts.
+_TYPE_TESTS = {TEXT: "= 'STRING'", LONG: "= 'BIGINT'", DOUBLE: "RLIKE '^(BIGINT|DOUBLE|DECIMAL)'"}
 
 
 def parse_object(text: Source, schema: StructType) -> Column:
-    """The fields of a text that is exactly one JSON object with the nesting of ``schema``, else null."""
+    """The fields of a text that is exactly one JSON object that fits ``schema``, else null.
+
+    Text fields fit any value. Use ``has_mistyped_text`` to rule that out.
+    """
     wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}'))
     envelope = F.from_json(wrapped, record(documents=ArrayType(schema), closed=BOOLEAN, corrupt=TEXT), _PARSER_OPTIONS)
 
@@ -36,33 +41,31 @@ def parse_object(text: Source, schema: StructType) -> Column:
 
 def is_object(text: Source) -> Column:
     """Whether the text is exactly one JSON object, whatever it holds."""
-    return parse_object(text, record(anything=VariantType())).isNotNull()
+    return parse_object(text, record(anything=TEXT)).isNotNull()
 
 
-def with_variant_leaves(kind: DataType) -> DataType:
-    """``kind`` with its nesting kept and a variant in place of every scalar."""
-    if isinstance(kind, StructType):
-        return record(**{field.name: with_variant_leaves(field.dataType) for field in kind})
-    if isinstance(kind, ArrayType):
-        return ArrayType(with_variant_leaves(kind.elementType))
-    return VariantType()
-
+def has_mistyped_text(text: Source, schema: StructType) -> Column:
+    """Whether a field that ``schema`` declares as text holds anything but a JSON string or null.
 
-def typed(path: str, kind: DataType) -> Column:
-    """The variant leaves under the SQL ``path`` as ``kind``. A leaf of another JSON type becomes null."""
-    return F.expr(_typed_sql(path, kind))
+    A pattern clears nearly all documents: it finds any key that is, or with its escapes could be, the name
+    of such a field and that has another kind of value. Only documents with one are parsed a second time.
+    """
+    names = "|".join(map(re.escape, sorted(_text_field_names(schema))))
+    in_doubt = column(text).rlike(rf'"(?:{names}|[\w$]*+\\u[^"]*+)"\s*+:\s*+[^"n]')
+    variants = F.from_json(text, _with_variant_leaves(schema))
+    return F.when(in_doubt, F.exists(F.array(variants), lambda fields: _mistyped(fields, schema))).eqNullSafe(True)
 
 
-def lost_a_value(path: str, typed_path: str, kind: DataType) -> Column:
-    """Whether ``typed`` turned any non-null leaf under ``path`` into a null under ``typed_path``."""
-    return F.expr(_lost_sql(path, typed_path, kind))
+def typed(path: str, kind: DataType) -> Column:
+    """The variant at the SQL ``path`` as ``kind``, or null if it has another JSON type. An integer is a double too."""
+    return F.expr(f"IF(schema_of_variant({path}) {_TYPE_TESTS[kind]}, try_cast({path} AS {kind.simpleString()}), NULL)")
 
 
 def json_type(value: Source) -> Column:
     """The JSON type of a variant: ``string``, ``boolean``, ``null``, ``object``, ``array`` or ``number``."""
-    family = F.lower(F.substring_index(F.schema_of_variant(column(value)), "<", 1))
-    named_alike = family.isin("string", "boolean", "object", "array")
-    return F.when(named_alike, family).when(family == "void", "null").otherwise("number")
+    family = F.substring_index(F.schema_of_variant(column(value)), "<", 1)
+    names = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'OBJECT', 'object', 'ARRAY', 'array')")
+    return F.coalesce(names[family], F.lit("number"))
 
 
 def to_object(*fields: Source) -> Column:
@@ -70,19 +73,28 @@ def to_object(*fields: Source) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "true", "timeZone": "UTC"})
 
 
-def _typed_sql(path: str, kind: DataType) -> str:
-    if isinstance(kind, StructType):
-        fields = ", ".join(f"'{field.name}', {_typed_sql(f'{path}.`{field.name}`', field.dataType)}" for field in kind)
-        return f"IF({path} IS NULL, NULL, named_struct({fields}))"
+def _text_field_names(kind: DataType) -> set[str]:
     if isinstance(kind, ArrayType):
-        return f"transform({path}, item -> {_typed_sql('item', kind.elementType)})"
-    return f"IF(schema_of_variant({path}) {_TYPE_TESTS[kind]}, try_cast({path} AS {kind.simpleString()}), NULL)"
+        return _text_field_names(kind.elementType)
+    if isinstance(kind, StructType):
+        return set().union(*[{field.name} if field.dataType == TEXT else _text_field_names(field.dataType) for field in kind])
+    return set()
 
 
-def _lost_sql(path: str, typed_path: str, kind: DataType) -> str:
+def _with_variant_leaves(kind: DataType) -> DataType:
+    if isinstance(kind, ArrayType):
+        return ArrayType(_with_variant_leaves(kind.elementType))
     if isinstance(kind, StructType):
-        return " OR ".join(_lost_sql(f"{path}.`{f.name}`", f"{typed_path}.`{f.name}`", f.dataType) for f in kind)
+        return record(**{field.name: _with_variant_leaves(field.dataType) for field in kind})
+    return VariantType()
+
+
+def _mistyped(value: Column, kind: DataType) -> Column:
     if isinstance(kind, ArrayType):
-        each = f"zip_with({path}, {typed_path}, (item, kept) -> {_lost_sql('item', 'kept', kind.elementType)})"
-        return f"coalesce(array_contains({each}, true), false)"
-    return f"({typed_path} IS NULL AND {path} IS NOT NULL AND NOT is_variant_null({path}))"
+        return F.exists(value, lambda element: _mistyped(element, kind.elementType))
+    texts = F.array(*[value[field.name] for field in kind if field.dataType == TEXT]).cast(ArrayType(VariantType()))
+    found = F.exists(texts, lambda leaf: ~F.schema_of_variant(leaf).isin("STRING", "VOID"))
+    for field in kind:
+        if _text_field_names(field.dataType):
+            found |= _mistyped(value[field.name], field.dataType)
+    return found

@@ -23,6 +23,11 @@ def status_flags(status: Source) -> dict[str, Column]:
     return {"delay": flag(status == DELAYS), "service_change": flag(status == SERVICE_CHANGE)}
 
 
+def cause_flags(text: Source) -> dict[str, Column]:
+    """One flag per cause. They may overlap, and they do not depend on the line being delayed."""
+    return {cause: mentions(text, word) for cause, word in CAUSE_KEYWORDS.items()}
+
+
 def service_state(status: Source) -> Column:
     """The status as one of ``STATES``; unknown and null ones are ``OTHER``."""
     status = column(status)

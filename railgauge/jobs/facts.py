@@ -61,7 +61,7 @@ def on_time(observations: DataFrame, allowed_seconds: int = HOUR) -> DataFrame:
 def repair_weather(observations: DataFrame, warehouse: Warehouse, allowed_seconds: int = HOUR) -> None:
     """Give stored facts the observation that belongs to them but was stored too late for their enrichment.
 
-    The affected buckets are found from the weather alone, and only their months of the fact table are
+    The affected buckets are found from the weather alone, and only their spans of the fact table are
     read. Only facts whose values change are written. Each change of observation is recorded once in
     ``weather_repair_log``, so a second repair adds nothing to either table.
     """

@@ -2,33 +2,29 @@
 
 A *board* is a snapshot with its entries turned into parallel arrays, one per entry column. Each array is
 computed before the snapshots are deduplicated and is dropped by the optimizer unless something reads it.
-A report on statuses therefore never reads the notices, and one on causes shuffles only their flags.
+A report on statuses therefore never reads the notices, and one on causes does not shuffle the long
+descriptions of planned work.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgauge.functions.status import delay_text, status_flags
-from railgauge.functions.text import mentions
+from railgauge.functions.status import cause_flags, delay_text, status_flags
 from railgauge.functions.times import floor_to
 from railgauge.operators.dedupe import first_per_key
-from railgauge.settings import CAUSE_KEYWORDS, HOUR
+from railgauge.settings import HOUR
 from railgauge.sources.inputs import read_table
 
-_ARRAYS = {name: f"_each_{name}" for name in ("line", "status", "raw_text", "delay_text", *CAUSE_KEYWORDS)}
+_ARRAYS = {name: f"_each_{name}" for name in ("line", "status", "raw_text", "delay_text")}
 
 
 def as_boards(snapshots: DataFrame) -> DataFrame:
     """Replace ``lines`` by the arrays of a board."""
-
-    def mentioning(word: str) -> Column:
-        return F.transform(_ARRAYS["delay_text"], lambda text: mentions(text, word))
-
-    arrays = {_ARRAYS[name]: F.col(f"lines.{name}") for name in ("line", "status", "raw_text")}
-    arrays[_ARRAYS["delay_text"]] = F.zip_with("lines.status", "lines.raw_text", delay_text)
-    arrays["_first_unnamed"] = F.array_position(F.transform("lines.line", F.isnull), True)
-    causes = {_ARRAYS[cause]: mentioning(word) for cause, word in CAUSE_KEYWORDS.items()}
-    return snapshots.withColumns(arrays).withColumns(causes).drop("lines")
+    return snapshots.select(
+        *[name for name in snapshots.columns if name != "lines"],
+        *[F.expr(f"lines.{name} AS {_ARRAYS[name]}") for name in ("line", "status", "raw_text")],
+        F.zip_with("lines.status", "lines.raw_text", delay_text).alias(_ARRAYS["delay_text"]),
+    )
 
 
 def without_notices(snapshots: DataFrame) -> DataFrame:
@@ -52,16 +48,18 @@ def entries(boards: DataFrame) -> DataFrame:
 
     ``first_of_line`` is false for an entry whose line, which may be null, was already on the same board.
     """
-    shared = [name for name in boards.columns if name not in (*_ARRAYS.values(), "_first_unnamed")]
-    first_position = f"coalesce(array_position({_ARRAYS['line']}, line), _first_unnamed)"
-    rows = boards.select("*", F.posexplode(_ARRAYS["line"]).alias("_index", "line")).selectExpr(
-        *shared,
+    names = _ARRAYS["line"]
+    # Joining an array skips its nulls unless it is given a stand-in, which shows whether it has any.
+    earlier = f"slice({names}, 1, _index)"
+    first_unnamed = f"array_join({earlier}, '') = array_join({earlier}, '', '?')"
+    rows = boards.select("*", F.posexplode(names).alias("_index", "line")).selectExpr(
+        *[name for name in boards.columns if name not in _ARRAYS.values()],
         "_index + 1 AS entry_no",
         "line",
         *[f"{array}[_index] AS {name}" for name, array in _ARRAYS.items() if name != "line"],
-        f"{first_position} = _index + 1 AS first_of_line",
+        f"IF(line IS NULL, {first_unnamed}, array_position({names}, line) = _index + 1) AS first_of_line",
     )
-    return rows.withColumns(status_flags("status"))
+    return rows.withColumns(status_flags("status") | cause_flags("delay_text"))
 
 
 def board_readings(boards: DataFrame) -> DataFrame:

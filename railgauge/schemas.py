@@ -81,7 +81,7 @@ BUCKET_MATCH = record(observation_id=LONG, timestamp_unix_weather=LONG, raining=
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, the columns that identify a row, and the epoch that picks its month partition."""
+    """A table's columns, the columns that identify a row, and the epoch that picks its year partition."""
 
     schema: T.StructType
     key: tuple[str, ...] = ()

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,13 +32,17 @@ def encode_enriched(rows: DataFrame) -> DataFrame:
 
 def decode_snapshots(messages: DataFrame) -> DataFrame:
     """Add the snapshot that each raw message holds, and a ``reject_reason``: ``malformed`` or ``no_time``."""
-    return _decode_timed(messages, SNAPSHOT, "timestamp_unix", SNAPSHOT.names)
+    return _parse(messages, "msg_value", SNAPSHOT).selectExpr(*messages.columns, *_unpacked(SNAPSHOT, "timestamp_unix"))
 
 
 def decode_enriched(messages: DataFrame) -> DataFrame:
-    """Add the fact that each processed message holds, its sources' ids, and a ``reject_reason`` as above."""
-    names = [*FACT.names, "oid", "observation_id"]
-    return _decode_timed(messages, record(FACT_CORE, _STORAGE_IDS), "timestamp_unix_status", names, _WEATHER_DETAILS)
+    """Add the fact that each processed message holds, its sources' ids, and a ``reject_reason`` as above.
+
+    Not every producer sends the place, the extras and the id of the observation, so they never reject a message.
+    """
+    decoded = _parse(messages, "msg_value", record(FACT_CORE, _STORAGE_IDS), optional=_WEATHER_DETAILS.names)
+    details = [f"try_cast(_fields.{field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in _WEATHER_DETAILS]
+    return decoded.selectExpr(*messages.columns, "_fields.oid", *details, *_unpacked(FACT_CORE, "timestamp_unix_status"))
 
 
 def decode_updates(updates: DataFrame) -> DataFrame:
@@ -65,29 +69,17 @@ def _in_message(schema: StructType) -> StructType:
     return record(**{_field(field.name): field.dataType for field in schema})
 
 
-def _encoded(names: Sequence[str]):
+def _encoded(names: Sequence[str]) -> Column:
     return json.to_object(*[F.expr(f"{name} AS {_field(name)}") for name in names])
 
 
-def _decode_timed(
-    messages: DataFrame, checked: StructType, time: str, names: Sequence[str], unchecked: StructType = record()
-) -> DataFrame:
+def _unpacked(schema: StructType, time: str) -> list[str]:
     reason = f"CASE WHEN _fields IS NULL THEN 'malformed' WHEN _fields.{time} IS NULL THEN 'no_time' END"
-    return _parse(messages, "msg_value", checked, unchecked).selectExpr(
-        *messages.columns, *[f"_fields.{_field(name)} AS {name}" for name in names], f"{reason} AS reject_reason"
-    )
+    return [*[f"_fields.{_field(name)} AS {name}" for name in schema.names], f"{reason} AS reject_reason"]
 
 
-def _parse(rows: DataFrame, text: str, checked: StructType, unchecked: StructType = record()) -> DataFrame:
-    """Add ``_raw``, the fields as variants, and ``_fields``, their typed form or null for a malformed text.
-
-    A ``checked`` field of the wrong type makes the text malformed. An ``unchecked`` one just reads as null.
-    """
-    schema = _in_message(record(checked, unchecked))
-    sound = ~json.lost_a_value("_raw", "_typed", _in_message(checked))
-    return (
-        use_all_cores(rows)
-        .withColumn("_raw", evaluated_once(json.parse_object(text, json.with_variant_leaves(schema))))
-        .withColumn("_typed", evaluated_once(json.typed("_raw", schema)))
-        .withColumn("_fields", evaluated_once(F.when(sound, F.col("_typed"))))
-    )
+def _parse(rows: DataFrame, text: str, schema: StructType, optional: Sequence[str] = ()) -> DataFrame:
+    """Add ``_fields``, which is null for a malformed text. The ``optional`` fields may hold anything and come as text."""
+    declared = _in_message(schema)
+    fields = json.parse_object(text, record(declared, **dict.fromkeys(optional, TEXT)))
+    return use_all_cores(rows).withColumn("_fields", evaluated_once(F.when(~json.has_mistyped_text(text, declared), fields)))

@@ -2,7 +2,7 @@
 
 A table is a folder of loads, and a load is one ordinary Spark write::
 
-    delay_facts/load=00000003-append-<name>/month=201805/part-....parquet
+    delay_facts/load=00000003-append-<name>/year=2018/part-....parquet
 
 A load is written under a hidden name and renamed when it is complete, so readers see all of it or none.
 Nothing is ever deleted: a ``replace`` load merely hides the ones before it. A table has one writer at a time.
@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.functions.times import local_date
@@ -55,12 +55,12 @@ class Table:
     def read(self, before: str | None = None, near: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were ``before`` the load of that name was written.
 
-        With ``near``, only the months that occur in that DataFrame's time column are scanned.
+        With ``near``, the scan skips what lies outside the spans of time that occur in that DataFrame.
         """
         loads = self._visible_loads(before)
-        wanted = self._months_of(near) if loads and near is not None else F.lit(True)
+        wanted = self._spans_of(near) if loads and near is not None else F.lit(True)
         names, key = self.layout.schema.names, self.layout.key
-        rows = self._scan([load for load in loads if load.kind != "revise"]).where(wanted).select(names)
+        rows = self._scan([load for load in loads if load.kind != "revise"]).where(wanted).selectExpr(*names)
         if revisions := [load for load in loads if load.kind == "revise"]:
             revised = self._scan(revisions).where(wanted)
             if len(revisions) > 1:
@@ -107,18 +107,18 @@ class Table:
         if done := [load for load in loads if load.name == name]:
             return done[0]
         attempt = uuid.uuid4().hex
-        rows = rows.select(self.layout.schema.names)
-        if self.layout.time is None:
-            writer = rows.write
-        else:
-            # Rebalancing gathers small months into few files and splits a hot month over many tasks.
-            by_month = rows.withColumn("month", self._month()).hint("rebalance", "month")
-            writer = by_month.sortWithinPartitions("month", self.layout.time).write.partitionBy("month")
-        writer.parquet(f"{self.path}/_{attempt}")
+        self._writer(rows.selectExpr(*self.layout.schema.names)).parquet(f"{self.path}/_{attempt}")
         load = Load(loads[-1].number + 1 if loads else 0, kind, name or attempt)
         self._folder.rename_child(f"_{attempt}", load.folder)
         return load
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Rebalancing gathers a small load into few files and splits a large year over many tasks."""
+        if self.layout.time is None:
+            return rows.hint("rebalance").write
+        by_year = rows.withColumn("year", self._year()).hint("rebalance", "year")
+        return by_year.sortWithinPartitions("year", self.layout.time).write.partitionBy("year")
+
     def _visible_loads(self, before: str | None) -> list[Load]:
         visible = []
         for load in self.loads():
@@ -130,19 +130,21 @@ class Table:
         return visible
 
     def _scan(self, loads: Sequence[Load]) -> DataFrame:
-        schema = record(self.layout.schema, load=TEXT, month=INT)
+        schema = record(self.layout.schema, load=TEXT, year=INT)
         if not loads:
             return local_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*[f"{self.path}/{load.folder}" for load in loads])
 
-    def _month(self) -> Column:
-        """The UTC month as YYYYMM, and 0 for rows without a usable time."""
-        date = local_date(self.layout.time, "UTC")
-        return F.coalesce(F.year(date) * 100 + F.month(date), F.lit(0))
+    def _year(self) -> Column:
+        """The UTC year, and 0 for rows without a usable time."""
+        return F.coalesce(F.year(local_date(self.layout.time, "UTC")), F.lit(0))
 
-    def _months_of(self, rows: DataFrame) -> Column:
-        """A partition filter for the months in ``rows``. The calendar bounds how many there can be."""
-        if self.layout.time is None:
+    def _spans_of(self, rows: DataFrame) -> Column:
+        """A filter for the years in ``rows``, and for the span of each, by which row groups are skipped."""
+        time = self.layout.time
+        if time is None:
             return F.lit(True)
-        return F.col("month").isin(rows.agg(F.collect_set(self._month())).first()[0])
+        spans = rows.groupBy(self._year()).agg(F.min(time), F.max(time)).collect()
+        ranges = [f"{time} BETWEEN {first} AND {last}" for _, first, last in spans if first is not None]
+        return F.col("year").isin([year for year, *_ in spans]) & F.expr(" OR ".join([f"{time} IS NULL", *ranges]))

@@ -3,7 +3,7 @@
 import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,10 @@ class Topic(Table):
         """The topic as a stream from its start. A load always arrives within one batch."""
         return stream_parquet(self.spark, self.path, self.layout.schema)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Messages keep the files and the order that their sort gave them."""
+        return rows.write
+
     def _next_offset(self) -> int:
         for load in reversed(self.loads()):
             highest = self.read_loads(load).agg(F.max("msg_offset")).first()[0]
