@@ -42,7 +42,7 @@ def insert_facts(new_facts: DataFrame, warehouse: Warehouse) -> InsertReport:
 
 
 def catch_up(
-    messages: DataFrame, snapshots: DataFrame, warehouse: Warehouse, observations: DataFrame | None = None
+    messages: DataFrame, snapshots: DataFrame, observations: DataFrame | None, warehouse: Warehouse
 ) -> dict[str, InsertReport]:
     """Load the facts of the raw ``topic``, and then those that it missed from the snapshot ``store``."""
     published = accepted(decode_snapshots(messages)).select(*SNAPSHOT.names, "msg_offset")
@@ -93,9 +93,8 @@ def delay_facts_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_catch_up_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load facts from the raw topic and then from the store, and show which load inserted each."""
     warehouse = Warehouse.scratch(spark)
-    reports = catch_up(
-        read_table(spark, data_dir, "status_messages"), read_table(spark, data_dir, "status_snapshots"), warehouse
-    )
+    messages, snapshots = (read_table(spark, data_dir, name) for name in ("status_messages", "status_snapshots"))
+    reports = catch_up(messages, snapshots, None, warehouse)
     from_topic, from_store = (
         warehouse.table("delay_facts").read_loads(report.load).withColumn("loaded_from", F.lit(source))
         for source, report in reports.items()

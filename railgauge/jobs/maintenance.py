@@ -1,5 +1,7 @@
 """Upkeep of the snapshot store: recomputing epochs, applying corrections and archiving."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,12 +42,18 @@ def backfill_epochs(snapshots: DataFrame, warehouse: Warehouse) -> None:
     warehouse.table("status_snapshots").replace(recomputed)
 
 
-def apply_corrections(snapshots: DataFrame, updates: DataFrame, warehouse: Warehouse, upsert: bool = False) -> None:
-    """Write a new version of the store with the corrections applied in order of issue.
+def update_snapshots(snapshots: DataFrame, updates: DataFrame, warehouse: Warehouse) -> None:
+    """Write a new version of the store with the corrections applied in order of issue, adding no row."""
+    _apply_corrections(snapshots, updates, warehouse, upsert=False)
 
-    With ``upsert`` a correction for an unknown id adds a snapshot. Unusable corrections are quarantined,
-    and ``correction_log`` lists each snapshot that a usable one reached.
-    """
+
+def upsert_snapshots(snapshots: DataFrame, updates: DataFrame, warehouse: Warehouse) -> None:
+    """Write a new version of the store with the corrections merged in. One for an unknown id adds a snapshot."""
+    _apply_corrections(snapshots, updates, warehouse, upsert=True)
+
+
+def _apply_corrections(snapshots: DataFrame, updates: DataFrame, warehouse: Warehouse, upsert: bool) -> None:
+    """Unusable corrections are quarantined, and ``correction_log`` lists each snapshot that a usable one reached."""
     with cached(decode_updates(updates)) as decoded:
         warehouse.quarantine("snapshot_updates", decoded)
         patches = fold_patches(accepted(decoded), "oid", "update_id", PATCH.names)
@@ -99,12 +107,12 @@ def epoch_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_keyed_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the corrections to the snapshots that they name, adding none, and return the new store."""
-    return _corrected_store(spark, data_dir, upsert=False).drop("outcome")
+    return _corrected_store(spark, data_dir, update_snapshots).drop("outcome")
 
 
 def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the corrections into the store, inserting unknown ids, and return the new store."""
-    return _corrected_store(spark, data_dir, upsert=True)
+    return _corrected_store(spark, data_dir, upsert_snapshots)
 
 
 def snapshot_archive_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,10 +122,10 @@ def snapshot_archive_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_inventory(warehouse.table("snapshot_archive").read())
 
 
-def _corrected_store(spark: SparkSession, data_dir: str, upsert: bool) -> DataFrame:
+def _corrected_store(spark: SparkSession, data_dir: str, correct: Callable[..., None]) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     snapshots, updates = (read_table(spark, data_dir, name) for name in ("status_snapshots", "snapshot_updates"))
-    apply_corrections(snapshots, updates, warehouse, upsert)
+    correct(snapshots, updates, warehouse)
     counts = {"entry_count": entry_count(), "delayed_entries": delayed_entries()}
     stored = warehouse.table("status_snapshots").read().withColumns(counts).drop("lines")
     logged = stored.join(warehouse.table("correction_log").read(), "oid", "left")

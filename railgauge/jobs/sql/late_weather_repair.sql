@@ -1,6 +1,6 @@
 WITH on_time AS (
     SELECT * FROM {{timed_weather}}
-    WHERE epoch(stored_at) - time_unix <= 3600
+    WHERE epoch_us(stored_at) <= (time_unix + 3600) * 1000000
     QUALIFY row_number() OVER (PARTITION BY bucket ORDER BY time_unix, observation_id) = 1
 )
 SELECT line, timestamp_unix_status, on_time.observation_id AS old_observation_id,

@@ -18,6 +18,9 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.session.timeZone": "UTC",
         # Recording a Python call site for each column costs several JVM calls per expression.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # With isolation each stream gets its own class loader, and compiles all generated code afresh.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName("railgauge").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
