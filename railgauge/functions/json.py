@@ -20,6 +20,9 @@ _PARSER_OPTIONS = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# A letter, an underscore or a dollar sign that is written as an escape.
+_ESCAPED_NAME_CHARACTER = r"\\u00(?:24|[4-7])"
+
 # How ``schema_of_variant`` describes the values that each type accepts.
 _TYPE_TESTS = {TEXT: "= 'STRING'", LONG: "= 'BIGINT'", DOUBLE: "RLIKE '^(BIGINT|DOUBLE|DECIMAL)'"}
 
@@ -47,11 +50,12 @@ def is_object(text: Source) -> Column:
 def has_mistyped_text(text: Source, schema: StructType) -> Column:
     """Whether a field that ``schema`` declares as text holds anything but a JSON string or null.
 
-    A pattern clears nearly all documents: it finds any key that is, or with its escapes could be, the name
-    of such a field and that has another kind of value. Only documents with one are parsed a second time.
+    Quick searches clear nearly all documents. They look for the name of such a field before another kind of
+    value, and for escapes that could hide a name. Only documents with a hit are parsed a second time. Each
+    name has its own pattern, because one that starts with a literal is searched for several times faster.
     """
-    names = "|".join(map(re.escape, sorted(_text_field_names(schema))))
-    in_doubt = column(text).rlike(rf'"(?:{names}|[\w$]*+\\u[^"]*+)"\s*+:\s*+[^"n]')
+    patterns = [rf'"{re.escape(name)}"\s*+:\s*+[^"n]' for name in sorted(_text_field_names(schema))]
+    in_doubt = F.greatest(*[column(text).rlike(pattern) for pattern in (*patterns, _ESCAPED_NAME_CHARACTER)])
     variants = F.from_json(text, _with_variant_leaves(schema))
     return F.when(in_doubt, F.exists(F.array(variants), lambda fields: _mistyped(fields, schema))).eqNullSafe(True)
 

@@ -8,6 +8,9 @@ from railgauge.functions.basics import Source, flag
 _TAG = "<[^>]*>"
 _ENTITY = "&[A-Za-z0-9#]+;"
 
+# Any run of white space but a single plain space, which is by far the commonest and needs no replacing.
+_UNTIDY_SPACE = r"[ \t\r\n\xA0](?:[ \t\r\n\xA0]+|(?<! ))"
+
 # The HTML entities that are decoded. The ampersand comes last, so that nothing is decoded twice.
 _DECODED_ENTITIES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
 
@@ -22,7 +25,7 @@ def plain_text(html: Source) -> Column:
     text = F.regexp_replace(html, _TAG, " ")
     for entity, character in _DECODED_ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
-    return F.trim(F.regexp_replace(text, r"[ \t\r\n\xA0]+", " "))
+    return F.trim(F.regexp_replace(text, _UNTIDY_SPACE, " "))
 
 
 def terms(html: Source, shortest: int = 3) -> Column:

@@ -38,33 +38,27 @@ def local_date(epoch: Source, zone: str = TIME_ZONE) -> Column:
     return wall_clock(epoch, zone).cast("date")
 
 
-def local_hour(epoch: Source, zone: str = TIME_ZONE) -> Column:
-    """The hour of the day in ``zone``, from 0 to 23."""
-    return F.hour(wall_clock(epoch, zone))
-
-
-def iso_weekday(epoch: Source, zone: str = TIME_ZONE) -> Column:
-    """The day of the week in ``zone``, from 1 for Monday to 7 for Sunday."""
-    return F.weekday(local_date(epoch, zone)) + 1
-
-
-def is_weekend(epoch: Source, zone: str = TIME_ZONE) -> Column:
-    """Whether it is Saturday or Sunday in ``zone``."""
-    return iso_weekday(epoch, zone) >= 6
-
-
-def is_rush_hour(epoch: Source, zone: str = TIME_ZONE) -> Column:
-    """Whether it is the morning or evening peak of a working day in ``zone``."""
-    return ~is_weekend(epoch, zone) & local_hour(epoch, zone).isin(*RUSH_HOURS)
+def local_calendar(epoch: Source, zone: str = TIME_ZONE) -> dict[str, Column]:
+    """The date, hour and weekday (1 for Monday) in ``zone``, and whether it is the weekend, the rush or the night."""
+    wall = wall_clock(epoch, zone)
+    hour, weekday = F.hour(wall), F.weekday(wall) + 1
+    return {
+        "local_date": wall.cast("date"),
+        "local_hour": hour,
+        "iso_weekday": weekday,
+        "weekend": weekday >= 6,
+        "rush_hour": (weekday < 6) & hour.isin(*RUSH_HOURS),
+        "night": hour < 5,
+    }
 
 
 def zoned_text(epoch: Source, zone: str = TIME_ZONE) -> Column:
     """Local time with its offset, such as ``2018-11-04T01:30:00-05:00``."""
     wall = wall_clock(epoch, zone)
-    offset = F.timestamp_diff("MINUTE", wall_clock(epoch, "UTC"), wall)
+    offset = ((F.unix_seconds(F.from_utc_timestamp(instant(epoch), zone)) - column(epoch)) / 60).cast("int")
     sign = F.when(offset < 0, "-").otherwise("+")
-    distance = F.format_string("%02d:%02d", F.floor(F.abs(offset) / 60), F.abs(offset) % 60)
-    return F.concat(F.translate(wall.cast("string"), " ", "T"), sign, distance)
+    hours, minutes = (F.lpad(part.cast("string"), 2, "0") for part in (F.floor(F.abs(offset) / 60), F.abs(offset) % 60))
+    return F.concat(F.overlay(wall.cast("string"), F.lit("T"), 11), sign, hours, F.lit(":"), minutes)
 
 
 def parse_clock(text: Source) -> Column:

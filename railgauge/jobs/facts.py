@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.plans.facts import FACT_SUMMARY, facts
-from railgauge.plans.weather import BUCKET, bucketed_weather, earliest_in_bucket, load_stores
+from railgauge.plans.weather import BUCKET, bucket_ends, bucketed_weather, earliest_in_bucket, load_stores
 from railgauge.schemas import FACT, SNAPSHOT
 from railgauge.session import cached
 from railgauge.settings import HOUR
@@ -76,7 +76,7 @@ def repair_weather(observations: DataFrame, warehouse: Warehouse, allowed_second
         .withColumns({"old_raining": F.coalesce("old_raining", F.lit(0)), "new_raining": F.col("new.raining")})
     )
     with cached(changes):
-        stored = table.read(near=changes.select(F.col(BUCKET).alias("timestamp_unix_status")))
+        stored = table.read(near=bucket_ends(changes, "timestamp_unix_status"))
         with cached(stored.join(changes, BUCKET)) as affected:
             outdated = affected.where(~F.struct(*weather_columns).eqNullSafe(F.col("new")))
             table.revise(outdated.drop(*weather_columns).select("*", "new.*"))

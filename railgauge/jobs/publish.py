@@ -46,7 +46,7 @@ def publish(snapshots: DataFrame, cursor_log: DataFrame, warehouse: Warehouse) -
         pending = pending.join(topic.read_loads(*earlier).selectExpr("msg_key AS oid"), "oid", "left_anti")
         unsent = pending.count()
     if unsent:
-        topic.send(encode_snapshots(pending), ["timestamp_unix", "oid"], f"{run}-{len(earlier)}")
+        topic.send(encode_snapshots(pending.orderBy("timestamp_unix", "oid")), f"{run}-{len(earlier)}")
     if reached is None:
         return PublishReport(found, unsent, cursor)
 

@@ -2,21 +2,24 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.functions.status import service_state
 from railgauge.functions.text import terms
-from railgauge.functions.times import is_rush_hour, local_hour
-from railgauge.models.training import fit_on_tokens, held_out, tokens
+from railgauge.functions.times import local_calendar
+from railgauge.models.training import fit_on_tokens, held_out, ridge_regression, tokens
 from railgauge.operators.asof import asof_join
+from railgauge.operators.joins import null_safe_join
 from railgauge.operators.sequences import with_trailing_sums
 from railgauge.plans.episodes import episodes
 from railgauge.plans.readings import board_readings, boards, readings
 from railgauge.plans.weather import load_stores, weather_series
 from railgauge.session import materialize
-from railgauge.settings import CAUSE_KEYWORDS, HOUR, MAX_GAP_SECONDS, MINUTE, POLL_SECONDS
+from railgauge.settings import CAUSE_KEYWORDS, DELAYS, HOUR, MAX_GAP_SECONDS, MINUTE, POLL_SECONDS
+
+# What the nowcast knows about a line. Each takes few values, so their combinations do not grow with the data.
+SITUATION = ("line", "state", "recent_delays", "rush_hour", "night", "raining", *CAUSE_KEYWORDS)
 
 
 def nowcast(
@@ -25,39 +28,38 @@ def nowcast(
     """For each held-out reading, the probability that its line is delayed ``ahead_seconds`` later.
 
     The ``label`` is the line's first reading from then on, which may be ``slack_seconds`` late. The model is
-    a logistic regression on categories, so it is fitted on counts of their combinations, not on readings.
+    a logistic regression on the ``SITUATION``. It is fitted on counts and scores each situation once.
     """
-    now = board_readings(_with_latest_rain(boards(snapshots), observations))
-    now = with_trailing_sums(now, ["line"], "timestamp_unix", {"recent_delays": ("delay", HOUR)})
-    now = now.withColumn("target_unix", F.col("timestamp_unix") + ahead_seconds)
-    later = readings(snapshots).selectExpr("line", "timestamp_unix AS label_unix", "delay AS label")
-    labelled = asof_join(now, later, "target_unix", "label_unix", "forward", keys=["line"], tolerance=slack_seconds)
-
-    situation = tokens(
-        line="line",
-        state=service_state("status"),
-        recent_delays=F.floor(F.log2(F.col("recent_delays") + 1)),
-        rush_hour=is_rush_hour("target_unix"),
-        night=local_hour("target_unix") < 5,
-        raining="raining",
-        **{cause: cause for cause in CAUSE_KEYWORDS},
-    )
+    examples = materialize(_nowcast_examples(snapshots, observations, ahead_seconds, slack_seconds))
+    examples = examples.withColumn("held_out", held_out(examples.select("timestamp_unix").distinct(), "timestamp_unix"))
+
     # What starts a delay differs from what keeps one going, so each case gets weights of its own.
-    features = F.transform(situation, lambda token: F.concat_ws("|", F.col("delay").cast("string"), token))
-    inputs = ("line", "timestamp_unix", "target_unix", "status", "delay", "recent_delays", "raining", *CAUSE_KEYWORDS)
-    examples = materialize(labelled.where("label IS NOT NULL").select(*inputs, "label")).withColumn("tokens", features)
-
-    is_held_out = held_out(examples.select("timestamp_unix").distinct(), "timestamp_unix")
-    cells = materialize(examples.where(~is_held_out).groupBy("tokens", "label").count())
-    lowest, highest = cells.agg(F.min("label"), F.max("label")).first()
-    scored = examples.where(is_held_out)
-    if lowest == highest:
-        probability = F.lit(lowest).cast("double")
-    else:
-        regression = LogisticRegression(weightCol="count", regParam=1e-4, standardization=False, tol=1e-4)
-        scored = fit_on_tokens(cells, regression, vocabulary=2**12).transform(scored)
+    case = (F.col("state") == DELAYS).cast("string")
+    features = F.transform(tokens(*SITUATION), lambda token: F.concat_ws("|", case, token))
+    cells = materialize(examples.groupBy(*SITUATION, "label", "held_out").count().withColumn("tokens", features))
+    training, situations = cells.where("NOT held_out"), cells.where("held_out").dropDuplicates(SITUATION)
+
+    lowest, highest = training.agg(F.min("label"), F.max("label")).first()
+    probability = F.lit(lowest).cast("double")
+    if lowest != highest:
+        regression = LogisticRegression(weightCol="count", regParam=1e-4, standardization=False, tol=1e-4, maxIter=30)
+        situations = fit_on_tokens(training, regression, vocabulary=2**12).transform(situations)
         probability = vector_to_array("probability")[1]
-    return scored.select("line", "timestamp_unix", "label", probability.alias("probability"))
+    scores = situations.select(*SITUATION, probability.alias("probability"))
+    scored = null_safe_join(examples.where("held_out"), scores, SITUATION, "inner")
+    return scored.select("line", "timestamp_unix", "label", "probability")
+
+
+def _nowcast_examples(snapshots: DataFrame, observations: DataFrame, ahead: int, slack: int) -> DataFrame:
+    target = F.col("timestamp_unix") + ahead
+    known = _with_latest_rain(boards(snapshots), observations, "timestamp_unix").withColumns(local_calendar(target))
+    now = with_trailing_sums(board_readings(known), ["line"], "timestamp_unix", {"delays": ("delay", HOUR)})
+    described = now.withColumns(
+        {"target_unix": target, "state": service_state("status"), "recent_delays": F.floor(F.log2(F.col("delays") + 1))}
+    )
+    later = readings(snapshots).selectExpr("line", "timestamp_unix AS label_unix", "delay AS label")
+    labelled = asof_join(described, later, "target_unix", "label_unix", "forward", keys=["line"], tolerance=slack)
+    return labelled.where("label IS NOT NULL").select("timestamp_unix", *SITUATION, "label")
 
 
 def duration_forecasts(snapshots: DataFrame, observations: DataFrame, prior_episodes: float = 30) -> DataFrame:
@@ -67,12 +69,17 @@ def duration_forecasts(snapshots: DataFrame, observations: DataFrame, prior_epis
     weighs as much as ``prior_episodes`` episodes. Shifting it by the median residual aims it at the median
     duration, which is what minimises the absolute error.
     """
-    noticed = readings(snapshots).withColumn("opening", F.expr("IF(delay = 1, struct(timestamp_unix, delay_text), NULL)"))
+    noticed = readings(snapshots).withColumn("opening", F.struct("timestamp_unix", "delay_text"))
     found = _with_latest_rain(episodes(noticed, {"opening": F.min}), observations, "start_unix")
     wording = F.array_distinct(terms(F.coalesce("opening.delay_text", F.lit(""))))
-    features = F.concat(wording, tokens(line="line", rush_hour=is_rush_hour("start_unix"), raining="raining"))
     examples = materialize(
-        found.select("line", "start_unix", "duration_seconds", features.alias("tokens"), F.log("duration_seconds").alias("label"))
+        found.withColumns(local_calendar("start_unix")).select(
+            "line",
+            "start_unix",
+            "duration_seconds",
+            F.concat(wording, tokens("line", "rush_hour", "raining")).alias("tokens"),
+            F.log("duration_seconds").alias("label"),
+        )
     )
     examples = examples.withColumn("held_out", held_out(examples, "start_unix", "line"))
 
@@ -80,14 +87,14 @@ def duration_forecasts(snapshots: DataFrame, observations: DataFrame, prior_epis
     count, spread = training.agg(F.count("*"), F.stddev_pop("label")).first()
     predicted = F.lit(float(POLL_SECONDS))
     if count:
-        regression = LinearRegression(regParam=spread * prior_episodes / count, standardization=False, solver="normal")
+        regression = ridge_regression(prior_episodes, count, spread).setStandardization(False)
         model = fit_on_tokens(training, regression, vocabulary=2**10)
         shift = model.transform(training).agg(F.percentile_approx(F.col("label") - F.col("prediction"), 0.5)).first()[0]
         examples, predicted = model.transform(examples), F.greatest(predicted, F.exp(F.col("prediction") + shift))
     return examples.select("line", "start_unix", "held_out", "duration_seconds", predicted.alias("predicted_seconds"))
 
 
-def _with_latest_rain(rows: DataFrame, observations: DataFrame, time: str = "timestamp_unix") -> DataFrame:
+def _with_latest_rain(rows: DataFrame, observations: DataFrame, time: str) -> DataFrame:
     """Add ``raining`` from the latest recent observation. The bucket's observation could lie in the future."""
     rain = weather_series(observations).select("timestamp_unix_weather", "raining")
     return asof_join(rows, rain, time, "timestamp_unix_weather", "backward", tolerance=MAX_GAP_SECONDS)

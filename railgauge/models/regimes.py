@@ -1,13 +1,17 @@
-"""Kinds of weather, as a finer grouping for delay reports than rain or no rain."""
+"""Kinds of weather, as a finer grouping for delay reports than rain or no rain.
+
+K-means takes dozens of passes when it starts from random points. Here it starts from the clustering of a
+coarse histogram, which is nearly right, so that two or three passes over the observations finish the job.
+"""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from railgauge.models.training import fit_on_columns, standard_scores
+from railgauge.models.training import standard_scores
 from railgauge.plans.weather import weather_series
 from railgauge.session import materialize
 from railgauge.sources.inputs import read_table
@@ -15,14 +19,17 @@ from railgauge.sources.inputs import read_table
 # Temperature comes first, so that sorting the regimes' means sorts them from cold to warm.
 AXES = ("temperature", "humidity", "ozone", "precip_probability")
 
+# The histogram spans three standard deviations each way. With the two overflow bins it has at most 20^4 cells.
+_HISTOGRAM_BINS = 18
+
 Point = Sequence[float]
 
 
-def regimes(observations: DataFrame, count: int = 5, tolerance: float = 0.002, seed: int = 0) -> DataFrame:
-    """Each complete observation with its k-means ``regime``, from 1 for the coldest, and its ``distance`` to the mean.
+def regimes(observations: DataFrame, count: int = 5, unsettled_share: float = 0.01, seed: int = 0) -> DataFrame:
+    """Each complete observation with its ``regime``, from 1 for the coldest, and its ``distance`` to that one's mean.
 
-    Distances are in standard deviations. There are fewer than ``count`` regimes only if there are fewer
-    distinct points.
+    Distances are in standard deviations. At most ``unsettled_share`` of the observations are nearer to
+    another regime's mean. There are fewer than ``count`` regimes only if there are fewer distinct points.
     """
     complete = weather_series(observations).dropna(subset=AXES)
     points = materialize(complete.selectExpr("observation_id", "timestamp_unix_weather AS time_unix", *AXES))
@@ -30,8 +37,7 @@ def regimes(observations: DataFrame, count: int = 5, tolerance: float = 0.002, s
         return points.selectExpr("observation_id", "time_unix", "0 AS regime", "0D AS distance")
 
     points = points.withColumns(standard_scores(points, AXES))
-    model = fit_on_columns(points, KMeans(k=count, tol=tolerance, maxIter=100, seed=seed), AXES)
-    centres, means = _settle(points, [centre.tolist() for centre in model.clusterCenters()], count, tolerance)
+    centres, means = _settle(points, _starting_centres(points, count, seed), count, unsettled_share)
     numbers = [sorted(means).index(mean) + 1 for mean in means]
     return points.withColumn("cluster", _nearest(centres)).select(
         "observation_id",
@@ -41,28 +47,58 @@ def regimes(observations: DataFrame, count: int = 5, tolerance: float = 0.002, s
     )
 
 
-def _settle(points: DataFrame, centres: list[Point], count: int, tolerance: float) -> tuple[list[Point], list[Point]]:
-    """Centres that leave no cluster empty, and the means of their clusters.
+def _starting_centres(points: DataFrame, count: int, seed: int, attempts: int = 5, steps: int = 40) -> list[Point]:
+    """The best of a few weighted k-means++ clusterings of the histogram's cells."""
+    bins = [F.expr(f"width_bucket({axis}, -3, 3, {_HISTOGRAM_BINS})") for axis in AXES]
+    histogram = np.array(sorted(points.groupBy(bins).agg(F.count("*"), *map(F.avg, AXES)).collect()))
+    weights, cells = histogram[:, len(AXES)], histogram[:, -len(AXES) :]
+    dice = np.random.default_rng(seed)
+
+    def squared_distances(centres: list[Point]) -> np.ndarray:
+        return np.square(cells[:, None] - centres).sum(axis=2)
+
+    def attempt() -> tuple[float, list[Point]]:
+        centres, pull = [], weights
+        while len(centres) < count and pull.any():
+            centres.append(dice.choice(cells, p=pull / pull.sum()))
+            pull = weights * squared_distances(centres).min(axis=1)
+        for _ in range(steps):
+            nearest = squared_distances(centres).argmin(axis=1)
+            centres = [np.average(cells, 0, weights * (nearest == index)).tolist() for index in np.unique(nearest)]
+        return weights @ squared_distances(centres).min(axis=1), centres
+
+    return min(attempt() for _ in range(attempts))[1]
+
+
+def _settle(
+    points: DataFrame, centres: list[Point], count: int, unsettled_share: float
+) -> tuple[list[Point], list[Point]]:
+    """Run Lloyd's steps until few points change cluster. Returns the final centres and their clusters' means.
 
-    Usually one pass confirms what k-means found. Where many equal points left it short of clusters, a
-    cluster that still holds different points is split between two of them, and the centres settle again.
+    While clusters are missing, one that still holds different points is split between two of them.
     """
+    previous = None
     while True:
-        clusters = _clusters(points, centres)
+        clusters = _clusters(points, centres, previous or centres)
         means = [cluster.mean for cluster in clusters]
         mixed = [cluster for cluster in clusters if cluster.lowest != cluster.highest]
+        moved_share = sum(cluster.moved for cluster in clusters) / sum(cluster.size for cluster in clusters)
+        if previous and moved_share <= unsettled_share:
+            return previous, centres
+        previous, centres = centres, means
         if len(clusters) < count and mixed:
             widest = max(mixed, key=lambda cluster: math.dist(cluster.lowest, cluster.highest))
-            means.remove(widest.mean)
-            means += [widest.lowest, widest.highest]
-        elif len(means) == len(centres) and max(map(math.dist, means, centres)) <= tolerance:
-            return centres, means
-        centres = means
+            centres = [mean for mean in means if mean != widest.mean] + [widest.lowest, widest.highest]
+        if centres != means or len(means) != len(previous):
+            previous = None
 
 
-def _clusters(points: DataFrame, centres: list[Point]) -> list[Row]:
+def _clusters(points: DataFrame, centres: list[Point], previous: list[Point]) -> list[Row]:
     """One row for each centre that is the nearest to some point, in the centres' order."""
-    summary = points.groupBy(_nearest(centres).alias("cluster")).agg(
+    assigned = points.withColumns({"cluster": _nearest(centres), "previous": _nearest(previous)})
+    summary = assigned.groupBy("cluster").agg(
+        F.count("*").alias("size"),
+        F.count_if(F.col("cluster") != F.col("previous")).alias("moved"),
         F.array(*map(F.avg, AXES)).alias("mean"),
         F.min(F.array(*AXES)).alias("lowest"),
         F.max(F.array(*AXES)).alias("highest"),

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +31,17 @@ def standard_scores(rows: DataFrame, names: Sequence[str], weight: Source | None
     return {name: centred[name] / spread if spread else F.lit(0.0) for name, spread in zip(names, spreads)}
 
 
-def tokens(**values: Source) -> Column:
-    """Categorical features as an array of ``name=value`` tokens. A null value is a category of its own."""
-    return F.array(*[F.concat_ws("=", F.lit(name), column(value).cast("string")) for name, value in values.items()])
+def tokens(*names: str) -> Column:
+    """Categorical columns as an array of ``name=value`` tokens. A null value is a category of its own."""
+    return F.array(*[F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in names])
+
+
+def ridge_regression(prior_examples: float, examples: int, label_spread: float) -> LinearRegression:
+    """A one-pass ridge regression whose penalty weighs as much as ``prior_examples`` examples.
+
+    MLlib divides its penalty by the label's standard deviation, which multiplying by ``label_spread`` undoes.
+    """
+    return LinearRegression(solver="normal", regParam=label_spread * prior_examples / examples)
 
 
 def fit_on_tokens(examples: DataFrame, estimator: Estimator, vocabulary: int) -> PipelineModel:
@@ -42,6 +51,6 @@ def fit_on_tokens(examples: DataFrame, estimator: Estimator, vocabulary: int) ->
         return Pipeline(stages=[presence, estimator]).fit(examples)
 
 
-def fit_on_columns(examples: DataFrame, estimator: Estimator, names: Sequence[str]):
+def fit_on_columns(examples: DataFrame, estimator: Estimator, names: Sequence[str]) -> Model:
     """Fit ``estimator`` on the numeric columns ``names`` and return its model."""
     return estimator.fit(VectorAssembler(inputCols=list(names), outputCol="features").transform(examples))

@@ -4,13 +4,12 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.functions.basics import flag, total
-from railgauge.functions.times import floor_to, is_rush_hour, is_weekend, local_hour
-from railgauge.models.training import fit_on_columns, held_out, standard_scores
+from railgauge.functions.times import floor_to, local_calendar
+from railgauge.models.training import fit_on_columns, held_out, ridge_regression, standard_scores
 from railgauge.plans.readings import hourly_delay_rates, load_readings
 from railgauge.plans.weather import load_weather_readings, weather_series
 from railgauge.schemas import DOUBLE, LONG, TEXT, record
@@ -29,13 +28,13 @@ def odds_ratios(readings: DataFrame, penalty: float = 0.0005) -> DataFrame:
     the squared slopes. Readings with equal features are counted first and enter as one weighted row. The
     ratios are null unless there are both delayed and other readings.
     """
-    complete = readings.withColumn("rush_hour", flag(is_rush_hour("timestamp_unix"))).dropna(subset=ODDS_FEATURES)
+    complete = readings.withColumn("rush_hour", flag(F.col("rush_hour"))).dropna(subset=ODDS_FEATURES)
     with cached(complete.groupBy(*ODDS_FEATURES, "delay").count()) as cells:
         used, outcomes = cells.agg(total("count"), F.max("delay") > F.min("delay")).first()
         ratios = [None] * len(ODDS_FEATURES)
         if outcomes:
             regression = LogisticRegression(
-                labelCol="delay", weightCol="count", regParam=2 * penalty, standardization=False, tol=1e-7, maxIter=200
+                labelCol="delay", weightCol="count", regParam=2 * penalty, standardization=False
             )
             scaled = cells.withColumns(standard_scores(cells, ODDS_FEATURES, "count"))
             ratios = [math.exp(slope) for slope in fit_on_columns(scaled, regression, ODDS_FEATURES).coefficients.toArray()]
@@ -49,22 +48,21 @@ def hourly_forecasts(readings: DataFrame, observations: DataFrame, prior_hours:
     Both models are ridge regressions whose penalty weighs as much as ``prior_hours`` hours of data. Missing
     weather is replaced by the mean of the training hours.
     """
-    weather = weather_series(observations).groupBy(floor_to("timestamp_unix_weather", HOUR).alias("hour_unix"))
+    hour = floor_to("timestamp_unix_weather", HOUR).alias("hour_unix")
+    weather = weather_series(observations).groupBy(hour).agg(*[F.avg(name).alias(name) for name in HOURLY_WEATHER])
     calendar = _calendar_features(F.col("hour_unix"))
-    hours = hourly_delay_rates(readings).join(weather.agg(*[F.avg(name).alias(name) for name in HOURLY_WEATHER]), "hour_unix", "left")
-    hours = materialize(hours.withColumns(calendar))
+    hours = materialize(hourly_delay_rates(readings).join(weather, "hour_unix", "left").withColumns(calendar))
     hours = hours.withColumn("held_out", held_out(hours, "hour_unix"))
 
-    count, *typical = hours.where("NOT held_out").agg(F.count("*"), *map(F.avg, HOURLY_WEATHER)).first()
+    summary = hours.where("NOT held_out").agg(F.count("*"), F.stddev_pop("delay_rate"), *map(F.avg, HOURLY_WEATHER))
+    count, spread, *typical = summary.first()
     hours = hours.fillna({name: value or 0.0 for name, value in zip(HOURLY_WEATHER, typical)})
 
     def forecast(features: Sequence[str]) -> Column:
         if not count:
             return F.lit(0.0)
-        regression = LinearRegression(labelCol="delay_rate", solver="normal")
-        # MLlib divides the penalty by the label's standard deviation, which multiplying undoes.
-        spread = hours.where("NOT held_out").agg(F.stddev_pop("delay_rate")).first()[0]
-        model = fit_on_columns(hours.where("NOT held_out"), regression.setRegParam(spread * prior_hours / count), features)
+        regression = ridge_regression(prior_hours, count, spread).setLabelCol("delay_rate")
+        model = fit_on_columns(hours.where("NOT held_out"), regression, features)
         linear = sum(F.col(name) * float(slope) for name, slope in zip(features, model.coefficients.toArray()))
         return F.greatest(F.lit(0.0), F.least(F.lit(1.0), linear + model.intercept))
 
@@ -79,12 +77,10 @@ def hourly_forecasts(readings: DataFrame, observations: DataFrame, prior_hours:
 
 def _calendar_features(hour_unix: Column) -> dict[str, Column]:
     """The rush, the hour that its delays spill into, the weekend, and the daily cycle as one wave."""
-    angle = F.coalesce(local_hour(hour_unix), F.lit(0)) * (math.tau / 24)
-    return {
-        "rush_hour": flag(is_rush_hour(hour_unix)),
-        "after_rush_hour": flag(is_rush_hour(hour_unix - HOUR)),
-        "weekend": flag(is_weekend(hour_unix)),
-        "night": flag(local_hour(hour_unix) < 5),
+    calendar = local_calendar(hour_unix)
+    angle = F.coalesce(calendar["local_hour"], F.lit(0)) * (math.tau / 24)
+    return {name: flag(calendar[name]) for name in ("rush_hour", "weekend", "night")} | {
+        "after_rush_hour": flag(local_calendar(hour_unix - HOUR)["rush_hour"]),
         "day_sine": F.sin(angle),
         "day_cosine": F.cos(angle),
     }
@@ -92,7 +88,7 @@ def _calendar_features(hour_unix: Column) -> dict[str, Column]:
 
 def delay_weather_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each weather factor changes the odds of a delay, next to the rush hour."""
-    return odds_ratios(load_weather_readings(spark, data_dir))
+    return odds_ratios(load_weather_readings(spark, data_dir, calendar=True))
 
 
 def hourly_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def _closest(direction: Direction, keys: Sequence[str], strict: bool, right_time
     at_equal_times = F.col("_match").isNotNull() if strict else F.col("_match").isNull()
 
     def last_passed(travel: Column) -> Column:
-        order = Window.partitionBy(*keys, BLOCK).orderBy(travel, at_equal_times)
+        order = Window.partitionBy(BLOCK, *keys).orderBy(travel, at_equal_times)
         return F.last("_match", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
     before, after = last_passed(F.asc("_at")), last_passed(F.desc("_at"))

@@ -10,6 +10,8 @@ from railgauge.settings import DAY
 
 Measures = dict[str, Callable[[str], Column]]
 
+_INSIDE_SCOPE = "_has_previous AND next_unix IS NOT NULL"
+
 
 def set_union(name: str) -> Column:
     """A measure for ``collapse_runs``: the distinct elements of arrays drawn from a small domain."""
@@ -25,13 +27,15 @@ def collapse_runs(
     max_gap: int | Column | None = None,
     starts: Column | None = None,
     measures: Measures | None = None,
+    only: Column | None = None,
     width: int = DAY,
 ) -> DataFrame:
     """One row per maximal run of a key's consecutive rows. Times must be unique per key and not null.
 
     A new run begins where a ``state`` column changes, where a row comes more than the previous row's
     ``max_gap`` seconds after it, and where ``starts`` is true. ``measures`` maps columns to aggregates
-    that may be applied to their own results, such as ``F.sum`` or ``F.max``.
+    that may be applied to their own results, such as ``F.sum`` or ``F.max``. ``only`` is a condition on the
+    state, never null, that picks the runs to return; the rows of the others are dropped as early as possible.
 
     The result has the keys, the state, ``start_unix``, ``end_unix``, ``length`` in rows, the measures,
     and ``next_unix``: the time of the key's next row however far off, null after its last.
@@ -39,7 +43,7 @@ def collapse_runs(
     Runs are first found within blocks of ``width`` seconds. Only the first and last piece of each block
     can continue elsewhere, so only those two meet the key's other blocks to be stitched.
     """
-    measures = measures or {}
+    measures, wanted = measures or {}, F.lit(True) if only is None else only
     pieces = rows.select(
         *keys,
         *state,
@@ -52,20 +56,24 @@ def collapse_runs(
         (F.lit(False) if starts is None else starts).alias("_starts"),
         floor_to(time, width).alias("_scope"),
     )
-    pieces = _merge_neighbours(pieces, keys, state, measures)
-    inside_block = F.col("_has_previous") & F.col("next_unix").isNotNull()
+    pieces = _merge_neighbours(pieces, keys, state, measures, wanted)
     pieces = pieces.withColumns(
-        {"_scope": F.when(inside_block, F.col("_scope")), "_starts": F.col("_starts") | F.col("_has_previous")}
+        {"_scope": F.expr(f"IF({_INSIDE_SCOPE}, _scope, NULL)"), "_starts": F.expr("_starts OR _has_previous")}
     )
-    runs = _merge_neighbours(pieces, keys, state, measures)
-    return runs.select(*keys, *state, "start_unix", "end_unix", "next_unix", "length", *measures)
+    runs = _merge_neighbours(pieces, keys, state, measures, wanted)
+    return runs.where(wanted).select(*keys, *state, "start_unix", "end_unix", "next_unix", "length", *measures)
+
 
+def _merge_neighbours(
+    pieces: DataFrame, keys: Sequence[str], state: Sequence[str], measures: Measures, wanted: Column
+) -> DataFrame:
+    """Merge the pieces of each scope that continue one another. The grouping reuses the window's shuffle.
 
-def _merge_neighbours(pieces: DataFrame, keys: Sequence[str], state: Sequence[str], measures: Measures) -> DataFrame:
-    """Merge the pieces of each scope that continue one another. The grouping reuses the window's shuffle."""
-    order = Window.partitionBy(*keys, "_scope").orderBy("start_unix")
+    Unwanted pieces stay only at the ends of a scope, where they keep the runs of other scopes apart.
+    """
+    order = Window.partitionBy("_scope", *keys).orderBy("start_unix")
     gap = F.col("start_unix") - F.lag("end_unix").over(order)
-    breaks = gap.isNull() | F.col("_starts") | (gap > F.lag("_max_gap").over(order))
+    breaks = gap.isNull() | ~wanted | F.col("_starts") | (gap > F.lag("_max_gap").over(order))
     for name in state:
         breaks |= ~F.col(name).eqNullSafe(F.lag(name).over(order))
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -76,6 +84,7 @@ def _merge_neighbours(pieces: DataFrame, keys: Sequence[str], state: Sequence[st
     }
     return (
         pieces.withColumns(marks)
+        .where(wanted | ~F.expr(_INSIDE_SCOPE))
         .withColumn("start_unix", F.max("_break_unix").over(so_far))
         .groupBy(*keys, "_scope", "start_unix", *state)
         .agg(

@@ -36,7 +36,7 @@ def with_next(
 
     They are null unless that row comes at most ``within`` seconds later. Times must be unique per key.
     """
-    order = Window.partitionBy(*keys, BLOCK).orderBy(time)
+    order = Window.partitionBy(BLOCK, *keys).orderBy(time)
     close = F.lead(time).over(order) <= F.col(time) + within
     sources = {"next_unix": time} | {f"next_{name}": name for name in carry}
     following = {name: F.when(close, F.lead(source).over(order)) for name, source in sources.items()}
@@ -53,7 +53,7 @@ def with_trailing_sums(
     """
     longest = max(seconds for _, seconds in sums.values())
     width = max(8 * longest, DAY)
-    order = Window.partitionBy(*keys, BLOCK).orderBy(time)
+    order = Window.partitionBy(BLOCK, *keys).orderBy(time)
 
     def until(value: Source, offset: int) -> Column:
         return F.coalesce(F.sum(value).over(order.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))

@@ -1,5 +1,7 @@
 """How a line's readings follow one another: delay episodes and changes of state."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,20 +13,23 @@ from railgauge.settings import CAUSE_KEYWORDS, MAX_GAP_SECONDS, POLL_SECONDS
 ANY_CAUSE: Measures = {cause: F.max for cause in CAUSE_KEYWORDS}
 
 
+def delayed_runs(readings: DataFrame, state: Sequence[str] = (), measures: Measures | None = None) -> DataFrame:
+    """The unbroken runs of each line's delayed readings, cut also wherever a ``state`` column changes."""
+    options = {"max_gap": MAX_GAP_SECONDS, "measures": measures, "only": F.col("delay") == 1}
+    return collapse_runs(readings, ["line"], "timestamp_unix", state=["delay", *state], **options).drop("delay")
+
+
 def episodes(readings: DataFrame, measures: Measures | None = None) -> DataFrame:
     """One row per unbroken run of a line's delayed readings.
 
     Another status or an outage in polling ends an episode. ``end_seen`` tells the two apart, and
     ``duration_seconds`` lets the last reading stand for one poll.
     """
-    runs = collapse_runs(
-        readings, ["line"], "timestamp_unix", state=["delay"], max_gap=MAX_GAP_SECONDS, measures=measures
-    )
     derived = {
         "end_seen": F.coalesce(F.col("next_unix") - F.col("end_unix") <= MAX_GAP_SECONDS, F.lit(False)),
         "duration_seconds": F.col("end_unix") - F.col("start_unix") + POLL_SECONDS,
     }
-    return runs.where("delay = 1").drop("delay").withColumnRenamed("length", "readings").withColumns(derived)
+    return delayed_runs(readings, measures=measures).withColumnRenamed("length", "readings").withColumns(derived)
 
 
 def transition_counts(readings: DataFrame) -> DataFrame:

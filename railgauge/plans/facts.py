@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railgauge.operators.dedupe import first_per_key
 from railgauge.plans.readings import boards, entries
-from railgauge.plans.weather import load_stores, with_all_weather, with_weather
+from railgauge.plans.weather import load_stores, with_weather
 from railgauge.schemas import FACT, FACT_KEY, OBSERVATION
 from railgauge.session import local_rows
 from railgauge.settings import CAUSE_KEYWORDS, SCALED_MEASURES
@@ -27,9 +27,9 @@ FACT_SUMMARY = (
 )
 
 
-def enriched_entries(boards: DataFrame, observations: DataFrame) -> DataFrame:
-    """Every entry of the boards with every observation of its bucket: the content of the processed topic."""
-    return entries(with_all_weather(boards, observations)).withColumnRenamed("timestamp_unix", "timestamp_unix_status")
+def enriched_entries(boards_with_weather: DataFrame) -> DataFrame:
+    """Every entry of the boards with its board's weather, and with the feed time named as it is in a fact."""
+    return entries(boards_with_weather).withColumnRenamed("timestamp_unix", "timestamp_unix_status")
 
 
 def facts(snapshots: DataFrame, observations: DataFrame | None = None, order: str = "oid") -> DataFrame:
@@ -40,13 +40,15 @@ def facts(snapshots: DataFrame, observations: DataFrame | None = None, order: st
     """
     if observations is None:
         observations = local_rows(snapshots.sparkSession, [], OBSERVATION)
-    rows = entries(with_weather(boards(snapshots, order), observations)).where("first_of_line")
-    return rows.withColumnRenamed("timestamp_unix", "timestamp_unix_status").selectExpr(*FACT.names)
+    rows = enriched_entries(with_weather(boards(snapshots, order), observations))
+    return rows.where("first_of_line").selectExpr(*FACT.names)
 
 
 def first_facts(decoded: DataFrame) -> DataFrame:
     """The facts in decoded processed messages. The lowest offset of a line and time wins whole."""
-    return first_per_key(accepted(decoded).selectExpr(*FACT.names, "msg_offset"), FACT_KEY, "msg_offset").drop("msg_offset")
+    candidates = accepted(decoded).selectExpr(*FACT.names, "msg_offset")
+    winners = first_per_key(candidates, ["timestamp_unix_status", "line"], "msg_offset", all_columns_used=True)
+    return winners.drop("msg_offset")
 
 
 def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:

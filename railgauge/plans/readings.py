@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.functions.status import cause_flags, delay_text, status_flags
-from railgauge.functions.times import floor_to
+from railgauge.functions.times import floor_to, local_calendar
 from railgauge.operators.dedupe import first_per_key
 from railgauge.settings import HOUR
 from railgauge.sources.inputs import read_table
@@ -62,14 +62,18 @@ def entries(boards: DataFrame) -> DataFrame:
     return rows.withColumns(status_flags("status") | cause_flags("delay_text"))
 
 
-def board_readings(boards: DataFrame) -> DataFrame:
-    """The first entry of each named line on each board."""
-    return entries(boards).where("line IS NOT NULL AND first_of_line").drop("first_of_line")
+def board_readings(boards: DataFrame, calendar: bool = False) -> DataFrame:
+    """The first entry of each named line on each board.
+
+    With ``calendar`` they carry the columns of ``local_calendar``, worked out once per board.
+    """
+    dated = boards.withColumns(local_calendar("timestamp_unix")) if calendar else boards
+    return entries(dated).where("line IS NOT NULL AND first_of_line")
 
 
-def readings(snapshots: DataFrame) -> DataFrame:
+def readings(snapshots: DataFrame, calendar: bool = False) -> DataFrame:
     """What the board said about each line at each feed time, unique on ``(line, timestamp_unix)``."""
-    return board_readings(boards(snapshots))
+    return board_readings(boards(snapshots), calendar)
 
 
 def hourly_delay_rates(readings: DataFrame) -> DataFrame:
@@ -77,6 +81,6 @@ def hourly_delay_rates(readings: DataFrame) -> DataFrame:
     return readings.groupBy(floor_to("timestamp_unix", HOUR).alias("hour_unix")).agg(F.avg("delay").alias("delay_rate"))
 
 
-def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_readings(spark: SparkSession, data_dir: str, calendar: bool = False) -> DataFrame:
     """The readings of the snapshot store in ``data_dir``."""
-    return readings(read_table(spark, data_dir, "status_snapshots"))
+    return readings(read_table(spark, data_dir, "status_snapshots"), calendar)

@@ -36,6 +36,11 @@ def bucketed_weather(observations: DataFrame, width: int = WEATHER_BUCKET_SECOND
     return timed_weather(observations).withColumn(BUCKET, floor_to("timestamp_unix_weather", width))
 
 
+def bucket_ends(buckets: DataFrame, name: str, width: int = WEATHER_BUCKET_SECONDS) -> DataFrame:
+    """The first and the last second of each bucket, as the column ``name``."""
+    return buckets.select(F.explode(F.array(BUCKET, F.col(BUCKET) + (width - 1))).alias(name))
+
+
 def with_weather(
     rows: DataFrame,
     observations: DataFrame,
@@ -62,9 +67,9 @@ def with_all_weather(rows: DataFrame, observations: DataFrame, width: int = WEAT
     return _dry_if_unknown(salted_join(bucketed, weather, [BUCKET], hot="right", spread_by="observation_id"))
 
 
-def weather_readings(snapshots: DataFrame, observations: DataFrame) -> DataFrame:
+def weather_readings(snapshots: DataFrame, observations: DataFrame, calendar: bool = False) -> DataFrame:
     """The readings that have weather, with it. The join runs on boards, before they are split into lines."""
-    return board_readings(with_weather(boards(snapshots), observations, how="inner"))
+    return board_readings(with_weather(boards(snapshots), observations, how="inner"), calendar)
 
 
 def load_stores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -72,9 +77,9 @@ def load_stores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return read_table(spark, data_dir, "status_snapshots"), read_table(spark, data_dir, "weather_observations")
 
 
-def load_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_weather_readings(spark: SparkSession, data_dir: str, calendar: bool = False) -> DataFrame:
     """The readings with weather of the stores in ``data_dir``."""
-    return weather_readings(*load_stores(spark, data_dir))
+    return weather_readings(*load_stores(spark, data_dir), calendar)
 
 
 def _dry_if_unknown(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from railgauge.functions.times import floor_to
 from railgauge.operators.graph import connected_components, pagerank
 from railgauge.operators.joins import interval_join, salted_join
 from railgauge.operators.runs import collapse_runs, set_union
-from railgauge.plans.episodes import episodes
+from railgauge.plans.episodes import delayed_runs, episodes
 from railgauge.plans.readings import load_readings
 from railgauge.session import materialize
 from railgauge.settings import DAY, HOUR, MAX_GAP_SECONDS
@@ -43,9 +43,8 @@ def severe_periods(readings: DataFrame, min_lines: int = 4) -> DataFrame:
     times = readings.groupBy("timestamp_unix").agg(delayed.alias("lines"))
     peak = F.struct(F.size("lines").alias("lines"), (-F.col("timestamp_unix")).alias("earliness"))
     rated = times.withColumns({"severe": F.size("lines") >= min_lines, "peak": peak})
-    measures = {"peak": F.max, "lines": set_union}
-    runs = collapse_runs(rated, [], "timestamp_unix", state=["severe"], max_gap=MAX_GAP_SECONDS, measures=measures)
-    return runs.where("severe").selectExpr(
+    options = {"max_gap": MAX_GAP_SECONDS, "measures": {"peak": F.max, "lines": set_union}, "only": F.col("severe")}
+    return collapse_runs(rated, [], "timestamp_unix", state=["severe"], **options).selectExpr(
         "start_unix",
         "end_unix",
         "length AS feed_times",
@@ -61,10 +60,12 @@ def incidents(readings: DataFrame, slack_seconds: int = MAX_GAP_SECONDS) -> Data
     Two episodes are linked if they show the same notice and are at most ``slack_seconds`` apart. An
     incident is everything that chains of links connect, and its origin is the episode that began first.
     """
-    noticed = readings.selectExpr("line", "timestamp_unix", "delay", "IF(delay = 1, raw_text, NULL) AS notice")
-    showings = collapse_runs(noticed, ["line"], "timestamp_unix", state=["delay", "notice"], max_gap=MAX_GAP_SECONDS)
-    shown = showings.where("notice IS NOT NULL").selectExpr("line", "start_unix AS shown_unix", "notice")
-    spans = materialize(episodes(readings).selectExpr("line", "start_unix", "end_unix", "struct(start_unix, line) AS node"))
+    showings = materialize(delayed_runs(readings, ["raw_text"]).withColumnRenamed("end_unix", "last_unix"))
+    # An episode is a chain of showings in which each begins with the reading that follows the one before.
+    step = F.expr(f"IF(next_unix - last_unix <= {MAX_GAP_SECONDS}, next_unix - start_unix, 0)")
+    chains = collapse_runs(showings, ["line"], "start_unix", max_gap=step, measures={"last_unix": F.max})
+    spans = materialize(chains.selectExpr("line", "start_unix", "last_unix AS end_unix", "(start_unix, line) AS node"))
+    shown = showings.selectExpr("line", "start_unix AS shown_unix", "raw_text AS notice").dropna()
     notices = interval_join(spans, shown, "start_unix", "end_unix", "shown_unix", keys=["line"], width=HOUR)
 
     roots = connected_components(_overlap_links(notices, slack_seconds))

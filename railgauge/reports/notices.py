@@ -80,8 +80,9 @@ def distinct_notice_counts(snapshots: DataFrame, sketch_bits: int = 14) -> DataF
     One HyperLogLog sketch per line and year is all that is shuffled; coarser grains merge those. With
     14 bits the standard error is about 0.8%.
     """
-    shown = entries(as_boards(snapshots.where("timestamp_unix IS NOT NULL"))).where("line IS NOT NULL AND delay_text != ''")
-    sketches = shown.groupBy("line", F.year(local_date("timestamp_unix")).alias("local_year")).agg(
+    dated = snapshots.where("timestamp_unix IS NOT NULL").withColumn("local_year", F.year(local_date("timestamp_unix")))
+    shown = entries(as_boards(dated)).where("line IS NOT NULL AND delay_text != ''")
+    sketches = shown.groupBy("line", "local_year").agg(
         F.count("*").alias("entries"), F.hll_sketch_agg(F.col("delay_text").cast("binary"), sketch_bits).alias("sketch")
     )
     dimensions = NOTICE_GRAINS["line_year"]

@@ -1,6 +1,7 @@
 """Does rain delay trains? The question from several angles.
 
 Unlike the dashboard, these reports leave out readings without weather instead of counting them as dry.
+Those that group by local time take readings that were made with ``calendar=True``.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.functions.basics import total
-from railgauge.functions.times import is_weekend, local_date, local_hour
 from railgauge.operators.joins import interval_join
 from railgauge.operators.runs import collapse_runs
 from railgauge.operators.sequences import with_preceding
@@ -42,8 +42,8 @@ def adjusted_effect(readings: DataFrame) -> DataFrame:
     """
     events = {"delay": F.col("delay"), "service_change": F.col("service_change")}
     events["either"] = F.greatest(*events.values())
-    stratum = ("line", local_hour("timestamp_unix"), is_weekend("timestamp_unix"))
-    strata = readings.groupBy(*stratum).agg(*[F.struct(*_rain_table(event)).alias(name) for name, event in events.items()])
+    tables = [F.struct(*_rain_table(event)).alias(name) for name, event in events.items()]
+    strata = readings.groupBy("line", "local_hour", "weekend").agg(*tables)
 
     def pooled(outcome: str) -> Column:
         rainy, rainy_events, dry, dry_events = (F.col(outcome)[name] for name in _RAIN_TABLE)
@@ -80,8 +80,9 @@ def lagged_effect(
 
 def spell_impact(readings: DataFrame, observations: DataFrame, margin_seconds: int = HOUR) -> DataFrame:
     """For each unbroken spell of rain, the network's delay rate during it and in the margins around it."""
-    runs = collapse_runs(weather_series(observations), [], "timestamp_unix_weather", state=["raining"], max_gap=MAX_GAP_SECONDS)
-    spells = runs.where("raining = 1").selectExpr("start_unix", "end_unix", "length AS observations")
+    options = {"state": ["raining"], "max_gap": MAX_GAP_SECONDS, "only": F.col("raining") == 1}
+    runs = collapse_runs(weather_series(observations), [], "timestamp_unix_weather", **options)
+    spells = runs.selectExpr("start_unix", "end_unix", "length AS observations")
     start, end, time = F.col("start_unix"), F.col("end_unix"), F.col("timestamp_unix")
     low, high = start - margin_seconds, end + margin_seconds
     around = interval_join(spells, _per_feed_time(readings), low, high, "timestamp_unix", width=HOUR, keep_empty=True)
@@ -97,7 +98,7 @@ def bootstrapped_effect(readings: DataFrame, resamples: int = 2000, seed: int =
     Neighbouring polls are far from independent, while days nearly are. Each day is reduced to four counts
     and numbered. A draw is a hash of its own number, so reruns and retried tasks draw the same days.
     """
-    daily = readings.groupBy(local_date("timestamp_unix").alias("day")).agg(*_rain_table())
+    daily = readings.groupBy(F.col("local_date").alias("day")).agg(*_rain_table())
     numbered = with_preceding(daily, "day_no", F.sum, F.lit(1), order="day", block=F.year("day")).fillna({"day_no": 0})
     days = materialize(numbered)
     sums = [F.sum(name).alias(name) for name in _RAIN_TABLE]
@@ -143,7 +144,7 @@ def rain_risk_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rain_effect_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rain's effect on disruption after allowing for line, time of day and weekend."""
-    return adjusted_effect(load_weather_readings(spark, data_dir))
+    return adjusted_effect(load_weather_readings(spark, data_dir, calendar=True))
 
 
 def rain_lag_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,4 +159,4 @@ def rain_spell_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rain_effect_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rain's effect on the delay rate with a 95% confidence interval."""
-    return bootstrapped_effect(load_weather_readings(spark, data_dir))
+    return bootstrapped_effect(load_weather_readings(spark, data_dir, calendar=True))

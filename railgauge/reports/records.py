@@ -10,7 +10,7 @@ from railgauge.operators.asof import Direction, asof_join
 from railgauge.operators.lookup import find_one_each, latest_row
 from railgauge.plans.facts import enriched_entries
 from railgauge.plans.readings import as_boards, boards, entries
-from railgauge.plans.weather import load_stores, weather_series
+from railgauge.plans.weather import load_stores, weather_series, with_all_weather
 from railgauge.schemas import LONG, record
 from railgauge.session import local_rows
 from railgauge.settings import CAUSE_KEYWORDS
@@ -87,7 +87,7 @@ def line_status_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_bucket_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed time's entries paired with every observation of the same two minutes, or with none."""
     snapshots, observations = load_stores(spark, data_dir)
-    return enriched_entries(boards(snapshots), observations).select(
+    return enriched_entries(with_all_weather(boards(snapshots), observations)).select(
         "timestamp_unix_status",
         "entry_no",
         "observation_id",

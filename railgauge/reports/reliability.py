@@ -1,10 +1,13 @@
-"""How often each line is disrupted, over the day, the week and the years."""
+"""How often each line is disrupted, over the day, the week and the years.
+
+The reports that group by local time take readings that were made with ``calendar=True``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railgauge.functions.basics import total
-from railgauge.functions.times import is_weekend, iso_weekday, local_date, local_hour
+from railgauge.functions.times import local_calendar
 from railgauge.operators.reshape import grain_name
 from railgauge.operators.sequences import with_next, with_trailing_sums
 from railgauge.plans.readings import hourly_delay_rates, load_readings
@@ -28,7 +31,7 @@ def daily_scorecard(readings: DataFrame) -> DataFrame:
     """
     spaced = with_next(readings, ["line"], "timestamp_unix", MAX_GAP_SECONDS)
     seconds = F.coalesce(F.col("next_unix") - F.col("timestamp_unix"), F.lit(POLL_SECONDS))
-    days = spaced.groupBy("line", local_date("timestamp_unix").alias("local_date")).agg(
+    days = spaced.groupBy("line", "local_date").agg(
         F.count("*").alias("readings"),
         total(seconds).alias("observed_seconds"),
         total(seconds, where=F.col("status") == GOOD_SERVICE).alias("good_seconds"),
@@ -39,8 +42,9 @@ def daily_scorecard(readings: DataFrame) -> DataFrame:
 
 def weekly_profile(readings: DataFrame) -> DataFrame:
     """Each line's delay rate by local weekday and hour, and its ``lift`` over the line's overall rate."""
-    slot = (iso_weekday("timestamp_unix").alias("iso_weekday"), local_hour("timestamp_unix").alias("local_hour"))
-    slots = readings.groupBy("line", *slot).agg(F.count("*").alias("readings"), F.sum("delay").alias("delays"))
+    slots = readings.groupBy("line", "iso_weekday", "local_hour").agg(
+        F.count("*").alias("readings"), F.sum("delay").alias("delays")
+    )
     week = Window.partitionBy("line")
     rate = F.col("delays") / F.col("readings")
     overall_rate = F.sum("delays").over(week) / F.sum("readings").over(week)
@@ -56,7 +60,7 @@ def disruption_totals(readings: DataFrame) -> DataFrame:
         "planned_work": F.count_if(F.col("status") == PLANNED_WORK),
     }
     days = (
-        readings.groupBy("line", local_date("timestamp_unix").alias("day"))
+        readings.groupBy("line", F.col("local_date").alias("day"))
         .agg(*[count.alias(name) for name, count in counts.items()])
         .withColumns({"local_year": F.year("day"), "local_month": F.month("day")})
     )
@@ -71,7 +75,7 @@ def disruption_totals(readings: DataFrame) -> DataFrame:
 
 def monthly_ranking(readings: DataFrame, places: int = 3) -> DataFrame:
     """The lines with the most delayed readings in each local month. Ties go by name."""
-    month_start = F.trunc(local_date("timestamp_unix"), "month").alias("month_start")
+    month_start = F.trunc("local_date", "month").alias("month_start")
     lines = readings.groupBy(month_start, "line").agg(F.sum("delay").alias("delays"), F.avg("delay").alias("delay_rate"))
     month = Window.partitionBy("month_start")
     ranked = lines.where("delays > 0").select(
@@ -102,12 +106,12 @@ def hourly_outliers(readings: DataFrame, spreads: float = 4, margin: float = 1e-
     deviation are used because the outliers themselves barely move them. A peer group gains at most one row
     per calendar day, however many readings there are. ``margin`` keeps rounding from deciding a tie.
     """
-    calendar = (local_hour("hour_unix").alias("local_hour"), is_weekend("hour_unix").alias("weekend"))
+    calendar = local_calendar("hour_unix")
     peers = Window.partitionBy("local_hour", "weekend")
     rate, usual = F.col("delay_rate"), F.col("usual_rate")
     return (
         hourly_delay_rates(readings)
-        .select("hour_unix", *calendar, "delay_rate")
+        .select("hour_unix", *[calendar[name].alias(name) for name in ("local_hour", "weekend")], "delay_rate")
         .withColumn("usual_rate", F.median(rate).over(peers))
         .withColumn("spread", F.median(F.abs(rate - usual)).over(peers))
         .withColumn("unusual", rate - (usual + spreads * F.col("spread")) > margin)
@@ -116,22 +120,22 @@ def hourly_outliers(readings: DataFrame, spreads: float = 4, margin: float = 1e-
 
 def line_daily_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily scorecard per line: seconds observed, with good service and with delays."""
-    return daily_scorecard(load_readings(spark, data_dir))
+    return daily_scorecard(load_readings(spark, data_dir, calendar=True))
 
 
 def delay_hour_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's delay rate by local weekday and hour."""
-    return weekly_profile(load_readings(spark, data_dir))
+    return weekly_profile(load_readings(spark, data_dir, calendar=True))
 
 
 def disruption_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disruptions by line, year and month, with subtotals and a grand total."""
-    return disruption_totals(load_readings(spark, data_dir))
+    return disruption_totals(load_readings(spark, data_dir, calendar=True))
 
 
 def worst_lines_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most delayed lines of each month."""
-    return monthly_ranking(load_readings(spark, data_dir))
+    return monthly_ranking(load_readings(spark, data_dir, calendar=True))
 
 
 def rolling_delay_rate(spark: SparkSession, data_dir: str) -> DataFrame:

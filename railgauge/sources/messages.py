@@ -45,6 +45,13 @@ def decode_enriched(messages: DataFrame) -> DataFrame:
     return decoded.selectExpr(*messages.columns, "_fields.oid", *details, *_unpacked(FACT_CORE, "timestamp_unix_status"))
 
 
+def enriched_fields(messages: DataFrame, *names: str) -> DataFrame:
+    """Some columns of messages that ``encode_enriched`` wrote, which need none of the checks for foreign ones."""
+    known = record(FACT, oid=TEXT, observation_id=LONG)
+    fields = evaluated_once(F.from_json("msg_value", _in_message(StructType([known[name] for name in names]))))
+    return messages.select(fields.alias("_fields")).selectExpr(*[f"_fields.{_field(name)} AS {name}" for name in names])
+
+
 def decode_updates(updates: DataFrame) -> DataFrame:
     """Add the ``oid`` that each correction names, its patch, and a ``reject_reason``: ``malformed`` or ``no_id``.
 

@@ -16,11 +16,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from railgauge.functions.times import local_date
+from railgauge.functions.times import floor_to, local_date
 from railgauge.operators.dedupe import first_per_key
 from railgauge.operators.joins import null_safe_join
 from railgauge.schemas import INT, TEXT, Layout, record
 from railgauge.session import cached, local_rows
+from railgauge.settings import DAY
 from railgauge.sources.folders import Folder
 
 _LOAD_FOLDER = re.compile(r"load=(\d+)-(append|replace|revise)-(.+)")
@@ -113,11 +114,12 @@ class Table:
         return load
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gathers a small load into few files and splits a large year over many tasks."""
+        """Rebalancing gathers a small load into few files, and splits a large one by time and then by size."""
         if self.layout.time is None:
             return rows.hint("rebalance").write
-        by_year = rows.withColumn("year", self._year()).hint("rebalance", "year")
-        return by_year.sortWithinPartitions("year", self.layout.time).write.partitionBy("year")
+        placed = rows.withColumns({"year": self._year(), "_period": floor_to(self.layout.time, 32 * DAY)})
+        balanced = placed.hint("rebalance", "_period").drop("_period")
+        return balanced.sortWithinPartitions("year", self.layout.time).write.partitionBy("year")
 
     def _visible_loads(self, before: str | None) -> list[Load]:
         visible = []

@@ -1,7 +1,6 @@
 """Message topics: folders of ``(msg_offset, sent_at, msg_key, msg_value)`` rows, or Kafka."""
 
 import posixpath
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +12,13 @@ from railgauge.sources.tables import Load, Table
 class Topic(Table):
     """An append-only table whose offsets rise from load to load. Offsets have gaps."""
 
-    def send(self, messages: DataFrame, order: Sequence[str], name: str | None = None) -> Load:
-        """Append ``messages``, which have ``msg_key`` and ``msg_value``, with offsets that follow ``order``.
+    def send(self, messages: DataFrame, name: str | None = None) -> Load:
+        """Append the sorted ``messages``, which have ``msg_key`` and ``msg_value``, with offsets in their order.
 
-        ``order`` must tell all messages apart. The sort is then the same on every attempt, and so are the
-        offsets that a retried task hands out.
+        The sort must leave no ties. A retried task then hands out the same offsets again.
         """
         offset = F.monotonically_increasing_id() + self._next_offset()
-        numbered = messages.orderBy(*order).withColumns({"msg_offset": offset, "sent_at": F.current_timestamp()})
-        return self.append(numbered, name)
+        return self.append(messages.withColumns({"msg_offset": offset, "sent_at": F.current_timestamp()}), name)
 
     def stream(self) -> DataFrame:
         """The topic as a stream from its start. A load always arrives within one batch."""

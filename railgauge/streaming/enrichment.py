@@ -8,15 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railgauge.plans.facts import CLASSIFICATION, FACT_SUMMARY, enriched_entries, first_facts
 from railgauge.plans.readings import as_boards
+from railgauge.plans.weather import with_all_weather
 from railgauge.session import cached, local_rows
 from railgauge.settings import WEATHER_BUCKET_SECONDS
 from railgauge.sources.inputs import read_table, stream_table
-from railgauge.sources.messages import decode_enriched, decode_snapshots, encode_enriched
+from railgauge.sources.messages import decode_enriched, decode_snapshots, encode_enriched, enriched_fields
 from railgauge.sources.warehouse import Warehouse
 from railgauge.streaming.batches import first_arrivals, start, usable_snapshots
 
-# Sent in this order, the first message of a line and time is its first entry with its earliest observation.
-_SEND_ORDER = ("timestamp_unix_status", "entry_no", "timestamp_unix_weather", "observation_id")
+# Boards are sent in this order, each with its entries in theirs. The first message of a line and time is then
+# its first entry with its earliest observation, and that is the one the consumer keeps.
+_SEND_ORDER = ("timestamp_unix", "timestamp_unix_weather", "observation_id")
 
 
 def enrich(
@@ -33,8 +35,8 @@ def enrich(
         with cached(decode_snapshots(batch)) as decoded:
             warehouse.quarantine("status_messages", decoded, load)
             with first_arrivals(usable_snapshots(decoded), seen, load) as snapshots:
-                enriched = enriched_entries(as_boards(snapshots), _weather_around(snapshots, read_weather()))
-                topic.send(encode_enriched(enriched), _SEND_ORDER, load)
+                matched = with_all_weather(as_boards(snapshots), _weather_around(snapshots, read_weather()))
+                topic.send(encode_enriched(enriched_entries(matched.orderBy(*_SEND_ORDER))), load)
 
     return start(messages, step, warehouse.checkpoint("enrich"), every)
 
@@ -72,7 +74,8 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     messages = stream_table(spark, data_dir, "status_messages")
     enrich(messages, lambda: read_table(spark, data_dir, "weather_observations"), warehouse).awaitTermination()
-    return decode_enriched(warehouse.topic("processed_messages").read()).select(
+    return enriched_fields(
+        warehouse.topic("processed_messages").read(),
         "rounded_timestamp",
         "timestamp_text",
         "timestamp_unix_status",

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from railgauge.functions.status import delayed_entries
 from railgauge.functions.times import floor_to
 from railgauge.plans.readings import as_boards, board_readings, first_of_each_time, without_notices
-from railgauge.plans.weather import BUCKET, bucketed_weather, earliest_in_bucket
+from railgauge.plans.weather import BUCKET, bucket_ends, bucketed_weather, earliest_in_bucket
 from railgauge.schemas import BUCKET_MATCH, OBSERVATION
 from railgauge.session import cached
 from railgauge.settings import HOUR, MINUTE, WEATHER_BUCKET_SECONDS
@@ -92,7 +92,7 @@ def match_weather(
 
     def step(batch: DataFrame, load: str) -> None:
         touched = revise_buckets(batch.select(OBSERVATION.names), load).select(BUCKET)
-        stored = table.read(before=load, near=touched.selectExpr(f"{BUCKET} AS timestamp_unix"))
+        stored = table.read(before=load, near=bucket_ends(touched, "timestamp_unix"))
         outdated = stored.drop(*BUCKET_MATCH.names).withColumn(BUCKET, bucket).join(touched, BUCKET, "left_semi")
 
         snapshots = usable_snapshots(decode_snapshots(batch.select("msg_offset", "msg_value").dropna()))

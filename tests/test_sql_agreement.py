@@ -1,5 +1,7 @@
 """Every query that plain SQL can state returns what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from railgauge.catalog import QUERIES
@@ -7,11 +9,25 @@ from railgauge.sqltext import has_sql
 from tests.support import assert_same_rows, sql_result
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected cases' results as futures. A query on tiny tables keeps one core busy, so several run at once."""
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    inputs = [(case["name"], request.getfixturevalue(case["tables"])) for case in cases]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {arguments: pool.submit(run, *arguments) for arguments in inputs}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir", "empty_dir"])
-def test_query_agrees_with_its_sql(spark, request, tables, name):
+def test_query_agrees_with_its_sql(request, results, tables, name):
     data_dir = request.getfixturevalue(tables)
-    actual, expected = QUERIES[name](spark, data_dir), sql_result(data_dir, name)
-    assert actual.columns == expected.column_names
+    expected, actual = sql_result(data_dir, name), results[name, data_dir].result()
+    assert actual.column_names == expected.column_names
     assert expected.num_rows > 0 or tables == "empty_dir"
     assert_same_rows(actual, expected)

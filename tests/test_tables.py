@@ -74,7 +74,7 @@ def test_reading_near_some_rows_skips_other_times(store, rows):
 def test_offsets_follow_the_order_within_and_across_loads(spark, warehouse):
     topic = warehouse.topic("status_messages")
     for keys in ("dcab", "", "zy"):
-        topic.send(frame(spark, "msg_key STRING, msg_value STRING", zip(keys, keys)).repartition(3), ["msg_key"])
+        topic.send(frame(spark, "msg_key STRING, msg_value STRING", zip(keys, keys)).orderBy("msg_key"))
     sent = dict(tuples(topic.read().select("msg_offset", "msg_key")))
     assert "".join(sent[offset] for offset in sorted(sent)) == "abcdyz"
 
