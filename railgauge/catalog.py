@@ -5,8 +5,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from railgauge.jobs import facts, ingest, maintenance, publish, realtime, serving
-from railgauge.models import causes, forecasts, regimes, weather_effects
-from railgauge.reports import audits, network, notices, panels, rain, records, reliability, timelines, trains, weather
+from railgauge.models import causes, forecasts, regimes, topics, weather_effects
+from railgauge.reports import (
+    audits,
+    network,
+    notices,
+    panels,
+    places,
+    rain,
+    records,
+    reliability,
+    timelines,
+    trains,
+    weather,
+)
 from railgauge.streaming import dedupe, enrichment, live_tables, monitors
 
 _QUERIES = (
@@ -42,6 +54,8 @@ _QUERIES = (
     audits.publish_reconciliation,
     audits.publish_run_counts,
     audits.weather_schema_profile,
+    audits.publish_latency,
+    audits.snapshot_quality_audit,
     network.line_codelay_pairs,
     network.network_wide_disruptions,
     network.incident_clusters,
@@ -56,6 +70,8 @@ _QUERIES = (
     panels.panel_rain_signal,
     panels.panel_delay_types,
     panels.panel_raining,
+    places.notice_detail_extraction,
+    places.cause_hotspots,
     rain.rain_risk_by_line,
     rain.rain_effect_adjusted,
     rain.rain_lag_effect,
@@ -76,6 +92,7 @@ _QUERIES = (
     reliability.unusual_delay_hours,
     timelines.delay_episodes,
     timelines.episode_duration_by_cause,
+    timelines.delay_survival_curve,
     timelines.line_status_history,
     timelines.status_transitions,
     timelines.status_outlook,
@@ -91,12 +108,11 @@ _QUERIES = (
     weather.weather_delay_correlation,
     weather.approx_weather_quantiles,
     causes.delay_cause_classifier,
-    causes.delay_notice_topics,
-    causes.notice_detail_extraction,
-    causes.cause_hotspots,
     forecasts.delay_nowcast,
     forecasts.episode_duration_model,
     regimes.weather_regimes,
+    regimes.delay_rate_by_regime,
+    topics.delay_notice_topics,
     weather_effects.delay_weather_model,
     weather_effects.hourly_delay_regression,
 )

@@ -67,7 +67,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--warehouse", required=True, help="the folder to write to")
             command.add_argument("--data", help="the folder with the input tables (default: the warehouse)")
             if jobs is STREAMING_JOBS:
-                command.add_argument("--every", help="keep running, with a batch at this interval, such as '90 seconds'")
+                command.add_argument("--every", help="keep running, with a batch at an interval like '90 seconds'")
+                command.add_argument("--max-batch-bytes", type=int, help="work off a backlog in batches of this size")
                 command.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="read messages from Kafka")
             elif inputs[0].endswith("_payloads"):
                 command.add_argument("--landed", help="read one document per file from LANDED/<table name>")
@@ -104,8 +105,9 @@ def _run_streaming_job(options: argparse.Namespace) -> None:
     spark, data_dir = _session(), options.data or options.warehouse
 
     def follow(name: str) -> DataFrame:
-        from_kafka = options.kafka and name in _TOPICS
-        return kafka_stream(spark, *options.kafka) if from_kafka else stream_table(spark, data_dir, name)
+        if options.kafka and name in _TOPICS:
+            return kafka_stream(spark, *options.kafka)
+        return stream_table(spark, data_dir, name, options.max_batch_bytes)
 
     job: Callable[..., StreamingQuery] = options.job
     if job is enrichment.enrich:

@@ -26,6 +26,9 @@ _ESCAPED_NAME_CHARACTER = r"\\u00(?:24|[4-7])"
 # How ``schema_of_variant`` describes the values that each type accepts.
 _TYPE_TESTS = {TEXT: "= 'STRING'", LONG: "= 'BIGINT'", DOUBLE: "RLIKE '^(BIGINT|DOUBLE|DECIMAL)'"}
 
+# The JSON type of each family of variants that is not a number.
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+
 
 def parse_object(text: Source, schema: StructType) -> Column:
     """The fields of a text that is exactly one JSON object that fits ``schema``, else null.
@@ -68,7 +71,7 @@ def typed(path: str, kind: DataType) -> Column:
 def json_type(value: Source) -> Column:
     """The JSON type of a variant: ``string``, ``boolean``, ``null``, ``object``, ``array`` or ``number``."""
     family = F.substring_index(F.schema_of_variant(column(value)), "<", 1)
-    names = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'OBJECT', 'object', 'ARRAY', 'array')")
+    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
     return F.coalesce(names[family], F.lit("number"))
 
 
@@ -81,7 +84,8 @@ def _text_field_names(kind: DataType) -> set[str]:
     if isinstance(kind, ArrayType):
         return _text_field_names(kind.elementType)
     if isinstance(kind, StructType):
-        return set().union(*[{field.name} if field.dataType == TEXT else _text_field_names(field.dataType) for field in kind])
+        own = {field.name for field in kind if field.dataType == TEXT}
+        return own.union(*[_text_field_names(field.dataType) for field in kind])
     return set()
 
 

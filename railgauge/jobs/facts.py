@@ -10,7 +10,7 @@ from railgauge.plans.weather import BUCKET, bucket_ends, bucketed_weather, earli
 from railgauge.schemas import FACT, SNAPSHOT
 from railgauge.session import cached
 from railgauge.settings import HOUR
-from railgauge.sources.inputs import read_table
+from railgauge.sources.inputs import read_tables
 from railgauge.sources.messages import decode_snapshots
 from railgauge.sources.tables import Load
 from railgauge.sources.warehouse import Warehouse, accepted
@@ -28,17 +28,19 @@ class InsertReport:
 def build_facts(snapshots: DataFrame, observations: DataFrame, warehouse: Warehouse) -> None:
     """Replace the fact table by the facts of the two stores, and quarantine snapshots without a time."""
     warehouse.table("delay_facts").replace(facts(snapshots, observations))
-    warehouse.quarantine("snapshots", snapshots.where("timestamp_unix IS NULL").withColumn("reject_reason", F.lit("no_time")))
+    untimed = snapshots.where("timestamp_unix IS NULL")
+    warehouse.quarantine("snapshots", untimed.withColumn("reject_reason", F.lit("no_time")))
 
 
 def insert_facts(new_facts: DataFrame, warehouse: Warehouse) -> InsertReport:
-    """Add the facts whose line and time are not stored yet. A stored fact wins even where the new one differs."""
+    """Add the facts whose line and time are not stored yet. A stored fact wins even where the new one differs.
+
+    Counting the offered facts and finding their times reads only a column or two, which beats caching them.
+    """
     table = warehouse.table("delay_facts")
-    with cached(new_facts):
-        offered = new_facts.count()
-        load = table.append(table.unknown(new_facts))
+    load = table.append(table.unknown(new_facts))
     inserted = table.read_loads(load).count()
-    return InsertReport(load, inserted, offered - inserted)
+    return InsertReport(load, inserted, skipped=new_facts.count() - inserted if load.number else 0)
 
 
 def catch_up(
@@ -93,13 +95,14 @@ def delay_facts_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_catch_up_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load facts from the raw topic and then from the store, and show which load inserted each."""
     warehouse = Warehouse.scratch(spark)
-    messages, snapshots = (read_table(spark, data_dir, name) for name in ("status_messages", "status_snapshots"))
+    messages, snapshots = read_tables(spark, data_dir, "status_messages", "status_snapshots")
     reports = catch_up(messages, snapshots, None, warehouse)
     from_topic, from_store = (
         warehouse.table("delay_facts").read_loads(report.load).withColumn("loaded_from", F.lit(source))
         for source, report in reports.items()
     )
-    return from_topic.unionByName(from_store).select("line", "timestamp_unix_status", "status", "delay_text", "loaded_from")
+    stored = from_topic.unionByName(from_store)
+    return stored.select("line", "timestamp_unix_status", "status", "delay_text", "loaded_from")
 
 
 def late_weather_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """Storing fetched status and weather documents."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from railgauge.operators.reshape import stacked
 from railgauge.plans.facts import facts
 from railgauge.reports.panels import rain_or_dry
 from railgauge.schemas import OBSERVATION, SNAPSHOT
 from railgauge.session import cached, materialize
-from railgauge.sources.inputs import read_table
+from railgauge.sources.inputs import read_table, read_tables
 from railgauge.sources.status_xml import oid_payload_id, parse_status_documents
 from railgauge.sources.warehouse import Warehouse, accepted
 from railgauge.sources.weather_json import CURRENT_KEYS, REQUIRED_PATHS, parse_weather_documents
@@ -69,22 +70,29 @@ def _tried(documents: DataFrame, retries: int) -> DataFrame:
 
 
 def _poll_outcomes(status: DataFrame, weather: DataFrame, weather_payloads: DataFrame) -> DataFrame:
-    stored = "IF(reject_reason IS NULL, {}, NULL) AS {}".format
-    steps = [
-        status.selectExpr(
-            "poll_id", "payload_id", stored("payload_id", "status_payload_id"), stored("timestamp_unix", "timestamp_unix")
-        ),
-        weather.selectExpr("poll_id", "payload_id", stored("payload_id", "weather_payload_id")),
-    ]
-    attempts = weather_payloads.select("poll_id")
-    for step in steps:
-        attempts = attempts.unionByName(step, allowMissingColumns=True)
+    """One row per poll. The weather payloads add the polls that had no status payload and so tried nothing."""
+
+    def if_stored(name: str) -> Column:
+        return F.when(F.isnull("reject_reason"), F.col(name))
+
+    status_tries = status.select(
+        "poll_id",
+        "payload_id",
+        if_stored("payload_id").alias("status_payload_id"),
+        if_stored("timestamp_unix").alias("timestamp_unix"),
+    )
+    weather_tries = weather.select("poll_id", "payload_id", if_stored("payload_id").alias("weather_payload_id"))
+    attempts = stacked(status_tries, weather_tries, weather_payloads.select("poll_id"))
     polls = attempts.groupBy("poll_id").agg(
         *[F.max(name).alias(name) for name in ("status_payload_id", "weather_payload_id", "timestamp_unix")],
         F.count("payload_id").cast("int").alias("attempts"),
     )
-    failure = F.when(F.isnull("status_payload_id"), "status_failed").when(F.isnull("weather_payload_id"), "weather_failed")
-    return polls.withColumn("outcome", failure.otherwise("complete"))
+    outcome = (
+        F.when(F.isnull("status_payload_id"), "status_failed")
+        .when(F.isnull("weather_payload_id"), "weather_failed")
+        .otherwise("complete")
+    )
+    return polls.withColumn("outcome", outcome)
 
 
 def status_xml_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +107,8 @@ def status_xml_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         "timestamp_unix",
         "entry.*",
     )
-    rejected = warehouse.table("rejected_status_payloads").read().selectExpr("payload_id", "0 AS entry_no", "reject_reason")
-    return stored.unionByName(rejected, allowMissingColumns=True)
+    rejected = warehouse.table("rejected_status_payloads").read()
+    return stacked(stored, rejected.selectExpr("payload_id", "0 AS entry_no", "reject_reason"))
 
 
 def weather_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,18 +122,17 @@ def weather_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         *REQUIRED_PATHS,
         F.array_join(F.sort_array(F.json_object_keys("extras")), ",").alias("extra_keys"),
     )
-    rejected = warehouse.table("rejected_weather_payloads").read().select("payload_id", "reject_reason")
-    return stored.unionByName(rejected, allowMissingColumns=True)
+    return stacked(stored, warehouse.table("rejected_weather_payloads").read().select("payload_id", "reject_reason"))
 
 
 def collect_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect every poll, with one retry per step, and return the poll log."""
     warehouse = Warehouse.scratch(spark)
-    collect(read_table(spark, data_dir, "status_payloads"), read_table(spark, data_dir, "weather_payloads"), warehouse)
+    collect(*read_tables(spark, data_dir, "status_payloads", "weather_payloads"), warehouse)
     return warehouse.table("poll_log").read()
 
 
 def payloads_to_rain_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether delays are more frequent in the rain, answered from the fetched documents alone."""
-    status, weather = (read_table(spark, data_dir, name) for name in ("status_payloads", "weather_payloads"))
+    status, weather = read_tables(spark, data_dir, "status_payloads", "weather_payloads")
     return rain_report(status, weather, Warehouse.scratch(spark)).drop("service_change_rate")

@@ -11,7 +11,7 @@ from railgauge.functions.times import clock_problem, clock_to_epoch, local_date,
 from railgauge.jobs.publish import highest_cursor
 from railgauge.operators.merge import apply_patches, fold_patches
 from railgauge.session import cached
-from railgauge.sources.inputs import read_table
+from railgauge.sources.inputs import read_table, read_tables
 from railgauge.sources.messages import PATCH, decode_updates
 from railgauge.sources.warehouse import Warehouse, accepted
 
@@ -29,7 +29,8 @@ def recompute_epochs(snapshots: DataFrame) -> DataFrame:
         "timestamp_unix": F.coalesce(new, old),
         "outcome": F.coalesce(clock_problem("_wall"), change),
     }
-    return snapshots.withColumn("_wall", evaluated_once(parse_clock("timestamp_text"))).withColumns(result).drop("_wall")
+    parsed = snapshots.withColumn("_wall", evaluated_once(parse_clock("timestamp_text")))
+    return parsed.withColumns(result).drop("_wall")
 
 
 def backfill_epochs(snapshots: DataFrame, warehouse: Warehouse) -> None:
@@ -118,13 +119,13 @@ def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_archive_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all snapshots in two loads and account for them by local date."""
     warehouse = Warehouse.scratch(spark)
-    archive_snapshots(read_table(spark, data_dir, "status_snapshots"), read_table(spark, data_dir, "cursor_log"), warehouse)
+    archive_snapshots(*read_tables(spark, data_dir, "status_snapshots", "cursor_log"), warehouse)
     return daily_inventory(warehouse.table("snapshot_archive").read())
 
 
 def _corrected_store(spark: SparkSession, data_dir: str, correct: Callable[..., None]) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    snapshots, updates = (read_table(spark, data_dir, name) for name in ("status_snapshots", "snapshot_updates"))
+    snapshots, updates = read_tables(spark, data_dir, "status_snapshots", "snapshot_updates")
     correct(snapshots, updates, warehouse)
     counts = {"entry_count": entry_count(), "delayed_entries": delayed_entries()}
     stored = warehouse.table("status_snapshots").read().withColumns(counts).drop("lines")

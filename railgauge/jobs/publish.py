@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from railgauge.functions.status import entry_count, text_chars
 from railgauge.operators.lookup import rows_after
 from railgauge.session import cached, local_rows
-from railgauge.sources.inputs import read_table
+from railgauge.sources.inputs import read_table, read_tables
 from railgauge.sources.messages import decode_snapshots, encode_snapshots
 from railgauge.sources.warehouse import Warehouse
 
@@ -70,7 +70,7 @@ def check_messages(messages: DataFrame, warehouse: Warehouse) -> None:
 def incremental_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the snapshots after the saved cursor and return the topic's messages with the new cursor."""
     warehouse = Warehouse.scratch(spark)
-    report = publish(read_table(spark, data_dir, "status_snapshots"), read_table(spark, data_dir, "cursor_log"), warehouse)
+    report = publish(*read_tables(spark, data_dir, "status_snapshots", "cursor_log"), warehouse)
     content = F.from_json("msg_value", "timestamp_unix BIGINT, lines ARRAY<STRUCT<line: STRING>>")
     messages = warehouse.topic("status_messages").read().withColumn("content", content)
     return messages.select(

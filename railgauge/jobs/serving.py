@@ -38,7 +38,9 @@ def refresh_dashboard(facts: DataFrame, warehouse: Warehouse) -> None:
     warehouse.table("dashboard").replace(all_panels(facts))
 
 
-def run_cycle(snapshots: DataFrame, observations: DataFrame, cursor_log: DataFrame, warehouse: Warehouse) -> CycleReport:
+def run_cycle(
+    snapshots: DataFrame, observations: DataFrame, cursor_log: DataFrame, warehouse: Warehouse
+) -> CycleReport:
     """Publish new snapshots, enrich them, store the new facts and rebuild the serving table.
 
     Each stage starts when the last has finished and keeps its own progress in the warehouse, so a cycle

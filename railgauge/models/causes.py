@@ -1,27 +1,17 @@
-"""Finding the causes of delays in the wording of notices, beyond the three keywords."""
+"""Learning the causes of delays from the wording around the keywords."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgauge.functions import notices
 from railgauge.functions.status import OTHER_CAUSE, keyword_cause
-from railgauge.functions.text import plain_text, terms
+from railgauge.functions.text import terms
 from railgauge.models.training import fit_on_tokens, held_out
-from railgauge.operators.joins import salted_join
-from railgauge.plans.readings import as_boards, entries, load_readings
+from railgauge.plans.readings import as_boards, entries
 from railgauge.session import materialize
-from railgauge.settings import CAUSE_KEYWORDS
 from railgauge.sources.inputs import read_table
 
-CAUSES = (*CAUSE_KEYWORDS.values(), OTHER_CAUSE)
-NO_TOPIC = "unstated"
-
-# Stems that turn up in all kinds of cause and so tell none from another.
-_RAILWAY_WORDS = ("train", "track", "platform", "station", "carriage", "tunnel", "line", "service", "delay")
-
 
 def classify(snapshots: DataFrame) -> DataFrame:
     """Each distinct delay notice with the cause that its wording suggests, and the model's confidence.
@@ -50,130 +40,6 @@ def classify(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def topics(readings: DataFrame) -> DataFrame:
-    """Each distinct notice with the recurring cause that it belongs to. The number of topics comes from the data.
-
-    A notice goes by the first reason it gives. ``topic`` is the word stem that holds the topic together,
-    ``topic_label`` its commonest wording, and ``topic_notices`` the number of notices that give one of its
-    reasons. A notice that gives no reason has the topic ``unstated``.
-    """
-    reasons = F.array_distinct(notices.cause_clauses(plain_text("delay_text")))
-    shown = materialize(_distinct_notices(readings).withColumn("reasons", reasons))
-    phrases = shown.select(F.explode("reasons").alias("cause_text")).groupBy("cause_text").agg(F.count("*").alias("notices"))
-    assigned = salted_join(
-        shown.withColumn("cause_text", F.get("reasons", 0)), _phrase_topics(phrases), ["cause_text"], hot="left", spread_by="delay_text"
-    )
-    return assigned.fillna({"topic": NO_TOPIC, "topic_label": "no reason given"}).select(
-        "delay_text",
-        "topic",
-        "topic_label",
-        "topic_notices",
-        "cause_text",
-        keyword_cause("cause_text").alias("keyword_cause"),
-        "first_unix",
-        "readings",
-    )
-
-
-def _phrase_topics(phrases: DataFrame) -> DataFrame:
-    """Group phrases by passing labels through the words that they share.
-
-    Each phrase is first labelled with its most widespread word. Each word then takes the label that most of
-    its notices carry, and each phrase follows its word. So "technicians replace a relay" joins the signal
-    topic, because technicians are mostly mentioned with signals. No two phrases are ever compared.
-    """
-    words = materialize(phrases.withColumn("word", F.explode(_content_stems("cause_text"))))
-
-    def heaviest(rows: DataFrame, per: str, choice: str, name: str) -> DataFrame:
-        return rows.groupBy(per).agg(F.max_by(choice, F.struct("weight", choice)).alias(name))
-
-    spread = words.groupBy("word").agg(F.sum("notices").alias("weight"))
-    anchors = materialize(heaviest(salted_join(words, spread, ["word"], hot="left", spread_by="cause_text"), "cause_text", "word", "anchor"))
-    votes = words.join(anchors, "cause_text").groupBy("word", "anchor").agg(F.sum("notices").alias("weight"))
-    leanings = heaviest(votes, "word", "anchor", "topic").withColumnRenamed("word", "anchor")
-    grouped = materialize(salted_join(anchors, leanings, ["anchor"], hot="left", spread_by="cause_text").join(phrases, "cause_text"))
-    labels = grouped.groupBy("topic").agg(
-        F.max_by("cause_text", F.struct("notices", "cause_text")).alias("topic_label"), F.sum("notices").alias("topic_notices")
-    )
-    return salted_join(grouped.select("cause_text", "topic"), labels, ["topic"], hot="left", spread_by="cause_text")
-
-
-def _content_stems(text: str) -> Column:
-    words = F.array_except(terms(text), F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " "))
-    stems = F.transform(words, lambda word: F.regexp_replace(word, r"(?<=\w{4})(?:(?<=l)ling|ing|ed|s)$", ""))
-    return F.array_except(stems, F.lit(list(_RAILWAY_WORDS)))
-
-
-def details(readings: DataFrame, feed_routes: DataFrame) -> DataFrame:
-    """Each distinct notice with its station, direction, routes, effect on trains and cause.
-
-    ``routes`` holds the badges that name a configured route, and ``lines`` the lines of those routes.
-    ``cause`` looks for the keywords in the stated reasons only, so a station called Signalbox does not
-    pass for a signal problem. What a notice does not say is null.
-    """
-    line_of = feed_routes.agg(F.map_from_entries(F.collect_list(F.struct("route", "line")))).scalar()
-    plain = _distinct_notices(readings).withColumns({"plain": plain_text("delay_text"), "line_of": line_of})
-    parts = plain.withColumns(
-        {
-            "stations": notices.stations("delay_text"),
-            "routes": F.array_intersect(notices.route_badges("plain"), F.map_keys("line_of")),
-            "reasons": F.array_distinct(notices.cause_clauses("plain")),
-        }
-    )
-    lines = F.sort_array(F.array_distinct(F.transform("routes", lambda route: F.col("line_of")[route])))
-    return parts.select(
-        "delay_text",
-        F.get("stations", 0).alias("station"),
-        _listed(F.col("stations"), "; ").alias("all_stations"),
-        notices.direction("plain").alias("direction"),
-        _listed(F.col("routes"), ",").alias("routes"),
-        _listed(lines, ",").alias("lines"),
-        notices.effect("plain").alias("effect"),
-        _listed(F.col("reasons"), "; ").alias("cause_text"),
-        keyword_cause(F.array_join("reasons", " ")).alias("cause"),
-        "first_unix",
-        "last_unix",
-        "readings",
-    )
-
-
-def hotspots(notice_details: DataFrame) -> DataFrame:
-    """For each station and cause, its notices, and their ``lift`` over what the network's mix of causes implies."""
-    located = notice_details.where("station IS NOT NULL")
-    cells = materialize(located.groupBy("station", "cause").agg(F.count("*").alias("notices"), F.sum("readings").alias("readings")))
-    shares = [F.sum(F.when(F.col("cause") == cause, F.col("notices"))) / F.sum("notices") for cause in CAUSES]
-    network_share = cells.agg(F.map_from_arrays(F.lit(list(CAUSES)), F.array(*shares))).scalar()[F.col("cause")]
-    share = F.col("notices") / F.sum("notices").over(Window.partitionBy("station"))
-    return cells.withColumn("station_share", share).withColumn("lift", F.col("station_share") / network_share)
-
-
-def _distinct_notices(readings: DataFrame) -> DataFrame:
-    return (
-        readings.where("delay_text != ''")
-        .groupBy("delay_text")
-        .agg(F.min("timestamp_unix").alias("first_unix"), F.max("timestamp_unix").alias("last_unix"), F.count("*").alias("readings"))
-    )
-
-
-def _listed(values: Column, separator: str) -> Column:
-    return F.nullif(F.array_join(values, separator), F.lit(""))
-
-
 def delay_cause_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct delay notice classified from the wording around the cause keywords."""
     return classify(read_table(spark, data_dir, "status_snapshots"))
-
-
-def delay_notice_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct notice assigned to one of the recurring causes that the notices themselves reveal."""
-    return topics(load_readings(spark, data_dir))
-
-
-def notice_detail_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station, direction, routes and cause of every distinct notice."""
-    return details(load_readings(spark, data_dir), read_table(spark, data_dir, "feed_routes"))
-
-
-def cause_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stations at which each cause strikes more often than it does across the network."""
-    return hotspots(notice_detail_extraction(spark, data_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.models.training import standard_scores
-from railgauge.plans.weather import weather_series
+from railgauge.plans.weather import load_weather_readings, weather_series
 from railgauge.session import materialize
 from railgauge.sources.inputs import read_table
 
@@ -47,6 +47,18 @@ def regimes(observations: DataFrame, count: int = 5, unsettled_share: float = 0.
     )
 
 
+def disruption_by_regime(readings: DataFrame, assignments: DataFrame) -> DataFrame:
+    """The typical weather and the disruption rates of each regime, over the readings whose weather has one."""
+    sums = {"readings": F.lit(1), **{name: F.col(name) for name in ("delay", "service_change", *AXES)}}
+    observed = readings.groupBy("observation_id").agg(*[F.sum(value).alias(name) for name, value in sums.items()])
+    means = {f"avg_{axis}": axis for axis in AXES} | {"delay_rate": "delay", "service_change_rate": "service_change"}
+    per_regime = observed.join(assignments.select("observation_id", "regime"), "observation_id").groupBy("regime")
+    return per_regime.agg(
+        F.sum("readings").alias("readings"),
+        *[(F.sum(source) / F.sum("readings")).alias(name) for name, source in means.items()],
+    )
+
+
 def _starting_centres(points: DataFrame, count: int, seed: int, attempts: int = 5, steps: int = 40) -> list[Point]:
     """The best of a few weighted k-means++ clusterings of the histogram's cells."""
     bins = [F.expr(f"width_bucket({axis}, -3, 3, {_HISTOGRAM_BINS})") for axis in AXES]
@@ -121,3 +133,8 @@ def _nearest(centres: list[Point]) -> Column:
 def weather_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations clustered into five kinds of weather."""
     return regimes(read_table(spark, data_dir, "weather_observations"))
+
+
+def delay_rate_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay and service-change rates in each of the five kinds of weather."""
+    return disruption_by_regime(load_weather_readings(spark, data_dir), weather_regimes(spark, data_dir))

@@ -37,7 +37,8 @@ def odds_ratios(readings: DataFrame, penalty: float = 0.0005) -> DataFrame:
                 labelCol="delay", weightCol="count", regParam=2 * penalty, standardization=False
             )
             scaled = cells.withColumns(standard_scores(cells, ODDS_FEATURES, "count"))
-            ratios = [math.exp(slope) for slope in fit_on_columns(scaled, regression, ODDS_FEATURES).coefficients.toArray()]
+            model = fit_on_columns(scaled, regression, ODDS_FEATURES)
+            ratios = [math.exp(slope) for slope in model.coefficients.toArray()]
     rows = [(feature, used, ratio) for feature, ratio in zip(ODDS_FEATURES, ratios)]
     return local_rows(readings.sparkSession, rows, record(feature=TEXT, readings=LONG, odds_ratio=DOUBLE))
 

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from railgauge.operators.joins import salted_join
+from railgauge.operators.joins import lookup_join
 from railgauge.schemas import DOUBLE, record
 from railgauge.session import local_rows, materialize
 
@@ -21,12 +21,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialize(_downhill(edges, "source", "target"))
     while not _are_stars(links):
         # Small star: a node and all its lower neighbours are tied to the lowest of them.
-        tied = salted_join(links, _lowest_neighbours(links), ["node"], hot="left", spread_by="root")
+        tied = lookup_join(links, _lowest_neighbours(links), "node", spread_by="root")
         tied = tied.select(F.explode(F.array("node", "root")).alias("member"), "lowest")
         links = materialize(_downhill(tied, "member", "lowest"))
         # Large star: a node's higher neighbours skip it and go to its lowest neighbour.
         shortcuts = _lowest_neighbours(links).withColumnRenamed("node", "root")
-        skipped = salted_join(links, shortcuts, ["root"], hot="left", spread_by="node")
+        skipped = lookup_join(links, shortcuts, "root", spread_by="node")
         links = materialize(skipped.select("node", F.coalesce("lowest", "root").alias("root")).distinct())
     return links
 
@@ -48,12 +48,12 @@ def pagerank(
         return local_rows(nodes.sparkSession, zip(names, scores), schema)
 
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    steps = salted_join(edges, outflow, ["source"], hot="left", spread_by="target")
+    steps = lookup_join(edges, outflow, "source", spread_by="target")
     steps = materialize(steps.select("source", "target", (damping * F.col("weight") / F.col("outflow")).alias("step")))
     jumps = materialize(nodes.select("node", F.lit(1.0).alias("visits")))
     visits = jumps
     for _ in range(math.ceil(math.log(tolerance * (1 - damping), damping))):
-        moved = salted_join(steps, visits.withColumnRenamed("node", "source"), ["source"], hot="left", spread_by="target")
+        moved = lookup_join(steps, visits.withColumnRenamed("node", "source"), "source", spread_by="target")
         arriving = moved.selectExpr("target AS node", "visits * step AS visits").unionByName(jumps)
         visits = materialize(arriving.groupBy("node").agg(F.sum("visits").alias("visits")))
     return visits.select("node", (F.col("visits") / visits.agg(F.sum("visits")).first()[0]).alias("score"))

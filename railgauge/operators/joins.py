@@ -1,7 +1,6 @@
 """Joins on hot keys, on keys that may be null, and on intervals."""
 
 from collections.abc import Sequence
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,19 +17,25 @@ def salt(spread_by: Source) -> Column:
     return F.pmod(F.xxhash64(spread_by), F.lit(SALTS))
 
 
-def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], *, hot: Literal["left", "right"], spread_by: Source
-) -> DataFrame:
-    """A left join in which one key of the ``hot`` side may hold any share of its rows.
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Source) -> DataFrame:
+    """A left join in which one key may hold any share of ``rows``, and ``lookup`` may be large too.
+
+    The rows are split by a hash of ``spread_by``. A lookup row is copied only to the salts that occur for
+    its key, so rare keys cost no copies.
+    """
+    salted = rows.withColumn(SALT, salt(spread_by))
+    copies = salted.select(key, SALT).distinct().join(lookup, key)
+    return salted.join(copies, [key, SALT], "left").drop(SALT)
+
+
+def fan_out_join(rows: DataFrame, partners: DataFrame, key: str, spread_by: Source) -> DataFrame:
+    """A left join in which one key may hold any share of ``partners``, which adaptive execution cannot split.
 
-    The hot side is split by a hash of ``spread_by``. The other side is copied only to the salts that
-    occur for its key, so rare keys cost no copies.
+    The partners are split by a hash of ``spread_by``, and a row is copied to the salts that occur for its key.
     """
-    salted = (left if hot == "left" else right).withColumn(SALT, salt(spread_by))
-    salts = salted.select(*keys, SALT).distinct()
-    if hot == "left":
-        return salted.join(salts.join(right, list(keys)), [*keys, SALT], "left").drop(SALT)
-    return left.join(salts, list(keys), "left").join(salted, [*keys, SALT], "left").drop(SALT)
+    salted = partners.withColumn(SALT, salt(spread_by))
+    copies = rows.join(salted.select(key, SALT).distinct(), key, "left")
+    return copies.join(salted, [key, SALT], "left").drop(SALT)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -37,9 +37,10 @@ def apply_patches(
         patch, form = F.col(f"_patch_{name}"), (compare_as or {}).get(name, column)
         result[name] = F.when(patch.isNull(), F.col(name)).otherwise(patch["value"])
         outcome = outcome.when(~form(result[name]).eqNullSafe(form(F.col(name))), "updated")
+    renamed = patches.withColumnsRenamed({name: f"_patch_{name}" for name in fields})
     return (
         rows.withColumn("_stored", F.lit(True))
-        .join(patches.withColumnsRenamed({name: f"_patch_{name}" for name in fields}), key, "full" if upsert else "left")
+        .join(renamed, key, "full" if upsert else "left")
         .withColumns(result | {"outcome": outcome.otherwise("unchanged")})
         .select(*rows.columns, "updates_applied", "outcome")
     )

@@ -1,11 +1,17 @@
-"""Turning columns into labelled rows."""
+"""Stacking tables, and turning columns into labelled rows."""
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def stacked(*parts: DataFrame) -> DataFrame:
+    """All rows of all parts, with null in the columns that a part lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+
+
 def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     """A generator with one output row per record. Values are columns or literals.
 

@@ -81,6 +81,16 @@ def hourly_delay_rates(readings: DataFrame) -> DataFrame:
     return readings.groupBy(floor_to("timestamp_unix", HOUR).alias("hour_unix")).agg(F.avg("delay").alias("delay_rate"))
 
 
+def distinct_notices(readings: DataFrame) -> DataFrame:
+    """Each non-empty delay notice once, with when it was first and last shown and in how many readings."""
+    shown = readings.where("delay_text != ''")
+    return shown.groupBy("delay_text").agg(
+        F.min("timestamp_unix").alias("first_unix"),
+        F.max("timestamp_unix").alias("last_unix"),
+        F.count("*").alias("readings"),
+    )
+
+
 def load_readings(spark: SparkSession, data_dir: str, calendar: bool = False) -> DataFrame:
     """The readings of the snapshot store in ``data_dir``."""
     return readings(read_table(spark, data_dir, "status_snapshots"), calendar)

@@ -7,7 +7,7 @@ from railgauge.functions.basics import Source
 from railgauge.functions.times import floor_to
 from railgauge.functions.weather import raining, scaled_measures
 from railgauge.operators.dedupe import first_per_key
-from railgauge.operators.joins import salted_join
+from railgauge.operators.joins import fan_out_join
 from railgauge.plans.readings import board_readings, boards
 from railgauge.settings import WEATHER_BUCKET_SECONDS
 from railgauge.sources.inputs import read_table
@@ -64,7 +64,7 @@ def with_all_weather(rows: DataFrame, observations: DataFrame, width: int = WEAT
     """
     bucketed = rows.withColumn(BUCKET, floor_to("timestamp_unix", width))
     weather = bucketed_weather(observations, width)
-    return _dry_if_unknown(salted_join(bucketed, weather, [BUCKET], hot="right", spread_by="observation_id"))
+    return _dry_if_unknown(fan_out_join(bucketed, weather, BUCKET, spread_by="observation_id"))
 
 
 def weather_readings(snapshots: DataFrame, observations: DataFrame, calendar: bool = False) -> DataFrame:

@@ -1,21 +1,22 @@
 """Checks on collection and publishing: what is missing, doubled or drifting."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgauge.functions.basics import total
+from railgauge.functions.basics import evaluated_once, total
 from railgauge.functions.json import json_type
-from railgauge.functions.status import lines_digest
-from railgauge.functions.times import floor_to
+from railgauge.functions.status import OTHER_STATE, entry_count, lines_digest, service_state
+from railgauge.functions.times import clock_to_epoch, floor_to, local_date, parse_clock
+from railgauge.operators.quantiles import describe_seconds
+from railgauge.operators.reshape import stacked
 from railgauge.operators.runs import collapse_runs
 from railgauge.plans.weather import load_stores
 from railgauge.schemas import INT, record
 from railgauge.session import local_rows, materialize
 from railgauge.settings import POLL_SECONDS
-from railgauge.sources.inputs import read_table
+from railgauge.sources.inputs import read_table, read_tables
 from railgauge.sources.messages import decode_snapshots
 from railgauge.sources.weather_json import current_conditions
 
@@ -98,28 +99,65 @@ def cursor_accounts(snapshots: DataFrame, messages: DataFrame, cursor_log: DataF
 
     Read backwards, the timeline falls into runs that each begin at a cursor value and end before the next.
     """
-    events = _stacked(
+    events = stacked(
         snapshots.selectExpr("-timestamp_unix AS backwards", "1 AS found"),
         decode_snapshots(messages).selectExpr("-timestamp_unix AS backwards", "1 AS sent"),
-        cursor_log.selectExpr("-last_timestamp_unix AS backwards", "1 AS logged", "run_complete_timestamp AS completed"),
-    )
-    measures = {"found": total, "sent": total, "logged": total, "completed": F.min}
+        cursor_log.selectExpr("-last_timestamp_unix AS backwards", "1 AS logged", "run_complete_timestamp"),
+    ).where("backwards IS NOT NULL")
+    measures = {"found": total, "sent": total, "logged": total, "run_complete_timestamp": F.min}
     times = events.groupBy("backwards").agg(*[combine(name).alias(name) for name, combine in measures.items()])
-    runs = collapse_runs(times.where("backwards IS NOT NULL"), [], "backwards", starts=F.col("logged") > 0, measures=measures)
+    runs = collapse_runs(times, [], "backwards", starts=F.col("logged") > 0, measures=measures)
     return runs.where("logged > 0").selectExpr(
         "-start_unix AS cursor_unix",
         "-next_unix AS previous_cursor_unix",
         "logged AS log_entries",
-        "completed AS first_completed",
+        "run_complete_timestamp AS first_completed",
         "found AS snapshots_found",
         "sent AS messages_sent",
     )
 
 
+def publish_delays(messages: DataFrame) -> DataFrame:
+    """Per local date, how long its feed times took to first reach the raw topic. Replays do not count."""
+    timed = decode_snapshots(messages).where("timestamp_unix IS NOT NULL")
+    firsts = timed.groupBy("timestamp_unix").agg(F.unix_seconds(F.min("sent_at")).alias("sent_unix"))
+    waits = firsts.select(
+        local_date("timestamp_unix").alias("local_date"), F.expr("sent_unix - timestamp_unix AS wait")
+    )
+    return describe_seconds(waits, ["local_date"], "wait", percents=[95]).selectExpr(
+        "local_date", "count AS feed_times", "median AS median_seconds", "p95 AS p95_seconds", "max AS max_seconds"
+    )
+
+
+def snapshot_defects(snapshots: DataFrame) -> DataFrame:
+    """Per local date, how many stored snapshots have each defect that the reports silently work around."""
+
+    def is_misspelt(status: Column) -> Column:
+        return (service_state(status) == OTHER_STATE) & (service_state(F.upper(F.trim(status))) != OTHER_STATE)
+
+    epoch = clock_to_epoch("wall")
+    defects = {
+        "unusable_clock": epoch.isNull(),
+        "clock_mismatch": epoch != F.col("timestamp_unix"),
+        "no_entries": F.coalesce(entry_count(), F.lit(0)) == 0,
+        "repeated_line": F.array_size(F.array_distinct("lines.line")) < entry_count(),
+        "bad_line_name": F.exists("lines.line", lambda line: line.isNull() | (line == "") | (line != F.trim(line))),
+        "missing_status": F.exists("lines.status", F.isnull),
+        "misspelt_status": F.exists("lines.status", is_misspelt),
+    }
+    return (
+        snapshots.withColumn("wall", evaluated_once(parse_clock("timestamp_text")))
+        .groupBy(local_date("timestamp_unix").alias("local_date"))
+        .agg(F.count("*").alias("snapshots"), *[F.count_if(found).alias(name) for name, found in defects.items()])
+    )
+
+
 def schema_profile(payloads: DataFrame) -> DataFrame:
     """Each key of the weather documents' ``currently`` with each JSON type it has had, how often and when."""
     types = F.transform_values("currently", lambda _, value: json_type(value))
-    fields = current_conditions(payloads).select("fetched_at", F.posexplode_outer(types).alias("index", "field_name", "json_type"))
+    fields = current_conditions(payloads).select(
+        "fetched_at", F.posexplode_outer(types).alias("index", "field_name", "json_type")
+    )
     profile = materialize(
         fields.groupBy("field_name", "json_type").agg(
             F.count("*").alias("payloads"),
@@ -134,13 +172,9 @@ def schema_profile(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _stacked(*parts: DataFrame) -> DataFrame:
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
-
-
 def _times_of_both(snapshots: DataFrame, observations: DataFrame) -> DataFrame:
     """Each non-null ``time`` of either store, with the number of ``snapshots`` and ``observations`` that have it."""
-    both = _stacked(
+    both = stacked(
         snapshots.selectExpr("timestamp_unix AS time", "1 AS snapshots"),
         observations.selectExpr("time_unix AS time", "1 AS observations"),
     )
@@ -148,10 +182,6 @@ def _times_of_both(snapshots: DataFrame, observations: DataFrame) -> DataFrame:
     return both.where("time IS NOT NULL").groupBy("time").agg(*counts)
 
 
-def _load_publishing(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in ("status_snapshots", "status_messages", "cursor_log")]
-
-
 def poll_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outages in status and weather collection, and whether the other collector kept running."""
     return collection_gaps(*load_stores(spark, data_dir))
@@ -164,14 +194,24 @@ def weather_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot store reconciled with the raw topic: what was skipped, sent twice or changed since."""
-    return reconcile(*_load_publishing(spark, data_dir))
+    return reconcile(*read_tables(spark, data_dir, "status_snapshots", "status_messages", "cursor_log"))
 
 
 def publish_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each advance of the publish cursor, the snapshots in its range against the messages that arrived."""
-    return cursor_accounts(*_load_publishing(spark, data_dir))
+    return cursor_accounts(*read_tables(spark, data_dir, "status_snapshots", "status_messages", "cursor_log"))
 
 
 def weather_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open-ended schema of the weather documents, and where it drifts."""
     return schema_profile(read_table(spark, data_dir, "weather_payloads"))
+
+
+def publish_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each day's snapshots took to reach the raw topic, which bounds how fresh the dashboard can be."""
+    return publish_delays(read_table(spark, data_dir, "status_messages"))
+
+
+def snapshot_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily number of snapshots with a bad clock, no entries, or faulty line names or statuses."""
+    return snapshot_defects(read_table(spark, data_dir, "status_snapshots"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from railgauge.functions.basics import total
 from railgauge.functions.times import floor_to
 from railgauge.operators.graph import connected_components, pagerank
-from railgauge.operators.joins import interval_join, salted_join
+from railgauge.operators.joins import interval_join, lookup_join
 from railgauge.operators.runs import collapse_runs, set_union
 from railgauge.plans.episodes import delayed_runs, episodes
 from railgauge.plans.readings import load_readings
@@ -73,7 +73,7 @@ def incidents(readings: DataFrame, slack_seconds: int = MAX_GAP_SECONDS) -> Data
     sizes = members.groupBy("root").agg(
         F.count("*").alias("incident_episodes"), F.count_distinct("line").cast("int").alias("incident_lines")
     )
-    return salted_join(members, sizes, ["root"], hot="left", spread_by="node").selectExpr(
+    return lookup_join(members, sizes, "root", spread_by="node").selectExpr(
         "line",
         "start_unix",
         "root.line AS origin_line",
@@ -107,9 +107,10 @@ def spread_ranking(readings: DataFrame, within_seconds: int = MAX_GAP_SECONDS) -
     leader a vote. ``led`` and ``followed`` count the votes, and ``score`` is the PageRank over them.
     """
     starts = materialize(episodes(readings).select("line", "start_unix"))
-    leaders = starts.selectExpr("line AS target", "start_unix + 1 AS from_unix", f"start_unix + {within_seconds} AS to_unix")
+    leaders = starts.selectExpr("line AS target", "start_unix AS lead_unix")
     followers = starts.withColumnRenamed("line", "source")
-    close = interval_join(leaders, followers, "from_unix", "to_unix", "start_unix", width=within_seconds, keep_empty=True)
+    soon_after = F.col("lead_unix") + 1, F.col("lead_unix") + within_seconds
+    close = interval_join(leaders, followers, *soon_after, "start_unix", width=within_seconds, keep_empty=True)
     is_vote = F.col("source") != F.col("target")
     pairs = materialize(close.groupBy("source", "target").agg(F.count_if(is_vote).alias("weight")))
 

@@ -54,10 +54,13 @@ def candidate_keywords(readings: DataFrame, places: int = 50) -> DataFrame:
     counts = (
         judged.select("explained", F.explode(F.array_distinct(terms("raw_text"))).alias("term"))
         .groupBy("term")
-        .agg(F.count_if(~F.col("explained")).alias("unexplained_texts"), F.count_if("explained").alias("explained_texts"))
+        .agg(
+            F.count_if(~F.col("explained")).alias("unexplained_texts"), F.count_if("explained").alias("explained_texts")
+        )
         .where("unexplained_texts > 0")
     )
-    best = counts.selectExpr("explained_texts - unexplained_texts AS handicap", "*").orderBy("handicap", "term").limit(places)
+    rated = counts.selectExpr("explained_texts - unexplained_texts AS handicap", "*")
+    best = rated.orderBy("handicap", "term").limit(places)
     podium = best.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("podium"))
     return podium.select(F.posexplode("podium")).selectExpr("pos + 1 AS place", "col.*").drop("handicap")
 

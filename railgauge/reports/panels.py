@@ -95,7 +95,12 @@ def all_panels(facts: DataFrame) -> DataFrame:
         .agg(*[aggregate(name).cast("double").alias(name) for name, aggregate in measures.items()])
     )
     cells = as_rows(
-        {"panel": panel, "bucket": F.col("rain" if panel == "raining" else "day"), "measure": name, "amount": F.col(name)}
+        {
+            "panel": panel,
+            "bucket": F.col("rain" if panel == "raining" else "day"),
+            "measure": name,
+            "amount": F.col(name),
+        }
         for panel, shown in PANELS.items()
         for name in shown
     )
@@ -104,7 +109,8 @@ def all_panels(facts: DataFrame) -> DataFrame:
 
 def _per_period(facts: DataFrame, width: int, **measures: Column) -> DataFrame:
     period = floor_to("timestamp_unix_status", width).alias("hour_unix" if width == HOUR else "period_unix")
-    return facts.groupBy(period).agg(F.count("*").alias("facts"), *[value.alias(name) for name, value in measures.items()])
+    named = [value.alias(name) for name, value in measures.items()]
+    return facts.groupBy(period).agg(F.count("*").alias("facts"), *named)
 
 
 def panel_temperature(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,7 +115,8 @@ def bootstrapped_effect(readings: DataFrame, resamples: int = 2000, seed: int =
         .agg(
             F.lit(day_count).cast("long").alias("day_count"),
             F.lit(observed).cast("double").alias("rate_difference"),
-            *[_order_statistic(difference, share).alias(name) for name, share in (("ci_low", 0.025), ("ci_high", 0.975))],
+            _order_statistic(difference, 0.025).alias("ci_low"),
+            _order_statistic(difference, 0.975).alias("ci_high"),
         )
     )
 

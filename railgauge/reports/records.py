@@ -1,13 +1,12 @@
 """Row-level views of the stores: entries, lookups, and snapshots beside their weather."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.functions.status import entry_count, lines_digest
 from railgauge.operators.asof import Direction, asof_join
 from railgauge.operators.lookup import find_one_each, latest_row
+from railgauge.operators.reshape import stacked
 from railgauge.plans.facts import enriched_entries
 from railgauge.plans.readings import as_boards, boards, entries
 from railgauge.plans.weather import load_stores, weather_series, with_all_weather
@@ -53,20 +52,25 @@ def store_freshness(stores: dict[str, DataFrame]) -> DataFrame:
     def newest(name: str) -> DataFrame:
         time, *record_id = STORE_COLUMNS[name]
         identity = F.col(*record_id) if record_id else F.lit(None)
-        row = F.struct(F.lit(name).alias("store"), F.col(time).alias("latest_unix"), identity.cast("string").alias("record_id"))
-        return latest_row(stores[name], time, *record_id).select(row.alias("newest"))
+        return latest_row(stores[name], time, *record_id).select(
+            F.lit(name).alias("store"), F.col(time).alias("latest_unix"), identity.cast("string").alias("record_id")
+        )
 
-    one_per_store = reduce(DataFrame.unionByName, map(newest, stores))
-    gathered = one_per_store.agg(F.collect_list("newest").alias("stores"), F.max("newest.latest_unix").alias("front"))
+    one_per_store = stacked(*map(newest, stores))
+    gathered = one_per_store.agg(F.collect_list(F.struct("*")).alias("stores"), F.max("latest_unix").alias("front"))
     rows = gathered.select("front", F.inline("stores"))
     return rows.selectExpr("store", "latest_unix", "record_id", "front - latest_unix AS lag_seconds")
 
 
-def closest_weather(snapshots: DataFrame, observations: DataFrame, direction: Direction, strict: bool = False) -> DataFrame:
+def closest_weather(
+    snapshots: DataFrame, observations: DataFrame, direction: Direction, strict: bool = False
+) -> DataFrame:
     """Every snapshot with the closest observation in ``direction``, however far away, and the signed gap to it."""
     weather = weather_series(observations).select("observation_id", "timestamp_unix_weather", "summary", "temperature")
     times = snapshots.select("oid", "timestamp_unix")
-    matched = asof_join(times, weather, "timestamp_unix", "timestamp_unix_weather", direction, strict=strict, spread_by="oid")
+    matched = asof_join(
+        times, weather, "timestamp_unix", "timestamp_unix_weather", direction, strict=strict, spread_by="oid"
+    )
     return matched.selectExpr(
         *times.columns,
         "observation_id",

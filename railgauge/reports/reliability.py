@@ -76,7 +76,9 @@ def disruption_totals(readings: DataFrame) -> DataFrame:
 def monthly_ranking(readings: DataFrame, places: int = 3) -> DataFrame:
     """The lines with the most delayed readings in each local month. Ties go by name."""
     month_start = F.trunc("local_date", "month").alias("month_start")
-    lines = readings.groupBy(month_start, "line").agg(F.sum("delay").alias("delays"), F.avg("delay").alias("delay_rate"))
+    lines = readings.groupBy(month_start, "line").agg(
+        F.sum("delay").alias("delays"), F.avg("delay").alias("delay_rate")
+    )
     month = Window.partitionBy("month_start")
     ranked = lines.where("delays > 0").select(
         "month_start",

@@ -10,13 +10,12 @@ from railgauge.operators.quantiles import describe_seconds
 from railgauge.operators.runs import collapse_runs
 from railgauge.plans.episodes import ANY_CAUSE, episodes, transition_counts
 from railgauge.plans.readings import load_readings
-from railgauge.settings import CAUSE_KEYWORDS, DELAYS, GOOD_SERVICE
+from railgauge.settings import CAUSE_KEYWORDS, DELAYS, GOOD_SERVICE, MINUTE
 
 
 def durations_by_cause(readings: DataFrame) -> DataFrame:
     """How long episodes last. An episode counts for each cause that it names, or else for ``other``."""
-    named = F.array_compact(F.array(*[F.when(F.col(cause) == 1, cause) for cause in CAUSE_KEYWORDS]))
-    by_cause = episodes(readings, ANY_CAUSE).withColumn("cause", F.explode_outer(named)).fillna({"cause": OTHER_CAUSE})
+    by_cause = _episodes_by_cause(readings)
     return describe_seconds(by_cause, ["cause"], "duration_seconds", percents=(50, 90)).selectExpr(
         "cause",
         "count AS episodes",
@@ -27,6 +26,25 @@ def durations_by_cause(readings: DataFrame) -> DataFrame:
     )
 
 
+def survival_by_cause(readings: DataFrame) -> DataFrame:
+    """The Kaplan-Meier estimate of the share of delays that last longer than so many whole minutes, per cause.
+
+    An episode that ran into an outage is only known to have lasted at least that long. It stays among those
+    ``at_risk`` until then but never counts as ``ended``, where plain durations would make it look short.
+    """
+    minutes = F.floor(F.col("duration_seconds") / MINUTE).alias("minutes")
+    lengths = _episodes_by_cause(readings).groupBy("cause", minutes)
+    counts = lengths.agg(F.count_if("end_seen").alias("ended"), F.count_if(~F.col("end_seen")).alias("lost"))
+    shortest_first, longest_first = (Window.partitionBy("cause").orderBy(way("minutes")) for way in (F.asc, F.desc))
+    exposed = counts.withColumn("at_risk", F.sum(F.col("ended") + F.col("lost")).over(longest_first))
+    return exposed.withColumn("still_delayed", F.product(F.expr("1 - ended / at_risk")).over(shortest_first))
+
+
+def _episodes_by_cause(readings: DataFrame) -> DataFrame:
+    named = F.array_compact(F.array(*[F.when(F.col(cause) == 1, cause) for cause in CAUSE_KEYWORDS]))
+    return episodes(readings, ANY_CAUSE).withColumn("cause", F.explode_outer(named)).fillna({"cause": OTHER_CAUSE})
+
+
 def status_versions(readings: DataFrame) -> DataFrame:
     """One row for each stretch in which a line's status and notice stayed the same, outages included.
 
@@ -77,12 +95,15 @@ def markov_outlook(readings: DataFrame, horizons: Sequence[int] = (10, 20, 40))
         return F.aggregate(flows, nothing, lambda sums, flow: F.zip_with(sums, flow, lambda one, other: one + other))
 
     counts = transition_counts(readings)
-    chains = counts.groupBy("line").agg(F.collect_list(F.struct("from_state", "to_state", "transitions")).alias("moves"))
+    chains = counts.groupBy("line").agg(
+        F.collect_list(F.struct("from_state", "to_state", "transitions")).alias("moves")
+    )
+    chances = F.aggregate(F.array_repeat(F.lit(0), "polls_ahead"), certainly(F.col("from_state")), advance)
     outlook = (
         chains.withColumn("matrix", F.transform(states, matrix_row))
         .withColumn("from_state", F.explode(F.array_distinct("moves.from_state")))
         .withColumn("polls_ahead", F.explode(F.lit(list(horizons))))
-        .withColumn("chances", F.aggregate(F.array_repeat(F.lit(0), "polls_ahead"), certainly(F.col("from_state")), advance))
+        .withColumn("chances", chances)
     )
     return outlook.select(
         "line",
@@ -104,6 +125,11 @@ def episode_duration_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     return durations_by_cause(load_readings(spark, data_dir))
 
 
+def delay_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each cause, the share of delays still running after so many minutes, allowing for unseen ends."""
+    return survival_by_cause(load_readings(spark, data_dir))
+
+
 def line_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polls compressed into a history of each line's status and notice, with validity intervals."""
     return status_versions(load_readings(spark, data_dir))

@@ -15,7 +15,7 @@ from railgauge.plans.readings import load_readings
 from railgauge.plans.trains import STOP_VISIT, arrivals, predictions, route_polls
 from railgauge.plans.weather import with_weather
 from railgauge.settings import HOUR, MAX_GAP_SECONDS, MINUTE
-from railgauge.sources.inputs import read_table
+from railgauge.sources.inputs import read_table, read_tables
 from railgauge.sources.realtime_feeds import decode_feeds
 from railgauge.sources.warehouse import accepted
 
@@ -26,7 +26,7 @@ HORIZONS = {"under_2": 2 * MINUTE, "2_to_5": 5 * MINUTE, "5_to_10": 10 * MINUTE}
 def hourly_activity(payloads: DataFrame, feed_routes: DataFrame) -> DataFrame:
     """The trains in service on each configured route, per hour. A poll without any still counts."""
     trips = F.array_distinct(F.filter(F.transform("messages", entity_trip), lambda trip: trip["trip_id"].isNotNull()))
-    feeds = accepted(decode_feeds(payloads)).select("feed", "timestamp_unix", "payload_id", trips["route_id"].alias("routes"))
+    feeds = accepted(decode_feeds(payloads)).withColumn("routes", trips["route_id"])
     polls = first_per_key(feeds, ["feed", "timestamp_unix"], "payload_id").join(feed_routes, "feed")
     counted = polls.withColumn("trains", F.size(F.filter("routes", lambda route: route == F.col("route"))))
     return counted.groupBy("route", floor_to("timestamp_unix", HOUR).alias("hour_unix")).agg(
@@ -39,11 +39,8 @@ def hourly_activity(payloads: DataFrame, feed_routes: DataFrame) -> DataFrame:
 
 def last_positions(snapshots: DataFrame) -> DataFrame:
     """Each trip's last vehicle report, and from when to when and in how many polls it was seen."""
-    reports = (
-        snapshots.select("route", "timestamp_unix", "snapshot_id", F.posexplode("messages.vehicle").alias("index", "vehicle"))
-        .select("route", "timestamp_unix", "snapshot_id", "index", "vehicle.trip.trip_id", "vehicle.*")
-        .dropna(subset=["trip_id", "timestamp_unix"])
-    )
+    vehicles = snapshots.select("*", F.posexplode("messages.vehicle").alias("index", "vehicle")).drop("messages")
+    reports = vehicles.select("*", "vehicle.trip.trip_id", "vehicle.*").dropna(subset=["trip_id", "timestamp_unix"])
     polls = first_per_key(reports, ["route", "trip_id", "timestamp_unix"], "snapshot_id", "index")
     return polls.groupBy("route", "trip_id").agg(
         F.min("timestamp_unix").alias("first_seen_unix"),
@@ -77,12 +74,14 @@ def prediction_drift(snapshots: DataFrame) -> DataFrame:
 
     Repeats are merged first. A trip is one journey on one day, so what is left of each is a short series.
     """
-    made = predictions(snapshots).groupBy(*STOP_VISIT, "timestamp_unix").agg(F.max("arrival_time").alias("arrival_time"))
+    repeats = predictions(snapshots).groupBy(*STOP_VISIT, "timestamp_unix")
+    made = repeats.agg(F.max("arrival_time").alias("arrival_time"))
     newest_first = Window.partitionBy(*STOP_VISIT).orderBy(F.desc("timestamp_unix"))
     lead = F.col("arrival_time") - F.col("timestamp_unix")
+    horizon = F.coalesce(*[F.when(lead < limit, name) for name, limit in HORIZONS.items()], F.lit("over_10"))
     compared = made.select(
         "route",
-        F.coalesce(*[F.when(lead < limit, name) for name, limit in HORIZONS.items()], F.lit("over_10")).alias("horizon"),
+        horizon.alias("horizon"),
         (F.first("arrival_time").over(newest_first) - F.col("arrival_time")).alias("drift"),
         F.lag("timestamp_unix").over(newest_first).isNull().alias("is_final"),
     )
@@ -130,7 +129,9 @@ def stalls_by_status(
     polls = route_polls(snapshots, sightings=trips_moved_since(None), moving=moving).where("sightings > 0")
     on_lines = polls.join(feed_routes.select("route", "line").dropna(), "route")
     board = readings.selectExpr("line", "timestamp_unix AS board_unix", "status AS board_status")
-    judged = asof_join(on_lines, board, "timestamp_unix", "board_unix", "backward", keys=["line"], tolerance=MAX_GAP_SECONDS)
+    judged = asof_join(
+        on_lines, board, "timestamp_unix", "board_unix", "backward", keys=["line"], tolerance=MAX_GAP_SECONDS
+    )
     counts = judged.groupBy("line", "board_status").agg(
         F.sum("sightings").alias("sightings"), F.sum(F.col("sightings") - F.col("moving")).alias("stalled")
     )
@@ -159,7 +160,7 @@ def _load_realtime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_activity_all_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trains in service on every configured route, hour by hour, straight from the binary feeds."""
-    return hourly_activity(read_table(spark, data_dir, "realtime_payloads"), read_table(spark, data_dir, "feed_routes"))
+    return hourly_activity(*read_tables(spark, data_dir, "realtime_payloads", "feed_routes"))
 
 
 def trip_last_position(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,16 +74,14 @@ def correlations(readings: DataFrame, measures: Sequence[str] = (*MEASURES, "pre
 def measure_quantiles(readings: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
     """Quantiles of each measure among delayed and other readings, from sketches with a rank error of 0.1%."""
     shares = [percent / 100 for percent in percents]
-    sketches = [
-        F.struct(F.count(name).alias("readings"), F.percentile_approx(name, shares, 1000).alias("estimates")).alias(name)
-        for name in MEASURES
-    ]
+    counts = [F.count(name).alias(f"{name}_readings") for name in MEASURES]
+    sketches = [F.percentile_approx(name, shares, 1000).alias(name) for name in MEASURES]
     cells = as_rows(
-        {"measure": name, "pct": percent, "readings": F.col(name)["readings"], "estimate": F.col(name)["estimates"][index]}
+        {"measure": name, "pct": percent, "readings": F.col(f"{name}_readings"), "estimate": F.col(name)[index]}
         for name in MEASURES
         for index, percent in enumerate(percents)
     )
-    return readings.groupBy("delay").agg(*sketches).select("delay", cells).where("readings > 0")
+    return readings.groupBy("delay").agg(*counts, *sketches).select("delay", cells).where("readings > 0")
 
 
 def _weighted_mean(value: Column) -> Column:

@@ -1,5 +1,7 @@
 """The few file system calls that tables need, made through Hadoop so that any cluster storage works."""
 
+import time
+
 from pyspark.sql import SparkSession
 
 
@@ -23,3 +25,9 @@ class Folder:
         """Give a child another name in one step."""
         if not self._files.rename(self._path_type(self._path, old), self._path_type(self._path, new)):
             raise OSError(f"could not rename {old} to {new} in {self._path}")
+
+    def date_children_by_name(self) -> None:
+        """Set the children's modification times a millisecond apart in the order of their names, ending now."""
+        now = time.time_ns() // 1_000_000
+        for age, name in enumerate(sorted(self.children(), reverse=True)):
+            self._files.setTimes(self._path_type(self._path, name), now - age, -1)

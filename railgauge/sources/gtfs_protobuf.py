@@ -13,7 +13,9 @@ import pyarrow as pa
 MESSAGES = {
     "Feed": {1: "Header header", 2: "repeated Entity entity"},
     "Header": {1: "string version", 3: "int64 timestamp"},
-    "Entity": {1: "string id", 2: "bool is_deleted", 3: "TripUpdate trip_update", 4: "Vehicle vehicle", 5: "Alert alert"},
+    "Entity": {
+        1: "string id", 2: "bool is_deleted", 3: "TripUpdate trip_update", 4: "Vehicle vehicle", 5: "Alert alert"
+    },
     "Trip": {1: "string trip_id", 5: "string route_id"},
     "TripUpdate": {1: "Trip trip", 2: "repeated StopTimeUpdate stop_time_update"},
     "StopTimeUpdate": {1: "int32 stop_sequence", 2: "StopTimeEvent arrival", 4: "string stop_id"},

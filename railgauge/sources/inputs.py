@@ -8,6 +8,9 @@ from railgauge.sources.folders import Folder
 from railgauge.sources.topics import stream_parquet
 from railgauge.sources.warehouse import Warehouse
 
+_BYTES_WORTH_A_TASK = 64 * 1024
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` with its declared schema. ``data_dir`` holds ``<name>.parquet`` or is a warehouse."""
@@ -16,9 +19,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Warehouse(spark, data_dir).table(name).read()
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables of one folder, in the order named."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int | None = None) -> DataFrame:
     """An append-only table as a stream. Files must be added in the order of their ids or offsets."""
-    return stream_parquet(spark, _exported_path(spark, data_dir, name) or f"{data_dir}/{name}", TABLES[name].schema)
+    path = _exported_path(spark, data_dir, name) or f"{data_dir}/{name}"
+    return stream_parquet(spark, path, TABLES[name].schema, max_batch_bytes)
 
 
 def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,11 +46,16 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a scan that has too few splits for the parsing that follows. A large scan is left alone."""
+    """Deal out documents that are too few to be scanned in parallel but enough to be slow to parse.
+
+    They compress so well that one split can hold a great deal of work. A larger input is never shuffled.
+    """
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES // 2 else rows
 
 
 def _exported_path(spark: SparkSession, data_dir: str, name: str) -> str | None:

@@ -41,8 +41,10 @@ def decode_enriched(messages: DataFrame) -> DataFrame:
     Not every producer sends the place, the extras and the id of the observation, so they never reject a message.
     """
     decoded = _parse(messages, "msg_value", record(FACT_CORE, _STORAGE_IDS), optional=_WEATHER_DETAILS.names)
-    details = [f"try_cast(_fields.{field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in _WEATHER_DETAILS]
-    return decoded.selectExpr(*messages.columns, "_fields.oid", *details, *_unpacked(FACT_CORE, "timestamp_unix_status"))
+    kinds = {field.name: field.dataType.simpleString() for field in _WEATHER_DETAILS}
+    details = [f"try_cast(_fields.{name} AS {kind}) AS {name}" for name, kind in kinds.items()]
+    fact = _unpacked(FACT_CORE, "timestamp_unix_status")
+    return decoded.selectExpr(*messages.columns, "_fields.oid", *details, *fact)
 
 
 def enriched_fields(messages: DataFrame, *names: str) -> DataFrame:
@@ -86,7 +88,8 @@ def _unpacked(schema: StructType, time: str) -> list[str]:
 
 
 def _parse(rows: DataFrame, text: str, schema: StructType, optional: Sequence[str] = ()) -> DataFrame:
-    """Add ``_fields``, which is null for a malformed text. The ``optional`` fields may hold anything and come as text."""
+    """Add ``_fields``, which is null for a malformed text. ``optional`` fields may hold anything and come as text."""
     declared = _in_message(schema)
     fields = json.parse_object(text, record(declared, **dict.fromkeys(optional, TEXT)))
-    return use_all_cores(rows).withColumn("_fields", evaluated_once(F.when(~json.has_mistyped_text(text, declared), fields)))
+    checked = F.when(~json.has_mistyped_text(text, declared), fields)
+    return use_all_cores(rows).withColumn("_fields", evaluated_once(checked))

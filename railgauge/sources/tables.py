@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.functions.times import floor_to, local_date
@@ -108,18 +108,19 @@ class Table:
         if done := [load for load in loads if load.name == name]:
             return done[0]
         attempt = uuid.uuid4().hex
-        self._writer(rows.selectExpr(*self.layout.schema.names)).parquet(f"{self.path}/_{attempt}")
+        self._save(rows.selectExpr(*self.layout.schema.names), f"{self.path}/_{attempt}")
         load = Load(loads[-1].number + 1 if loads else 0, kind, name or attempt)
         self._folder.rename_child(f"_{attempt}", load.folder)
         return load
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _save(self, rows: DataFrame, path: str) -> None:
         """Rebalancing gathers a small load into few files, and splits a large one by time and then by size."""
         if self.layout.time is None:
-            return rows.hint("rebalance").write
-        placed = rows.withColumns({"year": self._year(), "_period": floor_to(self.layout.time, 32 * DAY)})
-        balanced = placed.hint("rebalance", "_period").drop("_period")
-        return balanced.sortWithinPartitions("year", self.layout.time).write.partitionBy("year")
+            rows.hint("rebalance").write.parquet(path)
+        else:
+            placed = rows.withColumns({"year": self._year(), "_period": floor_to(self.layout.time, 32 * DAY)})
+            balanced = placed.hint("rebalance", "_period").drop("_period")
+            balanced.sortWithinPartitions("year", self.layout.time).write.partitionBy("year").parquet(path)
 
     def _visible_loads(self, before: str | None) -> list[Load]:
         visible = []

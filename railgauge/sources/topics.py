@@ -2,10 +2,11 @@
 
 import posixpath
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from railgauge.sources.folders import Folder
 from railgauge.sources.tables import Load, Table
 
 
@@ -24,9 +25,10 @@ class Topic(Table):
         """The topic as a stream from its start. A load always arrives within one batch."""
         return stream_parquet(self.spark, self.path, self.layout.schema)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Messages keep the files and the order that their sort gave them."""
-        return rows.write
+    def _save(self, rows: DataFrame, path: str) -> None:
+        """Messages keep the files that their sort gave them. Streams take files by age, so they are dated in order."""
+        rows.write.parquet(path)
+        Folder(self.spark, path).date_children_by_name()
 
     def _next_offset(self) -> int:
         for load in reversed(self.loads()):
@@ -36,14 +38,17 @@ class Topic(Table):
         return 0
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet file or growing folder as a stream. Each batch takes all the files that are new.
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, max_batch_bytes: int | None = None) -> DataFrame:
+    """A Parquet file or growing folder as a stream.
 
-    The path is passed as a pattern that matches only itself, because the file source otherwise
-    insists on a folder that already exists.
+    Each batch takes all new files, so their order does not matter. ``max_batch_bytes`` works off a long
+    backlog in steps instead, and needs the files' modification times to follow their offsets.
     """
-    parent, name = posixpath.split(path.rstrip("/"))
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if max_batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+    # As a pattern that matches only itself, the path may be a single file or a folder that is yet to be made.
+    parent, name = posixpath.split(path.rstrip("/"))
     return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
 
 

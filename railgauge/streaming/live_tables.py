@@ -119,6 +119,7 @@ def stream_sliding_delay_counts(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_stream_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the raw topic and the weather as two streams, and return each feed time with its weather."""
     warehouse = Warehouse.scratch(spark)
-    messages, observations = (stream_table(spark, data_dir, name) for name in ("status_messages", "weather_observations"))
+    messages = stream_table(spark, data_dir, "status_messages")
+    observations = stream_table(spark, data_dir, "weather_observations")
     match_weather(messages, observations, warehouse).awaitTermination()
     return warehouse.table("status_weather").read()

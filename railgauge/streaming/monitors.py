@@ -20,8 +20,8 @@ from railgauge.sources.tables import Table
 from railgauge.sources.warehouse import Warehouse
 from railgauge.streaming.batches import drain_raw_topic, first_arrivals, start, usable_snapshots
 
-# Offsets are unique, so no task sorts more than this many messages, and a trillion offsets make a million blocks.
-_OFFSET_BLOCK = 2**20
+# Offsets are unique, so no block holds more than this many messages. Ten billion in a row make 150,000 blocks.
+_OFFSET_BLOCK = 2**16
 
 
 def flag_late(

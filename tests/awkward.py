@@ -55,7 +55,9 @@ def tables(seed=7):
         "weather_payloads": _weather_payloads(dice, observations),
         "realtime_snapshots": _realtime_snapshots(dice),
         "realtime_payloads": _realtime_payloads(dice, times),
-        "cursor_log": [{"last_timestamp_unix": time, "run_complete_timestamp": at(9 - n)} for n, time in enumerate(cursors)],
+        "cursor_log": [
+            {"last_timestamp_unix": time, "run_complete_timestamp": at(9 - n)} for n, time in enumerate(cursors)
+        ],
         "feed_routes": [{"route": route, "feed": feed, "line": line} for route, feed, line in ROUTES],
     }
 
@@ -75,13 +77,26 @@ def _snapshots(dice):
     board, contents = {line: ("DELAYS", NOTICES[0]) for line in LINES}, []
     for time in _times(dice):
         for line, (status, text) in board.items():
-            board[line] = (dice.choice(STATUSES) if dice.random() < 0.1 else status, dice.choice(NOTICES) if dice.random() < 0.1 else text)
-        entries = [{"line": line, "status": status, "raw_text": text} for line, (status, text) in board.items() if dice.random() > 0.04]
+            board[line] = (
+                dice.choice(STATUSES) if dice.random() < 0.1 else status,
+                dice.choice(NOTICES) if dice.random() < 0.1 else text,
+            )
+        entries = [
+            {"line": line, "status": status, "raw_text": text}
+            for line, (status, text) in board.items()
+            if dice.random() > 0.04
+        ]
         for _ in range(dice.choice((0, 0, 0, 1, 3))):
-            stray = {"line": dice.choice(("C", "C ", "", None)), "status": dice.choice(STATUSES), "raw_text": dice.choice(NOTICES)}
+            stray = {
+                "line": dice.choice(("C", "C ", "", None)),
+                "status": dice.choice(STATUSES),
+                "raw_text": dice.choice(NOTICES),
+            }
             entries.insert(dice.randrange(len(entries) + 1), _maybe(dice, stray, 0.3))
         lines = dice.choices((entries, [], None), (40, 1, 1))[0]
-        text = dice.choices((clock(time), f" {clock(time).lower()}\t", clock(time + 60), "n/a", None), (12, 1, 1, 1, 1))[0]
+        text = dice.choices(
+            (clock(time), f" {clock(time).lower()}\t", clock(time + 60), "n/a", None), (12, 1, 1, 1, 1)
+        )[0]
         contents.append({"timestamp_text": text, "timestamp_unix": _maybe(dice, time, 0.03), "lines": lines})
         if dice.random() < 0.1:
             contents.append(contents[-1] | {"lines": dice.choice((lines, entries[::-1], None))})
@@ -106,15 +121,27 @@ def _observations(dice):
                 "time_unix": time,
             }
             stored_at = at(time + dice.choice((2, 2, 2, 3600, 3600.5, 9000)))
-            rows.append({name: _maybe(dice, value) for name, value in measures.items()} | {"summary": summary, "stored_at": stored_at})
+            rows.append(
+                {name: _maybe(dice, value) for name, value in measures.items()} | {
+                    "summary": summary, "stored_at": stored_at
+                }
+            )
     return [row | {"observation_id": number} for number, row in zip(dice.sample(range(5000), len(rows)), rows)]
 
 
 def _raw_messages(dice, snapshots):
-    mistyped = ({"timestamp_unix": "soon"}, {"timestamp_unix": 1.5}, {"oid": 7}, {"lines": "none"}, {"lines": [{"line": 128}]})
+    mistyped = (
+        {"timestamp_unix": "soon"}, {"timestamp_unix": 1.5}, {"oid": 7}, {"lines": "none"}, {"lines": [{"line": 128}]}
+    )
     contents = []
     for row in snapshots:
-        variants = (row, row | dice.choice(mistyped), dice.choice(BROKEN_JSON), row | {"oid": dice.choice(("gone", None))}, row | {"lines": []})
+        variants = (
+            row,
+            row | dice.choice(mistyped),
+            dice.choice(BROKEN_JSON),
+            row | {"oid": dice.choice(("gone", None))},
+            row | {"lines": []},
+        )
         contents.append(dice.choices(variants, (40, 2, 2, 1, 1))[0])
         if dice.random() < 0.08:
             contents.append(row | {"extra": {"line": 5, "status": [True]}})
@@ -125,11 +152,17 @@ def _raw_messages(dice, snapshots):
 def _processed_messages(dice, times):
     rows = []
     for offset in range(300):
-        fields = {"line": dice.choice(LINES), "timestamp_unix_status": dice.choice(times[::5]), "status": dice.choice(STATUSES)}
+        fields = {
+            "line": dice.choice(LINES),
+            "timestamp_unix_status": dice.choice(times[::5]),
+            "status": dice.choice(STATUSES),
+        }
         fields |= {name: dice.randrange(2) for name in ("delay", "service_change", "raining", "signal_problem")}
         fields |= {"temperature": dice.choice((41, 40.25)), "delay_text": dice.choice(NOTICES), "_id": {"oid": "a"}}
         fact = {name: _maybe(dice, value, 0.15) for name, value in fields.items() if dice.random() > 0.05}
-        rows += [message(offset, fact if dice.random() > 0.05 else dice.choice(BROKEN_JSON))] * dice.choice((1, 1, 1, 2))
+        rows += [
+            message(offset, fact if dice.random() > 0.05 else dice.choice(BROKEN_JSON))
+        ] * dice.choice((1, 1, 1, 2))
     return rows
 
 
@@ -138,26 +171,52 @@ def _updates(dice, snapshots):
     for update_id in range(120):
         target = dice.choice(snapshots[:40])
         source = dice.choice((target, dice.choice(snapshots)))
-        fields = {"timestamp": source["timestamp_text"], "timestamp_unix": source["timestamp_unix"], "lines": source["lines"], "note": 1}
+        fields = {
+            "timestamp": source["timestamp_text"],
+            "timestamp_unix": source["timestamp_unix"],
+            "lines": source["lines"],
+            "note": 1,
+        }
         update = {name: _maybe(dice, value, 0.2) for name, value in fields.items() if dice.random() < 0.4}
-        update["_id"] = dice.choices(({"$oid": target["oid"]}, {"$oid": dice.choice("xyz")}, {"$oid": 5}, {}, "x"), (20, 3, 1, 1, 1))[0]
+        update["_id"] = dice.choices(
+            ({"$oid": target["oid"]}, {"$oid": dice.choice("xyz")}, {"$oid": 5}, {}, "x"), (20, 3, 1, 1, 1)
+        )[0]
         body = json.dumps(update)[: None if dice.random() > 0.05 else -1]
         rows += [{"update_id": update_id, "issued_at": at(0), "body": body}] * dice.choice((1, 1, 2))
     return dice.sample(rows, len(rows))
 
 
 def _polled(dice, bodies):
-    spoilt = [dice.choices((body, body[:-9], "<html>Back soon</html>", '{"error": "busy"}'), (9, 1, 1, 1))[0] for body in bodies]
+    spoilt = [
+        dice.choices((body, body[:-9], "<html>Back soon</html>", '{"error": "busy"}'), (9, 1, 1, 1))[0]
+        for body in bodies
+    ]
     return [payload(number, body, dice.randint(1, len(bodies) // 2)) for number, body in enumerate(spoilt, 1)]
 
 
 def _status_payloads(dice, snapshots):
-    return _polled(dice, [status_document(row["timestamp_text"], *[entry.values() for entry in row["lines"] or [] if entry]) for row in snapshots])
+    return _polled(
+        dice,
+        [
+            status_document(row["timestamp_text"], *[entry.values() for entry in row["lines"] or [] if entry])
+            for row in snapshots
+        ],
+    )
 
 
 def _weather_payloads(dice, observations):
-    rare = ({}, {}, {"storm": {"miles": 3}}, {"Humidity": True, "é": None}, {"latitude": 0, "ozone": "high", "tags": []})
-    return _polled(dice, [weather_document(time=row["time_unix"], summary=row["summary"], humidity=row["humidity"], **dice.choice(rare)) for row in observations])
+    rare = (
+        {}, {}, {"storm": {"miles": 3}}, {"Humidity": True, "é": None}, {"latitude": 0, "ozone": "high", "tags": []}
+    )
+    return _polled(
+        dice,
+        [
+            weather_document(
+                time=row["time_unix"], summary=row["summary"], humidity=row["humidity"], **dice.choice(rare)
+            )
+            for row in observations
+        ],
+    )
 
 
 def _realtime_snapshots(dice):
@@ -165,28 +224,61 @@ def _realtime_snapshots(dice):
     for route, feed, _ in ROUTES:
         for time in _times(dice, polls=35):
             for _ in range(dice.choice((1, 1, 1, 2))):
-                entities = [{"alert": {"text": text}} for text in ("Lift out", "lift out", "Lift out", None) if dice.random() < 0.7]
+                entities = [
+                    {"alert": {"text": text}}
+                    for text in ("Lift out", "lift out", "Lift out", None)
+                    if dice.random() < 0.7
+                ]
                 for journey in range(time // 900, time // 900 + 2):
                     on_trip = {"trip": _maybe(dice, {"trip_id": _maybe(dice, f"t{journey}"), "route_id": route})}
                     stops = [
-                        {"stop_id": _maybe(dice, stop), "arrival_time": _maybe(dice, time // 60 * 60 + dice.choice((-60, 120, 300, 600, 900)))}
+                        {
+                            "stop_id": _maybe(dice, stop),
+                            "arrival_time": _maybe(dice, time // 60 * 60 + dice.choice((-60, 120, 300, 600, 900))),
+                        }
                         for stop in dice.choices("PQRS", k=3)
                     ]
-                    position = {"stop_id": _maybe(dice, dice.choice("PQRS")), "moved_at": _maybe(dice, time - dice.choice((5, 300, 301)))}
-                    entities += [{"trip_update": on_trip | {"stop_time_update": _maybe(dice, [*stops, None])}}, {"vehicle": on_trip | position}, None]
+                    position = {
+                        "stop_id": _maybe(dice, dice.choice("PQRS")),
+                        "moved_at": _maybe(dice, time - dice.choice((5, 300, 301))),
+                    }
+                    entities += [
+                        {"trip_update": on_trip | {"stop_time_update": _maybe(dice, [*stops, None])}},
+                        {"vehicle": on_trip | position},
+                        None,
+                    ]
                     entities += [{"vehicle": on_trip | {"moved_at": time - 400}}] * dice.randrange(2)
-                rows.append({"timestamp_unix": _maybe(dice, time), "feed": feed, "route": route, "messages": _maybe(dice, entities)})
+                rows.append(
+                    {
+                        "timestamp_unix": _maybe(dice, time),
+                        "feed": feed,
+                        "route": route,
+                        "messages": _maybe(dice, entities),
+                    }
+                )
     return [row | {"snapshot_id": number} for number, row in zip(dice.sample(range(5000), len(rows)), rows)]
 
 
 def _realtime_payloads(dice, times):
     def entity(number):
-        members = [(member, protobuf(trip(_maybe(dice, dice.choice("xyz")), _maybe(dice, dice.choice("12A"))))) for member in (3, 4)]
-        return protobuf((1, _maybe(dice, str(number))), *[member for member in (*members, (5, b"")) if dice.random() < 0.5])
+        members = [
+            (member, protobuf(trip(_maybe(dice, dice.choice("xyz")), _maybe(dice, dice.choice("12A")))))
+            for member in (3, 4)
+        ]
+        return protobuf(
+            (1, _maybe(dice, str(number))), *[member for member in (*members, (5, b"")) if dice.random() < 0.5]
+        )
 
     rows = []
     for payload_id in range(80):
         body = feed_body(_maybe(dice, dice.choice(times[-40:])), *map(entity, range(dice.randrange(6))))
         feed = dice.choice(("irt", "ace", "hill", "unlisted"))
-        rows.append({"payload_id": payload_id, "feed": feed, "fetched_at": at(0), "body": body if dice.random() > 0.1 else body[:-1]})
+        rows.append(
+            {
+                "payload_id": payload_id,
+                "feed": feed,
+                "fetched_at": at(0),
+                "body": body if dice.random() > 0.1 else body[:-1],
+            }
+        )
     return rows

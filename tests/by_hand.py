@@ -85,7 +85,9 @@ def _entity(data):
         "alert": {"alert_text": (10, 1, 1)},
         "other": {},
     }
-    values = {"entity_id": dig(data, 1), "kind": kind} | {name: dig(member, *path) for name, path in paths[kind].items()}
+    values = {"entity_id": dig(data, 1), "kind": kind} | {
+        name: dig(member, *path) for name, path in paths[kind].items()
+    }
     if kind == "trip_update":
         values["stop_updates"] = len(wire_fields(member).get(2, []))
     return {name: value.decode() if isinstance(value, bytes) else value for name, value in values.items()}

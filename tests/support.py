@@ -50,7 +50,7 @@ def snapshot(oid, epoch, *entries):
 def message(offset, content):
     """A topic row. ``content`` is sent as it is if it is text, and as JSON if it is a snapshot or fact."""
     if isinstance(content, dict):
-        content = json.dumps({name.removesuffix("_text") if name == "timestamp_text" else name: value for name, value in content.items()})
+        content = json.dumps({name.replace("timestamp_text", "timestamp"): value for name, value in content.items()})
     return {"msg_offset": offset, "sent_at": at(0), "msg_value": content}
 
 

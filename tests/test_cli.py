@@ -11,7 +11,9 @@ from tests.support import assert_same_rows, clock, status_document, weather_docu
 
 def test_landed_files_flow_through_the_warehouse_to_a_report(spark, warehouse, tmp_path, capsys):
     documents = {
-        "status_payloads/1-10.xml": status_document(clock(1526395379), ("C", "DELAYS", "Señal"), ("W", "GOOD SERVICE", "")),
+        "status_payloads/1-10.xml": status_document(
+            clock(1526395379), ("C", "DELAYS", "Señal"), ("W", "GOOD SERVICE", "")
+        ),
         "weather_payloads/1-11.json": weather_document(time=1526395380, summary="Light Rain"),
     }
     for name, body in documents.items():
@@ -26,7 +28,9 @@ def test_landed_files_flow_through_the_warehouse_to_a_report(spark, warehouse, t
 
     assert "PublishReport(found=1, sent=1, cursor=1526395379)" in capsys.readouterr().out
     served = warehouse.table("serving").read().select("line", "delay_text", "local_time", "latitude")
-    assert_same_rows(served, [(line, text, "2018-05-15T10:42:59-04:00", 40.5) for line, text in (("C", "Señal"), ("W", None))])
+    assert_same_rows(
+        served, [(line, text, "2018-05-15T10:42:59-04:00", 40.5) for line, text in (("C", "Señal"), ("W", None))]
+    )
     assert_same_rows(spark.read.parquet(str(tmp_path / "report")), [(1, 2, 2, 1, 0, 0.5, 0.0)])
 
 

@@ -67,7 +67,9 @@ def test_status_documents_read_as_a_standard_parser_reads_them(spark):
         reason, *content = by_hand.status(row["body"])
         assert row["reject_reason"] == reason, row["body"]
         if reason is None:
-            assert [row["timestamp_text"], row["timestamp_unix"], [tuple(entry.values()) for entry in row["lines"]]] == content
+            assert [
+                row["timestamp_text"], row["timestamp_unix"], [tuple(entry.values()) for entry in row["lines"]]
+            ] == content
 
 
 def test_store_ids_sort_as_payload_ids_and_lead_back_to_them(spark):
@@ -79,7 +81,9 @@ def test_store_ids_sort_as_payload_ids_and_lead_back_to_them(spark):
 
 
 def test_weather_values_are_typed_one_by_one_and_unknown_keys_kept(spark):
-    body = weather_document(time=1.5, summary=3, humidity=1, ozone="300", Temperature=9, latitude=0, storm={"mi": 2}, gust=None)
+    body = weather_document(
+        time=1.5, summary=3, humidity=1, ozone="300", Temperature=9, latitude=0, storm={"mi": 2}, gust=None
+    )
     repeated = weather_document(time=1, icon="a").replace('"icon"', '"time": 2, "icon": "b", "icon"')
     first, second = parsed(spark, parse_weather_documents, [body, repeated])
     names = ("reject_reason", "time_unix", "summary", "humidity", "ozone", "temperature", "latitude", "longitude")
@@ -92,8 +96,12 @@ def test_weather_documents_need_their_keys_but_not_their_values(spark):
     complete = {"currently": {}, "minutely": {"summary": None}, "latitude": None, "longitude": "west", "timezone": None}
     lacking = [{key: value for key, value in complete.items() if key != absent} for absent in complete]
     lacking += [complete | {key: value} for key in ("currently", "minutely") for value in (None, "", "text", [], 3)]
-    broken = ["", "Try later", "[]", "null", json.dumps(complete)[:-1], json.dumps(complete) + "}", json.dumps([complete])]
-    expected = {json.dumps(complete): None} | dict.fromkeys(map(json.dumps, lacking), "missing_key") | dict.fromkeys(broken, "malformed")
+    broken = [
+        "", "Try later", "[]", "null", json.dumps(complete)[:-1], json.dumps(complete) + "}", json.dumps([complete])
+    ]
+    expected = {json.dumps(complete): None} | dict.fromkeys(map(json.dumps, lacking), "missing_key") | dict.fromkeys(
+        broken, "malformed"
+    )
     assert {row["body"]: row["reject_reason"] for row in parsed(spark, parse_weather_documents, expected)} == expected
 
 
@@ -102,7 +110,13 @@ def test_raw_messages_must_be_one_object_with_the_right_types(spark):
         return f'{{"timestamp_unix": 5, {fields}}}'
 
     usable = ['"lines": [null, {}]', '"other": {"line": 1, "oid": true}', r'"oid": "\"line\": 5"', r'"\u006fid" : null']
-    mistyped = ['"oid": 7', '"timestamp": {}', r'"\u006fid": 7', '"lines": [{"status"\n:\tfalse}]', '"lines": [{"raw_text": []}]']
+    mistyped = [
+        '"oid": 7',
+        '"timestamp": {}',
+        r'"\u006fid": 7',
+        '"lines": [{"status"\n:\tfalse}]',
+        '"lines": [{"raw_text": []}]',
+    ]
     mistyped += ['"lines": {}', '"lines": ""', '"lines": [1]', '"lines": [[]]', "'oid': 'a'", '"x": NaN', '"x": 1,']
     broken = [f'{{"timestamp_unix": {value}}}' for value in ('"5"', '""', "5.0", "true", "9" * 20)]
     broken += [None, "", "null", "[]", '[{"timestamp_unix": 5}]', "{} {}", "{},{}", "{}]", '{"timestamp_unix": 5']
@@ -113,20 +127,27 @@ def test_raw_messages_must_be_one_object_with_the_right_types(spark):
 
 def test_processed_messages_are_judged_by_their_declared_fields_only(spark):
     cases = dict.fromkeys(['"ozone": 3', '"latitude": "north"', '"extras": {}', '"_id": null'])
-    cases |= dict.fromkeys(['"ozone": "3"', '"ozone": "NaN"', '"delay": 0.5', '"delay": 3000000000', '"_id": {"oid": 1}', '"_id": "a"'], "malformed")
+    cases |= dict.fromkeys(
+        ['"ozone": "3"', '"ozone": "NaN"', '"delay": 0.5', '"delay": 3000000000', '"_id": {"oid": 1}', '"_id": "a"'],
+        "malformed",
+    )
     expected = {f'{{"timestamp_unix_status": 5, {fields}}}': reason for fields, reason in cases.items()}
     assert reasons(spark, decode_enriched, expected) == expected
 
 
 def test_snapshots_come_back_from_their_messages_unchanged(spark, awkward_dir):
     snapshots = read_table(spark, awkward_dir, "status_snapshots")
-    assert_same_rows(decode_snapshots(encode_snapshots(snapshots).select("msg_value")).select(snapshots.columns), snapshots)
+    assert_same_rows(
+        decode_snapshots(encode_snapshots(snapshots).select("msg_value")).select(snapshots.columns), snapshots
+    )
 
 
 def test_a_correction_tells_null_from_absent(spark):
     body = '{"_id": {"$oid": "a"}, "lines": null, "timestamp_unix": 5}'
     decoded = decode_updates(table(spark, "snapshot_updates", [{"body": body}]))
-    assert tuples(decoded.select("oid", "timestamp_text", "timestamp_unix", "lines")) == [("a", None, {"value": 5}, {"value": None})]
+    assert tuples(decoded.select("oid", "timestamp_text", "timestamp_unix", "lines")) == [
+        ("a", None, {"value": 5}, {"value": None})
+    ]
 
 
 def test_feeds_decode_whole_or_not_at_all(spark):
@@ -135,10 +156,14 @@ def test_feeds_decode_whole_or_not_at_all(spark):
     members = (3, protobuf(trip("t", "1"), (2, stop))), (4, protobuf((4, 0), (5, 0))), (5, protobuf((10, translations)))
     good = feed_body(0, protobuf((1, "e"), (2, 1), *members, (1000, "unknown field")))
     bodies = [good, good[:-3], b"<html>Back soon</html>", feed_body(5, protobuf((1, b"\xff"))), b"", feed_body(None)]
-    payloads = table(spark, "realtime_payloads", [{"payload_id": number, "body": body} for number, body in enumerate(bodies)])
+    payloads = table(
+        spark, "realtime_payloads", [{"payload_id": number, "body": body} for number, body in enumerate(bodies)]
+    )
     first, *others = sorted(records(decode_feeds(payloads)), key=lambda row: row["payload_id"])
 
-    assert [(row["reject_reason"], row["body"]) for row in others] == list(zip(["malformed"] * 3 + ["no_time"] * 2, bodies[1:]))
+    assert [(row["reject_reason"], row["body"]) for row in others] == list(
+        zip(["malformed"] * 3 + ["no_time"] * 2, bodies[1:])
+    )
     assert (first["reject_reason"], first["timestamp_unix"]) == (None, 0)
     assert first["messages"] == [
         {

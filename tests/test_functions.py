@@ -19,7 +19,11 @@ def check(spark):
 
 
 def test_floor_goes_down_for_negative_times(check):
-    check(lambda time: times.floor_to(time, 120), {0: 0, 119: 0, 120: 120, -1: -120, 2**40: 2**40 - 16, None: None}, "BIGINT")
+    check(
+        lambda time: times.floor_to(time, 120),
+        {0: 0, 119: 0, 120: 120, -1: -120, 2**40: 2**40 - 16, None: None},
+        "BIGINT",
+    )
 
 
 def test_clock_text_becomes_an_epoch(check):
@@ -63,7 +67,10 @@ def test_only_exactly_quiet_statuses_lose_their_text(check):
 
 
 def test_keywords_count_anywhere_and_in_any_case(check):
-    check(status.keyword_cause, {"<b class=SIGNAL>": "signal", "Sickle Row, NYPD": "nypd", "doors": "other", None: "other"})
+    check(
+        status.keyword_cause,
+        {"<b class=SIGNAL>": "signal", "Sickle Row, NYPD": "nypd", "doors": "other", None: "other"},
+    )
     check(raining, {"Light Rain": 1, "Snow Grains": 1, "Drizzle": 0, None: 0})
 
 
@@ -73,7 +80,12 @@ def test_scaling_keeps_nulls_and_does_not_clamp(spark):
 
 
 def test_plain_text_decodes_once(check):
-    cases = {"<p\nid=1>a</p><br>b": "a b", "&amp;lt;&lt;b&gt; &copy;": "&lt;<b> &copy;", " \u00a0&nbsp;\r\n": "", "1 < 2": "1 < 2"}
+    cases = {
+        "<p\nid=1>a</p><br>b": "a b",
+        "&amp;lt;&lt;b&gt; &copy;": "&lt;<b> &copy;",
+        " \u00a0&nbsp;\r\n": "",
+        "1 < 2": "1 < 2",
+    }
     check(text.plain_text, cases)
 
 
@@ -86,5 +98,8 @@ def test_particulars_of_a_notice(check):
     check(notices.cause_clauses, {both: ["a switch jammed", "crews work"], "Delays due to ice": ["ice"], "Delays.": []})
     check(notices.effect, {both: "held", "Trains turn back early.": "turn back early", "No trains from A to B": None})
     check(notices.route_badges, {both: ["1", "2"]})
-    check(notices.direction, {both: None, "Uptown trains": "uptown", "All [C] trains": "both", "Inbound, in both directions": "both"})
+    check(
+        notices.direction,
+        {both: None, "Uptown trains": "uptown", "All [C] trains": "both", "Inbound, in both directions": "both"},
+    )
     check(notices.stations, {"<b>Weaver&#39;s Gate</b><br>to <B> Quay </B><b></b>": ["Weaver's Gate", "Quay"]})

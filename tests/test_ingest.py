@@ -68,7 +68,9 @@ def test_rain_report_from_documents(spark, data_dir):
     groups = defaultdict(list)
     for epoch, board in boards.items():
         for status in board.values():
-            groups[rain.get(epoch // 120, 0)].append((1, epoch // 120 in rain, status == "DELAYS", status == "SERVICE CHANGE"))
+            groups[rain.get(epoch // 120, 0)].append(
+                (1, epoch // 120 in rain, status == "DELAYS", status == "SERVICE CHANGE")
+            )
     counts = [(raining, *map(sum, zip(*facts))) for raining, facts in groups.items()]
     assert_same_rows(ingest.payloads_to_rain_report(spark, data_dir), [(*row, row[3] / row[1]) for row in counts])
 
@@ -91,7 +93,17 @@ def test_only_the_collected_routes_trains_are_kept(spark, data_dir):
             kinds = [entity["kind"] for entity in kept]
             counts = (kinds.count("trip_update"), kinds.count("vehicle"), kinds.count("alert") + kinds.count("other"))
             ids = ",".join(entity["entity_id"] for entity in kept if entity["entity_id"] is not None)
-            expected.append((payload_id, feed, route, timestamp, *counts, sum(entity.get("stop_updates", 0) for entity in kept), ids))
+            expected.append(
+                (
+                    payload_id,
+                    feed,
+                    route,
+                    timestamp,
+                    *counts,
+                    sum(entity.get("stop_updates", 0) for entity in kept),
+                    ids,
+                )
+            )
     assert_same_rows(realtime.realtime_route_ingest(spark, data_dir), expected)
 
 

@@ -28,11 +28,15 @@ from tests.support import (
 
 
 def cursors(spark, *values):
-    return table(spark, "cursor_log", [{"last_timestamp_unix": value, "run_complete_timestamp": at(0)} for value in values])
+    return table(
+        spark, "cursor_log", [{"last_timestamp_unix": value, "run_complete_timestamp": at(0)} for value in values]
+    )
 
 
 def snapshots_at(spark, *times):
-    return table(spark, "status_snapshots", [snapshot(f"s{number}", time, ("C", "DELAYS")) for number, time in enumerate(times)])
+    return table(
+        spark, "status_snapshots", [snapshot(f"s{number}", time, ("C", "DELAYS")) for number, time in enumerate(times)]
+    )
 
 
 def column(store, name):
@@ -41,14 +45,22 @@ def column(store, name):
 
 def test_publishing_sends_each_new_snapshot_whole(spark, sample_dir):
     cursor = max(row["last_timestamp_unix"] for row in read_rows(sample_dir, "cursor_log"))
-    new = {row["oid"]: row for row in read_rows(sample_dir, "status_snapshots") if (row["timestamp_unix"] or cursor) > cursor}
+    new = {
+        row["oid"]: row
+        for row in read_rows(sample_dir, "status_snapshots")
+        if (row["timestamp_unix"] or cursor) > cursor
+    }
     sent = records(publish.incremental_publish(spark, sample_dir))
     assert sorted(row["msg_key"] for row in sent) == sorted(new)
     assert {row["new_cursor"] for row in sent} == {max(row["timestamp_unix"] for row in new.values())}
     for row in sent:
         stored, value = new[row["msg_key"]], json.loads(row["msg_value"])
-        lines = stored["lines"] and [{name: text for name, text in entry.items() if text is not None} for entry in stored["lines"]]
-        assert (value["oid"], value.get("timestamp"), value.get("lines")) == (stored["oid"], stored["timestamp_text"], lines)
+        lines = stored["lines"] and [
+            {name: text for name, text in entry.items() if text is not None} for entry in stored["lines"]
+        ]
+        assert (value["oid"], value.get("timestamp"), value.get("lines")) == (
+            stored["oid"], stored["timestamp_text"], lines
+        )
         assert value["timestamp_unix"] == row["timestamp_unix"] == stored["timestamp_unix"]
         assert row["entry_count"] == (None if lines is None else len(lines))
 
@@ -94,14 +106,18 @@ def test_serving_holds_every_fact_and_nothing_from_an_earlier_version(spark, war
 
 def test_collecting_resumes_without_doubling_and_quarantines_what_it_tried(spark, warehouse):
     good, weather = status_document(clock(900), ("C", "DELAYS", "")), weather_document(time=900)
-    statuses = [payload(1, "<cut", 1), payload(2, good, 1), payload(3, "", 2), payload(4, "<r/>", 2), payload(5, good, 2)]
+    statuses = [
+        payload(1, "<cut", 1), payload(2, good, 1), payload(3, "", 2), payload(4, "<r/>", 2), payload(5, good, 2)
+    ]
     weathers = [payload(6, weather, 1), payload(7, "never tried", 1), payload(8, weather, 2)]
     inputs = table(spark, "status_payloads", statuses), table(spark, "weather_payloads", weathers)
     with failing_write("poll_log"), pytest.raises(OSError):
         ingest.collect(*inputs, warehouse)
     ingest.collect(*inputs, warehouse)
 
-    assert_same_rows(warehouse.table("poll_log").read(), [(1, "complete", 2, 6, 900, 3), (2, "status_failed", None, None, None, 2)])
+    assert_same_rows(
+        warehouse.table("poll_log").read(), [(1, "complete", 2, 6, 900, 3), (2, "status_failed", None, None, None, 2)]
+    )
     assert column(warehouse.table("status_snapshots"), "timestamp_unix") == [900]
     assert column(warehouse.table("weather_observations"), "observation_id") == [6]
     assert column(warehouse.table("rejected_weather_payloads"), "body") == []
@@ -113,7 +129,9 @@ def test_catching_up_reports_each_load_and_leaves_stored_facts_alone(spark, ware
     messages = table(spark, "status_messages", [message(1, snapshot("a", 100, ("C", "DELAYS")))])
     snapshots = table(spark, "status_snapshots", [snapshot("a", 100, ("C", "GOOD SERVICE"), (None, "SUSPENDED"))])
     runs = [facts.catch_up(messages, snapshots, None, warehouse) for _ in range(2)]
-    assert [[(report.inserted, report.skipped) for report in run.values()] for run in runs] == [[(1, 0), (1, 1)], [(0, 1), (0, 2)]]
+    assert [
+        [(report.inserted, report.skipped) for report in run.values()] for run in runs
+    ] == [[(1, 0), (1, 1)], [(0, 1), (0, 2)]]
     assert column(warehouse.table("delay_facts"), "status") == ["DELAYS", "SUSPENDED"]
 
 
@@ -128,7 +146,9 @@ def test_repaired_facts_equal_facts_built_with_all_weather(spark, warehouse, awk
     assert_same_rows(stored.read(), fact_plans.facts(snapshots, observations))
 
 
-@pytest.mark.parametrize("job", [maintenance.update_snapshots, maintenance.upsert_snapshots, maintenance.backfill_epochs])
+@pytest.mark.parametrize(
+    "job", [maintenance.update_snapshots, maintenance.upsert_snapshots, maintenance.backfill_epochs]
+)
 def test_rewriting_the_store_a_second_time_changes_nothing(spark, warehouse, awkward_dir, job):
     store = warehouse.table("status_snapshots")
     updates = [] if job is maintenance.backfill_epochs else [read_table(spark, awkward_dir, "snapshot_updates")]

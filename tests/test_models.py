@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from railgauge.catalog import QUERIES
-from railgauge.models import causes, forecasts, regimes, weather_effects
+from railgauge.models import causes, forecasts, regimes, topics, weather_effects
 from railgauge.plans.readings import load_readings
-from railgauge.reports import notices, rain, weather
+from railgauge.plans.weather import load_weather_readings
+from railgauge.reports import notices, places, rain, weather
 from railgauge.sources.inputs import read_table
 from railgauge.sqltext import has_sql
 from tests.support import assert_same_rows, frame, records, sql_result, table
@@ -37,7 +38,9 @@ def test_distinct_notices_are_estimated_within_five_percent(spark, large_dir):
                   count(*) AS entries, count(DISTINCT delay_text) AS notices
            FROM ({}) WHERE line IS NOT NULL AND timestamp_unix IS NOT NULL AND delay_text != '' GROUP BY CUBE (1, 2)""",
     )
-    estimates = {(row["line"], row["local_year"]): row for row in records(notices.approx_distinct_notices(spark, large_dir))}
+    estimates = {
+        (row["line"], row["local_year"]): row for row in records(notices.approx_distinct_notices(spark, large_dir))
+    }
     assert len(estimates) == exact.num_rows and estimates[None, None]["grain"] == "total"
     for row in exact.to_pylist():
         estimate = estimates[row["line"], row["year"]]
@@ -56,9 +59,12 @@ def test_quantiles_are_within_one_point_of_their_rank(spark, large_dir):
 
 
 def test_bootstrap_interval_matches_a_much_larger_resampling_and_repeats(spark, sample_dir):
-    statement = "SELECT sum(raining * delay), sum(raining), sum((1 - raining) * delay), sum(1 - raining) FROM ({}) GROUP BY local_time::DATE"
+    statement = """SELECT sum(raining * delay), sum(raining), sum((1 - raining) * delay), sum(1 - raining)
+                   FROM ({}) GROUP BY local_time::DATE"""
     days = sql_result(sample_dir, "weather_readings", statement).to_pandas().to_numpy(float)
-    totals = np.vstack([days.sum(axis=0), days[np.random.default_rng(0).integers(len(days), size=(100_000, len(days)))].sum(axis=1)])
+    totals = np.vstack(
+        [days.sum(axis=0), days[np.random.default_rng(0).integers(len(days), size=(100_000, len(days)))].sum(axis=1)]
+    )
     totals = totals[(totals[:, 1] > 0) & (totals[:, 3] > 0)]
     observed, *resampled = totals[:, 0] / totals[:, 1] - totals[:, 2] / totals[:, 3]
 
@@ -71,7 +77,8 @@ def test_bootstrap_interval_matches_a_much_larger_resampling_and_repeats(spark,
 
 def test_odds_ratios_match_newtons_method(spark, sample_dir):
     statement = """SELECT temperature, humidity, ozone, precip_intensity, raining,
-                          (isodow(local_time) < 6 AND hour(local_time) IN (7, 8, 9, 16, 17, 18))::INT, delay FROM ({})"""
+                          (isodow(local_time) < 6 AND hour(local_time) IN (7, 8, 9, 16, 17, 18))::INT, delay
+                   FROM ({})"""
     data = sql_result(sample_dir, "weather_readings", statement).to_pandas().dropna().to_numpy(float)
     features, delayed = np.column_stack([standardized(data[:, :6]), np.ones(len(data))]), data[:, 6]
     slopes, ridge = np.zeros(7), np.diag([0.001] * 6 + [0])
@@ -81,7 +88,9 @@ def test_odds_ratios_match_newtons_method(spark, sample_dir):
         slopes -= np.linalg.solve(curvature, features.T @ (chance - delayed) / len(data) + ridge @ slopes)
 
     rows = {row["feature"]: row for row in records(weather_effects.delay_weather_model(spark, sample_dir))}
-    assert [rows[name]["odds_ratio"] for name in weather_effects.ODDS_FEATURES] == pytest.approx(np.exp(slopes[:6]), rel=1e-3)
+    assert [
+        rows[name]["odds_ratio"] for name in weather_effects.ODDS_FEATURES
+    ] == pytest.approx(np.exp(slopes[:6]), rel=1e-3)
     assert {row["readings"] for row in rows.values()} == {len(data)}
 
 
@@ -104,7 +113,8 @@ def test_hourly_forecasts_beat_the_mean_and_ignore_held_out_statuses(spark, larg
 def test_nowcast_beats_the_base_rate_and_persistence(spark, large_dir):
     statement = """WITH readings AS ({})
         SELECT now.line, now.timestamp_unix, later.delay AS label, now.delay
-        FROM readings AS now ASOF JOIN readings AS later ON now.line = later.line AND now.timestamp_unix + 900 <= later.timestamp_unix
+        FROM readings AS now ASOF JOIN readings AS later
+            ON now.line = later.line AND now.timestamp_unix + 900 <= later.timestamp_unix
         WHERE later.timestamp_unix <= now.timestamp_unix + 1200"""
     examples = sql_result(large_dir, "readings", statement).to_pandas()
     times = np.unique(examples.timestamp_unix)
@@ -120,13 +130,16 @@ def test_nowcast_beats_the_base_rate_and_persistence(spark, large_dir):
 
 def test_duration_forecasts_beat_the_median(spark, large_dir):
     result = forecasts.episode_duration_model(spark, large_dir).toArrow()
-    statement = """SELECT line, start_unix, row_number() OVER (ORDER BY start_unix DESC, line DESC) <= count(*) OVER () // 5,
+    statement = """SELECT line, start_unix,
+                          row_number() OVER (ORDER BY start_unix DESC, line DESC) <= count(*) OVER () // 5,
                           end_unix - start_unix + 90 FROM ({})"""
     assert_same_rows(result.drop_columns("predicted_seconds"), sql_result(large_dir, "delay_episodes", statement))
     episodes = result.to_pandas()
     median = episodes[~episodes.held_out].duration_seconds.median()
     for _, part in episodes.groupby("held_out"):
-        assert (part.predicted_seconds - part.duration_seconds).abs().mean() < (median - part.duration_seconds).abs().mean()
+        assert (
+            part.predicted_seconds - part.duration_seconds
+        ).abs().mean() < (median - part.duration_seconds).abs().mean()
 
 
 def test_causes_are_recognised_without_their_keywords(spark, large_dir):
@@ -137,7 +150,9 @@ def test_causes_are_recognised_without_their_keywords(spark, large_dir):
         assert (part.predicted_cause == part.keyword_cause).mean() >= 0.95
 
 
-@pytest.mark.parametrize("name", ["delay_nowcast", "episode_duration_model", "delay_cause_classifier", "hourly_delay_regression"])
+@pytest.mark.parametrize(
+    "name", ["delay_nowcast", "episode_duration_model", "delay_cause_classifier", "hourly_delay_regression"]
+)
 def test_awkward_rows_all_get_a_prediction(spark, awkward_dir, name):
     result = QUERIES[name](spark, awkward_dir).toArrow().to_pandas()
     assert len(result) > 0 and not result.isna().any(axis=None)
@@ -159,43 +174,80 @@ def test_regimes_are_compact_and_ordered_by_temperature(spark, sample_dir):
     assert np.square(rows.distance).sum() <= 0.6 * np.square(points).sum()
 
 
-@pytest.mark.parametrize(("temperatures", "count"), [([7.0] * 9, 1), ([1.0, 2.0, 2.0], 2), ([0.0, 900.0] * 300 + [0.1, 0.2, 0.3], 5)])
+@pytest.mark.parametrize(
+    ("temperatures", "count"), [([7.0] * 9, 1), ([1.0, 2.0, 2.0], 2), ([0.0, 900.0] * 300 + [0.1, 0.2, 0.3], 5)]
+)
 def test_regimes_run_short_only_when_distinct_points_do(spark, temperatures, count):
     constants = {"humidity": 0.1, "ozone": 300.3, "precip_probability": 0.0}
-    rows = [constants | {"observation_id": n, "time_unix": n, "temperature": value} for n, value in enumerate(temperatures)]
+    rows = [
+        constants | {"observation_id": n, "time_unix": n, "temperature": value} for n, value in enumerate(temperatures)
+    ]
     result = records(regimes.regimes(table(spark, "weather_observations", rows)))
     pairs = sorted({(temperatures[row["observation_id"]], row["regime"]) for row in result})
     assert [regime for _, regime in pairs] == list(range(1, count + 1))
 
 
+def test_regime_rates_are_means_over_readings(spark, awkward_dir):
+    assignments = regimes.weather_regimes(spark, awkward_dir)
+    readings = sql_result(awkward_dir, "weather_readings").to_pandas()
+    groups = readings.merge(assignments.toArrow().to_pandas(), on="observation_id").groupby("regime")
+    expected = [
+        (regime, len(rows), *rows[[*regimes.AXES, "delay", "service_change"]].mean()) for regime, rows in groups
+    ]
+    assert_same_rows(regimes.disruption_by_regime(load_weather_readings(spark, awkward_dir), assignments), expected)
+
+
 def test_topics_join_wordings_of_one_cause_and_keep_causes_apart(spark):
     # Notices made up for the test.
     wordings = {
-        "signal": ["after a signal failed", "because signals are red", "as technicians mend a signal", "while technicians reset a signal", "while technicians swap a relay"],
+        "signal": [
+            "after a signal failed",
+            "because signals are red",
+            "as technicians mend a signal",
+            "while technicians reset a signal",
+            "while technicians swap a relay",
+        ],
         "medic": ["while medics help a rider", "as medics board the train"],
         "door": ["because a door jammed", "because train doors froze"],
         "unstated": ["near the depot"],
     }
     expected = {f"<p>Trains are slow {wording}.</p>": topic for topic, group in wordings.items() for wording in group}
-    found = causes.topics(frame(spark, READINGS, enumerate(expected)))
+    found = topics.notice_topics(frame(spark, READINGS, enumerate(expected)))
     assert_same_rows(found.select("delay_text", "topic"), expected.items())
 
 
 def test_details_are_read_from_the_right_part_of_a_notice(spark, awkward_dir):
     # A notice made up for the test.
-    text = "<p>Inbound [A] and [1] and [Q] trains are queuing near <b>Signalbox &amp; Forge</b> while medics help a sick rider.</p>"
-    found = causes.details(frame(spark, READINGS, [(5, text), (9, text), (9, "Delays")]), read_table(spark, awkward_dir, "feed_routes"))
-    described = ("Signalbox & Forge", "Signalbox & Forge", "inbound", "1,A", "128,AHK", "queuing", "medics help a sick rider", "sick")
+    text = (
+        "<p>Inbound [A] and [1] and [Q] trains are queuing near <b>Signalbox &amp; Forge</b>"
+        " while medics help a sick rider.</p>"
+    )
+    found = places.details(
+        frame(spark, READINGS, [(5, text), (9, text), (9, "Delays")]), read_table(spark, awkward_dir, "feed_routes")
+    )
+    described = (
+        "Signalbox & Forge",
+        "Signalbox & Forge",
+        "inbound",
+        "1,A",
+        "128,AHK",
+        "queuing",
+        "medics help a sick rider",
+        "sick",
+    )
     assert_same_rows(found, [(text, *described, 5, 9, 2), ("Delays", *[None] * 7, "other", 9, 9, 1)])
 
 
 def test_nearly_every_sample_notice_yields_its_details(spark, sample_dir):
-    details = causes.notice_detail_extraction(spark, sample_dir).toArrow().to_pandas()
+    details = places.notice_detail_extraction(spark, sample_dir).toArrow().to_pandas()
     assert len(details) == sql_result(sample_dir, "notice_catalog").num_rows
     assert details[["station", "routes", "lines", "cause_text"]].notna().mean().min() >= 0.95
 
 
 def test_hotspots_compare_a_stations_causes_with_the_networks(spark):
     rows = [("Quay", "signal", 4), ("Quay", "signal", 1), ("Row", "signal", 1), ("Row", "other", 2), (None, "sick", 1)]
-    found = causes.hotspots(frame(spark, "station STRING, cause STRING, readings BIGINT", rows))
-    assert_same_rows(found, [("Quay", "signal", 2, 5, 1.0, 4 / 3), ("Row", "signal", 1, 1, 0.5, 2 / 3), ("Row", "other", 1, 2, 0.5, 2.0)])
+    found = places.hotspots(frame(spark, "station STRING, cause STRING, readings BIGINT", rows))
+    assert_same_rows(
+        found,
+        [("Quay", "signal", 2, 5, 1.0, 4 / 3), ("Row", "signal", 1, 1, 0.5, 2 / 3), ("Row", "other", 1, 2, 0.5, 2.0)],
+    )

@@ -12,7 +12,7 @@ from railgauge.functions.times import floor_to
 from railgauge.operators.asof import asof_join
 from railgauge.operators.dedupe import first_per_key
 from railgauge.operators.graph import connected_components, pagerank
-from railgauge.operators.joins import interval_join, salted_join
+from railgauge.operators.joins import fan_out_join, interval_join, lookup_join
 from railgauge.operators.quantiles import describe_seconds, in_last_part, mean_ranks
 from railgauge.operators.runs import collapse_runs
 from railgauge.operators.sequences import with_next, with_preceding, with_trailing_sums
@@ -44,7 +44,9 @@ def test_next_row_within_a_limit(spark, width):
 def test_trailing_sums_exclude_their_lower_edge(spark):
     rows = [(key, time * 3600, value) for key, time, value in series(2, size=150, values=(0, 1, 2))]
     expected = [(*row, sum(v for k, t, v in rows if k == row[0] and row[1] - 7200 < t <= row[1])) for row in rows]
-    assert_same_rows(with_trailing_sums(frame(spark, SERIES, rows), ["key"], "time", {"sum": ("value", 7200)}), expected)
+    assert_same_rows(
+        with_trailing_sums(frame(spark, SERIES, rows), ["key"], "time", {"sum": ("value", 7200)}), expected
+    )
 
 
 def test_preceding_maximum_carries_across_blocks(spark):
@@ -70,7 +72,9 @@ def test_runs_are_stitched_across_blocks(spark, width, max_gap):
 
 
 @pytest.mark.parametrize("direction", ["backward", "forward", "nearest"])
-@pytest.mark.parametrize(("strict", "tolerance", "spread_by"), [(False, None, "id"), (True, None, None), (False, 12, None)])
+@pytest.mark.parametrize(
+    ("strict", "tolerance", "spread_by"), [(False, None, "id"), (True, None, None), (False, 12, None)]
+)
 def test_asof_join_finds_the_closest_row(spark, direction, strict, tolerance, spread_by):
     right = series(5, size=12, span=80) + [("a", None, 9), (None, 0, 9)]
     probes = [(key, time) for key in ("a", "b", "c", None) for time in (*range(-120, 120), None)] + [("a", 3)] * 300
@@ -78,28 +82,49 @@ def test_asof_join_finds_the_closest_row(spark, direction, strict, tolerance, sp
 
     def closest(key, time):
         gaps = [(t - time, v) for k, t, v in right if None not in (k, t, time) and k == key]
-        allowed = {"backward": lambda gap: gap <= 0, "forward": lambda gap: gap >= 0, "nearest": lambda gap: True}[direction]
-        found = [(abs(gap), time + gap, v) for gap, v in gaps if allowed(gap) and strict <= abs(gap) <= (tolerance or 1e9)]
+        allowed = {
+            "backward": lambda gap: gap <= 0, "forward": lambda gap: gap >= 0, "nearest": lambda gap: True
+        }[direction]
+        found = [
+            (abs(gap), time + gap, v) for gap, v in gaps if allowed(gap) and strict <= abs(gap) <= (tolerance or 1e9)
+        ]
         return min(found)[1:] if found else (None, None)
 
     options = {"keys": ["key"], "strict": strict, "tolerance": tolerance, "spread_by": spread_by, "width": 10}
-    joined = asof_join(frame(spark, "key STRING, at BIGINT, id INT", left), frame(spark, SERIES, right), "at", "time", direction, **options)
+    joined = asof_join(
+        frame(spark, "key STRING, at BIGINT, id INT", left),
+        frame(spark, SERIES, right),
+        "at",
+        "time",
+        direction,
+        **options,
+    )
     assert_same_rows(joined.select("key", "at", "id", "time", "value"), [(*row, *closest(*row[:2])) for row in left])
 
 
-@pytest.mark.parametrize("hot", ["left", "right"])
-def test_salted_join_equals_a_left_join(spark, hot):
+def test_salted_joins_equal_a_left_join(spark):
     crowded = frame(spark, "key INT, id INT", [(key, number) for number, key in enumerate([1] * 200 + [2, 3, None])])
     sparse = frame(spark, "key INT, label STRING", [(1, "x"), (1, "y"), (2, "z"), (4, "alone"), (None, "null")])
-    left, right = (crowded, sparse) if hot == "left" else (sparse, crowded)
-    assert_same_rows(salted_join(left, right, ["key"], hot=hot, spread_by="id"), left.join(right, "key", "left"))
+    assert_same_rows(lookup_join(crowded, sparse, "key", spread_by="id"), crowded.join(sparse, "key", "left"))
+    assert_same_rows(fan_out_join(sparse, crowded, "key", spread_by="id"), sparse.join(crowded, "key", "left"))
 
 
 def test_interval_join_includes_both_ends(spark):
     points = series(6, size=150)
     spans = [("a", -40, 33), ("a", 0, 0), ("b", 10, 19), ("c", 0, 99)]
-    joined = interval_join(frame(spark, "key STRING, low BIGINT, high BIGINT", spans), frame(spark, SERIES, points), "low", "high", "time", keys=["key"], width=10)
-    assert_same_rows(joined, [(key, low, high, t, v) for key, low, high in spans for k, t, v in points if k == key and low <= t <= high])
+    joined = interval_join(
+        frame(spark, "key STRING, low BIGINT, high BIGINT", spans),
+        frame(spark, SERIES, points),
+        "low",
+        "high",
+        "time",
+        keys=["key"],
+        width=10,
+    )
+    assert_same_rows(
+        joined,
+        [(key, low, high, t, v) for key, low, high in spans for k, t, v in points if k == key and low <= t <= high],
+    )
 
 
 def test_durations_are_described_exactly(spark):

@@ -22,10 +22,14 @@ def plan_of(capsys):
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_form_no_products_and_run_no_row_by_row_python(spark, sample_dir, plan_of, name):
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan_of(QUERIES[name](spark, sample_dir)))
+    assert not re.search(
+        "CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan_of(QUERIES[name](spark, sample_dir))
+    )
 
 
-@pytest.mark.parametrize("name", ["panel_raining", "rolling_delay_rate", "weather_bucket_join", "snapshot_point_lookup"])
+@pytest.mark.parametrize(
+    "name", ["panel_raining", "rolling_delay_rate", "weather_bucket_join", "snapshot_point_lookup"]
+)
 def test_reports_on_statuses_read_neither_notices_nor_unused_weather(spark, sample_dir, plan_of, name):
     schemas = " ".join(re.findall("ReadSchema: .*", plan_of(QUERIES[name](spark, sample_dir))))
     assert "line:string" in schemas and not re.search("raw_text|extras|ozone", schemas)
@@ -36,7 +40,9 @@ def test_copies_of_a_snapshot_are_combined_before_the_first_shuffle(spark, sampl
     assert steps.index("partial_min_by") < steps.index("Exchange")
 
 
-@pytest.mark.parametrize("name", ["line_daily_reliability", "rolling_delay_rate", "delay_episodes", "line_status_history"])
+@pytest.mark.parametrize(
+    "name", ["line_daily_reliability", "rolling_delay_rate", "delay_episodes", "line_status_history"]
+)
 def test_no_shuffle_gathers_a_whole_line(spark, sample_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, sample_dir))
     assert "hashpartitioning(line" in plan and not re.search(r"hashpartitioning\(line#\d+, \d+\)|SinglePartition", plan)

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from railgauge.sources.inputs import read_table, stream_table
 from railgauge.sources.messages import decode_enriched
 from railgauge.streaming import dedupe, enrichment, live_tables, monitors
+from railgauge.streaming.batches import start
 from tests.failures import failing_write
 from tests.support import assert_same_rows, message, read_rows, records, snapshot, sql_result, tuples, write_table
 
@@ -97,10 +98,24 @@ def test_the_consumer_accounts_for_every_message(deliver_in_thirds, warehouse, a
     assert len(log) == 3 and all(batch["skipped"] > 0 and batch["rejected"] > 0 for batch in log)
 
 
+def test_a_backlog_taken_in_small_batches_comes_in_offset_order(spark, warehouse):
+    numbers = spark.range(0, 30, numPartitions=6).selectExpr("string(id) AS msg_key", "'' AS msg_value")
+    warehouse.topic("status_messages").send(numbers)
+    batches = []
+    keys = stream_table(spark, warehouse.root, "status_messages", max_batch_bytes=1).selectExpr("int(msg_key)")
+    start(keys, lambda batch, _: batches.append(tuples(batch)), warehouse.checkpoint("backlog")).awaitTermination()
+    assert batches == [list(zip(range(first, first + 5))) for first in range(0, 30, 5)]
+
+
 def test_an_alert_is_raised_once_while_the_episode_is_still_open(deliver, warehouse):
     alerts = warehouse.table("delay_alerts")
-    for times, expected in (((600, 1200, 1800), []), ((2400,), [("C", 600, 2400, 4)]), ((3000,), [("C", 600, 2400, 4)])):
-        deliver(monitors.alert_long_delays, status_messages=[message(time, snapshot("a", time, ("C", "DELAYS"))) for time in times])
+    for times, expected in (
+        ((600, 1200, 1800), []), ((2400,), [("C", 600, 2400, 4)]), ((3000,), [("C", 600, 2400, 4)])
+    ):
+        deliver(
+            monitors.alert_long_delays,
+            status_messages=[message(time, snapshot("a", time, ("C", "DELAYS"))) for time in times],
+        )
         assert tuples(alerts.read()) == expected
 
 

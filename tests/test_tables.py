@@ -59,7 +59,9 @@ def test_replacing_hides_the_old_version_without_deleting_it(store, rows):
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store, rows):
     store.append(rows(("a", 1, "x")))
-    failing = spark.range(3).select(F.lit("b").alias("line"), F.col("id").alias("time"), F.raise_error("lost").cast(TEXT).alias("note"))
+    failing = spark.range(3).select(
+        F.lit("b").alias("line"), F.col("id").alias("time"), F.raise_error("lost").cast(TEXT).alias("note")
+    )
     with pytest.raises(PySparkException):
         store.replace(failing, "attempt")
     assert tuples(store.read()) == [("a", 1, "x")]
