@@ -21,6 +21,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         # With isolation each stream gets its own class loader, and compiles all generated code afresh.
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Snapshots compress twentyfold and then turn into a row per line, so even a small shuffle is worth sharing.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     }
     builder = SparkSession.builder.appName("railgauge").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
@@ -59,12 +61,26 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
+    # Otherwise a small cached result keeps as many partitions as the session's largest shuffle.
+    with session_setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change one SQL setting for the length of the block."""
+    previous = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
 def local_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
     """A few rows as a relation whose size the optimizer knows and that needs no Python worker."""
     records = [dict(zip(schema.names, row)) for row in rows]

@@ -77,8 +77,9 @@ class Table:
         """Those of ``rows`` whose key is not stored. A null in a key is one value."""
         if not self._visible_loads(before):
             return rows
-        stored = self.read(before, near=rows).select(*self.layout.key)
-        return null_safe_join(rows, stored, self.layout.key, "left_anti")
+        # Stored keys compress so well that their file size could tempt Spark into a huge broadcast.
+        key = sorted(self.layout.key, key=lambda name: name != self.layout.time)
+        return null_safe_join(rows, self.read(before, near=rows).select(key).hint("merge"), key, "left_anti")
 
     def append(self, rows: DataFrame, name: str | None = None) -> Load:
         """Add ``rows``, duplicates included."""

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railgauge.functions.status import entry_count
 from railgauge.plans.readings import first_of_each_time
+from railgauge.session import session_setting
 from railgauge.settings import PUBLISH_SECONDS
 from railgauge.sources.messages import decode_snapshots
 from railgauge.sources.warehouse import Warehouse
@@ -62,7 +63,10 @@ def dedupe_recent(
         else:
             table.append(batch, load)
 
-    return start(new, step, warehouse.checkpoint("dedupe_recent"), every, output_mode="update")
+    # The state is small and each of its partitions writes files in every batch, so one per core is plenty.
+    spark = messages.sparkSession
+    with session_setting(spark, "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism):
+        return start(new, step, warehouse.checkpoint("dedupe_recent"), every, output_mode="update")
 
 
 def stream_snapshot_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,5 @@
 """Streams that raise a flag: snapshots that come late, and delays that drag on."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,11 +31,9 @@ def flag_late(
     seen, marks = warehouse.state("late", "seen_times"), warehouse.state("late", "high_water")
 
     def step(batch: DataFrame, load: str) -> None:
-        with (
-            cached(usable_snapshots(decode_snapshots(batch)).select("msg_offset", "timestamp_unix")) as times,
-            _with_high_water(times, marks, load) as marked,
-            first_arrivals(times, seen, load) as firsts,
-        ):
+        times = usable_snapshots(decode_snapshots(batch)).select("msg_offset", "timestamp_unix")
+        with cached(times), first_arrivals(times, seen, load) as firsts:
+            marked = _with_high_water(times, marks, load)
             behind = marked.withColumn("lateness_seconds", F.col("high_water_unix") - F.col("timestamp_unix"))
             late = behind.where(F.col("lateness_seconds") > allowed_seconds)
             judged = late.join(firsts.selectExpr("msg_offset", "true AS first_copy"), "msg_offset", "left")
@@ -58,10 +53,8 @@ def alert_long_delays(
     marks, still_open = warehouse.state("alerts", "high_water"), warehouse.state("alerts", "open_episodes")
 
     def step(batch: DataFrame, load: str) -> None:
-        with (
-            cached(without_notices(usable_snapshots(decode_snapshots(batch)))) as snapshots,
-            _with_high_water(snapshots, marks, load) as marked,
-        ):
+        with cached(without_notices(usable_snapshots(decode_snapshots(batch)))) as snapshots:
+            marked = _with_high_water(snapshots, marks, load)
             newest = marked.where("high_water_unix IS NULL OR timestamp_unix > high_water_unix")
             arrived = board_readings(as_boards(newest)).selectExpr(
                 "line", "timestamp_unix", "delay", "timestamp_unix AS since_unix", "1L AS weight"
@@ -69,10 +62,8 @@ def alert_long_delays(
             carried = still_open.read(before=load).selectExpr(
                 "line", "end_unix AS timestamp_unix", "1 AS delay", "start_unix AS since_unix", "readings AS weight"
             )
-            with (
-                cached(arrived.unionByName(carried)) as readings,
-                cached(episodes(readings, {"since_unix": F.min, "weight": F.sum})) as running,
-            ):
+            readings = arrived.unionByName(carried)
+            with cached(episodes(readings, {"since_unix": F.min, "weight": F.sum})) as running:
                 warehouse.table("delay_alerts").append(_new_alerts(running, readings, after_seconds), load)
                 unfinished = running.where("next_unix IS NULL")
                 still_open.replace(
@@ -82,16 +73,14 @@ def alert_long_delays(
     return start(messages, step, warehouse.checkpoint("alerts"), every)
 
 
-@contextmanager
-def _with_high_water(snapshots: DataFrame, marks: Table, load: str) -> Iterator[DataFrame]:
-    """Add ``high_water_unix``, the highest feed time at any lower offset. The mark is saved when the block ends."""
-    saved = marks.read(before=load)
-    mark = saved.first()
+def _with_high_water(snapshots: DataFrame, marks: Table, load: str) -> DataFrame:
+    """Add ``high_water_unix``, the highest feed time at any lower offset, and save the mark for the next batch."""
+    saved = marks.read(before=load).first()
+    mark = F.lit(saved.high_water_unix if saved else None).cast("long")
+    marks.replace(snapshots.agg(F.greatest(F.max("timestamp_unix"), mark).alias("high_water_unix")), load)
     block = floor_to("msg_offset", _OFFSET_BLOCK)
     marked = with_preceding(snapshots, "high_water_unix", F.max, "timestamp_unix", order="msg_offset", block=block)
-    yield marked.withColumn("high_water_unix", F.greatest("high_water_unix", F.lit(mark[0] if mark else None)))
-    times = snapshots.selectExpr("timestamp_unix AS high_water_unix").unionByName(saved)
-    marks.replace(times.agg(F.max("high_water_unix").alias("high_water_unix")), load)
+    return marked.withColumn("high_water_unix", F.greatest("high_water_unix", mark))
 
 
 def _new_alerts(running: DataFrame, readings: DataFrame, after_seconds: int) -> DataFrame:

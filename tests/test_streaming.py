@@ -57,8 +57,8 @@ def assert_as_stated(actual, data_dir, name):
 @pytest.mark.parametrize(
     ("job", "last_write", "result", "name"),
     [
-        (monitors.flag_late, "high_water", "late_messages", "stream_late_snapshots"),
-        (monitors.alert_long_delays, "high_water", "delay_alerts", "stream_long_delay_alerts"),
+        (monitors.flag_late, "seen_times", "late_messages", "stream_late_snapshots"),
+        (monitors.alert_long_delays, "open_episodes", "delay_alerts", "stream_long_delay_alerts"),
         (live_tables.keep_line_board, "seen_times", "line_board", "stream_current_line_status"),
         (live_tables.keep_sliding_counts, "seen_times", "sliding_counts", "stream_sliding_delay_counts"),
     ],
