@@ -80,9 +80,10 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
 
     compact = commands.add_parser("compact", help="Rewrite a warehouse table as a single load.")
-    compact.set_defaults(run=lambda options: Warehouse(_session(), options.warehouse).table(options.table).compact())
+    compact.set_defaults(run=_compact)
     compact.add_argument("table", choices=[name for name in TABLES if name not in _TOPICS], metavar="TABLE")
     compact.add_argument("--warehouse", required=True)
+    compact.add_argument("--stream", choices=STREAMING_JOBS, help="the streaming job whose private table is meant")
 
     commands.add_parser("list", help="List the queries.").set_defaults(run=_list_queries)
     return parser
@@ -124,6 +125,12 @@ def _run_query(options: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(_session(), options.warehouse)
+    table = warehouse.state(options.stream, options.table) if options.stream else warehouse.table(options.table)
+    table.compact()
+
+
 def _list_queries(_: argparse.Namespace) -> None:
     for name, query in sorted(QUERIES.items()):
         print(f"{name:30}{_headline(query)}")

@@ -8,7 +8,8 @@ from railgauge.functions.text import plain_text
 
 _BECAUSE = r"(?:because of|because|due to|owing to|following|while|after|during|as)"
 _CAUSE_CLAUSE = rf"\b{_BECAUSE} (.+?)(?= and {_BECAUSE} | ?[.;!(]|$)"
-_EFFECT = rf"\btrains (?:are )?(?!from )([^.;!]+?)(?= (?:near|at|between|from|{_BECAUSE}) | ?[.;!]|$)"
+_AT_A_PLACE = r"(?:near|at|between|from) [\p{Lu}\d]"
+_EFFECT = rf"\b[Tt]rains (?:are )?+(?!from )([^.;!]+?)(?= {_AT_A_PLACE}| {_BECAUSE} | ?[.;!]|$)"
 _ONE_WAY = r"\b(\p{L}+-?bound|uptown|downtown)\b"
 
 
@@ -19,7 +20,7 @@ def cause_clauses(plain: Source) -> Column:
 
 def effect(plain: Source) -> Column:
     """What a plain-text notice says that trains do, such as ``moving slowly``, or null."""
-    return _first_match(F.lower(plain), _EFFECT)
+    return _first_match(plain, _EFFECT)
 
 
 def direction(plain: Source) -> Column:
@@ -40,5 +41,5 @@ def route_badges(plain: Source) -> Column:
     return F.sort_array(F.array_distinct(F.regexp_extract_all(plain, F.lit(r"\[ ?(\w+) ?\]"), 1)))
 
 
-def _first_match(text: Column, pattern: str) -> Column:
+def _first_match(text: Source, pattern: str) -> Column:
     return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)

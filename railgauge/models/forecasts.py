@@ -10,7 +10,7 @@ from railgauge.functions.text import terms
 from railgauge.functions.times import local_calendar
 from railgauge.models.training import fit_on_tokens, held_out, ridge_regression, tokens
 from railgauge.operators.asof import asof_join
-from railgauge.operators.joins import null_safe_join
+from railgauge.operators.joins import broadcast_if_small, null_safe_join
 from railgauge.operators.sequences import with_trailing_sums
 from railgauge.plans.episodes import episodes
 from railgauge.plans.readings import board_readings, boards, readings
@@ -45,7 +45,7 @@ def nowcast(
         regression = LogisticRegression(weightCol="count", regParam=1e-4, standardization=False, tol=1e-4, maxIter=30)
         situations = fit_on_tokens(training, regression, vocabulary=2**12).transform(situations)
         probability = vector_to_array("probability")[1]
-    scores = situations.select(*SITUATION, probability.alias("probability"))
+    scores = broadcast_if_small(situations.select(*SITUATION, probability.alias("probability")))
     scored = null_safe_join(examples.where("held_out"), scores, SITUATION, "inner")
     return scored.select("line", "timestamp_unix", "label", "probability")
 

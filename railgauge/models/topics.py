@@ -18,9 +18,9 @@ _RAILWAY_WORDS = ("train", "track", "platform", "station", "carriage", "tunnel",
 def notice_topics(readings: DataFrame) -> DataFrame:
     """Each distinct notice with the recurring cause that it belongs to. The number of topics comes from the data.
 
-    A notice goes by the first reason it gives. ``topic`` is the word stem that holds the topic together,
-    ``topic_label`` its commonest wording, and ``topic_notices`` the number of notices that give one of its
-    reasons. A notice that gives no reason has the topic ``unstated``.
+    A notice goes by the first reason it gives. A ``topic`` is named after its commonest wording, and
+    ``topic_notices`` counts how often notices give any of its wordings. A notice that gives no reason has the
+    topic ``unstated``.
     """
     reasons = F.array_distinct(cause_clauses(plain_text("delay_text")))
     shown = materialize(distinct_notices(readings).withColumn("reasons", reasons))
@@ -28,10 +28,9 @@ def notice_topics(readings: DataFrame) -> DataFrame:
     phrases = mentions.groupBy("cause_text").agg(F.count("*").alias("notices"))
     leading = shown.withColumn("cause_text", F.get("reasons", 0))
     assigned = lookup_join(leading, _phrase_topics(phrases), "cause_text", spread_by="delay_text")
-    return assigned.fillna({"topic": "unstated", "topic_label": "no reason given"}).select(
+    return assigned.fillna({"topic": "unstated"}).select(
         "delay_text",
         "topic",
-        "topic_label",
         "topic_notices",
         "cause_text",
         keyword_cause("cause_text").alias("keyword_cause"),
@@ -54,14 +53,14 @@ def _phrase_topics(phrases: DataFrame) -> DataFrame:
 
     ballots = words.join(anchored.drop("notices"), "cause_text")
     votes = ballots.groupBy("word", "anchor").agg(F.sum("notices").alias("votes"))
-    leanings = votes.groupBy("word").agg(_heaviest("anchor", "votes").alias("topic"))
+    leanings = votes.groupBy("word").agg(_heaviest("anchor", "votes").alias("stem"))
     grouped = lookup_join(anchored, leanings.withColumnRenamed("word", "anchor"), "anchor", spread_by="cause_text")
     grouped = materialize(grouped)
 
-    labels = grouped.groupBy("topic").agg(
-        _heaviest("cause_text", "notices").alias("topic_label"), F.sum("notices").alias("topic_notices")
+    labels = grouped.groupBy("stem").agg(
+        _heaviest("cause_text", "notices").alias("topic"), F.sum("notices").alias("topic_notices")
     )
-    return lookup_join(grouped.select("cause_text", "topic"), labels, "topic", spread_by="cause_text")
+    return lookup_join(grouped.select("cause_text", "stem"), labels, "stem", spread_by="cause_text")
 
 
 def _heaviest(choice: str, weight: str) -> Column:

@@ -1,4 +1,4 @@
-"""Joins on hot keys, on keys that may be null, and on intervals."""
+"""Joins with small tables, on hot keys, on keys that may be null, and on intervals."""
 
 from collections.abc import Sequence
 
@@ -17,6 +17,14 @@ def salt(spread_by: Source) -> Column:
     return F.pmod(F.xxhash64(spread_by), F.lit(SALTS))
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """Mark narrow ``rows`` for broadcast if there prove to be at most ``max_rows``; more are joined by shuffle.
+
+    Left to itself, Spark would learn the size of an intermediate result only after shuffling the other side.
+    """
+    return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Source) -> DataFrame:
     """A left join in which one key may hold any share of ``rows``, and ``lookup`` may be large too.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.functions.basics import total
-from railgauge.operators.joins import interval_join
+from railgauge.operators.joins import broadcast_if_small, interval_join
 from railgauge.operators.runs import collapse_runs
 from railgauge.operators.sequences import with_preceding
 from railgauge.plans.readings import load_readings
@@ -109,7 +109,7 @@ def bootstrapped_effect(readings: DataFrame, resamples: int = 2000, seed: int =
         f"id DIV {day_count} AS resample", f"pmod(xxhash64({seed}, id), {day_count}) AS day_no"
     )
     return (
-        draws.join(days, "day_no")
+        draws.join(broadcast_if_small(days), "day_no")
         .groupBy("resample")
         .agg(*sums)
         .agg(

@@ -8,6 +8,7 @@ from railgauge.functions.realtime import entity_trip
 from railgauge.functions.times import floor_to
 from railgauge.operators.asof import asof_join
 from railgauge.operators.dedupe import first_per_key
+from railgauge.operators.joins import broadcast_if_small
 from railgauge.operators.quantiles import describe_seconds
 from railgauge.operators.runs import collapse_runs
 from railgauge.operators.sequences import with_next
@@ -26,8 +27,8 @@ HORIZONS = {"under_2": 2 * MINUTE, "2_to_5": 5 * MINUTE, "5_to_10": 10 * MINUTE}
 def hourly_activity(payloads: DataFrame, feed_routes: DataFrame) -> DataFrame:
     """The trains in service on each configured route, per hour. A poll without any still counts."""
     trips = F.array_distinct(F.filter(F.transform("messages", entity_trip), lambda trip: trip["trip_id"].isNotNull()))
-    feeds = accepted(decode_feeds(payloads)).withColumn("routes", trips["route_id"])
-    polls = first_per_key(feeds, ["feed", "timestamp_unix"], "payload_id").join(feed_routes, "feed")
+    feeds = accepted(decode_feeds(payloads, with_stops=False)).withColumn("routes", trips["route_id"])
+    polls = first_per_key(feeds, ["feed", "timestamp_unix"], "payload_id").join(broadcast_if_small(feed_routes), "feed")
     counted = polls.withColumn("trains", F.size(F.filter("routes", lambda route: route == F.col("route"))))
     return counted.groupBy("route", floor_to("timestamp_unix", HOUR).alias("hour_unix")).agg(
         F.count("*").alias("polls"),
@@ -127,7 +128,7 @@ def stalls_by_status(
 
     moving = trips_moved_since(F.col("timestamp_unix") - stall_seconds)
     polls = route_polls(snapshots, sightings=trips_moved_since(None), moving=moving).where("sightings > 0")
-    on_lines = polls.join(feed_routes.select("route", "line").dropna(), "route")
+    on_lines = polls.join(broadcast_if_small(feed_routes.select("route", "line").dropna()), "route")
     board = readings.selectExpr("line", "timestamp_unix AS board_unix", "status AS board_status")
     judged = asof_join(
         on_lines, board, "timestamp_unix", "board_unix", "backward", keys=["line"], tolerance=MAX_GAP_SECONDS

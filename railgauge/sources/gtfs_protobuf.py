@@ -36,7 +36,9 @@ def feed_class() -> type:
         raise ImportError("decoding realtime feeds needs the protobuf package on the executors") from error
 
     kinds = descriptor_pb2.FieldDescriptorProto
-    file = descriptor_pb2.FileDescriptorProto(name="feed.proto", package="feed", syntax="proto2")
+    file = descriptor_pb2.FileDescriptorProto(name="feed.proto", package="feed")
+    # This edition reads the same bytes as proto2, and also has the parser reject text that is not UTF-8.
+    file.syntax, file.edition = "editions", descriptor_pb2.EDITION_2023
     for message_name, fields in MESSAGES.items():
         message = file.message_type.add(name=message_name)
         for number, declaration in fields.items():
@@ -52,7 +54,9 @@ def feed_class() -> type:
     return message_factory.GetMessageClass(pool.FindMessageTypeByName("feed.Feed"))
 
 
-def decode_batches(batches: Iterable[pa.RecordBatch], feed_type: pa.DataType) -> Iterator[pa.RecordBatch]:
+def decode_batches(
+    batches: Iterable[pa.RecordBatch], feed_type: pa.DataType, with_stops: bool
+) -> Iterator[pa.RecordBatch]:
     """Append to each batch a ``_feed`` column decoded from ``body``. It is null for a body that is not a feed.
 
     Bodies that gave a feed with a timestamp are no longer needed and are not sent back.
@@ -60,64 +64,63 @@ def decode_batches(batches: Iterable[pa.RecordBatch], feed_type: pa.DataType) ->
     feed = feed_class()
     for batch in batches:
         bodies = batch.column("body").to_pylist()
-        feeds = [_decode(feed, body) for body in bodies]
+        feeds = [_decode(feed, body, with_stops) for body in bodies]
         kept = [None if one and one["timestamp_unix"] is not None else body for one, body in zip(feeds, bodies)]
         position = batch.schema.get_field_index("body")
         batch = batch.set_column(position, "body", pa.array(kept, batch.schema.field(position).type))
         yield batch.append_column("_feed", pa.array(feeds, feed_type))
 
 
-def _decode(feed: type, body: bytes) -> dict | None:
+def _decode(feed: type, body: bytes, with_stops: bool) -> dict | None:
     from google.protobuf.message import DecodeError
 
     try:
         message = feed.FromString(body)
-        return {"timestamp_unix": _value(message.header, "timestamp"), "messages": list(map(_entity, message.entity))}
     except (DecodeError, UnicodeDecodeError):
         return None
+    entities = [_entity(entity, with_stops) for entity in message.entity]
+    return {"timestamp_unix": _value(message.header, "timestamp"), "messages": entities}
 
 
-def _value(message, name: str, convert=None):
-    """A field's value, or None if it is absent. Text that is not UTF-8 arrives as bytes and fails to decode."""
-    if not message.HasField(name):
-        return None
+def _value(message, name: str) -> int | str | None:
+    """A scalar field, or None if it is absent. Only a zero or empty value can be either."""
     value = getattr(message, name)
-    if convert:
-        return convert(value)
-    return value.decode() if isinstance(value, bytes) else value
+    return value if value or message.HasField(name) else None
 
 
-def _entity(entity) -> dict:
+def _entity(entity, with_stops: bool) -> dict:
     return {
         "id": _value(entity, "id"),
         "is_deleted": _value(entity, "is_deleted"),
-        "trip_update": _value(entity, "trip_update", _trip_update),
-        "vehicle": _value(entity, "vehicle", _vehicle),
-        "alert": _value(entity, "alert", _alert),
+        "trip_update": _trip_update(entity.trip_update, with_stops) if entity.HasField("trip_update") else None,
+        "vehicle": _vehicle(entity.vehicle) if entity.HasField("vehicle") else None,
+        "alert": _alert(entity.alert) if entity.HasField("alert") else None,
     }
 
 
-def _trip(trip) -> dict:
-    return {"trip_id": _value(trip, "trip_id"), "route_id": _value(trip, "route_id")}
+def _trip_of(member) -> dict | None:
+    trip = member.trip
+    return {"trip_id": _value(trip, "trip_id"), "route_id": _value(trip, "route_id")} if "trip" in member else None
 
 
-def _trip_update(update) -> dict:
-    stops = [
-        {
-            "stop_sequence": _value(stop, "stop_sequence"),
-            "stop_id": _value(stop, "stop_id"),
-            "arrival_time": _value(stop.arrival, "time"),
-        }
-        for stop in update.stop_time_update
-    ]
-    return {"trip": _value(update, "trip", _trip), "stop_time_update": stops}
+def _trip_update(update, with_stops: bool) -> dict:
+    stops = [_stop(stop) for stop in update.stop_time_update] if with_stops else None
+    return {"trip": _trip_of(update), "stop_time_update": stops}
+
+
+def _stop(stop) -> dict:
+    return {
+        "stop_sequence": _value(stop, "stop_sequence"),
+        "stop_id": _value(stop, "stop_id"),
+        "arrival_time": _value(stop.arrival, "time"),
+    }
 
 
 def _vehicle(vehicle) -> dict:
     return {
-        "trip": _value(vehicle, "trip", _trip),
+        "trip": _trip_of(vehicle),
         "stop_id": _value(vehicle, "stop_id"),
-        "current_status": _value(vehicle, "current_status", VEHICLE_STATUSES.get),
+        "current_status": VEHICLE_STATUSES.get(_value(vehicle, "current_status")),
         "moved_at": _value(vehicle, "timestamp"),
     }
 

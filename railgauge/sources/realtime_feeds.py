@@ -16,12 +16,13 @@ cloudpickle.register_pickle_by_value(gtfs_protobuf)
 FEED = record(timestamp_unix=LONG, messages=ENTITIES)
 
 
-def decode_feeds(payloads: DataFrame) -> DataFrame:
+def decode_feeds(payloads: DataFrame, with_stops: bool = True) -> DataFrame:
     """Add each feed's ``timestamp_unix`` and entities, and a ``reject_reason``: ``malformed`` or ``no_time``.
 
-    ``body`` is kept only for the rejected payloads.
+    ``body`` is kept only for the rejected payloads. Stop time updates are most of a feed; without ``with_stops``
+    they are still checked but come back as null.
     """
-    decode = partial(gtfs_protobuf.decode_batches, feed_type=to_arrow_type(FEED))
+    decode = partial(gtfs_protobuf.decode_batches, feed_type=to_arrow_type(FEED), with_stops=with_stops)
     decoded = use_all_cores(payloads).mapInArrow(decode, record(payloads.schema.toNullable(), _feed=FEED))
     reason = F.when(F.isnull("_feed"), "malformed").when(F.isnull("_feed.timestamp_unix"), "no_time")
     return decoded.select(*payloads.columns, "_feed.*", reason.alias("reject_reason"))

@@ -66,7 +66,7 @@ def dedupe_recent(
     # The state is small and each of its partitions writes files in every batch, so one per core is plenty.
     spark = messages.sparkSession
     with session_setting(spark, "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism):
-        return start(new, step, warehouse.checkpoint("dedupe_recent"), every, output_mode="update")
+        return start(new, step, warehouse.checkpoint("dedupe-recent"), every, output_mode="update")
 
 
 def stream_snapshot_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:

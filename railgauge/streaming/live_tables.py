@@ -22,7 +22,8 @@ def keep_line_board(messages: DataFrame, warehouse: Warehouse, every: str | None
 
     Newest goes by feed time, so an old reading that arrives late never replaces a newer one.
     """
-    seen, board = warehouse.state("board", "seen_times"), warehouse.table("line_board")
+    seen = warehouse.state("line-board", "seen_times")
+    board = warehouse.table("line_board")
 
     def step(batch: DataFrame, load: str) -> None:
         with first_arrivals(usable_snapshots(decode_snapshots(batch)), seen, load) as snapshots:
@@ -40,7 +41,7 @@ def keep_line_board(messages: DataFrame, warehouse: Warehouse, every: str | None
             )
             board.replace(newest, load)
 
-    return start(messages, step, warehouse.checkpoint("board"), every)
+    return start(messages, step, warehouse.checkpoint("line-board"), every)
 
 
 def keep_sliding_counts(
@@ -54,7 +55,8 @@ def keep_sliding_counts(
 
     A batch adds its counts to the stored ones of the windows it touches, however old they are.
     """
-    seen, table = warehouse.state("sliding", "seen_times"), warehouse.table("sliding_counts")
+    seen = warehouse.state("sliding-counts", "seen_times")
+    table = warehouse.table("sliding_counts")
     key, counts = list(table.layout.key), ("readings", "delays", "service_changes")
     first_start = floor_to(F.col("timestamp_unix") - window_seconds, slide_seconds) + slide_seconds
     window_starts = F.sequence(first_start, floor_to("timestamp_unix", slide_seconds), F.lit(slide_seconds))
@@ -70,7 +72,7 @@ def keep_sliding_counts(
                 stored = table.read(before=load, near=increments).join(increments, key, "left_semi")
                 table.revise(added_up(increments.unionByName(stored)), load)
 
-    return start(messages, step, warehouse.checkpoint("sliding"), every)
+    return start(messages, step, warehouse.checkpoint("sliding-counts"), every)
 
 
 def match_weather(
@@ -81,7 +83,8 @@ def match_weather(
     Either side may come first and any time later. Spark's own outer join of two streams would need a
     watermark and could not take back a row, so each batch revises the rows of the buckets it changes.
     """
-    best, table = warehouse.state("match", "bucket_weather"), warehouse.table("status_weather")
+    best = warehouse.state("match-weather", "bucket_weather")
+    table = warehouse.table("status_weather")
     bucket = floor_to("timestamp_unix", WEATHER_BUCKET_SECONDS)
 
     def revise_buckets(arrived: DataFrame, load: str) -> DataFrame:
@@ -103,7 +106,7 @@ def match_weather(
             table.revise(affected.join(best.read(near=affected), BUCKET, "left").fillna({"raining": 0}), load)
 
     both = messages.unionByName(observations, allowMissingColumns=True)
-    return start(both, step, warehouse.checkpoint("match"), every)
+    return start(both, step, warehouse.checkpoint("match-weather"), every)
 
 
 def stream_current_line_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ def flag_late(
 
     ``first_copy`` marks those that are not replays: a deduplication with that horizon would lose them.
     """
-    seen, marks = warehouse.state("late", "seen_times"), warehouse.state("late", "high_water")
+    seen = warehouse.state("flag-late", "seen_times")
+    marks = warehouse.state("flag-late", "high_water")
 
     def step(batch: DataFrame, load: str) -> None:
         times = usable_snapshots(decode_snapshots(batch)).select("msg_offset", "timestamp_unix")
@@ -39,7 +40,7 @@ def flag_late(
             judged = late.join(firsts.selectExpr("msg_offset", "true AS first_copy"), "msg_offset", "left")
             warehouse.table("late_messages").insert_new(judged.fillna({"first_copy": False}), load)
 
-    return start(messages, step, warehouse.checkpoint("late"), every)
+    return start(messages, step, warehouse.checkpoint("flag-late"), every)
 
 
 def alert_long_delays(
@@ -50,7 +51,8 @@ def alert_long_delays(
     An alert cannot be taken back, so only messages that are newer than all before them count. An episode
     that is still open at the end of a batch enters the next as one reading that stands for all so far.
     """
-    marks, still_open = warehouse.state("alerts", "high_water"), warehouse.state("alerts", "open_episodes")
+    marks = warehouse.state("alert-delays", "high_water")
+    still_open = warehouse.state("alert-delays", "open_episodes")
 
     def step(batch: DataFrame, load: str) -> None:
         with cached(without_notices(usable_snapshots(decode_snapshots(batch)))) as snapshots:
@@ -70,7 +72,7 @@ def alert_long_delays(
                     unfinished.selectExpr("line", "since_unix AS start_unix", "end_unix", "weight AS readings"), load
                 )
 
-    return start(messages, step, warehouse.checkpoint("alerts"), every)
+    return start(messages, step, warehouse.checkpoint("alert-delays"), every)
 
 
 def _with_high_water(snapshots: DataFrame, marks: Table, load: str) -> DataFrame:

@@ -97,6 +97,7 @@ def test_particulars_of_a_notice(check):
     both = "Some [2] and [1] trains are held near X after a switch jammed and while crews work (order 7). Sorry."
     check(notices.cause_clauses, {both: ["a switch jammed", "crews work"], "Delays due to ice": ["ice"], "Delays.": []})
     check(notices.effect, {both: "held", "Trains turn back early.": "turn back early", "No trains from A to B": None})
+    check(notices.effect, {"All trains are arriving at long intervals at Ørn Pier": "arriving at long intervals"})
     check(notices.route_badges, {both: ["1", "2"]})
     check(
         notices.direction,

@@ -200,15 +200,15 @@ def test_regime_rates_are_means_over_readings(spark, awkward_dir):
 def test_topics_join_wordings_of_one_cause_and_keep_causes_apart(spark):
     # Notices made up for the test.
     wordings = {
-        "signal": [
+        "technicians swap a relay": [
             "after a signal failed",
             "because signals are red",
             "as technicians mend a signal",
             "while technicians reset a signal",
             "while technicians swap a relay",
         ],
-        "medic": ["while medics help a rider", "as medics board the train"],
-        "door": ["because a door jammed", "because train doors froze"],
+        "medics help a rider": ["while medics help a rider", "as medics board the train"],
+        "train doors froze": ["because a door jammed", "because train doors froze"],
         "unstated": ["near the depot"],
     }
     expected = {f"<p>Trains are slow {wording}.</p>": topic for topic, group in wordings.items() for wording in group}

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from railgauge.catalog import QUERIES
+from railgauge.operators.joins import broadcast_if_small
 from railgauge.operators.lookup import rows_after
 from railgauge.sources.inputs import read_table
 
@@ -45,7 +46,16 @@ def test_copies_of_a_snapshot_are_combined_before_the_first_shuffle(spark, sampl
 )
 def test_no_shuffle_gathers_a_whole_line(spark, sample_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, sample_dir))
-    assert "hashpartitioning(line" in plan and not re.search(r"hashpartitioning\(line#\d+, \d+\)|SinglePartition", plan)
+    shuffles = [set(re.findall(r"(\w+)#", keys)) for keys in re.findall(r"hashpartitioning\((.*?)\)", plan)]
+    by_line = [keys for keys in shuffles if "line" in keys]
+    assert by_line and all(keys & {"_block", "_scope", "local_date"} for keys in by_line)
+    assert "SinglePartition" not in plan
+
+
+def test_a_side_is_broadcast_only_if_it_proves_small(spark, plan_of):
+    many, few = spark.range(10**9), spark.range(10**7).where("id < 5")
+    plans = [plan_of(many.join(broadcast_if_small(few, limit), "id")) for limit in (5, 4)]
+    assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
 
 
 def test_the_cursor_reaches_the_scan(spark, sample_dir, plan_of):
