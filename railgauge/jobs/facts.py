@@ -5,14 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgauge.plans.facts import FACT_SUMMARY, facts
-from railgauge.plans.weather import BUCKET, bucket_ends, bucketed_weather, earliest_in_bucket, load_stores
+from railgauge.plans.facts import FACT_SUMMARY, board_facts, facts
+from railgauge.plans.readings import boards
+from railgauge.plans.weather import BUCKET, bucket_ends, bucketed_weather, earliest_in_bucket, load_stores, with_weather
 from railgauge.schemas import FACT, SNAPSHOT
 from railgauge.session import cached
 from railgauge.settings import HOUR
 from railgauge.sources.inputs import read_tables
 from railgauge.sources.messages import decode_snapshots
-from railgauge.sources.tables import Load
+from railgauge.sources.tables import Load, gathered_by_time
 from railgauge.sources.warehouse import Warehouse, accepted
 
 
@@ -26,8 +27,12 @@ class InsertReport:
 
 
 def build_facts(snapshots: DataFrame, observations: DataFrame, warehouse: Warehouse) -> None:
-    """Replace the fact table by the facts of the two stores, and quarantine snapshots without a time."""
-    warehouse.table("delay_facts").replace(facts(snapshots, observations))
+    """Replace the fact table by the facts of the two stores, and quarantine snapshots without a time.
+
+    The boards are arranged for writing before they are split into lines, so the facts are never shuffled.
+    """
+    matched = gathered_by_time(with_weather(boards(snapshots), observations), "timestamp_unix")
+    warehouse.table("delay_facts").replace(board_facts(matched), gathered=True)
     untimed = snapshots.where("timestamp_unix IS NULL")
     warehouse.quarantine("snapshots", untimed.withColumn("reject_reason", F.lit("no_time")))
 
@@ -109,6 +114,6 @@ def late_weather_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the facts with the weather that came on time, repair them with all of it, and list the changes."""
     warehouse = Warehouse.scratch(spark)
     snapshots, observations = load_stores(spark, data_dir)
-    warehouse.table("delay_facts").replace(facts(snapshots, on_time(observations)))
+    build_facts(snapshots, on_time(observations), warehouse)
     repair_weather(observations, warehouse)
     return warehouse.table("weather_repair_log").read()

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from railgauge.functions.basics import Source, column
 from railgauge.operators.quantiles import in_last_part
-from railgauge.session import cached
+
+_EXAMPLES_PER_TASK = 100_000
 
 
 def held_out(examples: DataFrame, *order: str) -> Column:
@@ -46,11 +47,16 @@ def ridge_regression(prior_examples: float, examples: int, label_spread: float)
 
 def fit_on_tokens(examples: DataFrame, estimator: Estimator, vocabulary: int) -> PipelineModel:
     """Fit ``estimator`` on the presence of each of the ``vocabulary`` commonest tokens in the column ``tokens``."""
-    presence = CountVectorizer(inputCol="tokens", outputCol="features", binary=True, vocabSize=vocabulary)
-    with cached(examples):
-        return Pipeline(stages=[presence, estimator]).fit(examples)
+    counter = CountVectorizer(inputCol="tokens", outputCol="features", binary=True, vocabSize=vocabulary)
+    presence = counter.fit(examples)
+    return PipelineModel([presence, _fit(estimator, presence.transform(examples))])
 
 
 def fit_on_columns(examples: DataFrame, estimator: Estimator, names: Sequence[str]) -> Model:
     """Fit ``estimator`` on the numeric columns ``names`` and return its model."""
-    return estimator.fit(VectorAssembler(inputCols=list(names), outputCol="features").transform(examples))
+    return _fit(estimator, VectorAssembler(inputCols=list(names), outputCol="features").transform(examples))
+
+
+def _fit(estimator: Estimator, examples: DataFrame) -> Model:
+    """Every iteration is a job, so the examples, which should be materialized, get no more tasks than they fill."""
+    return estimator.fit(examples.coalesce(1 + examples.count() // _EXAMPLES_PER_TASK))

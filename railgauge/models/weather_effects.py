@@ -13,7 +13,7 @@ from railgauge.models.training import fit_on_columns, held_out, ridge_regression
 from railgauge.plans.readings import hourly_delay_rates, load_readings
 from railgauge.plans.weather import load_weather_readings, weather_series
 from railgauge.schemas import DOUBLE, LONG, TEXT, record
-from railgauge.session import cached, local_rows, materialize
+from railgauge.session import local_rows, materialize
 from railgauge.settings import HOUR
 from railgauge.sources.inputs import read_table
 
@@ -29,16 +29,14 @@ def odds_ratios(readings: DataFrame, penalty: float = 0.0005) -> DataFrame:
     ratios are null unless there are both delayed and other readings.
     """
     complete = readings.withColumn("rush_hour", flag(F.col("rush_hour"))).dropna(subset=ODDS_FEATURES)
-    with cached(complete.groupBy(*ODDS_FEATURES, "delay").count()) as cells:
-        used, outcomes = cells.agg(total("count"), F.max("delay") > F.min("delay")).first()
-        ratios = [None] * len(ODDS_FEATURES)
-        if outcomes:
-            regression = LogisticRegression(
-                labelCol="delay", weightCol="count", regParam=2 * penalty, standardization=False
-            )
-            scaled = cells.withColumns(standard_scores(cells, ODDS_FEATURES, "count"))
-            model = fit_on_columns(scaled, regression, ODDS_FEATURES)
-            ratios = [math.exp(slope) for slope in model.coefficients.toArray()]
+    cells = materialize(complete.groupBy(*ODDS_FEATURES, "delay").count())
+    used, has_both_outcomes = cells.agg(total("count"), F.max("delay") > F.min("delay")).first()
+    ratios = [None] * len(ODDS_FEATURES)
+    if has_both_outcomes:
+        regression = LogisticRegression(labelCol="delay", weightCol="count", regParam=2 * penalty)
+        scaled = cells.withColumns(standard_scores(cells, ODDS_FEATURES, "count"))
+        model = fit_on_columns(scaled, regression.setStandardization(False), ODDS_FEATURES)
+        ratios = [math.exp(slope) for slope in model.coefficients.toArray()]
     rows = [(feature, used, ratio) for feature, ratio in zip(ODDS_FEATURES, ratios)]
     return local_rows(readings.sparkSession, rows, record(feature=TEXT, readings=LONG, odds_ratio=DOUBLE))
 

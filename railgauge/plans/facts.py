@@ -32,6 +32,11 @@ def enriched_entries(boards_with_weather: DataFrame) -> DataFrame:
     return entries(boards_with_weather).withColumnRenamed("timestamp_unix", "timestamp_unix_status")
 
 
+def board_facts(boards_with_weather: DataFrame) -> DataFrame:
+    """The facts of boards that have distinct feed times and at most one observation each."""
+    return enriched_entries(boards_with_weather).where("first_of_line").selectExpr(*FACT.names)
+
+
 def facts(snapshots: DataFrame, observations: DataFrame | None = None, order: str = "oid") -> DataFrame:
     """The facts of the snapshots, of which the first by ``order`` stands for each feed time.
 
@@ -40,8 +45,7 @@ def facts(snapshots: DataFrame, observations: DataFrame | None = None, order: st
     """
     if observations is None:
         observations = local_rows(snapshots.sparkSession, [], OBSERVATION)
-    rows = enriched_entries(with_weather(boards(snapshots, order), observations))
-    return rows.where("first_of_line").selectExpr(*FACT.names)
+    return board_facts(with_weather(boards(snapshots, order), observations))
 
 
 def first_facts(decoded: DataFrame) -> DataFrame:

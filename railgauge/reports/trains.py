@@ -26,10 +26,10 @@ HORIZONS = {"under_2": 2 * MINUTE, "2_to_5": 5 * MINUTE, "5_to_10": 10 * MINUTE}
 
 def hourly_activity(payloads: DataFrame, feed_routes: DataFrame) -> DataFrame:
     """The trains in service on each configured route, per hour. A poll without any still counts."""
-    trips = F.array_distinct(F.filter(F.transform("messages", entity_trip), lambda trip: trip["trip_id"].isNotNull()))
-    feeds = accepted(decode_feeds(payloads, with_stops=False)).withColumn("routes", trips["route_id"])
-    polls = first_per_key(feeds, ["feed", "timestamp_unix"], "payload_id").join(broadcast_if_small(feed_routes), "feed")
-    counted = polls.withColumn("trains", F.size(F.filter("routes", lambda route: route == F.col("route"))))
+    feeds = accepted(decode_feeds(payloads, with_stops=False)).withColumn("trips", F.transform("messages", entity_trip))
+    polls = first_per_key(feeds, ["timestamp_unix", "feed"], "payload_id").join(broadcast_if_small(feed_routes), "feed")
+    on_route = F.filter("trips", lambda trip: (trip["route_id"] == F.col("route")) & trip["trip_id"].isNotNull())
+    counted = polls.withColumn("trains", F.size(F.array_distinct(on_route["trip_id"])))
     return counted.groupBy("route", floor_to("timestamp_unix", HOUR).alias("hour_unix")).agg(
         F.count("*").alias("polls"),
         F.count_if(F.col("trains") == 0).alias("idle_polls"),

@@ -39,6 +39,11 @@ class Load(NamedTuple):
         return f"load={self.number:08d}-{self.kind}-{self.name}"
 
 
+def gathered_by_time(rows: DataFrame, time: str) -> DataFrame:
+    """Bring rows of nearby times together. Small periods share a task, and a hot one is split over many."""
+    return rows.withColumn("_period", floor_to(time, 32 * DAY)).hint("rebalance", "_period").drop("_period")
+
+
 class Table:
     """A table at ``path``. Every write takes an optional ``name``, and is skipped if a load has that name."""
 
@@ -96,32 +101,35 @@ class Table:
         """Upsert the uniquely keyed ``rows``. Only they are written; ``read`` lets them override older ones."""
         return self._write(rows, "revise", name)
 
-    def replace(self, rows: DataFrame, name: str | None = None) -> Load:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        return self._write(rows, "replace", name)
+    def replace(self, rows: DataFrame, name: str | None = None, gathered: bool = False) -> Load:
+        """Make ``rows`` the whole table. They may be computed from the table itself.
+
+        Rows that were ``gathered_by_time`` at a cheaper point of their plan are written without another shuffle.
+        """
+        return self._write(rows, "replace", name, gathered)
 
     def compact(self) -> Load:
         """Rewrite the table as one load, so that readers need not open and merge many small ones."""
         return self.replace(self.read())
 
-    def _write(self, rows: DataFrame, kind: str, name: str | None) -> Load:
+    def _write(self, rows: DataFrame, kind: str, name: str | None, gathered: bool = False) -> Load:
         loads = self.loads()
         if done := [load for load in loads if load.name == name]:
             return done[0]
         attempt = uuid.uuid4().hex
-        self._save(rows.selectExpr(*self.layout.schema.names), f"{self.path}/_{attempt}")
+        self._save(rows.selectExpr(*self.layout.schema.names), f"{self.path}/_{attempt}", gathered)
         load = Load(loads[-1].number + 1 if loads else 0, kind, name or attempt)
         self._folder.rename_child(f"_{attempt}", load.folder)
         return load
 
-    def _save(self, rows: DataFrame, path: str) -> None:
-        """Rebalancing gathers a small load into few files, and splits a large one by time and then by size."""
-        if self.layout.time is None:
+    def _save(self, rows: DataFrame, path: str, gathered: bool) -> None:
+        """Rebalancing first keeps each task of a wide scan from writing its own tiny files."""
+        time = self.layout.time
+        if time is None:
             rows.hint("rebalance").write.parquet(path)
         else:
-            placed = rows.withColumns({"year": self._year(), "_period": floor_to(self.layout.time, 32 * DAY)})
-            balanced = placed.hint("rebalance", "_period").drop("_period")
-            balanced.sortWithinPartitions("year", self.layout.time).write.partitionBy("year").parquet(path)
+            dated = (rows if gathered else gathered_by_time(rows, time)).withColumn("year", self._year())
+            dated.sortWithinPartitions("year", time).write.partitionBy("year").parquet(path)
 
     def _visible_loads(self, before: str | None) -> list[Load]:
         visible = []

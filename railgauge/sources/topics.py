@@ -25,7 +25,7 @@ class Topic(Table):
         """The topic as a stream from its start. A load always arrives within one batch."""
         return stream_parquet(self.spark, self.path, self.layout.schema)
 
-    def _save(self, rows: DataFrame, path: str) -> None:
+    def _save(self, rows: DataFrame, path: str, gathered: bool) -> None:
         """Messages keep the files that their sort gave them. Streams take files by age, so they are dated in order."""
         rows.write.parquet(path)
         Folder(self.spark, path).date_children_by_name()
