@@ -1,4 +1,4 @@
-"""The command line: run a job into a warehouse, run a query, or compact a table."""
+"""The command line: run a job into a warehouse, run a query, or compact or export a table."""
 
 import argparse
 import inspect
@@ -12,6 +12,7 @@ from railgauge.catalog import QUERIES
 from railgauge.jobs import facts, ingest, maintenance, publish, realtime, serving
 from railgauge.schemas import TABLES
 from railgauge.session import build_session
+from railgauge.sources.exports import export
 from railgauge.sources.inputs import read_landed, read_table, stream_table
 from railgauge.sources.topics import kafka_stream
 from railgauge.sources.warehouse import Warehouse
@@ -85,6 +86,13 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("--warehouse", required=True)
     compact.add_argument("--stream", choices=STREAMING_JOBS, help="the streaming job whose private table is meant")
 
+    exporter = commands.add_parser("export", help="Append a table to another system through a Spark connector.")
+    exporter.set_defaults(run=_export)
+    exporter.add_argument("table", choices=TABLES, metavar="TABLE")
+    exporter.add_argument("--data", required=True, help="a warehouse, or a folder of <table name>.parquet")
+    exporter.add_argument("--format", required=True, help="the connector, such as json or kafka")
+    exporter.add_argument("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+
     commands.add_parser("list", help="List the queries.").set_defaults(run=_list_queries)
     return parser
 
@@ -131,6 +139,10 @@ def _compact(options: argparse.Namespace) -> None:
     table.compact()
 
 
+def _export(options: argparse.Namespace) -> None:
+    export(read_table(_session(), options.data, options.table), options.format, dict(options.option))
+
+
 def _list_queries(_: argparse.Namespace) -> None:
     for name, query in sorted(QUERIES.items()):
         print(f"{name:30}{_headline(query)}")

@@ -1,5 +1,5 @@
 """Batch jobs that write to a warehouse.
 
-Each job takes DataFrames and a ``Warehouse`` and can be run again safely. Beside it stands a function of
-``(spark, data_dir)`` that runs it into a fresh scratch warehouse and returns what it stored.
+Each job takes DataFrames and a ``Warehouse``, and all but the archive can be repeated without effect. Beside
+it stands a function of ``(spark, data_dir)`` that runs it into a fresh scratch warehouse and returns what it stored.
 """

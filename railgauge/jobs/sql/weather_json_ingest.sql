@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT payload_id, doc, CASE
         WHEN doc IS NULL THEN 'malformed'
         WHEN json_type(doc, '$.currently') IS DISTINCT FROM 'OBJECT'
@@ -7,7 +7,7 @@ WITH judged AS (
     FROM {{weather_documents}}
 ), leaves AS (
     SELECT payload_id, path, doc ->> path AS text, json_type(doc, path) AS kind
-    FROM judged, unnest([
+    FROM checked, unnest([
         '$.currently.time', '$.currently.summary', '$.currently.precipProbability', '$.currently.precipIntensity',
         '$.currently.humidity', '$.currently.temperature', '$.currently.ozone', '$.minutely.summary',
         '$.latitude', '$.longitude', '$.timezone']) AS paths(path)
@@ -17,7 +17,8 @@ WITH judged AS (
         payload_id,
         map_from_entries(list((path, CASE WHEN kind = 'VARCHAR' THEN text END))) AS texts,
         map_from_entries(list((path, CASE WHEN kind IN ('BIGINT', 'UBIGINT') THEN text::BIGINT END))) AS integers,
-        map_from_entries(list((path, CASE WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN text::DOUBLE END))) AS numbers
+        map_from_entries(list((path, CASE WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN text::DOUBLE END)))
+            AS numbers
     FROM leaves
     GROUP BY payload_id
 )
@@ -39,4 +40,4 @@ SELECT
             'time', 'summary', 'precipProbability', 'precipIntensity', 'humidity', 'temperature', 'ozone',
             'minute_status', 'latitude', 'longitude', 'timezone')]), ','), '') END AS extra_keys,
     reject_reason
-FROM judged LEFT JOIN typed USING (payload_id)
+FROM checked LEFT JOIN typed USING (payload_id)

@@ -1,4 +1,4 @@
 """Statistical models of delays, notices and weather.
 
-Predictive models are judged on the latest fifth of their examples and learn only from the earlier ones.
+Predictive models are scored on the latest fifth of their examples and learn only from the earlier ones.
 """

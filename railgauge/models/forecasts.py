@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from railgauge.functions.status import service_state
 from railgauge.functions.text import terms
 from railgauge.functions.times import local_calendar
-from railgauge.models.training import fit_on_tokens, held_out, ridge_regression, tokens
+from railgauge.models.training import first_held_out, fit_on_tokens, held_out, ridge_regression, tokens
 from railgauge.operators.asof import asof_join
 from railgauge.operators.joins import broadcast_if_small, null_safe_join
 from railgauge.operators.sequences import with_trailing_sums
@@ -29,15 +29,22 @@ def nowcast(
 
     The ``label`` is the line's first reading from then on, which may be ``slack_seconds`` late. The model is
     a logistic regression on the ``SITUATION``. It is fitted on counts and scores each situation once.
+    Earlier examples whose label falls in the held-out period are not learnt from, as they would give it away.
     """
     examples = materialize(_nowcast_examples(snapshots, observations, ahead_seconds, slack_seconds))
-    examples = examples.withColumn("held_out", held_out(examples.select("timestamp_unix").distinct(), "timestamp_unix"))
+    first = first_held_out(examples.select("timestamp_unix").distinct(), "timestamp_unix")
+    split = F.lit(first.timestamp_unix if first else None)
+    examples = examples.withColumns(
+        {"held_out": split <= F.col("timestamp_unix"), "past": F.col("label_unix") <= split}
+    )
 
     # What starts a delay differs from what keeps one going, so each case gets weights of its own.
     case = (F.col("state") == DELAYS).cast("string")
     features = F.transform(tokens(*SITUATION), lambda token: F.concat_ws("|", case, token))
-    cells = materialize(examples.groupBy(*SITUATION, "label", "held_out").count().withColumn("tokens", features))
-    training, situations = cells.where("NOT held_out"), cells.where("held_out").dropDuplicates(SITUATION)
+    cells = materialize(
+        examples.groupBy(*SITUATION, "label", "held_out", "past").count().withColumn("tokens", features)
+    )
+    training, situations = cells.where("past"), cells.where("held_out").dropDuplicates(SITUATION)
 
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
     probability = F.lit(lowest).cast("double")
@@ -59,7 +66,7 @@ def _nowcast_examples(snapshots: DataFrame, observations: DataFrame, ahead: int,
     )
     later = readings(snapshots).selectExpr("line", "timestamp_unix AS label_unix", "delay AS label")
     labelled = asof_join(described, later, "target_unix", "label_unix", "forward", keys=["line"], tolerance=slack)
-    return labelled.where("label IS NOT NULL").select("timestamp_unix", *SITUATION, "label")
+    return labelled.where("label IS NOT NULL").select("timestamp_unix", *SITUATION, "label", "label_unix")
 
 
 def duration_forecasts(snapshots: DataFrame, observations: DataFrame, prior_episodes: float = 30) -> DataFrame:

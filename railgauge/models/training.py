@@ -5,18 +5,26 @@ from collections.abc import Sequence
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from railgauge.functions.basics import Source, column
-from railgauge.operators.quantiles import in_last_part
+from railgauge.operators.quantiles import start_of_last_part
 
 _EXAMPLES_PER_TASK = 100_000
 
 
+def first_held_out(examples: DataFrame, *order: str) -> Row | None:
+    """The sort key at which the latest fifth of ``examples``, rounded down, begins. None if it is empty."""
+    return start_of_last_part(examples, order, 5)
+
+
 def held_out(examples: DataFrame, *order: str) -> Column:
-    """A condition that holds for the latest fifth of ``examples``, rounded down."""
-    return in_last_part(examples, order, 5)
+    """A condition that holds for the latest fifth of ``examples``."""
+    first = first_held_out(examples, *order)
+    if first is None:
+        return F.lit(False)
+    return F.struct(*order) >= F.struct(*[F.lit(first[name]).alias(name) for name in order])
 
 
 def standard_scores(rows: DataFrame, names: Sequence[str], weight: Source | None = None) -> dict[str, Column]:

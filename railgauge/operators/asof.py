@@ -80,7 +80,11 @@ def _closest(direction: Direction, keys: Sequence[str], strict: bool, right_time
 def _closest_outside_blocks(
     probes: DataFrame, candidates: DataFrame, keys: Sequence[str], right_time: str
 ) -> DataFrame:
-    """For each block, the last candidate before it and the first after it, found among one row per block."""
+    """For each block, the last candidate before it and the first after it.
+
+    This is the only step that orders a key's whole timeline, and it sees one row per block: 36,525 for a
+    century of days, however many rows each day holds.
+    """
     ends = (
         candidates.unionByName(probes.select(*keys, BLOCK).dropna(), allowMissingColumns=True)
         .groupBy(*keys, BLOCK)

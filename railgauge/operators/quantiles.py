@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from railgauge.functions.basics import Source
@@ -48,8 +48,8 @@ def mean_ranks(rows: DataFrame, keys: Sequence[str], value: str, weight: str, na
     return counted.select(*keys, value, F.expr("coalesce(_below, 0) + (_rows + 1) / 2").alias(name))
 
 
-def in_last_part(rows: DataFrame, order: Sequence[str], parts: int) -> Column:
-    """A condition that holds for the last ``count // parts`` of ``rows``, which ``order`` must tell apart.
+def start_of_last_part(rows: DataFrame, order: Sequence[str], parts: int) -> Row | None:
+    """The sort key from which ``count // parts`` rows remain, if that is any. ``order`` must leave no ties.
 
     The sort keys are range-partitioned and numbered within their partitions. One count per partition then
     locates the first row of the last part, and only that row is fetched.
@@ -60,7 +60,6 @@ def in_last_part(rows: DataFrame, order: Sequence[str], parts: int) -> Column:
     wanted = sum(partition.size for partition in partitions) // parts
     for partition in sorted(partitions, reverse=True):
         if 0 < wanted <= partition.size:
-            first = keys.where(F.col("_id") == partition.last_id - wanted + 1).first()
-            return F.struct(*order) >= F.struct(*[F.lit(first[name]).alias(name) for name in order])
+            return keys.where(F.col("_id") == partition.last_id - wanted + 1).select(*order).first()
         wanted -= partition.size
-    return F.lit(False)
+    return None

@@ -50,9 +50,9 @@ def catalog(readings: DataFrame) -> DataFrame:
 def candidate_keywords(readings: DataFrame, places: int = 50) -> DataFrame:
     """The terms most typical of delay notices that no cause keyword explains: candidates for new keywords."""
     texts = readings.where("delay = 1 AND raw_text IS NOT NULL").select("raw_text").distinct()
-    judged = texts.withColumn("explained", keyword_cause("raw_text") != OTHER_CAUSE)
+    labelled = texts.withColumn("explained", keyword_cause("raw_text") != OTHER_CAUSE)
     counts = (
-        judged.select("explained", F.explode(F.array_distinct(terms("raw_text"))).alias("term"))
+        labelled.select("explained", F.explode(F.array_distinct(terms("raw_text"))).alias("term"))
         .groupBy("term")
         .agg(
             F.count_if(~F.col("explained")).alias("unexplained_texts"), F.count_if("explained").alias("explained_texts")

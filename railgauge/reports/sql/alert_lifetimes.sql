@@ -1,5 +1,6 @@
 WITH polls AS (
-    SELECT route, timestamp_unix, list_distinct([entity.alert.text FOR entity IN messages]) AS texts FROM {{route_polls}}
+    SELECT route, timestamp_unix, list_distinct([entity.alert.text FOR entity IN messages]) AS texts
+    FROM {{route_polls}}
 ), spaced AS (
     SELECT *, CASE WHEN timestamp_unix - lag(timestamp_unix) OVER w <= 600 THEN lag(texts) OVER w END AS earlier_texts,
            lead(timestamp_unix) OVER w AS next_unix

@@ -8,7 +8,8 @@ WITH RECURSIVE episodes AS MATERIALIZED {{delay_episodes}}, votes AS MATERIALIZE
     -- The mass that is still walking so many steps after a jump.
     SELECT DISTINCT line, 0 AS steps, 1::DOUBLE AS mass FROM episodes
     UNION ALL
-    SELECT leader, steps + 1, sum(0.85 * mass * share) FROM walk JOIN votes ON follower = line WHERE steps < 200 GROUP BY ALL
+    SELECT leader, steps + 1, sum(0.85 * mass * share) FROM walk JOIN votes ON follower = line
+    WHERE steps < 200 GROUP BY ALL
 )
 SELECT line, (SELECT coalesce(sum(weight), 0)::BIGINT FROM votes WHERE leader = line) AS led,
        (SELECT coalesce(sum(weight), 0)::BIGINT FROM votes WHERE follower = line) AS followed,

@@ -3,7 +3,8 @@ WITH times AS (
     FROM {{readings}}
     GROUP BY ALL
 ), marked AS (
-    SELECT *, NOT coalesce(lag(delayed) OVER w >= 4 AND timestamp_unix - lag(timestamp_unix) OVER w <= 600, false) AS opens
+    SELECT *, NOT coalesce(lag(delayed) OVER w >= 4 AND timestamp_unix - lag(timestamp_unix) OVER w <= 600, false)
+               AS opens
     FROM times
     WINDOW w AS (ORDER BY timestamp_unix)
 ), severe AS (

@@ -1,5 +1,6 @@
 WITH runs AS (
-    SELECT last_timestamp_unix AS cursor_unix, lag(last_timestamp_unix) OVER (ORDER BY last_timestamp_unix) AS previous_cursor_unix,
+    SELECT last_timestamp_unix AS cursor_unix,
+           lag(last_timestamp_unix) OVER (ORDER BY last_timestamp_unix) AS previous_cursor_unix,
            count(*) AS log_entries, min(run_complete_timestamp) AS first_completed
     FROM cursor_log
     GROUP BY last_timestamp_unix

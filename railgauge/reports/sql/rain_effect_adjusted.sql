@@ -1,7 +1,8 @@
 WITH strata AS (
     SELECT outcome, count(*) FILTER (rainy) AS wet, count(*) FILTER (NOT rainy) AS dry,
            sum(happened) FILTER (rainy) AS wet_events, sum(happened) FILTER (NOT rainy) AS dry_events
-    FROM (SELECT line, local_time, rainy, delay, service_change, delay + service_change AS either FROM {{weather_readings}})
+    FROM (SELECT line, local_time, rainy, delay, service_change, delay + service_change AS either
+          FROM {{weather_readings}})
         UNPIVOT (happened FOR outcome IN (delay, service_change, either))
     GROUP BY outcome, line, hour(local_time), isodow(local_time) >= 6
     HAVING wet > 0 AND dry > 0

@@ -4,7 +4,8 @@ WITH marked AS (
     WINDOW w AS (ORDER BY time_unix)
 ), spells AS (
     SELECT start_unix, max(time_unix) AS end_unix, count(*) AS observations
-    FROM (SELECT *, max(CASE WHEN opens THEN time_unix END) OVER (ORDER BY time_unix) AS start_unix FROM marked WHERE rainy)
+    FROM (SELECT *, max(CASE WHEN opens THEN time_unix END) OVER (ORDER BY time_unix) AS start_unix FROM marked
+          WHERE rainy)
     GROUP BY ALL
 )
 SELECT start_unix, end_unix, observations, avg(delay) FILTER (timestamp_unix < start_unix) AS rate_before,

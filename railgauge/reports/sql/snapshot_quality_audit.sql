@@ -5,7 +5,8 @@ SELECT
     count(*) FILTER (outcome = 'corrected') AS clock_mismatch,
     count(*) FILTER (coalesce(len(lines), 0) = 0) AS no_entries,
     count(*) FILTER (list_unique([[e.line] FOR e IN lines]) < len(lines)) AS repeated_line,
-    count(*) FILTER (list_bool_or([coalesce(regexp_matches(e.line, '^$|^ | $'), true) FOR e IN lines])) AS bad_line_name,
+    count(*) FILTER (list_bool_or([coalesce(regexp_matches(e.line, '^$|^ | $'), true) FOR e IN lines]))
+        AS bad_line_name,
     count(*) FILTER (list_bool_or([e.status IS NULL FOR e IN lines])) AS missing_status,
     count(*) FILTER (list_bool_or([
         upper(trim(e.status, ' ')) IN ('GOOD SERVICE', 'DELAYS', 'SERVICE CHANGE', 'PLANNED WORK')

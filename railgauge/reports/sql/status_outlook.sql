@@ -1,6 +1,7 @@
 WITH RECURSIVE moves AS MATERIALIZED (
     SELECT line, from_state AS state, coalesce(to_state, from_state) AS next_state, coalesce(probability, 1) AS share
-    FROM (SELECT DISTINCT line, from_state FROM {{state_pairs}}) LEFT JOIN {{status_transitions}} USING (line, from_state)
+    FROM (SELECT DISTINCT line, from_state FROM {{state_pairs}})
+    LEFT JOIN {{status_transitions}} USING (line, from_state)
 ), walk AS (
     SELECT DISTINCT line, state AS from_state, 0 AS polls_ahead, state, 1::DOUBLE AS chance FROM moves
     UNION ALL

@@ -5,8 +5,10 @@ WITH points AS (
     GROUP BY ALL
 ), ranked AS (
     SELECT *,
-           rank() OVER (PARTITION BY measure, outcome ORDER BY x) + (count(*) OVER (PARTITION BY measure, outcome, x) - 1) / 2 AS x_rank,
-           rank() OVER (PARTITION BY measure, outcome ORDER BY y) + (count(*) OVER (PARTITION BY measure, outcome, y) - 1) / 2 AS y_rank
+           rank() OVER (PARTITION BY measure, outcome ORDER BY x)
+               + (count(*) OVER (PARTITION BY measure, outcome, x) - 1) / 2 AS x_rank,
+           rank() OVER (PARTITION BY measure, outcome ORDER BY y)
+               + (count(*) OVER (PARTITION BY measure, outcome, y) - 1) / 2 AS y_rank
     FROM points
         UNPIVOT (x FOR measure IN (temperature, humidity, ozone, precip_probability, precip_intensity))
         UNPIVOT (y FOR outcome IN (delay, service_change))

@@ -130,10 +130,10 @@ def stalls_by_status(
     polls = route_polls(snapshots, sightings=trips_moved_since(None), moving=moving).where("sightings > 0")
     on_lines = polls.join(broadcast_if_small(feed_routes.select("route", "line").dropna()), "route")
     board = readings.selectExpr("line", "timestamp_unix AS board_unix", "status AS board_status")
-    judged = asof_join(
+    matched = asof_join(
         on_lines, board, "timestamp_unix", "board_unix", "backward", keys=["line"], tolerance=MAX_GAP_SECONDS
     )
-    counts = judged.groupBy("line", "board_status").agg(
+    counts = matched.groupBy("line", "board_status").agg(
         F.sum("sightings").alias("sightings"), F.sum(F.col("sightings") - F.col("moving")).alias("stalled")
     )
     return counts.selectExpr("*", "stalled / sightings AS stalled_share")

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the jobs. They work in any session; sizing is left to ``spark-submit``."""
@@ -23,6 +25,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.codegen.cache.maxEntries": "2000",
         # Snapshots compress twentyfold and then turn into a row per line, so even a small shuffle is worth sharing.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # The first batch of a long backlog can hold more state than fits in memory.
+        "spark.sql.streaming.stateStore.providerClass": _DISK_STATE_STORE,
     }
     builder = SparkSession.builder.appName("railgauge").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -37,8 +37,8 @@ def flag_late(
             marked = _with_high_water(times, marks, load)
             behind = marked.withColumn("lateness_seconds", F.col("high_water_unix") - F.col("timestamp_unix"))
             late = behind.where(F.col("lateness_seconds") > allowed_seconds)
-            judged = late.join(firsts.selectExpr("msg_offset", "true AS first_copy"), "msg_offset", "left")
-            warehouse.table("late_messages").insert_new(judged.fillna({"first_copy": False}), load)
+            labelled = late.join(firsts.selectExpr("msg_offset", "true AS first_copy"), "msg_offset", "left")
+            warehouse.table("late_messages").insert_new(labelled.fillna({"first_copy": False}), load)
 
     return start(messages, step, warehouse.checkpoint("flag-late"), every)
 

@@ -9,7 +9,8 @@ WITH chosen AS (
     FROM readings
     WINDOW w AS (PARTITION BY line ORDER BY timestamp_unix)
 ), delayed AS (
-    SELECT *, max(CASE WHEN opens THEN timestamp_unix END) OVER (PARTITION BY line ORDER BY timestamp_unix) AS start_unix
+    SELECT *, max(CASE WHEN opens THEN timestamp_unix END) OVER (PARTITION BY line ORDER BY timestamp_unix)
+               AS start_unix
     FROM marked
     WHERE delay = 1
 )

@@ -94,9 +94,8 @@ def _snapshots(dice):
             }
             entries.insert(dice.randrange(len(entries) + 1), _maybe(dice, stray, 0.3))
         lines = dice.choices((entries, [], None), (40, 1, 1))[0]
-        text = dice.choices(
-            (clock(time), f" {clock(time).lower()}\t", clock(time + 60), "n/a", None), (12, 1, 1, 1, 1)
-        )[0]
+        clocks = (clock(time), f" {clock(time).lower()}\t", clock(time + 60), "n/a", None)
+        text = dice.choices(clocks, (12, 1, 1, 1, 1))[0]
         contents.append({"timestamp_text": text, "timestamp_unix": _maybe(dice, time, 0.03), "lines": lines})
         if dice.random() < 0.1:
             contents.append(contents[-1] | {"lines": dice.choice((lines, entries[::-1], None))})
@@ -121,11 +120,8 @@ def _observations(dice):
                 "time_unix": time,
             }
             stored_at = at(time + dice.choice((2, 2, 2, 3600, 3600.5, 9000)))
-            rows.append(
-                {name: _maybe(dice, value) for name, value in measures.items()} | {
-                    "summary": summary, "stored_at": stored_at
-                }
-            )
+            patchy = {name: _maybe(dice, value) for name, value in measures.items()}
+            rows.append(patchy | {"summary": summary, "stored_at": stored_at})
     return [row | {"observation_id": number} for number, row in zip(dice.sample(range(5000), len(rows)), rows)]
 
 
@@ -160,9 +156,8 @@ def _processed_messages(dice, times):
         fields |= {name: dice.randrange(2) for name in ("delay", "service_change", "raining", "signal_problem")}
         fields |= {"temperature": dice.choice((41, 40.25)), "delay_text": dice.choice(NOTICES), "_id": {"oid": "a"}}
         fact = {name: _maybe(dice, value, 0.15) for name, value in fields.items() if dice.random() > 0.05}
-        rows += [
-            message(offset, fact if dice.random() > 0.05 else dice.choice(BROKEN_JSON))
-        ] * dice.choice((1, 1, 1, 2))
+        sent = message(offset, fact if dice.random() > 0.05 else dice.choice(BROKEN_JSON))
+        rows += [sent] * dice.choice((1, 1, 1, 2))
     return rows
 
 
@@ -178,9 +173,8 @@ def _updates(dice, snapshots):
             "note": 1,
         }
         update = {name: _maybe(dice, value, 0.2) for name, value in fields.items() if dice.random() < 0.4}
-        update["_id"] = dice.choices(
-            ({"$oid": target["oid"]}, {"$oid": dice.choice("xyz")}, {"$oid": 5}, {}, "x"), (20, 3, 1, 1, 1)
-        )[0]
+        ids = ({"$oid": target["oid"]}, {"$oid": dice.choice("xyz")}, {"$oid": 5}, {}, "x")
+        update["_id"] = dice.choices(ids, (20, 3, 1, 1, 1))[0]
         body = json.dumps(update)[: None if dice.random() > 0.05 else -1]
         rows += [{"update_id": update_id, "issued_at": at(0), "body": body}] * dice.choice((1, 1, 2))
     return dice.sample(rows, len(rows))

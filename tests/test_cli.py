@@ -6,6 +6,7 @@ import pytest
 
 from railgauge import cli
 from railgauge.catalog import QUERIES
+from tests import awkward
 from tests.support import assert_same_rows, clock, status_document, weather_document
 
 
@@ -34,6 +35,12 @@ def test_landed_files_flow_through_the_warehouse_to_a_report(spark, warehouse, t
     assert_same_rows(spark.read.parquet(str(tmp_path / "report")), [(1, 2, 2, 1, 0, 0.5, 0.0)])
 
 
+def test_a_table_is_exported_through_a_connector(spark, awkward_dir, tmp_path):
+    target = str(tmp_path / "routes")
+    cli.main(["export", "feed_routes", "--data", awkward_dir, "--format", "json", "--option", "path", target])
+    assert_same_rows(spark.read.json(target).select("route", "feed", "line"), awkward.ROUTES)
+
+
 @pytest.mark.parametrize("name", cli.BATCH_JOBS)
 def test_each_batch_job_takes_its_inputs_and_then_the_warehouse(name):
     job, *inputs = cli.BATCH_JOBS[name]

@@ -125,7 +125,7 @@ def test_raw_messages_must_be_one_object_with_the_right_types(spark):
     assert reasons(spark, decode_snapshots, expected) == expected
 
 
-def test_processed_messages_are_judged_by_their_declared_fields_only(spark):
+def test_processed_messages_are_checked_on_their_declared_fields_only(spark):
     cases = dict.fromkeys(['"ozone": 3', '"latitude": "north"', '"extras": {}', '"_id": null'])
     cases |= dict.fromkeys(
         ['"ozone": "3"', '"ozone": "NaN"', '"delay": 0.5', '"delay": 3000000000', '"_id": {"oid": 1}', '"_id": "a"'],

@@ -1,4 +1,4 @@
-"""Models and estimates, judged by their accuracy against exact computations."""
+"""Models and estimates against exact computations."""
 
 import numpy as np
 import pytest

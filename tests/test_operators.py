@@ -13,7 +13,7 @@ from railgauge.operators.asof import asof_join
 from railgauge.operators.dedupe import first_per_key
 from railgauge.operators.graph import connected_components, pagerank
 from railgauge.operators.joins import fan_out_join, interval_join, lookup_join
-from railgauge.operators.quantiles import describe_seconds, in_last_part, mean_ranks
+from railgauge.operators.quantiles import describe_seconds, mean_ranks, start_of_last_part
 from railgauge.operators.runs import collapse_runs
 from railgauge.operators.sequences import with_next, with_preceding, with_trailing_sums
 from tests.support import assert_same_rows, frame, tuples
@@ -146,7 +146,7 @@ def test_tied_values_share_their_mean_rank(spark):
 def test_last_part_is_counted_exactly(spark, size):
     rows = sorted((number // 7, f"name {number}") for number in range(size))
     numbered = frame(spark, "time INT, name STRING", rows).repartition(3)
-    assert_same_rows(numbered.where(in_last_part(numbered, ["time", "name"], 5)), rows[size - size // 5 :])
+    assert start_of_last_part(numbered, ["time", "name"], 5) == (rows[-(size // 5)] if size >= 5 else None)
 
 
 def test_components_follow_long_chains_and_hubs(spark):

@@ -10,7 +10,17 @@ from railgauge.sources.messages import decode_enriched
 from railgauge.streaming import dedupe, enrichment, live_tables, monitors
 from railgauge.streaming.batches import start
 from tests.failures import failing_write
-from tests.support import assert_same_rows, message, read_rows, records, snapshot, sql_result, tuples, write_table
+from tests.support import (
+    assert_same_rows,
+    message,
+    read_rows,
+    records,
+    snapshot,
+    sql_result,
+    table,
+    tuples,
+    write_table,
+)
 
 ORDER = {"status_messages": "msg_offset", "processed_messages": "msg_offset", "weather_observations": "observation_id"}
 
@@ -98,6 +108,26 @@ def test_the_consumer_accounts_for_every_message(deliver_in_thirds, warehouse, a
     assert len(log) == 3 and all(batch["skipped"] > 0 and batch["rejected"] > 0 for batch in log)
 
 
+def test_running_streams_pick_up_new_messages_and_new_weather(spark, warehouse):
+    raw, weather = warehouse.topic("status_messages"), warehouse.table("weather_observations")
+    streams = [
+        enrichment.enrich(raw.stream(), weather.read, warehouse, every="200 milliseconds"),
+        enrichment.consume_facts(warehouse.topic("processed_messages").stream(), warehouse, every="200 milliseconds"),
+    ]
+    try:
+        for time, summary in ((120, "Clear"), (240, "Rain")):
+            observation = {"observation_id": time, "time_unix": time, "summary": summary}
+            weather.append(table(spark, "weather_observations", [observation]))
+            raw.send(table(spark, "status_messages", [message(0, snapshot("a", time, ("C", "DELAYS")))]))
+            for stream in streams:
+                stream.processAllAvailable()
+    finally:
+        for stream in streams:
+            stream.stop()
+    stored = warehouse.table("delay_facts").read()
+    assert_same_rows(stored.select("timestamp_unix_status", "summary"), [(120, "Clear"), (240, "Rain")])
+
+
 def test_a_backlog_taken_in_small_batches_comes_in_offset_order(spark, warehouse):
     numbers = spark.range(0, 30, numPartitions=6).selectExpr("string(id) AS msg_key", "'' AS msg_value")
     warehouse.topic("status_messages").send(numbers)
