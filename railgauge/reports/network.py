@@ -8,6 +8,7 @@ from railgauge.functions.times import floor_to
 from railgauge.operators.graph import connected_components, pagerank
 from railgauge.operators.joins import interval_join, lookup_join
 from railgauge.operators.runs import collapse_runs, set_union
+from railgauge.operators.sequences import with_preceding
 from railgauge.plans.episodes import delayed_runs, episodes
 from railgauge.plans.readings import load_readings
 from railgauge.session import materialize
@@ -87,17 +88,13 @@ def _overlap_links(notices: DataFrame, slack_seconds: int) -> DataFrame:
     """Just enough links to connect the episodes that share a notice and overlap, without forming all pairs.
 
     In order of start, an episode that overlaps any earlier one overlaps the one that reaches furthest.
-    Overlapping episodes have a day in common, so even a boilerplate notice is swept one day at a time.
+    That running maximum is taken a day at a time, so a boilerplate notice does not end up in one task.
     """
-    reach = F.col("end_unix") + slack_seconds
-    days = F.sequence(floor_to("start_unix", DAY), floor_to(reach, DAY), F.lit(DAY))
-    earlier = Window.partitionBy("notice", "day").orderBy("node").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        notices.withColumn("day", F.explode(days))
-        .withColumn("furthest", F.max(F.struct(reach.alias("reach"), "node")).over(earlier))
-        .where("start_unix <= furthest.reach")
-        .selectExpr("node AS source", "furthest.node AS target")
-    )
+    shown = notices.select("notice", "node", "end_unix").distinct()
+    reaching = F.struct((F.col("end_unix") + slack_seconds).alias("reach"), "node")
+    day = floor_to("node.start_unix", DAY)
+    swept = with_preceding(shown, "furthest", F.max, reaching, order="node", block=day, keys=["notice"])
+    return swept.where("node.start_unix <= furthest.reach").selectExpr("node AS source", "furthest.node AS target")
 
 
 def spread_ranking(readings: DataFrame, within_seconds: int = MAX_GAP_SECONDS) -> DataFrame:

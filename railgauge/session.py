@@ -10,26 +10,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording a Python call site for each column costs several JVM calls per expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With isolation each stream gets its own class loader, and compiles all generated code afresh.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# These give way to whatever the cluster or ``spark-submit`` sets.
+_DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Snapshots compress twentyfold and then turn into a row per line, so even a small shuffle is worth sharing.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The first batch of a long backlog can hold more state than fits in memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the jobs. They work in any session; sizing is left to ``spark-submit``."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        # Recording a Python call site for each column costs several JVM calls per expression.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        # With isolation each stream gets its own class loader, and compiles all generated code afresh.
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        # Snapshots compress twentyfold and then turn into a row per line, so even a small shuffle is worth sharing.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-        # The first batch of a long backlog can hold more state than fits in memory.
-        "spark.sql.streaming.stateStore.providerClass": _DISK_STATE_STORE,
-    }
-    builder = SparkSession.builder.appName("railgauge").config(map=defaults | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("railgauge").config(map=_STARTUP_SETTINGS | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _DEFAULT_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

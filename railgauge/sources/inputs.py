@@ -34,7 +34,8 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Fetched documents, one per file, as the payload table ``name``.
 
     Files are called ``<poll_id>-<payload_id>.<suffix>``, or ``<feed>-<payload_id>.<suffix>`` for the
-    realtime feeds. A file with any other name fails the job rather than going missing.
+    realtime feeds. A file with any other name fails the job rather than going missing. Spark does
+    not list files of zero bytes, so land an empty response as a single line break.
     """
     schema = TABLES[name].schema
     group, payload_id = (F.regexp_extract("path", r"([^/]+)-(\d+)\.[^/.]+$", index) for index in (1, 2))

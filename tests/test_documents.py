@@ -67,9 +67,8 @@ def test_status_documents_read_as_a_standard_parser_reads_them(spark):
         reason, *content = by_hand.status(row["body"])
         assert row["reject_reason"] == reason, row["body"]
         if reason is None:
-            assert [
-                row["timestamp_text"], row["timestamp_unix"], [tuple(entry.values()) for entry in row["lines"]]
-            ] == content
+            entries = [tuple(entry.values()) for entry in row["lines"]]
+            assert [row["timestamp_text"], row["timestamp_unix"], entries] == content
 
 
 def test_store_ids_sort_as_payload_ids_and_lead_back_to_them(spark):

@@ -129,9 +129,8 @@ def test_catching_up_reports_each_load_and_leaves_stored_facts_alone(spark, ware
     messages = table(spark, "status_messages", [message(1, snapshot("a", 100, ("C", "DELAYS")))])
     snapshots = table(spark, "status_snapshots", [snapshot("a", 100, ("C", "GOOD SERVICE"), (None, "SUSPENDED"))])
     runs = [facts.catch_up(messages, snapshots, None, warehouse) for _ in range(2)]
-    assert [
-        [(report.inserted, report.skipped) for report in run.values()] for run in runs
-    ] == [[(1, 0), (1, 1)], [(0, 1), (0, 2)]]
+    counts = [[(report.inserted, report.skipped) for report in run.values()] for run in runs]
+    assert counts == [[(1, 0), (1, 1)], [(0, 1), (0, 2)]]
     assert column(warehouse.table("delay_facts"), "status") == ["DELAYS", "SUSPENDED"]
 
 

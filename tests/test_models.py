@@ -88,9 +88,8 @@ def test_odds_ratios_match_newtons_method(spark, sample_dir):
         slopes -= np.linalg.solve(curvature, features.T @ (chance - delayed) / len(data) + ridge @ slopes)
 
     rows = {row["feature"]: row for row in records(weather_effects.delay_weather_model(spark, sample_dir))}
-    assert [
-        rows[name]["odds_ratio"] for name in weather_effects.ODDS_FEATURES
-    ] == pytest.approx(np.exp(slopes[:6]), rel=1e-3)
+    ratios = [rows[name]["odds_ratio"] for name in weather_effects.ODDS_FEATURES]
+    assert ratios == pytest.approx(np.exp(slopes[:6]), rel=1e-3)
     assert {row["readings"] for row in rows.values()} == {len(data)}
 
 
@@ -137,9 +136,8 @@ def test_duration_forecasts_beat_the_median(spark, large_dir):
     episodes = result.to_pandas()
     median = episodes[~episodes.held_out].duration_seconds.median()
     for _, part in episodes.groupby("held_out"):
-        assert (
-            part.predicted_seconds - part.duration_seconds
-        ).abs().mean() < (median - part.duration_seconds).abs().mean()
+        error = (part.predicted_seconds - part.duration_seconds).abs().mean()
+        assert error < (median - part.duration_seconds).abs().mean()
 
 
 def test_causes_are_recognised_without_their_keywords(spark, large_dir):
