@@ -1,5 +1,6 @@
 """Where intermediate results go."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -12,9 +13,9 @@ def session_without_shared_folder(master):
     return Mock(sparkContext=context, **{"conf.get.return_value": None})
 
 
-def test_results_are_materialized_in_the_configured_folder(spark, tmp_path_factory):
+def test_results_are_materialized_in_the_configured_folder(spark):
     def checkpoints():
-        return set(tmp_path_factory.getbasetemp().glob("shared*/*/rdd-*"))
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
 
     before = checkpoints()
     assert materialize(spark.range(3)).count() == 3
