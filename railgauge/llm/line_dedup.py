@@ -17,8 +17,9 @@ def remove_repeated_runs(
 
     Earlier means in a document with a lower id, or higher up in the same one, so the first occurrence of every line
     stays. Lines are compared by a 96-bit hash, without the spaces, tabs and carriage returns around them, and count
-    one more character for their line break. Blank lines neither match nor interrupt a run, and go only from inside
-    one. The default catches any repeat of 50 words and spares a stray "Read more"; 1 deletes every repeated line.
+    one more character for their line break. Blank lines neither match nor interrupt a run, and go only from
+    between deleted lines. The default catches any repeat of 50 words and spares a stray "Read more"; with 1, every
+    repeated line goes.
 
     The text is replaced, and ``removed_runs`` lists the deleted stretches as (first_line, last_line), from 0. A null
     or empty text stays as it is, and a text that is all copy becomes empty. Rows equal in id and text are one
@@ -27,7 +28,7 @@ def remove_repeated_runs(
     key = document_key(id_column, text_column)
     lines = _repeated_lines(documents.select(key.alias("document"), F.col(text_column).alias("text")), min_chars)
     suffixes = suffix_array(lines.select("sequence", "position", "length", "symbol"))
-    openings = lines.where("needed IS NOT NULL").drop("length", "symbol").join(suffixes, ["sequence", "position"])
+    openings = lines.select("sequence", "position", "first_line", F.inline("ends")).join(suffixes, ["sequence", "position"])
     cuts, measured = stored_and_measured(_maximal_runs(_later_copies(stored(openings))), runs=F.sum(F.size("runs")))
 
     joined, found = with_lookup(documents, sized(cuts, measured["runs"] or 0), {"document": key})
@@ -43,8 +44,9 @@ def remove_repeated_runs(
 def _repeated_lines(texts: DataFrame, min_chars: int) -> DataFrame:
     """The lines that occur more than once, as sequences of line ids.
 
-    No repeat can cross a line that occurs once, so such lines end a sequence and are not sorted at all. ``needed``
-    is the length of the shortest run from this line that is long enough, and ``last_line`` is where that run ends.
+    No repeat can cross a line that occurs once, so such lines end a sequence and are not sorted at all. ``ends``
+    lists as (needed, last_line) the runs from this line that are just long enough: they would not be without their
+    last line, or without their first. Every longer run is a union of such runs.
     """
     numbered = F.transform(
         F.split("text", "\n"),
@@ -61,37 +63,43 @@ def _repeated_lines(texts: DataFrame, min_chars: int) -> DataFrame:
 
     in_document = Window.partitionBy("document").orderBy("position")
     in_sequence = Window.partitionBy("document", "skipped")
-    reach = in_sequence.orderBy("before").rangeBetween(0, min_chars - 1)
-    long_enough = F.sum("chars").over(reach) >= min_chars
+    end = F.struct("position", "first_line", "after")
+    shortest = F.max(end).over(in_sequence.orderBy("before").rangeBetween(0, min_chars - 1))
+    trailing = F.collect_list(end).over(in_sequence.orderBy("after").rangeBetween(0, min_chars - 1))
+    long_enough = F.filter(F.array_distinct("ends"), lambda last: last["after"] - F.col("before") >= min_chars)
+
+    def run_to(last: Column) -> Column:
+        return F.struct((last["position"] - F.col("position") + 1).alias("needed"), last["first_line"].alias("last_line"))
+
     return stored(
         lines.join(repeated, "hash", "left_semi")
         .drop("hash")
         .distinct()
         .withColumn("skipped", F.col("position") - F.row_number().over(in_document))
-        .withColumn("before", F.sum("chars").over(in_document) - F.col("chars"))
+        .withColumn("after", F.sum("chars").over(in_document))
+        .withColumn("before", F.col("after") - F.col("chars"))
+        .withColumn("ends", F.array_append(trailing, shortest))
         .select(
             F.struct("document", "skipped").alias("sequence"),
             "position",
             (F.max("position").over(in_sequence) - F.col("position") + 1).alias("length"),
             "symbol",
-            F.when(long_enough, F.count("*").over(reach)).alias("needed"),
             "first_line",
-            F.max("first_line").over(reach).alias("last_line"),
+            F.transform(long_enough, run_to).alias("ends"),
         )
     )
 
 
 def _later_copies(openings: DataFrame) -> DataFrame:
-    """All but the earliest suffix of each interval of the suffix array whose common prefix is long enough.
+    """All but the earliest suffix of each interval of the suffix array that has ``needed`` lines in common.
 
-    Every suffix in such an interval begins with the same ``needed`` lines, so a new interval starts exactly where
-    the common prefix with the rank before is shorter than that.
+    For each such depth, a new interval starts exactly where the common prefix with the rank before is shorter.
     """
     ranks = openings.groupBy("rank", "lcp", "needed").agg(F.min(F.struct("sequence", "position")).alias("earliest"))
     opens = F.when(F.col("lcp") < F.col("needed"), F.col("rank"))
     block = F.shiftright("rank", _RANKS_PER_BLOCK_BITS)
-    intervals = with_preceding(stored(ranks), "opened", F.max, opens, order="rank", block=block)
-    originals = intervals.groupBy(F.coalesce(opens, "opened")).agg(F.min("earliest").alias("earliest"))
+    intervals = with_preceding(stored(ranks), "opened", F.max, opens, order="rank", block=block, keys=["needed"])
+    originals = intervals.groupBy("needed", F.coalesce(opens, "opened")).agg(F.min("earliest").alias("earliest"))
     return openings.join(originals.select("earliest.*"), ["sequence", "position"], "left_anti")
 
 

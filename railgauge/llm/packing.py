@@ -12,11 +12,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from railgauge.llm.arrays import binary_array
 from railgauge.llm.byte_pairs import ID_BYTES, Vocabulary
-from railgauge.llm.frames import stored_and_counted, unused_name
+from railgauge.llm.frames import stored_and_counted
 from railgauge.llm.workers import expose_package, with_text_results
 
 
@@ -79,22 +79,21 @@ def pack(pieces: DataFrame, limits: Limits = Limits(), pool_size: int = 4096) ->
     sequence of its own. An empty table stays empty. Sequence ids are unique but not consecutive.
     """
     expose_package(pieces.sparkSession)
-    serial, pool = unused_name(), unused_name()
-    numbered, count = stored_and_counted(
-        pieces.drop("sequence_id", "offset").withColumn(serial, F.monotonically_increasing_id())
-    )
+    sizes = [F.coalesce(name, F.lit(0)).alias(name) for name in ("length", "loss_tokens")]
+    serial = F.monotonically_increasing_id().alias("serial")
+    whole = F.struct("*").alias("piece")
+    numbered, count = stored_and_counted(pieces.drop("sequence_id", "offset").select(whole, *sizes, serial))
     pools = max(1, -(-count // pool_size))
 
     def pack_pool(members: pa.Table) -> pa.Table:
-        members = members.sort_by(serial)
-        sizes = (members[name].fill_null(0).to_numpy() for name in ("length", "loss_tokens"))
-        sequence, offset = place(*sizes, limits)
-        ids = pa.array(sequence * pools + members[pool][0].as_py())
-        return members.drop([serial, pool]).append_column("sequence_id", ids).append_column("offset", pa.array(offset))
-
-    added = [StructField(name, LongType()) for name in ("sequence_id", "offset")]
-    pooled = numbered.withColumn(pool, F.pmod(F.xxhash64(serial), F.lit(pools)))
-    return pooled.groupBy(pool).applyInArrow(pack_pool, StructType([*numbered.drop(serial).schema, *added]))
+        members = members.sort_by("serial")
+        sequence, offset = place(members["length"].to_numpy(), members["loss_tokens"].to_numpy(), limits)
+        sequence_id = sequence * pools + members["pool"][0].as_py()
+        return pa.table({"piece": members["piece"], "sequence_id": sequence_id, "offset": offset})
+
+    placed = StructType([numbered.schema["piece"], *StructType.fromDDL("sequence_id long, offset long")])
+    pooled = numbered.withColumn("pool", F.pmod(F.xxhash64("serial"), F.lit(pools))).groupBy("pool")
+    return pooled.applyInArrow(pack_pool, placed).select("piece.*", "sequence_id", "offset")
 
 
 def place(lengths: np.ndarray, loss_tokens: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarray]:

@@ -83,7 +83,9 @@ def fit_quality(
         batch = (features[ranges(starts[chosen], sizes[chosen])] - centre) / scale
         rate = _LEARNING_RATE * (1 - step / (steps + 1)) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         for name, gradient in gradients(parameters, batch, sizes[chosen], labels[chosen] == 1).items():
-            gradient = gradient + _WEIGHT_DECAY * parameters[name]
+            # Attention is left free to grow sharp enough for bags much larger than those it was trained on.
+            if name in ("encoder", "output"):
+                gradient += _WEIGHT_DECAY * parameters[name]
             means[name] += 0.1 * (gradient - means[name])
             squares[name] += 0.001 * (gradient**2 - squares[name])
             parameters[name] -= rate * means[name] / (np.sqrt(squares[name]) + 1e-8)

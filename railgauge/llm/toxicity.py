@@ -85,11 +85,12 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _feature_values(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """The value that each slot takes when present: how far it sets the classes apart, as a log ratio.
+    """The value that each slot takes when present: how much commoner it is in toxic texts, as a log ratio.
 
     With equal values, the thousands of neutral grams of a text would drown its few telling ones (Wang and
     Manning, 2012). The ratio is shrunk by its standard error. Longer grams are shrunk much more than words, as
-    they are so many that some always look telling by chance.
+    they are so many that some always look telling by chance. Slots that lean the other way are left at 0, so that
+    padding an insult with harmless words does not excuse it.
     """
     counts = np.zeros((2, _SLOTS), np.int32)
     for slots, label in zip(rows, toxic):
@@ -101,7 +102,7 @@ def _feature_values(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     error = 1 / np.sqrt((clean_count + toxic_count) * prior * (1 - prior))
     word = seen < 1 << _SLOT_BITS
     values = np.zeros(_SLOTS, np.float32)
-    values[seen] = np.maximum(0, np.where(word, np.abs(ratio) - error / 2, (np.abs(ratio) - 2 * error) / 4))
+    values[seen] = np.maximum(0, np.where(word, ratio - error / 2, (ratio - 2 * error) / 4))
     return values
 
 
