@@ -100,16 +100,16 @@ def _later_copies(openings: DataFrame) -> DataFrame:
     block = F.shiftright("rank", _RANKS_PER_BLOCK_BITS)
     intervals = with_preceding(stored(ranks), "opened", F.max, opens, order="rank", block=block, keys=["needed"])
     originals = intervals.groupBy("needed", F.coalesce(opens, "opened")).agg(F.min("earliest").alias("earliest"))
-    return openings.join(originals.select("earliest.*"), ["sequence", "position"], "left_anti")
+    return openings.join(originals.select("earliest.*", "needed"), ["sequence", "position", "needed"], "left_anti")
 
 
 def _maximal_runs(copies: DataFrame) -> DataFrame:
     """Per document, the copies merged wherever they overlap or touch."""
-    in_document = Window.partitionBy("document").orderBy("position")
-    apart = F.col("position") > F.lag(F.col("position") + F.col("needed")).over(in_document)
+    in_document = Window.partitionBy("document").orderBy("position", "needed")
+    reached = F.max(F.expr("position + needed")).over(in_document.rowsBetween(Window.unboundedPreceding, -1))
     return (
         copies.withColumn("document", F.col("sequence.document"))
-        .withColumn("apart", apart)
+        .withColumn("apart", F.col("position") > reached)
         .withColumn("run", F.count_if("apart").over(in_document))
         .groupBy("document", "run")
         .agg(F.min("first_line").alias("first_line"), F.max("last_line").alias("last_line"))
