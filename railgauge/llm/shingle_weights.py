@@ -71,12 +71,13 @@ def idf(frequency: np.ndarray, texts: int) -> np.ndarray:
 def _shingles(texts: pa.Array, shards: int, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Each occurrence of a shingle, with its range in the high bits, and the number of its text."""
     words = Words(texts)
-    hashes, owners = words.grams(range(shingle_words))
+    hashes, firsts = words.grams(range(shingle_words))
     short = np.flatnonzero((words.counts > 0) & (words.counts < shingle_words))
     counts = words.counts[short]
     placed = words.hashes[ranges(words.offsets[short], counts)] + ranges(np.zeros_like(short), counts).view(np.uint64)
     hashes = np.append(hashes, row_sums(scrambled(placed), offsets_of(counts)))
-    return (hashes % np.uint64(min(shards << _HASH_BITS, 2**63))).view(np.int64), np.append(owners, short)
+    shingles = hashes % np.uint64(min(shards << _HASH_BITS, 2**63))
+    return shingles.view(np.int64), np.append(words.owners[firsts], short)
 
 
 def _messages(sender: int, receivers: np.ndarray, shingles: np.ndarray, counts: np.ndarray) -> pa.Table:

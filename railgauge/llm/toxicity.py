@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from railgauge.llm.arrays import offsets_of, row_sums, run_starts, sigmoid
+from railgauge.llm.arrays import even_parts, offsets_of, owners_of, row_sums, run_starts, sigmoid
 from railgauge.llm.sampling import SampleBound, training_sample
 from railgauge.llm.words import Words
 from railgauge.llm.workers import text_slices, with_text_results
@@ -31,18 +31,25 @@ class Ftrl:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weights that are not zero. There can be no more than the hash has slots, however much is learned."""
+    """The weights that are not zero. There can be no more than the hash has slots, however much is learned.
+
+    Stray weights add up in a text far longer than those learned from, so that is scored in parts of ``part_words``.
+    """
 
     slots: np.ndarray
     weights: np.ndarray
     bias: float
+    part_words: int
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray]:
-        """The probability that each text is toxic."""
+        """The probability that each text is toxic, which is that of its worst part."""
         weights = np.zeros(_SLOTS, np.float32)
         weights[self.slots] = self.weights
-        slots, offsets = hashed_features(texts)
-        return (sigmoid(self.bias + row_sums(weights[slots].astype(float), offsets)),)
+        words = Words(texts)
+        parts, lengths = even_parts(words.counts, self.part_words)
+        slots, offsets = _hashed_features(words, lengths)
+        evidence = row_sums(weights[slots].astype(float), offsets)
+        return (sigmoid(self.bias + np.maximum.reduceat(evidence, offsets_of(parts)[:-1])),)
 
 
 def fit_toxicity(
@@ -57,31 +64,33 @@ def fit_toxicity(
     Without any labelled row the model scores every text 0.5.
     """
     texts, labels = training_sample(examples, text_column, label_column, bound)
-    rows = []
-    for some in text_slices(texts):
-        slots, offsets = hashed_features(some)
+    rows, lengths = [], [1]
+    for words in map(Words, text_slices(texts)):
+        slots, offsets = _hashed_features(words, words.counts)
         rows += np.split(slots, offsets[1:-1])
-    return _fit(rows, labels == 1, settings)
+        lengths += words.counts.tolist()
+    return ToxicityModel(*_fit(rows, labels == 1, settings), part_words=max(1, int(np.percentile(lengths, 95))))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """Add ``toxicity``, from 0 to 1, computed on the whole text. Nothing is shuffled.
 
-    Features are present or absent, so an insult weighs as much in a long text as in a short one. Null, empty and
-    wordless texts get the score of the bias alone. Equal texts get equal scores, and an empty table stays empty.
+    Features are present or absent, so an insult weighs as much in a long text as in a short one, wherever it stands.
+    Null, empty and wordless texts get the score of the bias alone. Equal texts get equal scores, and an empty table
+    stays empty.
     """
     return with_text_results(documents, text_column, model.score, "toxicity double")
 
 
-def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct slots of each text's grams, and where each text starts. Each kind of gram has its own slots."""
-    words, keys = Words(texts), []
+def _hashed_features(words: Words, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct slots of the grams that start in each run of ``lengths`` words. Each kind of gram has its own."""
+    owners, keys = owners_of(lengths) << 32, []
     for kind, pattern in enumerate(GRAMS):
-        hashes, owners = words.grams(pattern)
-        keys.append(owners << 32 | kind << _SLOT_BITS | (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64))
+        hashes, firsts = words.grams(pattern)
+        keys.append(owners[firsts] | kind << _SLOT_BITS | (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64))
     keys = np.sort(np.concatenate(keys))
     keys = keys[run_starts(keys)]
-    return keys.astype(np.int32), offsets_of(np.bincount(keys >> 32, minlength=len(texts)))
+    return keys.astype(np.int32), offsets_of(np.bincount(keys >> 32, minlength=len(lengths)))
 
 
 def _feature_values(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
@@ -106,7 +115,8 @@ def _feature_values(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     return values
 
 
-def _fit(rows: list[np.ndarray], toxic: np.ndarray, settings: Ftrl) -> ToxicityModel:
+def _fit(rows: list[np.ndarray], toxic: np.ndarray, settings: Ftrl) -> tuple[np.ndarray, np.ndarray, float]:
+    """The slots whose weight is not zero, those weights, and the bias."""
     values = _feature_values(rows, toxic)
     slots = np.flatnonzero(values)
     # The bias is one more coordinate, which every row has and which L1 leaves alone.
@@ -130,4 +140,4 @@ def _fit(rows: list[np.ndarray], toxic: np.ndarray, settings: Ftrl) -> ToxicityM
 
     weights = weights_at(slice(None)) * values
     kept = np.flatnonzero(weights[:-1])
-    return ToxicityModel(slots[kept].astype(np.int32), weights[kept].astype(np.float32), float(weights[-1]))
+    return slots[kept].astype(np.int32), weights[kept].astype(np.float32), float(weights[-1])

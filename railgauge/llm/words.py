@@ -100,11 +100,11 @@ class Words:
         return scrambled(polynomial + np.uint64(seed << 32))
 
     def grams(self, pattern: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
-        """The hash and the text of each tuple of words at the relative positions ``pattern``, such as (0, 1, 3)."""
+        """The hash and first word of each tuple of a text's words at the relative positions ``pattern``."""
         places = max(0, len(self.hashes) - pattern[-1])
         combined = np.full(places, sum(1 << position for position in pattern), np.uint64)
         for position in pattern:
             combined *= np.uint64(_BASE)
             combined += self.hashes[position : position + places]
-        within = self.owners[:places] == self.owners[pattern[-1] :]
-        return scrambled(combined[within]), self.owners[:places][within]
+        firsts = np.flatnonzero(self.owners[:places] == self.owners[pattern[-1] :])
+        return scrambled(combined[firsts]), firsts
