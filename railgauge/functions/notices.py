@@ -4,13 +4,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from railgauge.functions.basics import Source
-from railgauge.functions.text import plain_text
+from railgauge.functions.text import plain_text, without_tags
 
 _BECAUSE = r"(?:because of|because|due to|owing to|following|while|after|during|as)"
 _CAUSE_CLAUSE = rf"\b{_BECAUSE} (.+?)(?= and {_BECAUSE} | ?[.;!(]|$)"
 _AT_A_PLACE = r"(?:near|at|between|from) [\p{Lu}\d]"
 _EFFECT = rf"\b[Tt]rains (?:are )?+(?!from )([^.;!]+?)(?= {_AT_A_PLACE}| {_BECAUSE} | ?[.;!]|$)"
 _ONE_WAY = r"\b(\p{L}+-?bound|uptown|downtown)\b"
+# The semicolon of an entity ends no sentence, nor does a full stop within a station's name.
+_SENTENCE_END = r"(?<=[.!?;])(?<!&\w{1,8};|&#\w{1,8};)(?:\s|<br\b[^>]*>)(?![^<]*</(?:b|strong)>)"
+_STATEMENT_END = rf"(?i)</?(?:li|p|div)\b[^>]*>|{_SENTENCE_END}"
+
+
+def statements(html: Source) -> Column:
+    """The sentences and list items of a notice, with their inline markup."""
+    return F.split(html, _STATEMENT_END)
+
+
+def listed_works(html: Source) -> Column:
+    """The distinct items of a notice's list, or the whole notice if it has none, without tags or extra white space."""
+    items = F.regexp_extract_all(html, F.lit("(?s)<li>(.*?)</li>"), 1)
+    works = F.transform(
+        F.when(F.size(items) > 0, items).otherwise(F.array(html)),
+        lambda item: F.trim(F.regexp_replace(without_tags(item), r"[ \t\r\n]+", " ")),
+    )
+    return F.array_remove(F.array_distinct(works), "")
 
 
 def cause_clauses(plain: Source) -> Column:

@@ -22,13 +22,22 @@ def mentions(text: Source, word: str) -> Column:
 
 def plain_text(html: Source) -> Column:
     """A notice as a person would read it: no tags, common entities decoded, single spaces."""
-    text = F.regexp_replace(html, _TAG, " ")
+    text = without_tags(html)
     for entity, character in _DECODED_ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
     return F.trim(F.regexp_replace(text, _UNTIDY_SPACE, " "))
 
 
+def without_tags(html: Source) -> Column:
+    """The text with a space for each tag."""
+    return F.regexp_replace(html, _TAG, " ")
+
+
+def without_markup(html: Source) -> Column:
+    """The text with a space for each tag and each entity."""
+    return F.regexp_replace(html, f"{_TAG}|{_ENTITY}", " ")
+
+
 def terms(html: Source, shortest: int = 3) -> Column:
     """The words of a notice in order: lower-cased runs of ASCII letters outside tags and entities."""
-    visible = F.regexp_replace(html, f"{_TAG}|{_ENTITY}", " ")
-    return F.transform(F.regexp_extract_all(visible, F.lit(f"[A-Za-z]{{{shortest},}}"), 0), F.lower)
+    return F.transform(F.regexp_extract_all(without_markup(html), F.lit(f"[A-Za-z]{{{shortest},}}"), 0), F.lower)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from railgauge.functions.status import OTHER_CAUSE, keyword_cause
 from railgauge.functions.text import terms
-from railgauge.models.training import fit_on_tokens, held_out
+from railgauge.models.training import fit_on_tokens, hashed_words, held_out
 from railgauge.plans.readings import as_boards, entries
 from railgauge.session import materialize
 from railgauge.sources.inputs import read_table
@@ -23,7 +23,7 @@ def classify(snapshots: DataFrame) -> DataFrame:
     texts = delayed.groupBy("raw_text").agg(F.min("timestamp_unix").alias("first_unix"))
     words = F.filter(F.array_distinct(terms("raw_text", shortest=1)), lambda word: keyword_cause(word) == OTHER_CAUSE)
     # The extra token keeps the vocabulary from being empty when no notice has any other word.
-    features = {"keyword_cause": keyword_cause("raw_text"), "tokens": F.array_append(words, "")}
+    features = {"keyword_cause": keyword_cause("raw_text"), "tokens": F.array_append(hashed_words(words), "")}
     examples = materialize(texts.withColumns(features))
     examples = examples.withColumn("held_out", held_out(examples, "first_unix", "raw_text"))
 

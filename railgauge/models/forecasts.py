@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from railgauge.functions.status import service_state
 from railgauge.functions.text import terms
 from railgauge.functions.times import local_calendar
-from railgauge.models.training import first_held_out, fit_on_tokens, held_out, ridge_regression, tokens
+from railgauge.models.training import first_held_out, fit_on_tokens, hashed_words, held_out, ridge_regression, tokens
 from railgauge.operators.asof import asof_join
 from railgauge.operators.joins import broadcast_if_small, null_safe_join
 from railgauge.operators.sequences import with_trailing_sums
@@ -30,6 +30,7 @@ def nowcast(
     The ``label`` is the line's first reading from then on, which may be ``slack_seconds`` late. The model is
     a logistic regression on the ``SITUATION``. It is fitted on counts and scores each situation once.
     Earlier examples whose label falls in the held-out period are not learnt from, as they would give it away.
+    If that leaves nothing to learn from, a line is expected to stay as it is.
     """
     examples = materialize(_nowcast_examples(snapshots, observations, ahead_seconds, slack_seconds))
     first = first_held_out(examples.select("timestamp_unix").distinct(), "timestamp_unix")
@@ -47,10 +48,10 @@ def nowcast(
     training, situations = cells.where("past"), cells.where("held_out").dropDuplicates(SITUATION)
 
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
-    probability = F.lit(lowest).cast("double")
+    probability = F.lit(F.col("state") == DELAYS if lowest is None else lowest).cast("double")
     if lowest != highest:
         regression = LogisticRegression(weightCol="count", regParam=1e-4, standardization=False, tol=1e-4, maxIter=30)
-        situations = fit_on_tokens(training, regression, vocabulary=2**12).transform(situations)
+        situations = fit_on_tokens(training, regression).transform(situations)
         probability = vector_to_array("probability")[1]
     scores = broadcast_if_small(situations.select(*SITUATION, probability.alias("probability")))
     scored = null_safe_join(examples.where("held_out"), scores, SITUATION, "inner")
@@ -78,7 +79,7 @@ def duration_forecasts(snapshots: DataFrame, observations: DataFrame, prior_epis
     """
     noticed = readings(snapshots).withColumn("opening", F.struct("timestamp_unix", "delay_text"))
     found = _with_latest_rain(episodes(noticed, {"opening": F.min}), observations, "start_unix")
-    wording = F.array_distinct(terms(F.coalesce("opening.delay_text", F.lit(""))))
+    wording = hashed_words(terms(F.coalesce("opening.delay_text", F.lit(""))))
     examples = materialize(
         found.withColumns(local_calendar("start_unix")).select(
             "line",
@@ -95,7 +96,7 @@ def duration_forecasts(snapshots: DataFrame, observations: DataFrame, prior_epis
     predicted = F.lit(float(POLL_SECONDS))
     if count:
         regression = ridge_regression(prior_episodes, count, spread).setStandardization(False)
-        model = fit_on_tokens(training, regression, vocabulary=2**10)
+        model = fit_on_tokens(training, regression)
         shift = model.transform(training).agg(F.percentile_approx(F.col("label") - F.col("prediction"), 0.5)).first()[0]
         examples, predicted = model.transform(examples), F.greatest(predicted, F.exp(F.col("prediction") + shift))
     return examples.select("line", "start_unix", "held_out", "duration_seconds", predicted.alias("predicted_seconds"))

@@ -23,6 +23,7 @@ AXES = ("temperature", "humidity", "ozone", "precip_probability")
 _HISTOGRAM_BINS = 18
 
 Point = Sequence[float]
+_MOST_STEPS = 500
 
 
 def regimes(observations: DataFrame, count: int = 5, unsettled_share: float = 0.01, seed: int = 0) -> DataFrame:
@@ -90,7 +91,7 @@ def _settle(
     While clusters are missing, one that still holds different points is split between two of them.
     """
     previous = None
-    while True:
+    for _ in range(_MOST_STEPS):
         clusters = _clusters(points, centres, previous or centres)
         means = [cluster.mean for cluster in clusters]
         mixed = [cluster for cluster in clusters if cluster.lowest != cluster.highest]
@@ -103,6 +104,7 @@ def _settle(
             centres = [mean for mean in means if mean != widest.mean] + [widest.lowest, widest.highest]
         if centres != means or len(means) != len(previous):
             previous = None
+    raise RuntimeError(f"the weather regimes did not settle in {_MOST_STEPS} steps")
 
 
 def _clusters(points: DataFrame, centres: list[Point], previous: list[Point]) -> list[Row]:

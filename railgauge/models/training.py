@@ -12,6 +12,8 @@ from railgauge.functions.basics import Source, column
 from railgauge.operators.quantiles import start_of_last_part
 
 _EXAMPLES_PER_TASK = 100_000
+_WORD_SLOTS = 2**20
+_UNLIMITED = 2**31 - 1
 
 
 def first_held_out(examples: DataFrame, *order: str) -> Row | None:
@@ -45,17 +47,23 @@ def tokens(*names: str) -> Column:
     return F.array(*[F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in names])
 
 
+def hashed_words(words: Column) -> Column:
+    """Words as tokens out of a fixed number, so that every word counts and the model's size is still bounded."""
+    slots = F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(_WORD_SLOTS)))
+    return F.array_distinct(slots).cast("array<string>")
+
+
 def ridge_regression(prior_examples: float, examples: int, label_spread: float) -> LinearRegression:
-    """A one-pass ridge regression whose penalty weighs as much as ``prior_examples`` examples.
+    """A ridge regression whose penalty weighs as much as ``prior_examples`` examples.
 
     MLlib divides its penalty by the label's standard deviation, which multiplying by ``label_spread`` undoes.
     """
-    return LinearRegression(solver="normal", regParam=label_spread * prior_examples / examples)
+    return LinearRegression(regParam=label_spread * prior_examples / examples)
 
 
-def fit_on_tokens(examples: DataFrame, estimator: Estimator, vocabulary: int) -> PipelineModel:
-    """Fit ``estimator`` on the presence of each of the ``vocabulary`` commonest tokens in the column ``tokens``."""
-    counter = CountVectorizer(inputCol="tokens", outputCol="features", binary=True, vocabSize=vocabulary)
+def fit_on_tokens(examples: DataFrame, estimator: Estimator) -> PipelineModel:
+    """Fit ``estimator`` on the presence of every token in the column ``tokens``: categories and ``hashed_words``."""
+    counter = CountVectorizer(inputCol="tokens", outputCol="features", binary=True, vocabSize=_UNLIMITED)
     presence = counter.fit(examples)
     return PipelineModel([presence, _fit(estimator, presence.transform(examples))])
 

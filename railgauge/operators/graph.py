@@ -1,14 +1,15 @@
 """Connected components and PageRank over edge tables."""
 
-import math
-
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railgauge.functions.basics import total
 from railgauge.operators.joins import lookup_join
-from railgauge.schemas import DOUBLE, record
-from railgauge.session import local_rows, materialize
+from railgauge.operators.reshape import stacked
+from railgauge.session import materialize
+
+_STEPS_PER_CHECKPOINT = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,32 +32,49 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links
 
 
-def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, direct_limit: int = 300
-) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """``(node, score)`` for the distinct ``nodes`` and the distinct edges ``(source, target, weight)``.
 
-    A node without outgoing edges jumps anywhere, and scores sum to 1. Up to ``direct_limit`` nodes, the
-    edges form a matrix small enough to solve exactly. Larger graphs are iterated with joins until the
-    scores are within ``tolerance``.
-    """
-    few = nodes.select("node").take(direct_limit + 1)
-    if len(few) <= direct_limit:
-        names = [row.node for row in few]
-        scores = _solve_directly(names, edges.collect(), damping)
-        schema = record(node=nodes.schema["node"].dataType, score=DOUBLE)
-        return local_rows(nodes.sparkSession, zip(names, scores), schema)
+    A node without outgoing edges jumps anywhere. Scores sum to 1, and their errors to at most ``tolerance``.
 
+    A score is proportional to the expected visits between two jumps. Each node holds the visits that are settled and
+    a residual that has yet to be passed along its edges. It is passed on a few times between checkpoints, and the
+    iteration stops as soon as what is left can no longer matter.
+    """
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     steps = lookup_join(edges, outflow, "source", spread_by="target")
-    steps = materialize(steps.select("source", "target", (damping * F.col("weight") / F.col("outflow")).alias("step")))
-    jumps = materialize(nodes.select("node", F.lit(1.0).alias("visits")))
-    visits = jumps
-    for _ in range(math.ceil(math.log(tolerance * (1 - damping), damping))):
-        moved = lookup_join(steps, visits.withColumnRenamed("node", "source"), "source", spread_by="target")
-        arriving = moved.selectExpr("target AS node", "visits * step AS visits").unionByName(jumps)
-        visits = materialize(arriving.groupBy("node").agg(F.sum("visits").alias("visits")))
-    return visits.select("node", (F.col("visits") / visits.agg(F.sum("visits")).first()[0]).alias("score"))
+    steps = materialize(steps.selectExpr("source AS node", "target", f"{damping}D * weight / outflow AS step"))
+    state = materialize(nodes.select("node", F.lit(0.0).alias("visits"), F.lit(1.0).alias("r0")))
+    unsettled = count = state.count()
+    while unsettled > tolerance * (1 - damping) * count / 2:
+        walked = state
+        for depth in range(1, _STEPS_PER_CHECKPOINT + 1):
+            passed_on = [f"r{n} * step AS r{n + 1}" for n in range(depth)]
+            arriving = stacked(state, walked.join(steps, "node").selectExpr("target AS node", *passed_on))
+            walked = arriving.groupBy("node").agg(*[total(name).alias(name) for name in arriving.columns[1:]])
+        state, unsettled = _settled(materialize(walked))
+    return state.select("node", (F.col("visits") / state.agg(F.sum("visits")).first()[0]).alias("score"))
+
+
+def _settled(walked: DataFrame) -> tuple[DataFrame, float]:
+    """Count the residuals ``r0, r1, ...`` of successive steps as visits. Returns the state and its total residual.
+
+    Counting each once is the power iteration. The least-squares mix of them usually leaves far less, above all on
+    cycles, and is taken whenever it does.
+    """
+    steps = range(_STEPS_PER_CHECKPOINT)
+    effects = [f"(r{n} - r{n + 1})" for n in steps]
+    products = walked.selectExpr(*[f"sum({one} * {other})" for one in effects for other in (*effects, "r0")]).first()
+    products = np.reshape(products, (len(steps), -1))
+    mixes = np.ones(len(steps)), np.linalg.lstsq(products[:, :-1], products[:, -1], rcond=None)[0]
+
+    def mixed(mix: np.ndarray, terms: list[str]) -> str:
+        return " + ".join(f"{share:.17e}D * {term}" for share, term in zip(mix, terms))
+
+    left = walked.selectExpr(*[f"sum(abs(r0 - ({mixed(mix, effects)})))" for mix in mixes]).first()
+    best = mixes[np.argmin(left)]
+    visits = mixed(best, [f"r{n}" for n in steps])
+    return walked.selectExpr("node", f"visits + {visits} AS visits", f"r0 - ({mixed(best, effects)}) AS r0"), min(left)
 
 
 def _downhill(edges: DataFrame, one: str, other: str) -> DataFrame:
@@ -74,15 +92,3 @@ def _are_stars(links: DataFrame) -> bool:
     ends = links.selectExpr("stack(2, node, true, root, false) AS (member, points)")
     roles = ends.groupBy("member").agg(F.bool_or("points").alias("points"), F.count("*").alias("links"))
     return roles.where("points AND links > 1").isEmpty()
-
-
-def _solve_directly(names: list, edges: list[Row], damping: float) -> list[float]:
-    """The expected visits to each node between two jumps, which are proportional to its score."""
-    position = {name: index for index, name in enumerate(names)}
-    weights = np.zeros((len(names), len(names)))
-    for edge in edges:
-        weights[position[edge.target], position[edge.source]] = edge.weight
-    outflow = weights.sum(axis=0)
-    steps = damping * weights / np.where(outflow > 0, outflow, 1)
-    visits = np.linalg.solve(np.eye(len(names)) - steps, np.ones(len(names)))
-    return (visits / visits.sum()).tolist()

@@ -48,9 +48,37 @@ def details(readings: DataFrame, feed_routes: DataFrame) -> DataFrame:
     )
 
 
-def hotspots(notice_details: DataFrame) -> DataFrame:
+def strikes(readings: DataFrame) -> DataFrame:
+    """``(station, cause, readings)`` for every station of every distinct notice and every cause given for it.
+
+    A station goes with the reasons in its own sentence or list item. If that has none, it takes those that the
+    notice gives without naming a station. A reason without a keyword, or no reason, counts as ``other``.
+    """
+
+    def particulars(html: Column) -> Column:
+        causes = F.flatten(F.transform(notices.cause_clauses(plain_text(html)), _causes_in))
+        return F.struct(notices.stations(html).alias("stations"), causes.alias("causes"))
+
+    def pairs(part: Column) -> Column:
+        causes = _or_else(part["causes"], F.col("general"))
+
+        def at(station: Column) -> Column:
+            return F.transform(causes, lambda cause: F.struct(station.alias("station"), cause.alias("cause")))
+
+        return F.flatten(F.transform(part["stations"], at))
+
+    general = F.flatten(F.filter("parts", lambda part: F.size(part["stations"]) == 0)["causes"])
+    return (
+        distinct_notices(readings)
+        .withColumn("parts", F.transform(notices.statements("delay_text"), particulars))
+        .withColumn("general", _or_else(general, F.lit([OTHER_CAUSE])))
+        .select(F.inline(F.array_distinct(F.flatten(F.transform("parts", pairs)))), "readings")
+    )
+
+
+def hotspots(readings: DataFrame) -> DataFrame:
     """For each station and cause, its notices, and their ``lift`` over what the network's mix of causes implies."""
-    located = notice_details.where("station IS NOT NULL").groupBy("station", "cause")
+    located = strikes(readings).groupBy("station", "cause")
     cells = materialize(located.agg(F.count("*").alias("notices"), F.sum("readings").alias("readings")))
     shares = [F.sum(F.when(F.col("cause") == cause, F.col("notices"))) / F.sum("notices") for cause in CAUSES]
     network_share = cells.agg(F.map_from_arrays(F.lit(list(CAUSES)), F.array(*shares))).scalar()[F.col("cause")]
@@ -58,6 +86,15 @@ def hotspots(notice_details: DataFrame) -> DataFrame:
     return cells.withColumn("station_share", share).withColumn("lift", F.col("station_share") / network_share)
 
 
+def _causes_in(reason: Column) -> Column:
+    named = F.filter(F.lit(list(CAUSE_KEYWORDS.values())), lambda word: reason.contains(word))
+    return _or_else(named, F.lit([OTHER_CAUSE]))
+
+
+def _or_else(values: Column, fallback: Column) -> Column:
+    return F.when(F.size(values) > 0, values).otherwise(fallback)
+
+
 def _listed(values: Column, separator: str) -> Column:
     return F.nullif(F.array_join(values, separator), F.lit(""))
 
@@ -69,4 +106,4 @@ def notice_detail_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cause_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations at which each cause strikes more often than it does across the network."""
-    return hotspots(notice_detail_extraction(spark, data_dir))
+    return hotspots(load_readings(spark, data_dir))

@@ -1,4 +1,6 @@
-"""Models and estimates against exact computations."""
+"""Models and estimates against exact computations. The notices are made up for the tests."""
+
+from itertools import product
 
 import numpy as np
 import pytest
@@ -8,9 +10,10 @@ from railgauge.models import causes, forecasts, regimes, topics, weather_effects
 from railgauge.plans.readings import load_readings
 from railgauge.plans.weather import load_weather_readings
 from railgauge.reports import notices, places, rain, weather
+from railgauge.settings import RUSH_HOURS
 from railgauge.sources.inputs import read_table
 from railgauge.sqltext import has_sql
-from tests.support import assert_same_rows, frame, records, sql_result, table
+from tests.support import NEW_YORK, assert_same_rows, at, frame, records, snapshot, sql_result, table
 
 READINGS = "timestamp_unix BIGINT, delay_text STRING"
 
@@ -243,9 +246,77 @@ def test_nearly_every_sample_notice_yields_its_details(spark, sample_dir):
 
 
 def test_hotspots_compare_a_stations_causes_with_the_networks(spark):
-    rows = [("Quay", "signal", 4), ("Quay", "signal", 1), ("Row", "signal", 1), ("Row", "other", 2), (None, "sick", 1)]
-    found = places.hotspots(frame(spark, "station STRING, cause STRING, readings BIGINT", rows))
+    shown = ["Slow at <b>Quay</b> due to a signal fault."] * 4 + ["Slow due to a sick rider."]
+    shown += ["Slow at <b>Row</b> and <b>Quay</b> due to signal work.", *["Held at <b>Row</b>."] * 2]
     assert_same_rows(
-        found,
+        places.hotspots(frame(spark, READINGS, enumerate(shown))),
         [("Quay", "signal", 2, 5, 1.0, 4 / 3), ("Row", "signal", 1, 1, 0.5, 2 / 3), ("Row", "other", 1, 2, 0.5, 2.0)],
     )
+
+
+def test_every_station_counts_with_the_causes_of_its_own_statement(spark):
+    shown = [
+        "<ul><li>Held at <b>St. Ann</b>&nbsp; due to NYPD activity and because of a sick rider</li>"
+        "<li>Slow between <b>Signalbox</b> and <b>Quay</b> after a door jammed</li></ul>",
+        "Expect delays due to a signal fault. Trains skip <b>Row</b>. Held at <b>Mill</b> while NYPD officers respond.",
+    ]
+    found = places.strikes(frame(spark, READINGS, enumerate(shown))).select("station", "cause")
+    expected = [("St. Ann", "nypd"), ("St. Ann", "sick"), ("Signalbox", "other"), ("Quay", "other")]
+    assert_same_rows(found, [*expected, ("Row", "signal"), ("Mill", "nypd")])
+
+
+def test_a_nowcast_with_nothing_to_learn_from_expects_no_change(spark):
+    snapshots = [snapshot(str(poll), 90 * poll, ("A", "DELAYS"), ("B", "GOOD SERVICE")) for poll in range(1, 17)]
+    found = forecasts.nowcast(table(spark, "status_snapshots", snapshots), table(spark, "weather_observations", []))
+    assert_same_rows(found.select("line", "probability"), [("A", 1.0), ("B", 0.0)])
+
+
+def episode_snapshots(episodes):
+    """Snapshots of episodes (line, notice, extra seconds) an hour apart, each with a first and a last reading."""
+    return [
+        snapshot(f"{number}-{offset}", 3600 * number + offset, (line, "DELAYS", notice))
+        for number, (line, notice, seconds) in enumerate(episodes, 1)
+        for offset in {0, seconds}
+    ]
+
+
+def test_a_rare_word_and_a_rare_line_count_however_many_words_are_commoner(spark):
+    words = ["".join(letters) for letters in product("abcdefghijklmnopq", repeat=3)]
+    common = [("A", " ".join(words[number % 20 :: 20]), 0) for number in range(100)]
+    rare = [("A", "flood", 600), ("Z", "", 600)] * 2
+    snapshots = episode_snapshots([*rare, *common, ("A", "", 0), ("A", "flood", 0), ("Z", "", 0)])
+    found = forecasts.duration_forecasts(
+        table(spark, "status_snapshots", snapshots), table(spark, "weather_observations", [])
+    )
+    plain, flooded, rare_line = (row["predicted_seconds"] for row in records(found.orderBy("start_unix"))[-3:])
+    assert min(flooded, rare_line) > 1.05 * plain
+
+
+def test_durations_beat_the_median_on_held_out_episodes_given_five_thousand(spark):
+    chance, typical = np.random.default_rng(0), {"door jammed": 40, "signal fault": 150, "track flooded": 400}
+    episodes = [
+        (str(chance.integers(14)), notice, min(600, int(typical[notice] * chance.lognormal(0, 0.6))))
+        for notice in map(str, chance.choice(list(typical), 6300))
+    ]
+    stores = table(spark, "status_snapshots", episode_snapshots(episodes)), table(spark, "weather_observations", [])
+    rows = forecasts.duration_forecasts(*stores).toArrow().to_pandas()
+    training, held_out = rows[~rows.held_out], rows[rows.held_out]
+    guesses = held_out.predicted_seconds, training.duration_seconds.median()
+    model, baseline = ((held_out.duration_seconds - guess).abs().mean() for guess in guesses)
+    assert len(training) >= 5000 and model < 0.7 * baseline
+
+
+def test_hourly_rates_beat_the_mean_on_held_out_hours_given_a_thousand(spark):
+    chance, readings, observations = np.random.default_rng(0), [], []
+    for time in range(1526400000, 1526400000 + 1300 * 3600, 3600):
+        rainy, local = bool(chance.random() < 0.2), at(time).astimezone(NEW_YORK)
+        rate = 0.05 + 0.15 * (local.weekday() < 5 and local.hour in RUSH_HOURS) + 0.15 * rainy
+        readings += [(time, int(draw < rate)) for draw in chance.random(14)]
+        observations.append({"observation_id": time, "time_unix": time, "summary": "Rain" if rainy else "Clear"})
+    delays = frame(spark, "timestamp_unix BIGINT, delay INT", readings)
+    weather_store = table(spark, "weather_observations", observations)
+    rows = weather_effects.hourly_forecasts(delays, weather_store).toArrow().to_pandas()
+    training, held_out = rows[~rows.held_out], rows[rows.held_out]
+    guesses = held_out.weather_prediction, held_out.calendar_prediction, training.delay_rate.mean()
+    with_weather, calendar, baseline = (mean_square(held_out.delay_rate - guess) for guess in guesses)
+    assert len(training) >= 1000 and with_weather < calendar < baseline

@@ -156,13 +156,16 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert_same_rows(connected_components(frame(spark, "source INT, target INT", edges)), expected)
 
 
-@pytest.mark.parametrize("direct_limit", [10, 1])
-def test_pagerank_is_the_walks_long_run_share(spark, direct_limit):
-    edges = [(0, 1, 3), (0, 2, 1), (1, 2, 5), (2, 0, 1), (2, 3, 1)]
-    walk = np.full((5, 5), 0.2)
-    for source in range(3):
-        weights = np.array([sum(w for s, t, w in edges if (s, t) == (source, target)) for target in range(5)])
-        walk[source] = 0.3 * weights / weights.sum() + 0.7 / 5
-    graph = frame(spark, "node INT", zip(range(5))), frame(spark, "source INT, target INT, weight INT", edges)
-    scores = dict(tuples(pagerank(*graph, damping=0.3, tolerance=1e-3, direct_limit=direct_limit)))
-    assert [scores[node] for node in range(5)] == pytest.approx(np.linalg.matrix_power(walk, 200)[0], abs=1e-3)
+@pytest.mark.parametrize("size", [14, 320])
+def test_pagerank_is_the_walks_long_run_share(spark, size):
+    chance = np.random.default_rng(size)
+    weights = chance.integers(1, 9, (size, size)) * (chance.random((size, size)) < 3 / size)
+    # A closed pair is the slowest case for a walk to settle, and the third node has no way out.
+    weights[:3] = 0
+    weights[0, 1] = weights[1, 0] = 1
+    outflow = weights.sum(axis=1, keepdims=True)
+    walk = np.where(outflow > 0, 0.85 * weights / np.maximum(outflow, 1) + 0.15 / size, 1 / size)
+    edges = [(*ends, int(weights[*ends])) for ends in np.argwhere(weights).tolist()]
+    graph = frame(spark, "node INT", zip(range(size))), frame(spark, "source INT, target INT, weight INT", edges)
+    scores = dict(tuples(pagerank(*graph)))
+    assert [scores[node] for node in range(size)] == pytest.approx(np.linalg.matrix_power(walk, 400)[0], abs=1e-11)
