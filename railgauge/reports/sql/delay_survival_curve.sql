@@ -1,12 +1,15 @@
 WITH lengths AS (
-    SELECT cause, minutes, count(*) FILTER (end_seen) AS ended, count(*) FILTER (NOT end_seen) AS lost,
-           (sum(count(*)) OVER (PARTITION BY cause ORDER BY minutes DESC))::BIGINT AS at_risk
+    SELECT cause, seconds, count(*) FILTER (end_seen) AS ended, count(*) FILTER (NOT end_seen) AS lost,
+           sum(count(*)) OVER (PARTITION BY cause ORDER BY seconds DESC) AS at_risk
     FROM (
-        SELECT (end_unix - start_unix + 90) // 60 AS minutes, end_seen, signal_problem, nypd_related, sick_passenger,
+        SELECT end_unix - start_unix + 90 AS seconds, end_seen, signal_problem, nypd_related, sick_passenger,
                1 - greatest(signal_problem, nypd_related, sick_passenger) AS other
         FROM {{delay_episodes}}
     ) UNPIVOT (named FOR cause IN (signal_problem, nypd_related, sick_passenger, other))
     WHERE named = 1
-    GROUP BY cause, minutes
+    GROUP BY cause, seconds
 )
-SELECT *, product(1 - ended / at_risk) OVER (PARTITION BY cause ORDER BY minutes) AS still_delayed FROM lengths
+SELECT cause, (seconds + 59) // 60 AS minutes, sum(ended)::BIGINT AS ended, sum(lost)::BIGINT AS lost,
+       max(at_risk)::BIGINT AS at_risk, min(share) AS still_delayed
+FROM (SELECT *, product(1 - ended / at_risk) OVER (PARTITION BY cause ORDER BY seconds) AS share FROM lengths)
+GROUP BY ALL

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from railgauge.functions.notices import listed_works
 from railgauge.functions.status import OTHER_CAUSE, STATES
 from railgauge.operators.quantiles import describe_seconds
 from railgauge.operators.runs import collapse_runs
+from railgauge.operators.sequences import with_next
 from railgauge.plans.episodes import ANY_CAUSE, episodes, transition_counts
 from railgauge.plans.readings import load_readings
-from railgauge.settings import CAUSE_KEYWORDS, DELAYS, GOOD_SERVICE, MINUTE
+from railgauge.settings import CAUSE_KEYWORDS, DELAYS, GOOD_SERVICE, MAX_GAP_SECONDS, MINUTE, PLANNED_WORK
 
 
 def durations_by_cause(readings: DataFrame) -> DataFrame:
@@ -31,13 +33,18 @@ def survival_by_cause(readings: DataFrame) -> DataFrame:
 
     An episode that ran into an outage is only known to have lasted at least that long. It stays among those
     ``at_risk`` until then but never counts as ``ended``, where plain durations would make it look short.
+
+    The curve is estimated on seconds. A row gives its value at the end of a minute in which episodes ended or
+    were ``lost``, and how many were at risk when that minute began.
     """
-    minutes = F.floor(F.col("duration_seconds") / MINUTE).alias("minutes")
-    lengths = _episodes_by_cause(readings).groupBy("cause", minutes)
+    lengths = _episodes_by_cause(readings).groupBy("cause", F.col("duration_seconds").alias("seconds"))
     counts = lengths.agg(F.count_if("end_seen").alias("ended"), F.count_if(~F.col("end_seen")).alias("lost"))
-    shortest_first, longest_first = (Window.partitionBy("cause").orderBy(way("minutes")) for way in (F.asc, F.desc))
+    shortest_first, longest_first = (Window.partitionBy("cause").orderBy(way("seconds")) for way in (F.asc, F.desc))
     exposed = counts.withColumn("at_risk", F.sum(F.col("ended") + F.col("lost")).over(longest_first))
-    return exposed.withColumn("still_delayed", F.product(F.expr("1 - ended / at_risk")).over(shortest_first))
+    curve = exposed.withColumn("still_delayed", F.product(F.expr("1 - ended / at_risk")).over(shortest_first))
+    per_minute = {"ended": F.sum, "lost": F.sum, "at_risk": F.max, "still_delayed": F.min}
+    minutes = F.ceil(F.col("seconds") / MINUTE).alias("minutes")
+    return curve.groupBy("cause", minutes).agg(*[combine(name).alias(name) for name, combine in per_minute.items()])
 
 
 def _episodes_by_cause(readings: DataFrame) -> DataFrame:
@@ -61,6 +68,19 @@ def status_versions(readings: DataFrame) -> DataFrame:
     )
 
 
+def work_calendar(readings: DataFrame) -> DataFrame:
+    """One row for each unbroken stretch in which a line's planned-work notice listed a work.
+
+    A work goes on only if the line's very next reading shows it too, so that is the longest gap its run allows.
+    """
+    works = F.when(F.col("status") == PLANNED_WORK, listed_works("raw_text")).alias("works")
+    spaced = with_next(readings.select("line", "timestamp_unix", works), ["line"], "timestamp_unix", MAX_GAP_SECONDS)
+    shown = spaced.withColumn("work_text", F.explode("works")).where("work_text IS NOT NULL")
+    until_next = F.coalesce(F.col("next_unix") - F.col("timestamp_unix"), F.lit(0))
+    runs = collapse_runs(shown, ["line", "work_text"], "timestamp_unix", max_gap=until_next)
+    return runs.selectExpr("line", "work_text", "start_unix", "end_unix", "length AS readings")
+
+
 def transition_shares(readings: DataFrame) -> DataFrame:
     """Each line's moves between states, with their share of all its moves out of the same state."""
     moves_out = F.sum("transitions").over(Window.partitionBy("line", "from_state"))
@@ -143,3 +163,8 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a line is delayed, or running well, 15, 30 and 60 minutes after each state."""
     return markov_outlook(load_readings(spark, data_dir))
+
+
+def planned_work_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each single planned work was posted on each line."""
+    return work_calendar(load_readings(spark, data_dir))

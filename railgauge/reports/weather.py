@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from railgauge.functions.basics import total
 from railgauge.functions.times import local_date
+from railgauge.operators.joins import broadcast_if_small
 from railgauge.operators.quantiles import mean_ranks
 from railgauge.operators.reshape import as_rows
 from railgauge.operators.sequences import with_next
@@ -58,9 +59,10 @@ def correlations(readings: DataFrame, measures: Sequence[str] = (*MEASURES, "pre
     cells = materialize(points.select(paired).dropna().groupBy(*pair, "x", "y").agg(F.count("*").alias("weight")))
 
     centres = cells.groupBy(pair).agg(*[_weighted_mean(F.col(axis)).alias(f"{axis}_mean") for axis in "xy"])
-    ranked = cells.join(centres, pair)
-    for axis in "yx":
-        ranked = ranked.join(mean_ranks(cells, pair, axis, "weight", f"{axis}_rank"), [*pair, axis])
+    x_ranks, y_ranks = (mean_ranks(cells, pair, axis, "weight", f"{axis}_rank") for axis in "xy")
+    # A share of the lines takes few values, too few to spread the cells over by a shuffle.
+    by_outcome = broadcast_if_small(materialize(y_ranks.join(centres, pair)))
+    ranked = cells.join(by_outcome, [*pair, "y"]).join(x_ranks, [*pair, "x"])
     both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     found = ranked.groupBy(pair).agg(
         F.sum("weight").alias("points"),

@@ -1,9 +1,12 @@
 """Fixtures: one Spark session, and folders of input tables."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from railgauge.session import build_session
 from railgauge.sources.warehouse import Warehouse
@@ -28,6 +31,21 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def checked_intermediate_plans():
+    """Whatever any test makes a job, stream or model checkpoint or write has no product and no row-by-row Python."""
+    checkpoint, write = DataFrame.checkpoint, DataFrameWriter.parquet
+
+    def check(rows):
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", lambda rows: check(rows) or checkpoint(rows))
+        patch.setattr(DataFrameWriter, "parquet", lambda writer, path: check(writer._df) or write(writer, path))
+        yield
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -1,4 +1,4 @@
-"""Properties of the physical plans that matter at scale."""
+"""Properties of the physical plans that matter at scale. ``conftest`` checks those of intermediate results."""
 
 import re
 
@@ -7,6 +7,7 @@ import pytest
 from railgauge.catalog import QUERIES
 from railgauge.operators.joins import broadcast_if_small
 from railgauge.operators.lookup import rows_after
+from railgauge.session import session_setting
 from railgauge.sources.inputs import read_table
 
 REPORTS = [name for name, query in QUERIES.items() if ".reports." in query.__module__]
@@ -52,6 +53,14 @@ def test_no_shuffle_gathers_a_whole_line(spark, sample_dir, plan_of, name):
     assert "SinglePartition" not in plan
 
 
+def test_correlation_cells_are_never_shuffled_by_a_few_keys(spark, sample_dir, plan_of):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        plan = plan_of(QUERIES["weather_delay_correlation"](spark, sample_dir))
+    of_cells = re.findall(r"Input .*\bx#.*\by#.*\nArguments: hashpartitioning\((.*)", plan)
+    of_cells += re.findall(r"Input .*\by#.*\bx#.*\nArguments: hashpartitioning\((.*)", plan)
+    assert of_cells and all(re.search(r"\bx#", keys) for keys in of_cells)
+
+
 def test_a_side_is_broadcast_only_if_it_proves_small(spark, plan_of):
     many, few = spark.range(10**9), spark.range(10**7).where("id < 5")
     plans = [plan_of(many.join(broadcast_if_small(few, limit), "id")) for limit in (5, 4)]

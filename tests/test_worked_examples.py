@@ -1,12 +1,16 @@
 """Cases small enough to check by eye. The notices are made up for the tests."""
 
+from datetime import date
+
 import pytest
 
 from railgauge.plans.facts import enriched_entries, facts
 from railgauge.plans.readings import boards, readings
 from railgauge.plans.weather import with_all_weather
-from railgauge.reports import network, panels, records
-from tests.support import assert_same_rows, snapshot, table, tuples
+from railgauge.reports import audits, network, panels, rain, records, timelines, trains
+from tests.support import assert_same_rows, at, frame, message, snapshot, table, tuples
+
+NOON, MAY_15 = 1526400000, date(2018, 5, 15)
 
 
 @pytest.fixture
@@ -62,3 +66,111 @@ def test_incidents_chain_through_shared_notices_across_midnight(spark):
     found = network.incidents(readings(table(spark, "status_snapshots", snapshots)))
     expected = [("A", "A", 3), ("B", "A", 3), ("C", "A", 3), ("D", "D", 1), ("E", "E", 1)]
     assert_same_rows(found.select("line", "origin_line", "incident_episodes"), expected)
+
+
+def line_readings(spark, rows):
+    """The readings of one line from its (time, status, notice), where the notice may be left out."""
+    return readings(table(spark, "status_snapshots", [snapshot(str(time), time, ("A", *rest)) for time, *rest in rows]))
+
+
+def test_survival_counts_seconds_and_allows_for_an_end_that_was_not_seen(spark):
+    # Episodes of 90, 130 and 170 seconds that end, and one of 150 that runs into an outage.
+    delayed = [(time, "DELAYS") for time in (1000, 2000, 2040, 3000, 3080, 4000, 4060)]
+    curve = timelines.survival_by_cause(
+        line_readings(spark, delayed + [(time, "GOOD SERVICE") for time in (1100, 2100, 3100)])
+    )
+    assert_same_rows(curve, [("other", 2, 1, 0, 4, 3 / 4), ("other", 3, 2, 1, 3, 3 / 4 * 2 / 3 * 0 / 1)])
+
+
+def test_the_outlook_multiplies_the_observed_moves(spark):
+    # Good service stays twice and turns once. A delay stays once and ends once.
+    states = ["GOOD SERVICE"] * 3 + ["DELAYS"] * 2 + ["GOOD SERVICE"]
+    outlook = timelines.markov_outlook(line_readings(spark, zip(range(90, 900, 90), states)), horizons=[2])
+    assert_same_rows(outlook, [("A", "GOOD SERVICE", 2, 7 / 18, 11 / 18), ("A", "DELAYS", 2, 5 / 12, 7 / 12)])
+
+
+def test_a_work_runs_until_a_reading_lacks_it_or_an_outage_comes(spark):
+    both, one = "<ul><li>Paint</li><li>New <b>rails</b>\n</li><li>Paint</li><li> </li></ul>", "<p>Paint</p>"
+    shown = [(100, both), (200, one), (300, both), (901, one)]
+    planned = line_readings(spark, [(time, "PLANNED WORK", text) for time, text in shown])
+    assert_same_rows(
+        timelines.work_calendar(planned).drop("line"),
+        [("Paint", 100, 300, 3), ("Paint", 901, 901, 1), ("New rails", 100, 100, 1), ("New rails", 300, 300, 1)],
+    )
+
+
+def test_adjusting_removes_an_effect_that_is_only_the_hours(spark):
+    # Rain changes nothing within either hour, but falls mostly in the worse one: the crude ratio is 1.25.
+    cells = [(8, 1, 4, 8), (8, 0, 2, 4), (3, 1, 1, 4), (3, 0, 2, 8), (5, 0, 1, 1)]
+    rows = [("A", hour, False, wet, int(n < delays), 0) for hour, wet, delays, size in cells for n in range(size)]
+    columns = "line STRING, local_hour INT, weekend BOOLEAN, raining INT, delay INT, service_change INT"
+    expected = [("delay", 2, 5, 4, 1.0), ("either", 2, 5, 4, 1.0), ("service_change", 2, 0, 0, None)]
+    assert_same_rows(rain.adjusted_effect(frame(spark, columns, rows)), expected)
+
+
+def test_latency_goes_by_the_first_copy_of_each_feed_time(spark):
+    waits = [(NOON, 10), (NOON, 9000), (NOON + 90, 30), (NOON + 180, 200)]
+    sent = [
+        message(offset, snapshot("a", time)) | {"sent_at": at(time + wait)} for offset, (time, wait) in enumerate(waits)
+    ]
+    found = audits.publish_delays(table(spark, "status_messages", [*sent, message(9, "cut off")]))
+    assert tuples(found) == [(MAY_15, 3, 30, 200, 200)]
+
+
+def test_each_defect_counts_once_per_snapshot(spark):
+    snapshots = [
+        snapshot("fine", NOON, ("A", "DELAYS"), ("B", "SOMETHING NEW")),
+        snapshot("empty", NOON) | {"timestamp_text": "noon"},
+        snapshot("late", NOON, ("A", "delays"), ("A", " DELAYS")) | {"timestamp_unix": NOON + 1},
+        snapshot("unnamed", NOON, (None, None), (" B", "DELAYS")),
+    ]
+    assert tuples(audits.snapshot_defects(table(spark, "status_snapshots", snapshots))) == [(MAY_15, 4, *[1] * 7)]
+
+
+@pytest.fixture
+def train_polls(spark):
+    def update(trip_id, *arrivals):
+        stops = [{"stop_id": stop, "arrival_time": time} for stop, time in zip("XY", arrivals)]
+        return {"trip_update": {"trip": {"trip_id": trip_id}, "stop_time_update": stops}}
+
+    def vehicle(stop_id, moved_at):
+        return {"vehicle": {"trip": {"trip_id": "first"}, "stop_id": stop_id, "moved_at": moved_at}}
+
+    alert = {"alert": {"text": "slow"}}
+    polls = {
+        1000: [update("first", 1100, 1200), vehicle("V", 600), alert],
+        1090: [
+            update("first", 1130, 1290), update("second", 1230, 1330), update("third", 1530), vehicle("W", 1080), alert
+        ],
+        1180: [],
+    }
+    rows = [{"snapshot_id": time, "timestamp_unix": time, "route": "1", "messages": own} for time, own in polls.items()]
+    return table(spark, "realtime_snapshots", rows)
+
+
+def test_bunched_trains_lengthen_the_wait(train_polls):
+    # Gaps of 100 and 300 seconds at X: a quarter of the riders wait 50 on average, and the others 150.
+    assert_same_rows(trains.headways(train_polls), [("1", "X", 2, 200.0, 300, 125.0), ("1", "Y", 1, 40.0, 40, 20.0)])
+
+
+def test_predictions_are_measured_against_the_last_one(train_polls):
+    expected = [("1", "under_2", 1, 30.0, 30.0, 1.0), ("1", "2_to_5", 1, 90.0, 90.0, 0.0)]
+    assert_same_rows(trains.prediction_drift(train_polls), expected)
+
+
+def test_alerts_and_vehicles_are_followed_from_poll_to_poll(spark, train_polls):
+    assert tuples(trains.alert_runs(train_polls)) == [("1", "slow", 1000, 1090, 2, 1180)]
+    assert tuples(trains.last_positions(train_polls)) == [("1", "first", 1000, 1090, 2, "W", None, 1080)]
+    routes = table(spark, "feed_routes", [{"route": "1", "line": "A"}])
+    stalls = trains.stalls_by_status(
+        train_polls, routes, line_readings(spark, [(990, "DELAYS"), (1080, "GOOD SERVICE")])
+    )
+    assert_same_rows(stalls, [("A", "DELAYS", 1, 1, 1.0), ("A", "GOOD SERVICE", 1, 0, 0.0)])
+
+
+def test_running_times_take_the_weather_at_departure(spark, train_polls):
+    weather = [
+        {"observation_id": time, "time_unix": time, "summary": sky} for time, sky in ((1100, "Rain"), (1250, "Clear"))
+    ]
+    found = trains.running_times(train_polls, table(spark, "weather_observations", weather))
+    assert_same_rows(found, [("X", "Y", 1, 1, 160.0, 160.0), ("X", "Y", 0, 1, 100.0, 100.0)])
