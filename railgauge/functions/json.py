@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from railgauge.functions.basics import Source, column
-from railgauge.schemas import BOOLEAN, DOUBLE, LONG, TEXT, record
+from railgauge.schemas import DOUBLE, LONG, TEXT, record
 
 _PARSER_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -34,13 +34,20 @@ def parse_object(text: Source, schema: StructType) -> Column:
     """The fields of a text that is exactly one JSON object that fits ``schema``, else null.
 
     Text fields fit any value. Use ``has_mistyped_text`` to rule that out.
+
+    The text is parsed as the middle of an array between two seals that hold its hash. It cannot forge them, so
+    both are found in one array of three only if it is a single value.
     """
-    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}'))
-    envelope = F.from_json(wrapped, record(documents=ArrayType(schema), closed=BOOLEAN, corrupt=TEXT), _PARSER_OPTIONS)
+    digest = F.xxhash64(text).cast("string")
+    seal = F.concat(F.lit('{"_seal":"'), digest, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"documents":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    documents = ArrayType(record(schema, _seal=TEXT))
+    envelope = F.from_json(wrapped, record(documents=documents, corrupt=TEXT), _PARSER_OPTIONS)
 
     def content(parsed: Column) -> Column:
-        intact = parsed["closed"] & parsed["corrupt"].isNull() & (F.size(parsed["documents"]) == 1)
-        return F.when(intact, F.get(parsed["documents"], 0))
+        first, document, last = (F.get(parsed["documents"], place) for place in range(3))
+        sealed = (F.size(parsed["documents"]) == 3) & (first["_seal"] == digest) & (last["_seal"] == first["_seal"])
+        return F.when(sealed & parsed["corrupt"].isNull(), document.dropFields("_seal"))
 
     return F.get(F.transform(F.array(envelope), content), 0)
 
@@ -80,6 +87,12 @@ def to_object(*fields: Source) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "true", "timeZone": "UTC"})
 
 
+def scalar_count(text: Source) -> Column:
+    """How many values in a well-formed JSON object or array, at any depth, are not objects or arrays themselves."""
+    unquoted = F.regexp_replace(text, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "s")
+    return F.regexp_count(unquoted, F.lit(r"\w\s*[,\]}]"))
+
+
 def _text_field_names(kind: DataType) -> set[str]:
     if isinstance(kind, ArrayType):
         return _text_field_names(kind.elementType)

@@ -25,15 +25,20 @@ _ENTRY_ELEMENTS = {"line": "name", "status": "status", "raw_text": "text"}
 # What may precede the root element: a byte order mark, declarations, comments and a document type.
 _PROLOG = r"(?s)\A\x{FEFF}?(?:\s+|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^\[>]*(?:\[.*?\])?\s*>)*+"
 
+# ``from_xml`` ignores the case of names unless the session says otherwise. So a tag that differs from one of ours
+# only in case gets its first letter doubled, which makes it an unknown element. Quoted markup is passed over.
+_OUR_NAMES = r"(?:timestamp|subway|line|name|status|text)[\s/>]"
+_MISCASED_TAG = rf"(?s)<(?:!\[CDATA\[.*?\]\]>|!--.*?-->|\?.*?\?>|/?(?!{_OUR_NAMES})(?=(?i:{_OUR_NAMES}))(.))"
+
 
 def parse_status_documents(payloads: DataFrame) -> DataFrame:
     """Add the snapshot that each ``body`` holds, and a ``reject_reason`` if it cannot be used.
 
     The reasons, in the order in which they are tested, are ``malformed``, ``missing_element`` and
-    ``bad_time``. Only the root's clock and its subway lines are read. White space in them is kept, and
-    an empty element gives null.
+    ``bad_time``. Only the root's clock and its subway lines are read, by their exact names. White space in
+    them is kept, and an empty element gives null.
     """
-    document = F.from_xml("body", DOCUMENT_SCHEMA, _PARSER_OPTIONS)
+    document = F.from_xml(F.regexp_replace("body", _MISCASED_TAG, "$0$1"), DOCUMENT_SCHEMA, _PARSER_OPTIONS)
     elements = F.coalesce(F.flatten(F.array_compact("_document.subway.line")), F.array())
     parsed = (
         use_all_cores(payloads)
