@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railgauge.jobs import facts, ingest, maintenance, publish, realtime, serving
+from railgauge.jobs import delivery, facts, ingest, maintenance, publish, realtime, search, serving
 from railgauge.models import causes, forecasts, regimes, topics, weather_effects
 from railgauge.reports import (
     audits,
@@ -25,6 +25,7 @@ _QUERIES = (
     facts.delay_facts_build,
     facts.fact_catch_up_insert,
     facts.late_weather_repair,
+    facts.fact_correction_merge,
     ingest.status_xml_ingest,
     ingest.weather_json_ingest,
     ingest.collect_cycle,
@@ -37,9 +38,13 @@ _QUERIES = (
     publish.message_decode,
     realtime.realtime_route_ingest,
     realtime.realtime_feed_decode,
+    realtime.realtime_entity_archive,
     serving.serving_rebuild,
     serving.dashboard_refresh,
     serving.publish_to_serving_cycle,
+    delivery.topic_sink_delivery,
+    delivery.serving_export_replace,
+    search.notice_search,
     dedupe.stream_snapshot_dedupe,
     dedupe.stream_dedupe_bounded_state,
     enrichment.stream_enrich,
@@ -94,6 +99,7 @@ _QUERIES = (
     timelines.episode_duration_by_cause,
     timelines.delay_survival_curve,
     timelines.line_status_history,
+    timelines.planned_work_calendar,
     timelines.status_transitions,
     timelines.status_outlook,
     trains.route_activity_all_routes,

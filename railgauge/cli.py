@@ -1,18 +1,19 @@
-"""The command line: run a job into a warehouse, run a query, or compact or export a table."""
+"""The command line: run a job into a warehouse, run a query or a search, or compact or export a table."""
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from railgauge.catalog import QUERIES
-from railgauge.jobs import facts, ingest, maintenance, publish, realtime, serving
-from railgauge.schemas import TABLES
+from railgauge.jobs import facts, ingest, maintenance, publish, realtime, search, serving
+from railgauge.schemas import TABLES, TOPICS
 from railgauge.session import build_session
-from railgauge.sources.exports import export
+from railgauge.sources.exports import Sink
+from railgauge.sources.gtfs_protobuf import FeedSchema
 from railgauge.sources.inputs import read_landed, read_table, stream_table
 from railgauge.sources.topics import kafka_stream
 from railgauge.sources.warehouse import Warehouse
@@ -24,15 +25,18 @@ BATCH_JOBS = {
     "ingest-weather": (ingest.ingest_weather, "weather_payloads"),
     "ingest-realtime": (realtime.ingest_realtime, "realtime_payloads"),
     "flatten-realtime": (realtime.flatten_feeds, "realtime_payloads"),
+    "archive-realtime": (realtime.archive_entities, "realtime_payloads"),
     "collect": (ingest.collect, "status_payloads", "weather_payloads"),
     "publish": (publish.publish, "status_snapshots", "cursor_log"),
     "check-messages": (publish.check_messages, "status_messages"),
-    "cycle": (serving.run_cycle, "status_snapshots", "weather_observations", "cursor_log"),
+    "cycle": (serving.run_cycle, "status_snapshots", "cursor_log"),
     "rebuild-serving": (serving.rebuild_serving, "delay_facts"),
     "refresh-dashboard": (serving.refresh_dashboard, "delay_facts"),
     "build-facts": (facts.build_facts, "status_snapshots", "weather_observations"),
     "catch-up": (facts.catch_up, "status_messages", "status_snapshots", "weather_observations"),
     "repair-weather": (facts.repair_weather, "weather_observations"),
+    "merge-corrections": (facts.merge_corrections, "status_snapshots", "snapshot_updates", "weather_observations"),
+    "index-notices": (search.index_notices, "status_snapshots"),
     "backfill-epochs": (maintenance.backfill_epochs, "status_snapshots"),
     "update-snapshots": (maintenance.update_snapshots, "status_snapshots", "snapshot_updates"),
     "upsert-snapshots": (maintenance.upsert_snapshots, "status_snapshots", "snapshot_updates"),
@@ -49,7 +53,6 @@ STREAMING_JOBS = {
     "sliding-counts": (live_tables.keep_sliding_counts, "status_messages"),
     "match-weather": (live_tables.match_weather, "status_messages", "weather_observations"),
 }
-_TOPICS = ("status_messages", "processed_messages")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -73,6 +76,10 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="read messages from Kafka")
             elif inputs[0].endswith("_payloads"):
                 command.add_argument("--landed", help="read one document per file from LANDED/<table name>")
+            if _takes(job, "sink"):
+                _add_sink_arguments(command, required=False)
+            if _takes(job, "schema"):
+                command.add_argument("--schema", nargs=2, metavar=("FILE", "MESSAGE"), help="the feed's descriptor set")
 
     query = commands.add_parser("query", help="Run a query by name and show or save its result.")
     query.set_defaults(run=_run_query)
@@ -82,21 +89,48 @@ def _parser() -> argparse.ArgumentParser:
 
     compact = commands.add_parser("compact", help="Rewrite a warehouse table as a single load.")
     compact.set_defaults(run=_compact)
-    compact.add_argument("table", choices=[name for name in TABLES if name not in _TOPICS], metavar="TABLE")
+    compact.add_argument("table", choices=[name for name in TABLES if name not in TOPICS], metavar="TABLE")
     compact.add_argument("--warehouse", required=True)
     compact.add_argument("--stream", choices=STREAMING_JOBS, help="the streaming job whose private table is meant")
 
-    exporter = commands.add_parser("export", help="Append a table to another system through a Spark connector.")
+    exporter = commands.add_parser("export", help="Replace a copy of a table in another system.")
     exporter.set_defaults(run=_export)
     exporter.add_argument("table", choices=TABLES, metavar="TABLE")
     exporter.add_argument("--data", required=True, help="a warehouse, or a folder of <table name>.parquet")
-    exporter.add_argument("--format", required=True, help="the connector, such as json or kafka")
-    exporter.add_argument("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    exporter.add_argument("--append", action="store_true", help="add to what is there, as a message broker needs")
+    _add_sink_arguments(exporter, required=True)
+
+    searcher = commands.add_parser("search", help="Show the indexed notices that best match a text.")
+    searcher.set_defaults(run=_search)
+    searcher.add_argument("text")
+    searcher.add_argument("--warehouse", required=True)
 
     commands.add_parser("list", help="List the queries.").set_defaults(run=_list_queries)
     return parser
 
 
+def _add_sink_arguments(command: argparse.ArgumentParser, required: bool) -> None:
+    command.add_argument("--format", required=required, help="the connector of an outside sink, such as json or kafka")
+    command.add_argument("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+
+
+def _takes(job: Callable, parameter: str) -> bool:
+    return parameter in inspect.signature(job).parameters
+
+
+def _configured(spark: SparkSession, options: argparse.Namespace) -> Callable:
+    """The job with all its arguments but the input tables."""
+    job = partial(options.job, warehouse=Warehouse(spark, options.warehouse))
+    if _takes(job, "read_weather"):
+        data_dir = options.data or options.warehouse
+        job = partial(job, read_weather=partial(read_table, spark, data_dir, "weather_observations"))
+    if _takes(job, "sink") and options.format:
+        job = partial(job, sink=Sink(options.format, dict(options.option)))
+    if _takes(job, "schema") and options.schema:
+        job = partial(job, schema=FeedSchema(Path(options.schema[0]).read_bytes(), options.schema[1]))
+    return job
+
+
 def _run_batch_job(options: argparse.Namespace) -> None:
     spark = _session()
 
@@ -105,7 +139,7 @@ def _run_batch_job(options: argparse.Namespace) -> None:
             return read_landed(spark, f"{options.landed}/{name}", name)
         return read_table(spark, options.data or options.warehouse, name)
 
-    report = options.job(*map(read, options.inputs), Warehouse(spark, options.warehouse))
+    report = _configured(spark, options)(*map(read, options.inputs))
     if report is not None:
         print(report)
 
@@ -114,15 +148,11 @@ def _run_streaming_job(options: argparse.Namespace) -> None:
     spark, data_dir = _session(), options.data or options.warehouse
 
     def follow(name: str) -> DataFrame:
-        if options.kafka and name in _TOPICS:
+        if options.kafka and name in TOPICS:
             return kafka_stream(spark, *options.kafka)
         return stream_table(spark, data_dir, name, options.max_batch_bytes)
 
-    job: Callable[..., StreamingQuery] = options.job
-    if job is enrichment.enrich:
-        job = partial(job, read_weather=partial(read_table, spark, data_dir, "weather_observations"))
-    streams = map(follow, options.inputs)
-    job(*streams, warehouse=Warehouse(spark, options.warehouse), every=options.every).awaitTermination()
+    _configured(spark, options)(*map(follow, options.inputs)).awaitTermination()
 
 
 def _run_query(options: argparse.Namespace) -> None:
@@ -140,7 +170,14 @@ def _compact(options: argparse.Namespace) -> None:
 
 
 def _export(options: argparse.Namespace) -> None:
-    export(read_table(_session(), options.data, options.table), options.format, dict(options.option))
+    sink = Sink(options.format, dict(options.option))
+    write = sink.append if options.append else sink.replace
+    print(write(read_table(_session(), options.data, options.table)), "rows written")
+
+
+def _search(options: argparse.Namespace) -> None:
+    found = search.search(Warehouse(_session(), options.warehouse).table("notice_index").read(), [options.text])
+    found.drop("search_text").orderBy(found.score.desc()).show(truncate=False)
 
 
 def _list_queries(_: argparse.Namespace) -> None:

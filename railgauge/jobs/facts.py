@@ -5,16 +5,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railgauge.operators.merge import apply_patches, fold_patches
 from railgauge.plans.facts import FACT_SUMMARY, board_facts, facts
 from railgauge.plans.readings import boards
 from railgauge.plans.weather import BUCKET, bucket_ends, bucketed_weather, earliest_in_bucket, load_stores, with_weather
-from railgauge.schemas import FACT, SNAPSHOT
+from railgauge.schemas import FACT, FACT_KEY, SNAPSHOT
 from railgauge.session import cached
 from railgauge.settings import HOUR
-from railgauge.sources.inputs import read_tables
-from railgauge.sources.messages import decode_snapshots
+from railgauge.sources.inputs import read_table, read_tables
+from railgauge.sources.messages import PATCH, decode_snapshots, decode_updates
 from railgauge.sources.tables import Load, gathered_by_time
-from railgauge.sources.warehouse import Warehouse, accepted
+from railgauge.sources.warehouse import Warehouse, accepted, without_accepted_source
 
 
 @dataclass(frozen=True)
@@ -90,6 +91,42 @@ def repair_weather(observations: DataFrame, warehouse: Warehouse, allowed_second
             warehouse.table("weather_repair_log").insert_new(affected)
 
 
+def merge_corrections(snapshots: DataFrame, updates: DataFrame, observations: DataFrame, warehouse: Warehouse) -> int:
+    """Insert, revise and delete the facts that corrections of the snapshots affect. Returns how many changed.
+
+    A corrected snapshot can move to another feed time, where it may displace another or leave one uncovered. So
+    the facts of its old and its new time are worked out afresh, and only those that differ from the stored ones
+    are written and listed in ``fact_change_log``. ``snapshots`` must not have had the updates applied yet.
+    """
+    table, time = warehouse.table("delay_facts"), "timestamp_unix_status"
+    with cached(without_accepted_source(decode_updates(updates), "body")) as decoded:
+        warehouse.quarantine("snapshot_updates", decoded)
+        patches = fold_patches(accepted(decoded), "oid", "update_id", PATCH.names)
+        former = snapshots.withColumn("old_unix", F.col("timestamp_unix"))
+        corrected = apply_patches(former, patches, "oid", PATCH.names, upsert=False)
+        both = F.explode(F.array("old_unix", "timestamp_unix")).alias(time)
+        with cached(corrected.where("updates_applied IS NOT NULL").select(both).dropna().distinct()) as times:
+            affected = corrected.select(SNAPSHOT.names).join(times, F.col("timestamp_unix") == F.col(time), "left_semi")
+            stored = table.read(near=times).join(times, time, "left_semi")
+            with cached(_differences(stored, facts(affected, observations))) as changes:
+                if count := changes.count():
+                    # Named after the state that they apply to, changes are logged once even if the merge restarts.
+                    state = max(table.recent_loads(), default=None)
+                    warehouse.table("fact_change_log").append(changes, f"after-{state and state.number}")
+                    table.revise(changes, deleted=F.col("change_kind") == "deleted")
+    return count
+
+
+def _differences(stored: DataFrame, due: DataFrame) -> DataFrame:
+    """The due facts that are not stored as they are, and the keys of stored facts that are not due."""
+    key = F.struct(*FACT_KEY).alias("key")
+    compared = F.struct("timestamp_text", "status", "delay_text")
+    old, new = stored.select(key, compared.alias("old")), due.select(key, compared.alias("new"), "*").drop(*FACT_KEY)
+    kind = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
+    differing = old.join(new, "key", "full").where("old IS DISTINCT FROM new").withColumn("change_kind", kind)
+    return differing.selectExpr("key.*", "*", "old.status AS old_status", "status AS new_status").drop("old", "new")
+
+
 def delay_facts_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact table from the snapshot and weather stores and return it."""
     warehouse = Warehouse.scratch(spark)
@@ -117,3 +154,12 @@ def late_weather_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     build_facts(snapshots, on_time(observations), warehouse)
     repair_weather(observations, warehouse)
     return warehouse.table("weather_repair_log").read()
+
+
+def fact_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the facts of the uncorrected snapshots, merge the corrections into them, and list the changes."""
+    warehouse = Warehouse.scratch(spark)
+    snapshots, observations = load_stores(spark, data_dir)
+    build_facts(snapshots, observations, warehouse)
+    merge_corrections(snapshots, read_table(spark, data_dir, "snapshot_updates"), observations, warehouse)
+    return warehouse.table("fact_change_log").read()

@@ -1,5 +1,8 @@
 """Storing fetched status and weather documents."""
 
+from collections.abc import Callable
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,25 +12,32 @@ from railgauge.reports.panels import rain_or_dry
 from railgauge.schemas import OBSERVATION, SNAPSHOT
 from railgauge.session import cached, materialize
 from railgauge.sources.inputs import read_table, read_tables
-from railgauge.sources.status_xml import oid_payload_id, parse_status_documents
-from railgauge.sources.warehouse import Warehouse, accepted
+from railgauge.sources.status_xml import oid_payload_id, parse_status_documents, payload_oid
+from railgauge.sources.warehouse import Warehouse, accepted, without_accepted_source
 from railgauge.sources.weather_json import CURRENT_KEYS, REQUIRED_PATHS, parse_weather_documents
 
 
 def ingest_status(payloads: DataFrame, warehouse: Warehouse) -> None:
     """Append one snapshot per usable status document to the store and quarantine the other documents.
 
-    Equal documents from different fetches all stay. A payload that is already stored is not stored again.
+    Equal documents from different fetches all stay. A payload that is already stored or quarantined is not even
+    parsed again.
     """
-    with cached(parse_status_documents(payloads)) as documents:
-        warehouse.table("status_snapshots").insert_new(accepted(documents))
+    store = warehouse.table("status_snapshots")
+    new = store.unknown(payloads.withColumn("oid", payload_oid("payload_id")))
+    new = warehouse.table("rejected_status_payloads").unknown(new.drop("oid"), near=payloads)
+    with _cached_documents(parse_status_documents(new)) as documents:
+        store.append(accepted(documents))
         warehouse.quarantine("status_payloads", documents)
 
 
 def ingest_weather(payloads: DataFrame, warehouse: Warehouse) -> None:
-    """Append one observation per usable weather document to the store and quarantine the other documents."""
-    with cached(parse_weather_documents(payloads)) as documents:
-        warehouse.table("weather_observations").insert_new(accepted(documents))
+    """Append one observation per usable new weather document to the store and quarantine the other new ones."""
+    store = warehouse.table("weather_observations")
+    new = store.unknown(payloads.withColumn("observation_id", F.col("payload_id")))
+    new = warehouse.table("rejected_weather_payloads").unknown(new.drop("observation_id"), near=payloads)
+    with _cached_documents(parse_weather_documents(new)) as documents:
+        store.append(accepted(documents))
         warehouse.quarantine("weather_payloads", documents)
 
 
@@ -35,25 +45,44 @@ def collect(status_payloads: DataFrame, weather_payloads: DataFrame, warehouse:
     """For every poll store its status and then its weather, and record the outcome in ``poll_log``.
 
     Each step tries the poll's payloads in order until one is usable or its retries are spent. The weather
-    step runs only after a status was stored. The log is written last, so a run that stopped half-way is
-    simply started again, and polls that are already logged are left alone.
+    step runs only after a status was stored. A poll that is not complete stays open: a later run goes on with
+    the payloads that have landed since and revises its row. The log is written last, so a run that stopped
+    half-way is simply started again.
     """
     log = warehouse.table("poll_log")
-    with cached(_tried(parse_status_documents(log.unknown(status_payloads)), retries)) as status:
-        weather = _tried(parse_weather_documents(log.unknown(weather_payloads)), retries)
-        with cached(weather.join(accepted(status).select("poll_id"), "poll_id", "left_semi")) as weather:
-            warehouse.table("status_snapshots").insert_new(accepted(status))
-            warehouse.quarantine("status_payloads", status)
-            warehouse.table("weather_observations").insert_new(accepted(weather))
-            warehouse.quarantine("weather_payloads", weather)
-            log.insert_new(_poll_outcomes(status, weather, weather_payloads))
+    logged = log.read()
+    polls = stacked(status_payloads.select("poll_id"), weather_payloads.select("poll_id")).distinct()
+    with cached(polls.join(logged.where("outcome = 'complete'"), "poll_id", "left_anti")) as polls:
+
+        def failed(source: str) -> DataFrame:
+            return warehouse.table(f"rejected_{source}").read().select("poll_id", "payload_id", "reject_reason")
+
+        stored = logged.selectExpr("poll_id", "status_payload_id AS payload_id", "timestamp_unix").dropna()
+        old_status = stacked(stored, failed("status_payloads")).join(polls, "poll_id", "left_semi")
+        new_status = _tried(status_payloads, polls, old_status, parse_status_documents, retries)
+        with _cached_documents(new_status) as status:
+            all_status = old_status.unionByName(status.select(old_status.columns))
+            ready = accepted(all_status).select("poll_id")
+            old_weather = failed("weather_payloads").join(ready, "poll_id", "left_semi")
+            new_weather = _tried(weather_payloads, ready, old_weather, parse_weather_documents, retries)
+            with _cached_documents(new_weather) as weather:
+                warehouse.table("status_snapshots").insert_new(accepted(status))
+                warehouse.quarantine("status_payloads", status)
+                warehouse.table("weather_observations").insert_new(accepted(weather))
+                warehouse.quarantine("weather_payloads", weather)
+                all_weather = old_weather.unionByName(weather.select(old_weather.columns))
+                log.revise(_poll_outcomes(all_status, all_weather, polls).select(logged.columns).subtract(logged))
 
 
 def rain_report(status_payloads: DataFrame, weather_payloads: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Delays with and without rain, straight from fetched documents. Only the unusable ones are stored."""
+    """Delays with and without rain, straight from fetched documents. Only the unusable ones are stored.
+
+    An observation without a time can be stored but not matched, so here it is unusable too.
+    """
+    reason = F.coalesce("reject_reason", F.when(F.isnull("time_unix"), "no_time"))
     with (
-        cached(parse_status_documents(status_payloads)) as status,
-        cached(parse_weather_documents(weather_payloads)) as weather,
+        _cached_documents(parse_status_documents(status_payloads)) as status,
+        _cached_documents(parse_weather_documents(weather_payloads).withColumn("reject_reason", reason)) as weather,
     ):
         warehouse.quarantine("status_payloads", status)
         warehouse.quarantine("weather_payloads", weather)
@@ -61,16 +90,31 @@ def rain_report(status_payloads: DataFrame, weather_payloads: DataFrame, warehou
         return materialize(rain_or_dry(found))
 
 
-def _tried(documents: DataFrame, retries: int) -> DataFrame:
-    """The documents of each poll up to its first usable one. Spark applies the limit before it shuffles."""
+def _cached_documents(documents: DataFrame) -> AbstractContextManager[DataFrame]:
+    return cached(without_accepted_source(documents, "body"))
+
+
+def _tried(
+    payloads: DataFrame, polls: DataFrame, earlier: DataFrame, parse: Callable[[DataFrame], DataFrame], retries: int
+) -> DataFrame:
+    """The new documents of ``polls`` up to the first usable one, within the attempts that ``earlier`` ones left."""
+    left = F.when(F.bool_or(F.isnull("reject_reason")), 0).otherwise(1 + retries - F.count("*"))
     order = Window.partitionBy("poll_id").orderBy("payload_id")
-    allowed = documents.withColumn("_attempt", F.row_number().over(order)).where(F.col("_attempt") <= 1 + retries)
+    allowed = (
+        payloads.join(earlier.select("payload_id"), "payload_id", "left_anti")
+        .withColumn("_attempt", F.row_number().over(order))
+        .where(F.col("_attempt") <= 1 + retries)
+        .join(polls, "poll_id", "left_semi")
+        .join(earlier.groupBy("poll_id").agg(left.alias("_left")), "poll_id", "left")
+        .where("_left IS NULL OR _attempt <= _left")
+    )
     successes = F.count_if(F.isnull("reject_reason")).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    return allowed.withColumn("_successes", successes).where("_successes = 0").drop("_attempt", "_successes")
+    documents = parse(allowed.select(payloads.columns)).withColumn("_successes", successes)
+    return documents.where("_successes = 0").drop("_successes")
 
 
-def _poll_outcomes(status: DataFrame, weather: DataFrame, weather_payloads: DataFrame) -> DataFrame:
-    """One row per poll. The weather payloads add the polls that had no status payload and so tried nothing."""
+def _poll_outcomes(status: DataFrame, weather: DataFrame, polls: DataFrame) -> DataFrame:
+    """One row for each of ``polls``, also if it had no status payload and so tried nothing."""
 
     def if_stored(name: str) -> Column:
         return F.when(F.isnull("reject_reason"), F.col(name))
@@ -82,7 +126,7 @@ def _poll_outcomes(status: DataFrame, weather: DataFrame, weather_payloads: Data
         if_stored("timestamp_unix").alias("timestamp_unix"),
     )
     weather_tries = weather.select("poll_id", "payload_id", if_stored("payload_id").alias("weather_payload_id"))
-    attempts = stacked(status_tries, weather_tries, weather_payloads.select("poll_id"))
+    attempts = stacked(status_tries, weather_tries, polls)
     polls = attempts.groupBy("poll_id").agg(
         *[F.max(name).alias(name) for name in ("status_payload_id", "weather_payload_id", "timestamp_unix")],
         F.count("payload_id").cast("int").alias("attempts"),

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from railgauge.functions.status import entry_count, text_chars
 from railgauge.operators.lookup import rows_after
 from railgauge.session import cached, local_rows
+from railgauge.sources.exports import Sink
 from railgauge.sources.inputs import read_table, read_tables
 from railgauge.sources.messages import decode_snapshots, encode_snapshots
-from railgauge.sources.warehouse import Warehouse
+from railgauge.sources.warehouse import Warehouse, without_accepted_source
 
 
 @dataclass(frozen=True)
@@ -28,12 +30,14 @@ def highest_cursor(cursor_log: DataFrame) -> int | None:
     return cursor_log.agg(F.max("last_timestamp_unix")).first()[0]
 
 
-def publish(snapshots: DataFrame, cursor_log: DataFrame, warehouse: Warehouse) -> PublishReport:
+def publish(
+    snapshots: DataFrame, cursor_log: DataFrame, warehouse: Warehouse, sink: Sink | None = None
+) -> PublishReport:
     """Send the snapshots after the cursor to the raw topic, in order of time and arrival, then move the cursor.
 
     Without a cursor everything is sent. The warehouse keeps its own copy of ``cursor_log``, which gets a
-    new entry only when all messages are on the topic. If a run stops between the two, the next finds that
-    run's messages and sends only the rest. A run that finds nothing writes nothing.
+    new entry only when all messages are on the topic and in ``sink``. If a run stops before that, the next
+    finds that run's messages and sends only the rest. A run that finds nothing writes nothing.
     """
     log, topic = warehouse.table("cursor_log"), warehouse.topic("status_messages")
     cursor = highest_cursor(cursor_log.unionByName(log.read()))
@@ -42,11 +46,14 @@ def publish(snapshots: DataFrame, cursor_log: DataFrame, warehouse: Warehouse) -
 
     run = f"after-{cursor}-attempt"
     unsent = found
-    if earlier := [load for load in topic.loads() if load.name.startswith(run)]:
-        pending = pending.join(topic.read_loads(*earlier).selectExpr("msg_key AS oid"), "oid", "left_anti")
+    if loads := sorted(takewhile(lambda load: load.name.startswith(run), topic.history())):
+        pending = pending.join(topic.read_loads(*loads).selectExpr("msg_key AS oid"), "oid", "left_anti")
         unsent = pending.count()
     if unsent:
-        topic.send(encode_snapshots(pending.orderBy("timestamp_unix", "oid")), f"{run}-{len(earlier)}")
+        loads.append(topic.send(encode_snapshots(pending.orderBy("timestamp_unix", "oid")), f"{run}-{len(loads)}"))
+    if sink:
+        for load in loads:
+            warehouse.deliver("status_messages", load, sink)
     if reached is None:
         return PublishReport(found, unsent, cursor)
 
@@ -57,7 +64,7 @@ def publish(snapshots: DataFrame, cursor_log: DataFrame, warehouse: Warehouse) -
 
 def check_messages(messages: DataFrame, warehouse: Warehouse) -> None:
     """Record in ``message_log`` what each raw message holds, and quarantine those that cannot be used."""
-    with cached(decode_snapshots(messages)) as decoded:
+    with cached(without_accepted_source(decode_snapshots(messages), "msg_value")) as decoded:
         summary = {
             "outcome": F.coalesce("reject_reason", F.lit("ok")),
             "entry_count": entry_count(),

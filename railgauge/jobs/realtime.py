@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railgauge.functions.json import scalar_count
 from railgauge.functions.realtime import entity_kind, entity_trip, route_entities
 from railgauge.session import cached
 from railgauge.settings import COLLECTED_ROUTES
+from railgauge.sources.gtfs_protobuf import DETAILED_MESSAGES, MESSAGES, FeedSchema, declared_schema
 from railgauge.sources.inputs import read_table
-from railgauge.sources.realtime_feeds import decode_feeds
+from railgauge.sources.realtime_feeds import decode_feeds, decode_feeds_as_json
+from railgauge.sources.tables import Table
 from railgauge.sources.warehouse import Warehouse, accepted
 
 
@@ -18,27 +21,47 @@ def ingest_realtime(
 ) -> None:
     """Append one snapshot per payload and collected ``(feed, route)``, with the entities that concern the route.
 
-    A snapshot is stored even if no entity is left. Other feeds are dropped at the scan, undecoded.
+    A snapshot is stored even if no entity is left. Other feeds are dropped at the scan, and payloads whose
+    snapshots are stored already are not decoded again.
     """
+    table = warehouse.table("realtime_snapshots")
     collected = payloads.where(F.col("feed").isin([feed for feed, _ in routes]))
     feed_routes = F.array_compact(F.array(*[F.when(F.col("feed") == feed, route) for feed, route in routes]))
-    with cached(decode_feeds(collected)) as feeds:
-        snapshots = (
-            accepted(feeds)
-            .withColumn("route", F.explode(F.array_distinct(feed_routes)))
-            .withColumns({"snapshot_id": F.col("payload_id"), "messages": route_entities("messages", "route")})
-        )
-        warehouse.table("realtime_snapshots").insert_new(snapshots)
+    keys = {"snapshot_id": F.col("payload_id"), "route": F.explode(F.array_distinct(feed_routes))}
+    with cached(decode_feeds(_undecoded(collected, table, keys, warehouse))) as feeds:
+        table.insert_new(accepted(feeds).withColumns(keys).withColumn("messages", route_entities("messages", "route")))
         warehouse.quarantine("realtime_payloads", feeds)
 
 
 def flatten_feeds(payloads: DataFrame, warehouse: Warehouse) -> None:
-    """Append every entity of every feed to the flat table ``realtime_entities``, and quarantine bad payloads."""
-    with cached(decode_feeds(payloads)) as feeds:
-        warehouse.table("realtime_entities").insert_new(flat_entities(accepted(feeds)))
+    """Append every entity of every new feed to the flat table ``realtime_entities``, and quarantine bad payloads."""
+    table = warehouse.table("realtime_entities")
+    with cached(decode_feeds(_undecoded(payloads, table, {"entity_no": F.lit(1)}, warehouse))) as feeds:
+        table.append(flat_entities(accepted(feeds)))
         warehouse.quarantine("realtime_payloads", feeds)
 
 
+def archive_entities(payloads: DataFrame, warehouse: Warehouse, schema: FeedSchema | None = None) -> None:
+    """Append every entity of every new feed to ``entity_archive`` as JSON, and quarantine bad payloads.
+
+    Every field that ``schema`` declares is kept. The default has departures, delays, positions and whole alerts.
+    """
+    table = warehouse.table("entity_archive")
+    new = _undecoded(payloads, table, {"entity_no": F.lit(1)}, warehouse)
+    with cached(decode_feeds_as_json(new, schema or declared_schema(DETAILED_MESSAGES))) as feeds:
+        entities = accepted(feeds).select("*", F.posexplode("messages").alias("index", "entity_json"))
+        table.append(entities.withColumn("entity_no", F.col("index") + 1))
+        warehouse.quarantine("realtime_payloads", feeds)
+
+
+def _undecoded(payloads: DataFrame, table: Table, keys: dict[str, Column], warehouse: Warehouse) -> DataFrame:
+    """The payloads that are not quarantined and for which ``table`` lacks one of the rows that ``keys`` name."""
+    new = warehouse.table("rejected_realtime_payloads").unknown(payloads)
+    if not table.recent_loads():
+        return new
+    return new.join(table.unknown(payloads.withColumns(keys)).select("payload_id"), "payload_id", "left_semi")
+
+
 def flat_entities(feeds: DataFrame) -> DataFrame:
     """One row per entity of the decoded feeds, described by the first member that it has."""
     entity, kind = F.col("entity"), F.col("kind")
@@ -90,3 +113,12 @@ def realtime_feed_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     flatten_feeds(read_table(spark, data_dir, "realtime_payloads"), warehouse)
     return warehouse.table("realtime_entities").read()
+
+
+def realtime_entity_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all entities under the schema of the stored fields, and list them with their keys and sizes."""
+    warehouse = Warehouse.scratch(spark)
+    archive_entities(read_table(spark, data_dir, "realtime_payloads"), warehouse, declared_schema(MESSAGES))
+    top_keys = F.array_join(F.sort_array(F.json_object_keys("entity_json")), ",")
+    archived = warehouse.table("entity_archive").read()
+    return archived.withColumns({"top_keys": top_keys, "value_count": scalar_count("entity_json")})

@@ -1,16 +1,18 @@
 """The tables behind the dashboard, and the scheduled cycle that brings them up to date."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from railgauge.functions.times import instant, zoned_text
 from railgauge.jobs.publish import PublishReport, publish
 from railgauge.plans.facts import CLASSIFICATION, load_topic_facts
-from railgauge.plans.weather import load_stores
 from railgauge.reports.panels import all_panels
 from railgauge.schemas import FACT_KEY
-from railgauge.sources.inputs import read_table
+from railgauge.settings import BATCH_BYTES
+from railgauge.sources.inputs import read_table, read_tables
 from railgauge.sources.warehouse import Warehouse
 from railgauge.streaming.enrichment import consume_facts, enrich
 
@@ -23,14 +25,19 @@ class CycleReport:
     served: int
 
 
+def served(facts: DataFrame) -> DataFrame:
+    """The facts as the dashboard wants them, with their instant and local time."""
+    time = "timestamp_unix_status"
+    return facts.withColumns({"formatted_ts": instant(time), "local_time": zoned_text(time)})
+
+
 def rebuild_serving(facts: DataFrame, warehouse: Warehouse) -> int:
     """Replace the serving table by every fact with its instant and local time. Returns the rows written.
 
     Readers keep seeing the old version until the new one is complete.
     """
     table = warehouse.table("serving")
-    times = {"formatted_ts": instant("timestamp_unix_status"), "local_time": zoned_text("timestamp_unix_status")}
-    return table.read_loads(table.replace(facts.withColumns(times))).count()
+    return table.read_loads(table.replace(served(facts))).count()
 
 
 def refresh_dashboard(facts: DataFrame, warehouse: Warehouse) -> None:
@@ -39,16 +46,20 @@ def refresh_dashboard(facts: DataFrame, warehouse: Warehouse) -> None:
 
 
 def run_cycle(
-    snapshots: DataFrame, observations: DataFrame, cursor_log: DataFrame, warehouse: Warehouse
+    snapshots: DataFrame,
+    cursor_log: DataFrame,
+    read_weather: Callable[..., DataFrame],
+    warehouse: Warehouse,
+    max_batch_bytes: int = BATCH_BYTES,
 ) -> CycleReport:
     """Publish new snapshots, enrich them, store the new facts and rebuild the serving table.
 
     Each stage starts when the last has finished and keeps its own progress in the warehouse, so a cycle
-    that stopped anywhere is completed by running it again.
+    that stopped anywhere is completed by running it again. A backlog is taken ``max_batch_bytes`` at a time.
     """
     published = publish(snapshots, cursor_log, warehouse)
-    enrich(warehouse.topic("status_messages").stream(), lambda: observations, warehouse).awaitTermination()
-    consume_facts(warehouse.topic("processed_messages").stream(), warehouse).awaitTermination()
+    enrich(warehouse.topic("status_messages").stream(max_batch_bytes), read_weather, warehouse).awaitTermination()
+    consume_facts(warehouse.topic("processed_messages").stream(max_batch_bytes), warehouse).awaitTermination()
     return CycleReport(published, rebuild_serving(warehouse.table("delay_facts").read(), warehouse))
 
 
@@ -56,8 +67,8 @@ def serving_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the serving table from the facts of the processed topic and return it."""
     warehouse = Warehouse.scratch(spark)
     rebuild_serving(load_topic_facts(spark, data_dir), warehouse)
-    served = warehouse.table("serving").read()
-    return served.select(*FACT_KEY, "formatted_ts", "local_time", "status", "temperature", "ozone", *CLASSIFICATION)
+    rows = warehouse.table("serving").read()
+    return rows.select(*FACT_KEY, "formatted_ts", "local_time", "status", "temperature", "ozone", *CLASSIFICATION)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +81,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_to_serving_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one whole cycle from the saved cursor and return the serving table."""
     warehouse = Warehouse.scratch(spark)
-    run_cycle(*load_stores(spark, data_dir), read_table(spark, data_dir, "cursor_log"), warehouse)
-    served = warehouse.table("serving").read()
-    return served.select(*FACT_KEY, "formatted_ts", "status", "timestamp_unix_weather", *CLASSIFICATION)
+    read_weather = partial(read_table, spark, data_dir, "weather_observations")
+    run_cycle(*read_tables(spark, data_dir, "status_snapshots", "cursor_log"), read_weather, warehouse)
+    rows = warehouse.table("serving").read()
+    return rows.select(*FACT_KEY, "formatted_ts", "status", "timestamp_unix_weather", *CLASSIFICATION)

@@ -88,6 +88,7 @@ class Layout:
     time: str | None = None
 
 
+TOPICS = ("status_messages", "processed_messages")
 TABLES = {
     # What the pollers and operators deliver.
     "status_payloads": Layout(TEXT_PAYLOAD, ("payload_id",)),
@@ -122,6 +123,11 @@ TABLES = {
         ("payload_id", "entity_no"),
         "timestamp_unix",
     ),
+    "entity_archive": Layout(
+        record(payload_id=LONG, entity_no=INT, feed=TEXT, timestamp_unix=LONG, entity_json=TEXT),
+        ("payload_id", "entity_no"),
+        "timestamp_unix",
+    ),
     # The topics, and how far the publisher has come.
     "status_messages": Layout(MESSAGE),
     "processed_messages": Layout(MESSAGE),
@@ -130,6 +136,9 @@ TABLES = {
     "delay_facts": Layout(FACT, FACT_KEY, "timestamp_unix_status"),
     "serving": Layout(record(FACT, formatted_ts=INSTANT, local_time=TEXT), FACT_KEY, "timestamp_unix_status"),
     "dashboard": Layout(record(panel=TEXT, bucket=TEXT, measure=TEXT, amount=DOUBLE)),
+    "notice_index": Layout(
+        record(term=TEXT, notice=BYTES, score=DOUBLE, delay_text=TEXT, readings=LONG), ("term", "notice")
+    ),
     # Quarantine: input that could not be used, whole and with the reason.
     "rejected_status_payloads": Layout(record(TEXT_PAYLOAD, reject_reason=TEXT), ("payload_id",)),
     "rejected_weather_payloads": Layout(record(TEXT_PAYLOAD, reject_reason=TEXT), ("payload_id",)),
@@ -163,8 +172,21 @@ TABLES = {
         ("msg_offset",),
     ),
     "consume_log": Layout(record(batch=TEXT, messages=LONG, rejected=LONG, inserted=LONG, skipped=LONG)),
+    "delivery_log": Layout(record(batch=TEXT, messages=LONG)),
     "backfill_log": Layout(record(oid=TEXT, timestamp_text=TEXT, old_timestamp_unix=LONG, outcome=TEXT)),
     "correction_log": Layout(record(oid=TEXT, updates_applied=LONG, outcome=TEXT)),
+    "fact_change_log": Layout(
+        record(
+            line=TEXT,
+            timestamp_unix_status=LONG,
+            change_kind=TEXT,
+            old_status=TEXT,
+            new_status=TEXT,
+            timestamp_text=TEXT,
+            delay_text=TEXT,
+            timestamp_unix_weather=LONG,
+        )
+    ),
     "weather_repair_log": Layout(
         record(
             line=TEXT,

@@ -11,6 +11,9 @@ TIME_ZONE = "America/New_York"
 POLL_SECONDS = 90
 PUBLISH_SECONDS = 5 * HOUR
 
+# A backlog on a topic is worked off in batches of about this many bytes.
+BATCH_BYTES = 4 * 1024**3
+
 # A status and an observation belong together when they share a bucket of this width.
 WEATHER_BUCKET_SECONDS = 120
 

@@ -1,15 +1,59 @@
-"""Handing tables to other systems through Spark's connectors."""
+"""Handing rows to other systems through Spark's connectors."""
 
+import posixpath
+import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from railgauge.session import local_rows
+from railgauge.sources.folders import Folder
 
-def export(rows: DataFrame, connector: str, options: Mapping[str, str]) -> None:
-    """Append ``rows`` to whatever ``connector`` and its ``options`` name: files, a search index, a Kafka topic.
+
+@dataclass(frozen=True)
+class Sink:
+    """Whatever ``connector`` and its ``options`` name: files under ``path``, a search index, a Kafka topic.
 
     Any connector but the file formats must be on the session's class path. For Kafka the rows must be messages.
     """
-    if connector == "kafka":
-        rows = rows.selectExpr("msg_key AS key", "msg_value AS value")
-    rows.write.format(connector).options(**options).mode("append").save()
+
+    connector: str
+    options: Mapping[str, str]
+
+    def append(self, rows: DataFrame) -> int:
+        """Add ``rows`` and return their number."""
+        return self._save(rows, "append", self.options)
+
+    def replace(self, rows: DataFrame) -> int:
+        """Make ``rows`` all that the sink holds and return their number.
+
+        Files are written beside the target and swapped in when complete, so a failed export leaves the last one
+        in place. That one is not deleted but kept beside the target as ``_<name>-before-<id>``.
+        """
+        if "path" not in self.options:
+            return self._save(rows, "overwrite", self.options)
+        (parent, name), version = posixpath.split(self.options["path"].rstrip("/")), uuid.uuid4().hex
+        paths = [posixpath.join(parent, own) for own in (name, f"_{name}-{version}", f"_{name}-before-{version}")]
+        count = self._save(rows, "errorifexists", {**self.options, "path": paths[1]})
+        target, new, old = (Folder(rows.sparkSession, path) for path in paths)
+        if target.exists():
+            target.move_to(old)
+        new.move_to(target)
+        return count
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """What the sink holds now. A folder that was never written is empty."""
+        if "path" in self.options and not Folder(spark, self.options["path"]).exists():
+            return local_rows(spark, [], schema)
+        return spark.read.format(self.connector).options(**self.options).schema(schema).load()
+
+    def _save(self, rows: DataFrame, mode: str, options: Mapping[str, str]) -> int:
+        if self.connector == "kafka":
+            rows = rows.selectExpr("msg_key AS key", "msg_value AS value")
+        written = Observation()
+        writer = rows.observe(written, F.count("*").alias("rows")).write
+        writer.format(self.connector).options(**options).mode(mode).save()
+        return written.get["rows"]

@@ -1,9 +1,14 @@
 """The few file system calls that tables need, made through Hadoop so that any cluster storage works."""
 
+import copy
 import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+_PARALLEL_CALLS = 16
+
 
 class Folder:
     """A path on storage that the session can reach."""
@@ -13,21 +18,36 @@ class Folder:
         self._path = self._path_type(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def child(self, name: str) -> "Folder":
+        """The path ``name`` below this one."""
+        child = copy.copy(self)
+        child._path = self._path_type(self._path, name)
+        return child
+
     def exists(self) -> bool:
         """Whether anything is stored under this path."""
         return self._files.exists(self._path)
 
+    def modified(self) -> datetime:
+        """When this path was last written."""
+        return datetime.fromtimestamp(self._files.getFileStatus(self._path).getModificationTime() / 1000, UTC)
+
     def children(self) -> list[str]:
         """The names directly inside, none if the folder is missing."""
         return [status.getPath().getName() for status in self._files.listStatus(self._path)] if self.exists() else []
 
-    def rename_child(self, old: str, new: str) -> None:
-        """Give a child another name in one step."""
-        if not self._files.rename(self._path_type(self._path, old), self._path_type(self._path, new)):
-            raise OSError(f"could not rename {old} to {new} in {self._path}")
+    def move_to(self, target: "Folder") -> None:
+        """Give this path the unused name ``target`` in one step."""
+        self._files.mkdirs(target._path.getParent())
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"could not rename {self._path} to {target._path}")
 
     def date_children_by_name(self) -> None:
         """Set the children's modification times a millisecond apart in the order of their names, ending now."""
-        now = time.time_ns() // 1_000_000
-        for age, name in enumerate(sorted(self.children(), reverse=True)):
-            self._files.setTimes(self._path_type(self._path, name), now - age, -1)
+        now, names = time.time_ns() // 1_000_000, sorted(self.children(), reverse=True)
+
+        def date(age: int, name: str) -> None:
+            self._files.setTimes(self.child(name)._path, now - age, -1)
+
+        with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+            list(pool.map(date, range(len(names)), names))

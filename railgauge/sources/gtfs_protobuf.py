@@ -5,7 +5,9 @@ parser of the ``protobuf`` library does the work. This module imports nothing fr
 shipped with the tasks, so the executors need only ``protobuf`` and ``pyarrow``.
 """
 
-from collections.abc import Iterable, Iterator
+import json
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 
@@ -20,66 +22,120 @@ MESSAGES = {
     "TripUpdate": {1: "Trip trip", 2: "repeated StopTimeUpdate stop_time_update"},
     "StopTimeUpdate": {1: "int32 stop_sequence", 2: "StopTimeEvent arrival", 4: "string stop_id"},
     "StopTimeEvent": {2: "int64 time"},
-    "Vehicle": {1: "Trip trip", 4: "int32 current_status", 5: "int64 timestamp", 7: "string stop_id"},
+    "Vehicle": {1: "Trip trip", 4: "VehicleStatus current_status", 5: "int64 timestamp", 7: "string stop_id"},
     "Alert": {10: "TranslatedString header_text"},
     "TranslatedString": {1: "repeated Translation translation"},
     "Translation": {1: "string text", 2: "string language"},
 }
-VEHICLE_STATUSES = {0: "INCOMING_AT", 1: "STOPPED_AT", 2: "IN_TRANSIT_TO"}
+# More of it: departures and delays, positions, and what an alert applies to and when.
+_DETAILS = {
+    "Trip": {2: "string start_time", 3: "string start_date", 6: "uint32 direction_id"},
+    "TripUpdate": {3: "Train vehicle", 4: "uint64 timestamp", 5: "int32 delay"},
+    "StopTimeUpdate": {3: "StopTimeEvent departure"},
+    "StopTimeEvent": {1: "int32 delay", 3: "int32 uncertainty"},
+    "Vehicle": {2: "Position position", 3: "uint32 current_stop_sequence", 8: "Train vehicle"},
+    "Train": {1: "string id", 2: "string label"},
+    "Position": {1: "float latitude", 2: "float longitude", 3: "float bearing", 4: "double odometer", 5: "float speed"},
+    "Alert": {
+        1: "repeated Period active_period",
+        5: "repeated Selector informed_entity",
+        8: "TranslatedString url",
+        11: "TranslatedString description_text",
+    },
+    "Period": {1: "uint64 start", 2: "uint64 end"},
+    "Selector": {
+        1: "string agency_id", 2: "string route_id", 3: "int32 route_type", 4: "Trip trip", 5: "string stop_id"
+    },
+}
+DETAILED_MESSAGES = {name: MESSAGES.get(name, {}) | _DETAILS.get(name, {}) for name in MESSAGES | _DETAILS}
+ENUMS = {"VehicleStatus": {0: "INCOMING_AT", 1: "STOPPED_AT", 2: "IN_TRANSIT_TO"}}
 
 
-def feed_class() -> type:
-    """The message class of a whole feed, built from ``MESSAGES``."""
-    try:
-        from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
-    except ImportError as error:
-        raise ImportError("decoding realtime feeds needs the protobuf package on the executors") from error
+class FeedSchema(NamedTuple):
+    """A descriptor set, as ``protoc --include_imports --descriptor_set_out`` writes it, and the feed's message in it.
+
+    That message needs a ``header`` with a ``timestamp``, and a repeated ``entity``.
+    """
+
+    descriptor_set: bytes
+    message: str = "transit_realtime.FeedMessage"
+
+
+def declared_schema(messages: dict[str, dict[int, str]], enums: dict[str, dict[int, str]] = ENUMS) -> FeedSchema:
+    """The schema of declarations in the form of ``MESSAGES``, for those who have no ``protoc`` at hand."""
+    from google.protobuf import descriptor_pb2
 
     kinds = descriptor_pb2.FieldDescriptorProto
     file = descriptor_pb2.FileDescriptorProto(name="feed.proto", package="feed")
     # This edition reads the same bytes as proto2, and also has the parser reject text that is not UTF-8.
     file.syntax, file.edition = "editions", descriptor_pb2.EDITION_2023
-    for message_name, fields in MESSAGES.items():
+    file.options.features.enum_type = descriptor_pb2.FeatureSet.CLOSED
+    for enum_name, values in enums.items():
+        file.enum_type.add(name=enum_name, value=[{"number": number, "name": name} for number, name in values.items()])
+    for message_name, fields in messages.items():
         message = file.message_type.add(name=message_name)
         for number, declaration in fields.items():
             *repeated, kind, name = declaration.split()
             label = kinds.LABEL_REPEATED if repeated else kinds.LABEL_OPTIONAL
             field = message.field.add(name=name, number=number, label=label)
-            if kind in MESSAGES:
-                field.type, field.type_name = kinds.TYPE_MESSAGE, f".feed.{kind}"
+            if kind in messages or kind in enums:
+                field.type, field.type_name = kinds.TYPE_ENUM if kind in enums else kinds.TYPE_MESSAGE, f".feed.{kind}"
             else:
                 field.type = kinds.Type.Value(f"TYPE_{kind.upper()}")
-    pool = descriptor_pool.DescriptorPool()
-    pool.Add(file)
-    return message_factory.GetMessageClass(pool.FindMessageTypeByName("feed.Feed"))
+    return FeedSchema(descriptor_pb2.FileDescriptorSet(file=[file]).SerializeToString(), "feed.Feed")
 
 
 def decode_batches(
-    batches: Iterable[pa.RecordBatch], feed_type: pa.DataType, with_stops: bool
+    batches: Iterable[pa.RecordBatch], schema: FeedSchema, convert: Callable, feed_type: pa.DataType
 ) -> Iterator[pa.RecordBatch]:
     """Append to each batch a ``_feed`` column decoded from ``body``. It is null for a body that is not a feed.
 
-    Bodies that gave a feed with a timestamp are no longer needed and are not sent back.
+    ``convert`` gives the value of an entity. Bodies that gave a feed with a timestamp are no longer needed and are
+    not sent back.
     """
-    feed = feed_class()
+    feed = _feed_class(schema)
     for batch in batches:
         bodies = batch.column("body").to_pylist()
-        feeds = [_decode(feed, body, with_stops) for body in bodies]
+        feeds = [_decode(feed, body, convert) for body in bodies]
         kept = [None if one and one["timestamp_unix"] is not None else body for one, body in zip(feeds, bodies)]
         position = batch.schema.get_field_index("body")
         batch = batch.set_column(position, "body", pa.array(kept, batch.schema.field(position).type))
         yield batch.append_column("_feed", pa.array(feeds, feed_type))
 
 
-def _decode(feed: type, body: bytes, with_stops: bool) -> dict | None:
+def entity_json(entity) -> str:
+    """A whole entity in the standard JSON form of protocol buffers."""
+    from google.protobuf.json_format import MessageToDict
+
+    return json.dumps(MessageToDict(entity), ensure_ascii=False, separators=(",", ":"))
+
+
+def entity_record(entity, with_stops: bool) -> dict:
+    """An entity of ``MESSAGES`` in the shape of the realtime store."""
+    return {
+        "id": _value(entity, "id"),
+        "is_deleted": _value(entity, "is_deleted"),
+        "trip_update": _trip_update(entity.trip_update, with_stops) if entity.HasField("trip_update") else None,
+        "vehicle": _vehicle(entity.vehicle) if entity.HasField("vehicle") else None,
+        "alert": _alert(entity.alert) if entity.HasField("alert") else None,
+    }
+
+
+def _feed_class(schema: FeedSchema) -> type:
+    from google.protobuf import descriptor_pb2, message_factory
+
+    files = descriptor_pb2.FileDescriptorSet.FromString(schema.descriptor_set).file
+    return message_factory.GetMessages(files)[schema.message]
+
+
+def _decode(feed: type, body: bytes, convert: Callable) -> dict | None:
     from google.protobuf.message import DecodeError
 
     try:
         message = feed.FromString(body)
     except (DecodeError, UnicodeDecodeError):
         return None
-    entities = [_entity(entity, with_stops) for entity in message.entity]
-    return {"timestamp_unix": _value(message.header, "timestamp"), "messages": entities}
+    return {"timestamp_unix": _value(message.header, "timestamp"), "messages": list(map(convert, message.entity))}
 
 
 def _value(message, name: str) -> int | str | None:
@@ -88,16 +144,6 @@ def _value(message, name: str) -> int | str | None:
     return value if value or message.HasField(name) else None
 
 
-def _entity(entity, with_stops: bool) -> dict:
-    return {
-        "id": _value(entity, "id"),
-        "is_deleted": _value(entity, "is_deleted"),
-        "trip_update": _trip_update(entity.trip_update, with_stops) if entity.HasField("trip_update") else None,
-        "vehicle": _vehicle(entity.vehicle) if entity.HasField("vehicle") else None,
-        "alert": _alert(entity.alert) if entity.HasField("alert") else None,
-    }
-
-
 def _trip_of(member) -> dict | None:
     trip = member.trip
     return {"trip_id": _value(trip, "trip_id"), "route_id": _value(trip, "route_id")} if "trip" in member else None
@@ -120,7 +166,7 @@ def _vehicle(vehicle) -> dict:
     return {
         "trip": _trip_of(vehicle),
         "stop_id": _value(vehicle, "stop_id"),
-        "current_status": VEHICLE_STATUSES.get(_value(vehicle, "current_status")),
+        "current_status": ENUMS["VehicleStatus"].get(_value(vehicle, "current_status")),
         "moved_at": _value(vehicle, "timestamp"),
     }
 

@@ -1,10 +1,16 @@
 """Finding input tables by name, and reading documents that a poller has left as files."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgauge.schemas import TABLES
+from railgauge.operators.spans import spans_of
+from railgauge.schemas import TABLES, TEXT, TOPICS, record
+from railgauge.session import local_rows
+from railgauge.settings import BATCH_BYTES
 from railgauge.sources.folders import Folder
+from railgauge.sources.tables import ROLL_UP
 from railgauge.sources.topics import stream_parquet
 from railgauge.sources.warehouse import Warehouse
 
@@ -12,11 +18,15 @@ _BYTES_WORTH_A_TASK = 64 * 1024
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` with its declared schema. ``data_dir`` holds ``<name>.parquet`` or is a warehouse."""
+def read_table(spark: SparkSession, data_dir: str, name: str, near: DataFrame | None = None) -> DataFrame:
+    """The table ``name`` with its declared schema. ``data_dir`` holds ``<name>.parquet`` or is a warehouse.
+
+    With ``near``, the scan skips the days that do not occur in that DataFrame.
+    """
     if exported := _exported_path(spark, data_dir, name):
-        return spark.read.schema(TABLES[name].schema).parquet(exported)
-    return Warehouse(spark, data_dir).table(name).read()
+        rows = spark.read.schema(TABLES[name].schema).parquet(exported)
+        return rows if near is None else rows.where(spans_of(near, TABLES[name].time)[1])
+    return Warehouse(spark, data_dir).table(name).read(near=near)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -25,25 +35,35 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int | None = None) -> DataFrame:
-    """An append-only table as a stream. Files must be added in the order of their ids or offsets."""
-    path = _exported_path(spark, data_dir, name) or f"{data_dir}/{name}"
-    return stream_parquet(spark, path, TABLES[name].schema, max_batch_bytes)
+    """An append-only table as a stream. Files must be added in the order of their ids or offsets.
+
+    A warehouse's topics are known to be in that order, so their batches are bounded even without ``max_batch_bytes``.
+    """
+    if exported := _exported_path(spark, data_dir, name):
+        return stream_parquet(spark, exported, TABLES[name].schema, max_batch_bytes)
+    if name in TOPICS:
+        return Warehouse(spark, data_dir).topic(name).stream(max_batch_bytes or BATCH_BYTES)
+    rows = stream_parquet(spark, f"{data_dir}/{name}", TABLES[name].schema, max_batch_bytes)
+    return rows.where(~F.col("_metadata.file_path").rlike(rf"/load=\d+-\w+-{ROLL_UP}/"))
 
 
 def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Fetched documents, one per file, as the payload table ``name``.
 
     Files are called ``<poll_id>-<payload_id>.<suffix>``, or ``<feed>-<payload_id>.<suffix>`` for the
-    realtime feeds. A file with any other name fails the job rather than going missing. Spark does
-    not list files of zero bytes, so land an empty response as a single line break.
+    realtime feeds. A file with any other name fails the job rather than going missing. Spark lists files of
+    zero bytes but does not scan them, so they are added from its listing, with an empty body.
     """
     schema = TABLES[name].schema
     group, payload_id = (F.regexp_extract("path", r"([^/]+)-(\d+)\.[^/.]+$", index) for index in (1, 2))
     values = (payload_id, group, F.col("modificationTime"), F.col("content"))
     misnamed = F.assert_true(payload_id != "", F.concat(F.lit("not a payload file: "), "path"))
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    listed = local_rows(spark, zip(files.inputFiles()), record(file_path=TEXT))
+    skipped = [unquote(row.file_path) for row in listed.subtract(files.select(F.input_file_name())).collect()]
+    empty = local_rows(spark, [(path, Folder(spark, path).modified(), 0, b"") for path in skipped], files.schema)
     columns = [value.cast(field.dataType).alias(field.name) for value, field in zip(values, schema)]
-    return files.where(misnamed.isNull()).select(columns)
+    return files.unionByName(empty).where(misnamed.isNull()).select(columns)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

@@ -1,20 +1,20 @@
 """The binary realtime feeds."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType
 
-from railgauge.schemas import ENTITIES, LONG, record
+from railgauge.schemas import ENTITIES, LONG, TEXT, record
 from railgauge.sources import gtfs_protobuf
 from railgauge.sources.inputs import use_all_cores
 
 cloudpickle.register_pickle_by_value(gtfs_protobuf)
 
-FEED = record(timestamp_unix=LONG, messages=ENTITIES)
-
 
 def decode_feeds(payloads: DataFrame, with_stops: bool = True) -> DataFrame:
     """Add each feed's ``timestamp_unix`` and entities, and a ``reject_reason``: ``malformed`` or ``no_time``.
@@ -22,7 +22,20 @@ def decode_feeds(payloads: DataFrame, with_stops: bool = True) -> DataFrame:
     ``body`` is kept only for the rejected payloads. Stop time updates are most of a feed; without ``with_stops``
     they are still checked but come back as null.
     """
-    decode = partial(gtfs_protobuf.decode_batches, feed_type=to_arrow_type(FEED), with_stops=with_stops)
-    decoded = use_all_cores(payloads).mapInArrow(decode, record(payloads.schema.toNullable(), _feed=FEED))
+    convert = partial(gtfs_protobuf.entity_record, with_stops=with_stops)
+    return _decoded(payloads, gtfs_protobuf.declared_schema(gtfs_protobuf.MESSAGES), convert, ENTITIES)
+
+
+def decode_feeds_as_json(payloads: DataFrame, schema: gtfs_protobuf.FeedSchema) -> DataFrame:
+    """Like ``decode_feeds``, but each entity is a JSON text with every field that ``schema`` declares."""
+    return _decoded(payloads, schema, gtfs_protobuf.entity_json, ArrayType(TEXT))
+
+
+def _decoded(
+    payloads: DataFrame, schema: gtfs_protobuf.FeedSchema, convert: Callable, entities: ArrayType
+) -> DataFrame:
+    feed = record(timestamp_unix=LONG, messages=entities)
+    decode = partial(gtfs_protobuf.decode_batches, schema=schema, convert=convert, feed_type=to_arrow_type(feed))
+    decoded = use_all_cores(payloads).mapInArrow(decode, record(payloads.schema.toNullable(), _feed=feed))
     reason = F.when(F.isnull("_feed"), "malformed").when(F.isnull("_feed.timestamp_unix"), "no_time")
     return decoded.select(*payloads.columns, "_feed.*", reason.alias("reject_reason"))

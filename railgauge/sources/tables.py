@@ -2,28 +2,37 @@
 
 A table is a folder of loads, and a load is one ordinary Spark write::
 
-    delay_facts/load=00000003-append-<name>/year=2018/part-....parquet
+    delay_facts/era=0/load=00000003-append-<name>/year=2018/part-....parquet
 
 A load is written under a hidden name and renamed when it is complete, so readers see all of it or none.
 Nothing is ever deleted: a ``replace`` load merely hides the ones before it. A table has one writer at a time.
+
+Loads are grouped in eras of sixteen. Each era opens with a roll-up of the 1, 2, 4, ... eras before it, as many as
+the largest power of two that divides its number. A reader therefore lists and opens the current era and one roll-up
+per binary digit of its number, and a row is rewritten once each time the table's age doubles.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
+from bisect import bisect
+from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgauge.functions.times import floor_to, local_date
+from railgauge.functions.times import floor_to
 from railgauge.operators.dedupe import first_per_key
 from railgauge.operators.joins import null_safe_join
-from railgauge.schemas import INT, TEXT, Layout, record
+from railgauge.operators.spans import spans_of, utc_year
+from railgauge.schemas import BOOLEAN, INT, TEXT, Layout, record
 from railgauge.session import cached, local_rows
 from railgauge.settings import DAY
 from railgauge.sources.folders import Folder
 
+ROLL_UP = "roll-up"
+ERA_LOADS = 16
 _LOAD_FOLDER = re.compile(r"load=(\d+)-(append|replace|revise)-(.+)")
 
 
@@ -34,9 +43,13 @@ class Load(NamedTuple):
     kind: str
     name: str
 
+    @property
+    def era(self) -> int:
+        return self.number // ERA_LOADS
+
     @property
     def folder(self) -> str:
-        return f"load={self.number:08d}-{self.kind}-{self.name}"
+        return f"era={self.era}/load={self.number:08d}-{self.kind}-{self.name}"
 
 
 def gathered_by_time(rows: DataFrame, time: str) -> DataFrame:
@@ -45,7 +58,7 @@ def gathered_by_time(rows: DataFrame, time: str) -> DataFrame:
 
 
 class Table:
-    """A table at ``path``. Every write takes an optional ``name``, and is skipped if a load has that name."""
+    """A table at ``path``. Every write takes an optional ``name``, and is skipped if a recent load has that name."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
@@ -53,38 +66,50 @@ class Table:
         self.layout = layout
         self._folder = Folder(spark, path)
 
-    def loads(self) -> list[Load]:
-        """The completed writes, oldest first."""
-        matches = filter(None, map(_LOAD_FOLDER.fullmatch, self._folder.children()))
-        return sorted(Load(int(match[1]), match[2], match[3]) for match in matches)
+    def history(self) -> Iterator[Load]:
+        """The completed writes, newest first. Older eras are listed only when they are reached."""
+
+        def missing(era: int) -> bool:
+            return not self._folder.child(f"era={era}").exists()
+
+        beyond = 0
+        while not missing(beyond):
+            beyond = 2 * beyond + 1
+        for era in reversed(range(bisect(range(beyond), False, (beyond + 1) // 2, key=missing))):
+            yield from reversed(self._loads_of(era))
+
+    def recent_loads(self) -> list[Load]:
+        """The last sixteen writes, newest first."""
+        return list(islice(self.history(), ERA_LOADS))
 
     def read(self, before: str | None = None, near: DataFrame | None = None) -> DataFrame:
-        """The current rows, or the rows as they were ``before`` the load of that name was written.
+        """The current rows, or the rows as they were ``before`` the recent load of that name was written.
 
-        With ``near``, the scan skips what lies outside the spans of time that occur in that DataFrame.
+        With ``near``, the scan skips the years and days that do not occur in that DataFrame.
         """
         loads = self._visible_loads(before)
-        wanted = self._spans_of(near) if loads and near is not None else F.lit(True)
-        names, key = self.layout.schema.names, self.layout.key
-        rows = self._scan([load for load in loads if load.kind != "revise"]).where(wanted).selectExpr(*names)
-        if revisions := [load for load in loads if load.kind == "revise"]:
-            revised = self._scan(revisions).where(wanted)
-            if len(revisions) > 1:
-                revised = first_per_key(revised, key, -F.substring_index("load", "-", 1).cast("long"))
-            rows = null_safe_join(rows, revised.select(*key), key, "left_anti").unionByName(revised.select(names))
-        return rows
+        return self._rows(loads, self._around(near) if loads and near is not None else F.lit(True))
 
     def read_loads(self, *loads: Load) -> DataFrame:
         """Just the rows that these loads wrote."""
         return self._scan(loads).select(self.layout.schema.names)
 
-    def unknown(self, rows: DataFrame, before: str | None = None) -> DataFrame:
-        """Those of ``rows`` whose key is not stored. A null in a key is one value."""
-        if not self._visible_loads(before):
+    def unknown(self, rows: DataFrame, before: str | None = None, near: DataFrame | None = None) -> DataFrame:
+        """Those of ``rows`` whose key is not stored. A null in a key is one value.
+
+        ``near`` may offer a DataFrame that has all their keys and is cheaper to read.
+        """
+        if not (loads := self._visible_loads(before)):
             return rows
-        # Stored keys compress so well that their file size could tempt Spark into a huge broadcast.
+        near = rows if near is None else near
         key = sorted(self.layout.key, key=lambda name: name != self.layout.time)
-        return null_safe_join(rows, self.read(before, near=rows).select(key).hint("merge"), key, "left_anti")
+        if key[0] == self.layout.time:
+            wanted = self._around(near)
+        else:
+            # The time of a stored row may have been corrected since, so only the key can narrow the search.
+            wanted = F.isnull(key[0]) | F.col(key[0]).between(*near.agg(F.min(key[0]), F.max(key[0])).first())
+        # Stored keys compress so well that their file size could tempt Spark into a huge broadcast.
+        return null_safe_join(rows, self._rows(loads, wanted).select(key).hint("merge"), key, "left_anti")
 
     def append(self, rows: DataFrame, name: str | None = None) -> Load:
         """Add ``rows``, duplicates included."""
@@ -92,14 +117,17 @@ class Table:
 
     def insert_new(self, rows: DataFrame, name: str | None = None) -> Load:
         """Add those of the uniquely keyed ``rows`` whose key is not stored yet, so that the first write wins."""
-        if not self.loads():
+        if not any(self.history()):
             return self.append(rows, name)
         with cached(rows.select(self.layout.schema.names)) as candidates:
             return self.append(self.unknown(candidates), name)
 
-    def revise(self, rows: DataFrame, name: str | None = None) -> Load:
-        """Upsert the uniquely keyed ``rows``. Only they are written; ``read`` lets them override older ones."""
-        return self._write(rows, "revise", name)
+    def revise(self, rows: DataFrame, name: str | None = None, deleted: Column | None = None) -> Load:
+        """Upsert the uniquely keyed ``rows``, but remove the keys of those that meet the condition ``deleted``.
+
+        Only these rows are written; ``read`` lets them override older ones.
+        """
+        return self._write(rows.withColumn("_deleted", F.lit(deleted).eqNullSafe(True)), "revise", name)
 
     def replace(self, rows: DataFrame, name: str | None = None, gathered: bool = False) -> Load:
         """Make ``rows`` the whole table. They may be computed from the table itself.
@@ -109,54 +137,94 @@ class Table:
         return self._write(rows, "replace", name, gathered)
 
     def compact(self) -> Load:
-        """Rewrite the table as one load, so that readers need not open and merge many small ones."""
+        """Rewrite the table as one load, so that readers have no revisions to merge."""
         return self.replace(self.read())
 
     def _write(self, rows: DataFrame, kind: str, name: str | None, gathered: bool = False) -> Load:
-        loads = self.loads()
-        if done := [load for load in loads if load.name == name]:
+        recent = self.recent_loads()
+        if done := [load for load in recent if load.name == name]:
             return done[0]
-        attempt = uuid.uuid4().hex
-        self._save(rows.selectExpr(*self.layout.schema.names), f"{self.path}/_{attempt}", gathered)
-        load = Load(loads[-1].number + 1 if loads else 0, kind, name or attempt)
-        self._folder.rename_child(f"_{attempt}", load.folder)
+        number = self._next_number(recent[0]) if recent else 0
+        return self._commit(rows, Load(number, kind, name or uuid.uuid4().hex), gathered)
+
+    def _next_number(self, last: Load) -> int:
+        """The number for the load after ``last``. If that was the last of its era, the next era is opened first."""
+        era, place = divmod(last.number + 1, ERA_LOADS)
+        if place:
+            return last.number + 1
+        visible, since = self._visible_loads(None), era & (era - 1)
+        rolled = [load for load in visible if load.number > since * ERA_LOADS or not since]
+        if rolled == visible:
+            rows, kind = self._rows(rolled, F.lit(True)), "replace"
+        else:
+            rows = self._merged(rolled, F.lit(True))
+            kind = "revise" if any(load.kind == "revise" for load in rolled) else "append"
+        return self._commit(rows, Load(last.number + 1, kind, ROLL_UP), gathered=False).number + 1
+
+    def _commit(self, rows: DataFrame, load: Load, gathered: bool) -> Load:
+        attempt = f"_{uuid.uuid4().hex}"
+        columns = self.layout.schema.names + ["_deleted"] * (load.kind == "revise")
+        self._save(rows.selectExpr(*columns), f"{self.path}/{attempt}", gathered)
+        self._folder.child(attempt).move_to(self._folder.child(load.folder))
         return load
 
     def _save(self, rows: DataFrame, path: str, gathered: bool) -> None:
         """Rebalancing first keeps each task of a wide scan from writing its own tiny files."""
-        time = self.layout.time
+        time, key = self.layout.time, self.layout.key
         if time is None:
-            rows.hint("rebalance").write.parquet(path)
+            balanced = rows.hint("rebalance")
+            (balanced.sortWithinPartitions(key[0]) if key else balanced).write.parquet(path)
         else:
-            dated = (rows if gathered else gathered_by_time(rows, time)).withColumn("year", self._year())
+            dated = (rows if gathered else gathered_by_time(rows, time)).withColumn("year", utc_year(time))
             dated.sortWithinPartitions("year", time).write.partitionBy("year").parquet(path)
 
+    def _loads_of(self, era: int) -> list[Load]:
+        matches = filter(None, map(_LOAD_FOLDER.fullmatch, self._folder.child(f"era={era}").children()))
+        return sorted(Load(int(match[1]), match[2], match[3]) for match in matches)
+
     def _visible_loads(self, before: str | None) -> list[Load]:
+        """The loads that make up the table, newest first."""
+        history = self.history()
+        recent = list(islice(history, ERA_LOADS))
+        names = [load.name for load in recent]
+        if before in names:
+            recent = recent[names.index(before) + 1 :] + list(islice(history, ERA_LOADS))
         visible = []
-        for load in self.loads():
-            if load.name == before:
-                break
-            if load.kind == "replace":
-                visible.clear()
+        for load in recent:
             visible.append(load)
+            if load.kind == "replace" or load.name == ROLL_UP:
+                break
+        while visible and visible[-1].name == ROLL_UP and visible[-1].kind != "replace":
+            visible.append(self._loads_of(visible[-1].era & (visible[-1].era - 1))[0])
         return visible
 
+    def _rows(self, loads: Sequence[Load], wanted: Column) -> DataFrame:
+        rows = self._merged(loads, wanted)
+        revised = any(load.kind == "revise" for load in loads)
+        return (rows.where("NOT _deleted") if revised else rows).selectExpr(*self.layout.schema.names)
+
+    def _merged(self, loads: Sequence[Load], wanted: Column) -> DataFrame:
+        """The rows of ``loads`` that no later revision among them overrides, with the marks of deleted keys."""
+        rows = self._scan([load for load in loads if load.kind != "revise"]).where(wanted)
+        if not (revisions := [load for load in loads if load.kind == "revise"]):
+            return rows
+        key, number = self.layout.key, F.substring_index("load", "-", 1).cast("long")
+        revised = self._scan(revisions).where(wanted)
+        if len(revisions) > 1:
+            revised = first_per_key(revised, key, -number, "_deleted")
+        later = revised.select(*[F.col(name).alias(f"_later_{name}") for name in key], number.alias("_later"))
+        overridden = [F.col(name).eqNullSafe(F.col(f"_later_{name}")) for name in key] + [F.col("_later") > number]
+        return rows.join(later, overridden, "left_anti").withColumn("_deleted", F.lit(False)).unionByName(revised)
+
     def _scan(self, loads: Sequence[Load]) -> DataFrame:
-        schema = record(self.layout.schema, load=TEXT, year=INT)
+        schema = record(self.layout.schema, _deleted=BOOLEAN, era=INT, load=TEXT, year=INT)
         if not loads:
             return local_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*[f"{self.path}/{load.folder}" for load in loads])
 
-    def _year(self) -> Column:
-        """The UTC year, and 0 for rows without a usable time."""
-        return F.coalesce(F.year(local_date(self.layout.time, "UTC")), F.lit(0))
-
-    def _spans_of(self, rows: DataFrame) -> Column:
-        """A filter for the years in ``rows``, and for the span of each, by which row groups are skipped."""
-        time = self.layout.time
-        if time is None:
+    def _around(self, rows: DataFrame) -> Column:
+        if self.layout.time is None:
             return F.lit(True)
-        spans = rows.groupBy(self._year()).agg(F.min(time), F.max(time)).collect()
-        ranges = [f"{time} BETWEEN {first} AND {last}" for _, first, last in spans if first is not None]
-        return F.col("year").isin([year for year, *_ in spans]) & F.expr(" OR ".join([f"{time} IS NULL", *ranges]))
+        years, times = spans_of(rows, self.layout.time)
+        return F.col("year").isin(years) & times

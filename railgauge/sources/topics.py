@@ -1,17 +1,22 @@
 """Message topics: folders of ``(msg_offset, sent_at, msg_key, msg_value)`` rows, or Kafka."""
 
 import posixpath
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from railgauge.settings import BATCH_BYTES
 from railgauge.sources.folders import Folder
 from railgauge.sources.tables import Load, Table
 
 
 class Topic(Table):
-    """An append-only table whose offsets rise from load to load. Offsets have gaps."""
+    """An append-only table whose offsets rise from load to load. Offsets have gaps.
+
+    Its readers follow it file by file, so its loads are never rolled up.
+    """
 
     def send(self, messages: DataFrame, name: str | None = None) -> Load:
         """Append the sorted ``messages``, which have ``msg_key`` and ``msg_value``, with offsets in their order.
@@ -21,9 +26,15 @@ class Topic(Table):
         offset = F.monotonically_increasing_id() + self._next_offset()
         return self.append(messages.withColumns({"msg_offset": offset, "sent_at": F.current_timestamp()}), name)
 
-    def stream(self) -> DataFrame:
-        """The topic as a stream from its start. A load always arrives within one batch."""
-        return stream_parquet(self.spark, self.path, self.layout.schema)
+    def stream(self, max_batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """The topic as a stream from its start, in order of offset and in batches of about ``max_batch_bytes``."""
+        return stream_parquet(self.spark, self.path, self.layout.schema, max_batch_bytes)
+
+    def _next_number(self, last: Load) -> int:
+        return last.number + 1
+
+    def _visible_loads(self, before: str | None) -> list[Load]:
+        return list(takewhile(lambda load: load.name != before, sorted(self.history())))[::-1]
 
     def _save(self, rows: DataFrame, path: str, gathered: bool) -> None:
         """Messages keep the files that their sort gave them. Streams take files by age, so they are dated in order."""
@@ -31,7 +42,7 @@ class Topic(Table):
         Folder(self.spark, path).date_children_by_name()
 
     def _next_offset(self) -> int:
-        for load in reversed(self.loads()):
+        for load in self.history():
             highest = self.read_loads(load).agg(F.max("msg_offset")).first()[0]
             if highest is not None:
                 return highest + 1

@@ -3,9 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from railgauge.schemas import TABLES
-from railgauge.session import scratch_folder
+from railgauge.functions.basics import total
+from railgauge.schemas import TABLES, TOPICS
+from railgauge.session import local_rows, scratch_folder
+from railgauge.sources.exports import Sink
 from railgauge.sources.tables import Load, Table
 from railgauge.sources.topics import Topic
 
@@ -24,7 +27,7 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """One of the tables declared in ``schemas.TABLES``. It reads as empty until it is written."""
-        return Table(self.spark, f"{self.root}/{name}", TABLES[name])
+        return self.topic(name) if name in TOPICS else Table(self.spark, f"{self.root}/{name}", TABLES[name])
 
     def topic(self, name: str) -> Topic:
         """The raw topic ``status_messages`` or the enriched topic ``processed_messages``."""
@@ -44,7 +47,26 @@ class Warehouse:
         rejected = rows.where("reject_reason IS NOT NULL").select(table.layout.schema.names)
         return table.insert_new(rejected.distinct(), name)
 
+    def deliver(self, topic: str, load: Load, sink: Sink) -> None:
+        """Send the messages of one load of a topic on to ``sink``, unless that was done before.
+
+        The delivery is logged after the sink has taken it. A stop between the two repeats it, but none is lost.
+        """
+        log = self.state(f"deliver-{topic}", "delivery_log")
+        if all(done.name != load.name for done in log.recent_loads()):
+            sent = sink.append(self.topic(topic).read_loads(load))
+            log.append(local_rows(self.spark, [(load.name, sent)], log.layout.schema), load.name)
+
+    def delivered(self, topic: str) -> int:
+        """How many of the topic's messages have been sent on so far."""
+        return self.state(f"deliver-{topic}", "delivery_log").read().agg(total("messages")).first()[0]
+
 
 def accepted(rows: DataFrame) -> DataFrame:
     """Those of the decoded ``rows`` that have no ``reject_reason``."""
     return rows.where("reject_reason IS NULL").drop("reject_reason")
+
+
+def without_accepted_source(rows: DataFrame, source: str) -> DataFrame:
+    """Keep the column that ``rows`` were decoded from only where quarantine needs it, as before caching them."""
+    return rows.withColumn(source, F.when(F.col("reject_reason").isNotNull(), F.col(source)))

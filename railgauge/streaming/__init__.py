@@ -5,5 +5,6 @@ works through what has arrived and stops; with ``every`` it keeps running. Besid
 ``(spark, data_dir)`` that runs it to the end in a fresh scratch warehouse and returns what it stored.
 
 Most of these jobs must honour a message however late it comes. No watermark could ever release their
-state, so they keep it in tables ordered by time, of which a batch reads only the spans it touches.
+state, so they keep it in tables ordered by time, of which a batch reads only the days it touches. The
+tables roll up their own loads, so a batch costs about the same however long the stream has run.
 """

@@ -44,8 +44,11 @@ def usable_snapshots(decoded: DataFrame) -> DataFrame:
 
 @contextmanager
 def first_arrivals(snapshots: DataFrame, seen: Table, load: str) -> Iterator[DataFrame]:
-    """The first message of each feed time that no earlier batch had. They count as seen once the block ends."""
-    with cached(first_of_each_time(snapshots, "msg_offset")) as firsts, cached(seen.unknown(firsts, load)) as fresh:
+    """The first message of each feed time that no earlier batch had. They count as seen once the block ends.
+
+    The times of ``snapshots`` are read beforehand, so these should come from a cache.
+    """
+    with cached(seen.unknown(first_of_each_time(snapshots, "msg_offset"), load, near=snapshots)) as fresh:
         yield fresh
         seen.append(fresh, load)
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railgauge.functions.status import entry_count
 from railgauge.plans.readings import first_of_each_time
-from railgauge.session import session_setting
+from railgauge.session import cached
 from railgauge.settings import PUBLISH_SECONDS
 from railgauge.sources.messages import decode_snapshots
 from railgauge.sources.warehouse import Warehouse
@@ -39,34 +39,30 @@ def dedupe_recent(
 
     ``dropDuplicates`` would send every copy of a stale document to one task. An aggregation combines the
     copies first. It reports a time whenever a batch touches it, so only times whose first batch is also
-    their latest are written.
+    their latest are written. Its state is an offset and two clocks per time. The snapshots themselves pass it
+    by and are picked by their offsets within the batch.
     """
+    snapshots = usable_snapshots(decode_snapshots(messages))
     held = F.greatest(F.least("timestamp_unix", F.lit(_EVENT_TIME_SHIFT)), F.lit(1 - _EVENT_TIME_SHIFT))
     clocks = {"event_time": F.timestamp_seconds(held + _EVENT_TIME_SHIFT), "batch_time": F.current_timestamp()}
     touched = (
-        usable_snapshots(decode_snapshots(messages))
+        snapshots.select("timestamp_unix", "msg_offset")
         .withColumns(clocks)
         .withWatermark("event_time", f"{horizon_seconds} seconds")
         .groupBy("event_time", "timestamp_unix")
-        .agg(
-            F.min_by(F.struct("msg_offset", "oid", "timestamp_text", "lines"), "msg_offset").alias("message"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
+        .agg(F.min("msg_offset").alias("msg_offset"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    new = touched.where("is_new").select("timestamp_unix", "message.*")
     table = warehouse.table("timely_snapshots")
 
     def step(batch: DataFrame, load: str) -> None:
-        if any(done.name == load for done in table.loads()):
-            # The state advances only when the batch is computed, even if its rows are already stored.
+        with cached(batch):
+            # The state advances only when the whole batch is computed, even if its rows are already stored.
             batch.count()
-        else:
-            table.append(batch, load)
+            firsts = first_of_each_time(batch.where("is_new IS NULL"), "msg_offset")
+            table.append(firsts.join(batch.where("is_new").select("msg_offset"), "msg_offset", "left_semi"), load)
 
-    # The state is small and each of its partitions writes files in every batch, so one per core is plenty.
-    spark = messages.sparkSession
-    with session_setting(spark, "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism):
-        return start(new, step, warehouse.checkpoint("dedupe-recent"), every, output_mode="update")
+    both = snapshots.unionByName(touched.select("msg_offset", "is_new"), allowMissingColumns=True)
+    return start(both, step, warehouse.checkpoint("dedupe-recent"), every, output_mode="update")
 
 
 def stream_snapshot_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:

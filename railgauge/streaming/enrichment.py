@@ -1,19 +1,22 @@
 """The path from the raw topic through the processed topic to the fact table."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from railgauge.functions.times import floor_to
 from railgauge.plans.facts import CLASSIFICATION, FACT_SUMMARY, enriched_entries, first_facts
 from railgauge.plans.readings import as_boards
-from railgauge.plans.weather import with_all_weather
+from railgauge.plans.weather import BUCKET, bucket_ends, with_all_weather
 from railgauge.session import cached, local_rows
 from railgauge.settings import WEATHER_BUCKET_SECONDS
+from railgauge.sources.exports import Sink
 from railgauge.sources.inputs import read_table, stream_table
 from railgauge.sources.messages import decode_enriched, decode_snapshots, encode_enriched, enriched_fields
-from railgauge.sources.warehouse import Warehouse
+from railgauge.sources.warehouse import Warehouse, without_accepted_source
 from railgauge.streaming.batches import first_arrivals, start, usable_snapshots
 
 # Boards are sent in this order, each with its entries in theirs. The first message of a line and time is then
@@ -22,21 +25,29 @@ _SEND_ORDER = ("timestamp_unix", "timestamp_unix_weather", "observation_id")
 
 
 def enrich(
-    messages: DataFrame, read_weather: Callable[[], DataFrame], warehouse: Warehouse, every: str | None = None
+    messages: DataFrame,
+    read_weather: Callable[..., DataFrame],
+    warehouse: Warehouse,
+    every: str | None = None,
+    sink: Sink | None = None,
 ) -> StreamingQuery:
     """Turn raw messages into processed ones: one per entry and observation of the same bucket.
 
     Only the first message of a feed time counts, however late it is. Unusable messages are quarantined.
-    ``read_weather`` is called for each batch, so that a long-running job sees new observations.
+    ``read_weather(near=times)``, such as ``Table.read``, is called for each batch, so that a long-running job sees
+    new observations and reads only those of the batch's days. Each batch's messages also go to ``sink``.
     """
     seen, topic = warehouse.state("enrich", "seen_times"), warehouse.topic("processed_messages")
 
     def step(batch: DataFrame, load: str) -> None:
-        with cached(decode_snapshots(batch)) as decoded:
+        with cached(without_accepted_source(decode_snapshots(batch), "msg_value")) as decoded:
             warehouse.quarantine("status_messages", decoded, load)
             with first_arrivals(usable_snapshots(decoded), seen, load) as snapshots:
-                matched = with_all_weather(as_boards(snapshots), _weather_around(snapshots, read_weather()))
-                topic.send(encode_enriched(enriched_entries(matched.orderBy(*_SEND_ORDER))), load)
+                buckets = snapshots.select(floor_to("timestamp_unix", WEATHER_BUCKET_SECONDS).alias(BUCKET))
+                matched = with_all_weather(as_boards(snapshots), read_weather(near=bucket_ends(buckets, "time_unix")))
+                sent = topic.send(encode_enriched(enriched_entries(matched.orderBy(*_SEND_ORDER))), load)
+        if sink:
+            warehouse.deliver("processed_messages", sent, sink)
 
     return start(messages, step, warehouse.checkpoint("enrich"), every)
 
@@ -50,7 +61,7 @@ def consume_facts(messages: DataFrame, warehouse: Warehouse, every: str | None =
     table, log = warehouse.table("delay_facts"), warehouse.table("consume_log")
 
     def step(batch: DataFrame, load: str) -> None:
-        with cached(decode_enriched(batch)) as decoded:
+        with cached(without_accepted_source(decode_enriched(batch), "msg_value")) as decoded:
             read, rejected = decoded.agg(F.count("*"), F.count("reject_reason")).first()
             if rejected:
                 warehouse.quarantine("processed_messages", decoded, load)
@@ -61,19 +72,11 @@ def consume_facts(messages: DataFrame, warehouse: Warehouse, every: str | None =
     return start(messages, step, warehouse.checkpoint("consume"), every)
 
 
-def _weather_around(snapshots: DataFrame, observations: DataFrame) -> DataFrame:
-    """The observations in the batch's span of time, as a filter that the weather scan can use."""
-    first, last = snapshots.agg(F.min("timestamp_unix"), F.max("timestamp_unix")).first()
-    if first is None:
-        return observations.where(F.lit(False))
-    return observations.where(F.col("time_unix").between(first - WEATHER_BUCKET_SECONDS, last + WEATHER_BUCKET_SECONDS))
-
-
 def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the whole raw topic as a stream and return the processed topic, decoded."""
     warehouse = Warehouse.scratch(spark)
     messages = stream_table(spark, data_dir, "status_messages")
-    enrich(messages, lambda: read_table(spark, data_dir, "weather_observations"), warehouse).awaitTermination()
+    enrich(messages, partial(read_table, spark, data_dir, "weather_observations"), warehouse).awaitTermination()
     return enriched_fields(
         warehouse.topic("processed_messages").read(),
         "rounded_timestamp",

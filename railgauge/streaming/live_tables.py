@@ -26,7 +26,8 @@ def keep_line_board(messages: DataFrame, warehouse: Warehouse, every: str | None
     board = warehouse.table("line_board")
 
     def step(batch: DataFrame, load: str) -> None:
-        with first_arrivals(usable_snapshots(decode_snapshots(batch)), seen, load) as snapshots:
+        arrived = usable_snapshots(decode_snapshots(batch))
+        with cached(arrived), first_arrivals(arrived, seen, load) as snapshots:
             candidates = board_readings(as_boards(snapshots)).selectExpr(
                 "line",
                 "timestamp_unix AS as_of_unix",
@@ -65,7 +66,8 @@ def keep_sliding_counts(
         return rows.groupBy(key).agg(*[F.sum(name).alias(name) for name in counts])
 
     def step(batch: DataFrame, load: str) -> None:
-        with first_arrivals(without_notices(usable_snapshots(decode_snapshots(batch))), seen, load) as snapshots:
+        arrived = without_notices(usable_snapshots(decode_snapshots(batch)))
+        with cached(arrived), first_arrivals(arrived, seen, load) as snapshots:
             readings = board_readings(as_boards(snapshots)).withColumn("window_start_unix", F.explode(window_starts))
             each = readings.selectExpr(*key, "1 AS readings", "delay AS delays", "service_change AS service_changes")
             with cached(added_up(each)) as increments:

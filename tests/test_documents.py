@@ -2,6 +2,7 @@
 
 import json
 
+from railgauge.jobs.realtime import archive_entities, realtime_entity_archive
 from railgauge.sources.inputs import read_table
 from railgauge.sources.messages import decode_enriched, decode_snapshots, decode_updates, encode_snapshots
 from railgauge.sources.realtime_feeds import decode_feeds
@@ -23,6 +24,7 @@ from tests.support import (
     trip,
     tuples,
     weather_document,
+    write_table,
 )
 
 CLOCK = "5/15/2018 10:42:59 AM"
@@ -48,6 +50,11 @@ def test_status_documents_read_as_a_standard_parser_reads_them(spark):
         good,
         f'<?xml version="1.0"?>\n<!-- <copy> -->\n<!DOCTYPE report>{good}\n<!-- </report> --><?done?>\n',
         good.replace("</report>", "</report\n>"),
+        good.replace("<text>", "<Text>other</Text ><TEXT/><text>"),
+        good.replace("timestamp>", "Timestamp>"),
+        good.replace("name>", "Name>"),
+        good.replace("subway>", "Subway>"),
+        with_subway("<line><name>A</name><status/><!-- <![CDATA[ --><Text/><text><![CDATA[<Text>]]></text></line>"),
         good.replace("report", "line"),
         good.replace("<subway>", "<timestamp>later</timestamp><subway/><bus><line/></bus><subway>"),
         *[good + tail for tail in ("junk", good, "<a/>", "<!-- open", "</report>", "<")],
@@ -186,3 +193,39 @@ def test_kafka_records_get_offsets_that_are_unique_and_keep_each_partitions_orde
     rows = [(None, "é".encode(), 0, 1, at(0)), (b"k", b"b", 1, 1, at(0)), (None, b"c", 0, 2, at(0))]
     messages = from_kafka_records(frame(spark, ddl, rows)).select("msg_offset", "msg_key", "msg_value")
     assert tuples(messages) == [(65536, None, "é"), (65537, "k", "b"), (131072, None, "c")]
+
+
+def test_no_text_can_break_out_of_the_json_envelope(spark):
+    endings = ['],"x":[1', '],"closed":true} junk', '],"documents":[{},{"timestamp_unix":5}', ",{}]} junk", ",{}", ","]
+    messages = ['{"timestamp_unix":5}' + end for end in endings]
+    assert set(reasons(spark, decode_snapshots, messages).values()) == {"malformed"}
+    documents = parsed(spark, parse_weather_documents, [weather_document(time=5) + end for end in endings])
+    assert {row["reject_reason"] for row in documents} == {"malformed"}
+
+
+def test_archived_entities_keep_every_field_that_the_schema_declares(spark, warehouse, tmp_path):
+    stop = protobuf((1, 0), (2, protobuf()), (3, protobuf((1, 30), (2, 1000))))
+    entities = [
+        protobuf((1, 'a", 1]'), (2, 0), (3, protobuf((2, stop)))),
+        protobuf((4, protobuf((4, 7), (5, 900), (7, "")))),
+        protobuf((4, protobuf((4, 0))), (5, protobuf((1, protobuf((1, 5))), (5, protobuf((2, "A")))))),
+        protobuf(),
+    ]
+    payloads = [payload(1, feed_body(1000, *entities)), payload(2, b"<html>")]
+    write_table(tmp_path / "realtime_payloads.parquet", "realtime_payloads", payloads)
+    listed = records(realtime_entity_archive(spark, str(tmp_path)).orderBy("entity_no"))
+    update = {"stopTimeUpdate": [{"stopSequence": 0, "arrival": {}}]}
+    assert [(json.loads(row["entity_json"]), row["top_keys"], row["value_count"]) for row in listed] == [
+        ({"id": 'a", 1]', "isDeleted": False, "tripUpdate": update}, "id,isDeleted,tripUpdate", 3),
+        ({"vehicle": {"timestamp": "900", "stopId": ""}}, "vehicle", 2),
+        ({"vehicle": {"currentStatus": "INCOMING_AT"}, "alert": {}}, "alert,vehicle", 1),
+        ({}, "", 0),
+    ]
+
+    for _ in range(2):
+        archive_entities(table(spark, "realtime_payloads", payloads), warehouse)
+    archive = records(warehouse.table("entity_archive").read().orderBy("entity_no"))
+    first, _, third, _ = (json.loads(row["entity_json"]) for row in archive)
+    assert first["tripUpdate"]["stopTimeUpdate"][0]["departure"] == {"delay": 30, "time": "1000"}
+    assert third["alert"] == {"activePeriod": [{"start": "5"}], "informedEntity": [{"routeId": "A"}]}
+    assert tuples(warehouse.table("rejected_realtime_payloads").read().select("body")) == [(b"<html>",)]

@@ -1,6 +1,7 @@
 """What the batch jobs store and report, and that they can be repeated or resumed."""
 
 import json
+from functools import partial
 
 import pytest
 
@@ -71,13 +72,13 @@ def test_publishing_starts_after_the_highest_cursor_and_then_has_nothing_to_writ
     assert publish.publish(*inputs, warehouse) == PublishReport(found=2, sent=2, cursor=300)
     assert publish.publish(*inputs, warehouse) == PublishReport(found=0, sent=0, cursor=300)
     assert column(log, "last_timestamp_unix") == [100, 200, 300]
-    assert len(log.loads()) == len(topic.loads()) == 1
+    assert len(log.recent_loads()) == len(topic.recent_loads()) == 1
 
 
 def test_without_a_cursor_untimed_snapshots_are_sent_too_and_only_once(spark, warehouse):
     inputs = snapshots_at(spark, None), cursors(spark)
     assert [publish.publish(*inputs, warehouse).sent for _ in range(2)] == [1, 0]
-    assert warehouse.table("cursor_log").loads() == []
+    assert warehouse.table("cursor_log").recent_loads() == []
 
 
 def test_a_publish_that_stopped_before_logging_sends_only_the_rest(spark, warehouse):
@@ -89,12 +90,13 @@ def test_a_publish_that_stopped_before_logging_sends_only_the_rest(spark, wareho
 
 def test_a_cycle_survives_a_stop_at_every_stage_and_a_second_one_changes_nothing(spark, warehouse, awkward_dir):
     stores = load_stores(spark, awkward_dir)
+    inputs = stores[0], cursors(spark), partial(read_table, spark, awkward_dir, "weather_observations")
     for stage_output in ("cursor_log", "processed_messages", "seen_times", "delay_facts", "serving"):
         with failing_write(stage_output), pytest.raises(Exception, match="storage is down"):
-            serving.run_cycle(*stores, cursors(spark), warehouse)
+            serving.run_cycle(*inputs, warehouse)
     expected = tuples(fact_plans.facts(*stores))
     for _ in range(2):
-        assert serving.run_cycle(*stores, cursors(spark), warehouse).served == len(expected)
+        assert serving.run_cycle(*inputs, warehouse).served == len(expected)
         assert_same_rows(warehouse.table("serving").read().select(FACT.names), expected)
 
 
@@ -141,7 +143,8 @@ def test_repaired_facts_equal_facts_built_with_all_weather(spark, warehouse, awk
     assert warehouse.table("rejected_snapshots").read().count() == snapshots.where("timestamp_unix IS NULL").count() > 0
     for changes_expected in (True, False):
         facts.repair_weather(observations, warehouse)
-        assert [not store.read_loads(store.loads()[-1]).isEmpty() for store in (stored, log)] == [changes_expected] * 2
+        changed = [not store.read_loads(store.recent_loads()[0]).isEmpty() for store in (stored, log)]
+        assert changed == [changes_expected] * 2
     assert_same_rows(stored.read(), fact_plans.facts(snapshots, observations))
 
 
@@ -155,3 +158,13 @@ def test_rewriting_the_store_a_second_time_changes_nothing(spark, warehouse, awk
     once = store.read()
     job(once, *updates, warehouse)
     assert_same_rows(store.read(), once)
+
+
+def test_a_cycle_works_off_a_backlog_in_batches_with_the_same_result(spark, warehouse, awkward_dir):
+    snapshots, observations = load_stores(spark, awkward_dir)
+    middle = snapshots.selectExpr("median(timestamp_unix)").first()[0]
+    publish.publish(snapshots.where(snapshots.timestamp_unix <= middle), cursors(spark), warehouse)
+    read_weather = partial(read_table, spark, awkward_dir, "weather_observations")
+    serving.run_cycle(snapshots, cursors(spark), read_weather, warehouse, max_batch_bytes=1)
+    assert warehouse.table("consume_log").read().count() > 1
+    assert_same_rows(warehouse.table("serving").read().select(FACT.names), fact_plans.facts(snapshots, observations))

@@ -1,10 +1,13 @@
 """Streams give the same result however they are cut into batches, stopped and restarted."""
 
+import re
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from railgauge.session import cached, session_setting
+from railgauge.sources import tables
 from railgauge.sources.inputs import read_table, stream_table
 from railgauge.sources.messages import decode_enriched
 from railgauge.streaming import dedupe, enrichment, live_tables, monitors
@@ -162,3 +165,44 @@ def test_bounded_dedupe_forgets_old_times_without_repeating_them(deliver, wareho
 def test_bounded_dedupe_keeps_every_time_of_a_backlog(spark, sample_dir):
     expected = sql_result(sample_dir, "stream_snapshot_dedupe").drop_columns("timestamp_text")
     assert_same_rows(dedupe.stream_dedupe_bounded_state(spark, sample_dir), expected)
+
+
+def test_bounded_dedupe_keeps_no_notices_in_state_and_follows_the_partition_setting(spark, deliver, warehouse):
+    with session_setting(spark, "spark.sql.shuffle.partitions", 3):
+        query = deliver(
+            dedupe.dedupe_recent, status_messages=[message(1, snapshot("a", 100, ("C", "DELAYS", "stuck")))]
+        )
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
+    state = spark.read.format("statestore").load(warehouse.checkpoint("dedupe-recent")).collect()
+    assert len(state) == 1 and "stuck" not in str(state)
+
+
+def test_a_stream_over_a_table_does_not_get_its_roll_ups(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "ERA_LOADS", 2)
+    for number in range(3):
+        warehouse.table("weather_observations").append(
+            table(spark, "weather_observations", [{"observation_id": number}])
+        )
+    seen, ids = [], stream_table(spark, warehouse.root, "weather_observations").select("observation_id")
+    start(ids, lambda batch, _: seen.extend(tuples(batch)), warehouse.checkpoint("ids")).awaitTermination()
+    assert sorted(seen) == [(0,), (1,), (2,)]
+
+
+def test_one_very_old_feed_time_does_not_make_a_batch_read_the_weather_since(spark, deliver, warehouse, capsys):
+    times, store, read = (86400, 10**9, 1526400000, 1529400000), warehouse.table("weather_observations"), []
+    store.append(table(spark, "weather_observations", [{"observation_id": time, "time_unix": time} for time in times]))
+    job = partial(enrichment.enrich, read_weather=lambda near: read.append(store.read(near=near)) or read[-1])
+    deliver(job, status_messages=[message(time, snapshot("a", time + 5, ("C", "DELAYS"))) for time in times[::2]])
+    assert_same_rows(read[0].select("time_unix"), list(zip(times[::2])))
+    read[0].explain("formatted")
+    assert re.search(r"PartitionFilters: .*year#\d+ IN \(1970,2018\)", capsys.readouterr().out)
+
+
+def test_only_rejected_messages_are_cached_with_their_text(deliver, warehouse, monkeypatch):
+    held = []
+    monkeypatch.setattr(
+        enrichment, "cached", lambda rows: held.extend(tuples(rows.select("msg_value"))) or cached(rows)
+    )
+    job = partial(enrichment.enrich, read_weather=warehouse.table("weather_observations").read)
+    deliver(job, status_messages=[message(1, snapshot("a", 100)), message(2, "not JSON")])
+    assert_same_rows(held, [(None,), ("not JSON",)])

@@ -1,5 +1,7 @@
 """Warehouse tables and topics."""
 
+import random
+import shutil
 from pathlib import Path
 
 import pytest
@@ -8,8 +10,10 @@ from pyspark.sql import functions as F
 
 from railgauge.schemas import LONG, TEXT, Layout, record
 from railgauge.session import local_rows
+from railgauge.sources import tables
+from railgauge.sources.folders import Folder
 from railgauge.sources.inputs import read_table
-from railgauge.sources.tables import Table
+from railgauge.sources.tables import ROLL_UP, Load, Table
 from tests.support import assert_same_rows, frame, tuples
 
 LAYOUT = Layout(record(line=TEXT, time=LONG, note=TEXT), ("line", "time"), "time")
@@ -84,3 +88,42 @@ def test_offsets_follow_the_order_within_and_across_loads(spark, warehouse):
 def test_a_mistyped_folder_is_not_read_as_empty_tables(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_table(spark, str(Path(tmp_path, "nowhere")), "cursor_log")
+
+
+def test_roll_ups_change_no_reading_of_a_table(store, rows, monkeypatch):
+    monkeypatch.setattr(tables, "ERA_LOADS", 3)
+    chance, held = random.Random(2), {}
+    for step in map(str, range(19)):
+        before = [(*key, note) for key, note in held.items()]
+        key = chance.choice(["a", None]), chance.choice([1, YEAR])
+        if step == "10":
+            store.replace(store.read(), step)
+        elif key not in held:
+            store.insert_new(rows((*key, held.setdefault(key, step))), step)
+        elif chance.random() < 0.6:
+            store.revise(rows((*key, held.pop(key))), step, deleted=F.lit(True))
+        else:
+            held[key] = step
+            store.revise(rows((*key, step)), step)
+        assert_same_rows(store.read(), [(*key, note) for key, note in held.items()])
+        assert_same_rows(store.read(before=step), before)
+
+
+def test_a_batch_lists_and_opens_as_little_after_a_thousand_batches_as_after_ten(store, rows, monkeypatch):
+    first = store.append(rows(("a", 1, "x")))
+    listed, children = [], Folder.children
+    monkeypatch.setattr(Folder, "children", lambda folder: listed.extend(names := children(folder)) or names)
+
+    def cost_with(loads):
+        # Copies of one load stand in for the batches and roll-ups of a long history.
+        for number in range(store.recent_loads()[0].number + 1, loads):
+            era, place = divmod(number, tables.ERA_LOADS)
+            whole = not place and era.bit_count() == 1
+            load = Load(number, "replace" if whole else "append", str(number) if place else ROLL_UP)
+            shutil.copytree(Path(store.path, first.folder), Path(store.path, load.folder))
+        listed.clear()
+        return len(store.unknown(rows(("b", 1, "y"))).inputFiles()), len(listed)
+
+    assert cost_with(10) == (10, 10)
+    files, entries = cost_with(1067)
+    assert files <= 20 and entries <= 3 * tables.ERA_LOADS
