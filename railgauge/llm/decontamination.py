@@ -89,10 +89,10 @@ def _words(text: str) -> Column:
 def _seeds(rows: DataFrame, seeds: Seeds, position: str) -> DataFrame:
     """One row for each mask at each position of ``words`` where it fits."""
     at = F.col(position)
-    hashes = [
-        F.when(at + len(mask) <= F.size("words"), F.xxhash64(F.lit(kind), *(F.get("words", at + i) for i in _ones(mask))))
-        for kind, mask in enumerate(seeds.masks)
-    ]
+    hashes = []
+    for kind, mask in enumerate(seeds.masks):
+        chosen = [F.get("words", at + offset) for offset in _ones(mask)]
+        hashes.append(F.when(at + len(mask) <= F.size("words"), F.xxhash64(F.lit(kind), *chosen)))
     places = rows.withColumn(position, F.explode(F.sequence(F.lit(0), F.size("words"))))
     return places.withColumn("seed", F.explode(F.array(*hashes))).drop("words")
 
@@ -124,9 +124,10 @@ def _verified(facing: DataFrame, seeds: Seeds) -> DataFrame:
         fields = {"order": -words, "start": post + 1, "words": words, "substitutions": last - number - 1}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
+    longest = F.array_min(F.transform("posts", stretch))
     whole_item = (F.col("words") == F.col("item_size")) & (F.col("substitutions") == 0)
     return (
         facing.withColumn("posts", posts)
-        .select("document", "item_id", "item_size", "shift", F.inline(F.array(F.array_min(F.transform("posts", stretch)))))
+        .select("document", "item_id", "item_size", "shift", F.inline(F.array(longest)))
         .where((F.col("words") >= seeds.window) | whole_item)
     )

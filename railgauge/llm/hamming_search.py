@@ -9,6 +9,7 @@ radius. A crowded cell is split further into tiles, each holding some of its cod
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, reduce
 from itertools import combinations
@@ -44,7 +45,7 @@ def sign_code(vector: str) -> Column:
 
 
 def nearest_codes(queries: DataFrame, corpus: DataFrame, k: int = 10, tile_size: int = 1 << 15) -> DataFrame:
-    """``(query_id, rank, neighbour_id, distance)``: the ``k`` rows of ``corpus`` nearest each query in Hamming distance.
+    """``(query_id, rank, neighbour_id, distance)``: each query's ``k`` nearest corpus rows by Hamming distance.
 
     Both inputs have an integer ``id`` and a binary ``code``; other columns are ignored. Ties go to the lower id, and
     a query that is in the corpus finds itself. Rows with a null id or code take no part, repeated rows count once,
@@ -108,9 +109,9 @@ def _flips(bits: int, count: int) -> np.ndarray:
 def _in_cells(rows: DataFrame, layout: _Layout, radius: int) -> DataFrame:
     """A copy of each row for each segment and each cell within ``radius`` of the one that its value lies in."""
     flips = np.concatenate([_flips(layout.cell_bits, count) for count in range(radius + 1)])
-    spread = rows.select("*", F.posexplode("code").alias("segment", "value")).withColumn("flip", F.explode(F.lit(flips)))
+    spread = rows.select("*", F.posexplode("code").alias("segment", "value"))
     cell = F.shiftright("value", layout.bits - layout.cell_bits).bitwiseXOR(F.col("flip"))
-    return spread.withColumn("cell", cell).drop("value", "flip")
+    return spread.withColumn("flip", F.explode(F.lit(flips))).withColumn("cell", cell).drop("value", "flip")
 
 
 def _search(
@@ -136,9 +137,7 @@ def _search(
 def _search_tile(codes: pa.Table, asking: pa.Table, layout: _Layout, radius: int, k: int) -> pa.Table:
     found = [np.zeros((3, 0), np.int64)]
     if len(codes) and len(asking):
-        held, asked = (
-            table["code"].combine_chunks().flatten().to_numpy().reshape(-1, layout.segments) for table in (codes, asking)
-        )
+        held, asked = _code_matrix(codes), _code_matrix(asking)
         segment, ids = codes["segment"][0].as_py(), codes["id"].to_numpy()
         bounds = asking["bound"].fill_null(layout.segments * layout.bits).to_numpy()
         for query, row in _look_up(held[:, segment], asked[:, segment], layout.bits - layout.cell_bits, radius):
@@ -149,10 +148,15 @@ def _search_tile(codes: pa.Table, asking: pa.Table, layout: _Layout, radius: int
             near = near[:, np.lexsort(near[::-1])]
             found.append(near[:, np.arange(near.shape[1]) - np.searchsorted(near[0], near[0]) < k])
     query, distance, neighbour = np.concatenate(found, axis=1)
-    return pa.table({"code": asking["code"].take(query), "distance": distance.astype(np.int32), "neighbour_id": neighbour})
+    columns = [asking["code"].take(query), distance.astype(np.int32), neighbour]
+    return pa.table(columns, names=["code", "distance", "neighbour_id"])
+
+
+def _code_matrix(rows: pa.Table) -> np.ndarray:
+    return rows["code"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
-def _look_up(held: np.ndarray, asked: np.ndarray, free_bits: int, radius: int):
+def _look_up(held: np.ndarray, asked: np.ndarray, free_bits: int, radius: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Yield, in bounded batches, the (query, row) pairs of one cell whose values are exactly ``radius`` bits apart."""
     order = np.argsort(held)
     values, starts, sizes = np.unique(held[order], return_index=True, return_counts=True)

@@ -16,7 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railgauge.llm.arrays import from_list_array, list_array, scrambled
-from railgauge.llm.frames import NO_ID, document_key, sized, stored, stored_and_counted, stored_and_measured, with_lookup
+from railgauge.llm.frames import (
+    NO_ID,
+    document_key,
+    sized,
+    stored,
+    stored_and_counted,
+    stored_and_measured,
+    with_lookup,
+)
 from railgauge.llm.shingle_weights import weighted_shingles
 from railgauge.llm.workers import plain_text
 from railgauge.operators.graph import connected_components
@@ -54,7 +62,7 @@ def find_near_duplicates(
     """
     key = document_key(id_column, text_column)
     texts = documents.select(key.alias("node"), plain_text(text_column).alias("text"))
-    digests = stored(texts.select("node", F.unhex(F.md5("text")).alias("digest"), F.octet_length("text").alias("bytes")))
+    digests = stored(texts.selectExpr("node", "unhex(md5(text)) AS digest", "octet_length(text) AS bytes"))
     originals, measured = stored_and_measured(
         digests.groupBy("digest", "bytes").agg(F.min("node").alias("original")), texts=F.count("*"), size=F.sum("bytes")
     )
@@ -71,7 +79,7 @@ def find_near_duplicates(
     roots = _linked(stored(vectors.withColumn("buckets", _buckets(similarity))), similarity.threshold - _ROUNDING)
 
     inherited = copies.join(roots.withColumnRenamed("node", "original"), "original", "left")
-    duplicates, count = stored_and_counted(roots.unionByName(inherited.selectExpr("node", "nvl(root, original) AS root")))
+    duplicates, count = stored_and_counted(roots.union(inherited.select("node", F.coalesce("root", "original"))))
     joined, name = with_lookup(documents, sized(duplicates, count), {"node": key})
     root = F.col(name)["root"]
     class_id = F.coalesce(F.nullif(root["id"], F.lit(NO_ID)), F.col(id_column).cast("long"))
@@ -117,7 +125,7 @@ def _buckets(similarity: Similarity) -> Column:
 
 def _linked(vectors: DataFrame, threshold: float) -> DataFrame:
     """``(node, root)`` for each vector that is linked to a lower one."""
-    members = vectors.select("node", (F.col("private") / F.col("weight")).alias("own"), F.explode("buckets").alias("bucket"))
+    members = vectors.selectExpr("node", "private / weight AS own", "explode(buckets) AS bucket")
     # The member with the least weight of its own is the likeliest original of the others.
     pivot = F.min(F.struct("own", "node"))["node"].alias("target")
     pivots = stored(members.groupBy("bucket").agg(pivot, F.count("*").alias("size")).where("size > 1"))
@@ -127,7 +135,7 @@ def _linked(vectors: DataFrame, threshold: float) -> DataFrame:
 
     classes = stored(vectors.join(roots, "node", "left").selectExpr("node", "nvl(root, node) AS class"))
     divided = _between_classes(verdicts.where("NOT similar"), classes)
-    contested = classes.join(divided.select(F.explode(F.array("source", "target")).alias("class")), "class", "left_semi")
+    contested = classes.join(divided.selectExpr("explode(array(source, target)) AS class"), "class", "left_semi")
     pairs, count = stored_and_counted(_possible_pairs(vectors.join(contested, "node"), threshold))
     if not count:
         return roots

@@ -65,8 +65,7 @@ def conversation_pieces(
     encoded = with_text_results(texts, "text", partial(_ended_ids, vocabulary, end_id), "ids binary")
     turn = F.struct("turn", "role", "ids", _mask(F.col("role") == loss_role).alias("loss_mask"))
     ordered = encoded.groupBy(F.col("conv_id").alias("example_id")).agg(F.sort_array(F.collect_list(turn)).alias("all"))
-    examples = ordered.select("example_id", _joined("all.ids").alias("ids"), _joined("all.loss_mask").alias("loss_mask"))
-    return _cut(examples, limits)
+    return _cut(ordered.withColumns({name: _joined(f"all.{name}") for name in ("ids", "loss_mask")}), limits)
 
 
 def pack(pieces: DataFrame, limits: Limits = Limits(), pool_size: int = 4096) -> DataFrame:

@@ -12,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from railgauge.llm.arrays import even_parts, offsets_of, owners_of, ranges, row_sums, sigmoid
+from railgauge.llm.arrays import even_parts, offsets_of, owners_of, ranges, row_sums, run_starts, sigmoid
 from railgauge.llm.sampling import SampleBound, training_sample
 from railgauge.llm.words import PUNCTUATION, UPPER, Words
 from railgauge.llm.workers import text_slices, with_text_results
@@ -112,13 +112,15 @@ def passages(texts: pa.Array) -> Bags:
     of_word, of_character = owners_of(lengths), owners_of(np.diff(edges))
 
     def shares(passage: np.ndarray, values: np.ndarray, choices: int) -> np.ndarray:
-        """A histogram per passage. That of a very short passage adds up to less than 1, as it says less."""
+        """A histogram per passage. With fewer values than choices it adds up to less than 1, as it says less."""
         counts = np.bincount(passage * choices + values, minlength=len(lengths) * choices).reshape(-1, choices)
-        return counts / np.maximum(PASSAGE_WORDS / 2, counts.sum(axis=1, keepdims=True))
+        return counts / np.maximum(min(choices, PASSAGE_WORDS / 2), counts.sum(axis=1, keepdims=True))
 
     def repeats(hashes: np.ndarray, scope: np.ndarray) -> np.ndarray:
         return shares(of_word, pd.Series(hashes + scope.view(np.uint64)).duplicated().to_numpy(), 2)[:, 1:]
 
+    new_word = np.zeros(len(of_word), np.int64)
+    new_word[run_starts(words.hashes, of_word)] = 1
     triples = words.hashes.copy()
     for back in (1, 2):
         same_text = words.owners[back:] == words.owners[:-back]
@@ -132,6 +134,7 @@ def passages(texts: pa.Array) -> Bags:
         shares(of_word, np.minimum(words.ends - words.starts, _WORD_LENGTHS) - 1, _WORD_LENGTHS),
         shares(of_word, (words.hashes % np.uint64(_WORD_BUCKETS)).view(np.int64), _WORD_BUCKETS),
         repeats(words.hashes, of_word),
+        repeats(words.hashes, np.cumsum(new_word)),
         repeats(triples, words.owners),
     ]
     spans = np.stack([edges[:-1], edges[1:]], axis=1) - np.repeat(words.text_offsets[:-1], sizes)[:, None]

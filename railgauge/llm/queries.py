@@ -97,7 +97,8 @@ def packed_pieces(documents: DataFrame, *carried: str) -> DataFrame:
     pieces = document_pieces(documents, Vocabulary(), END_ID).withColumn("ids_crc32", F.crc32("ids"))
     pieces = pieces.withColumnsRenamed({"example_id": "doc_id", "example_tokens": "doc_tokens"})
     described = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
-    return pack(pieces.select(*described, "loss_tokens", *carried)).select(*described, "sequence_id", "offset", *carried)
+    packed = pack(pieces.select(*described, "loss_tokens", *carried))
+    return packed.select(*described, "sequence_id", "offset", *carried)
 
 
 def _labelled_outside(spark: SparkSession, sf_dir: str, fold: tuple[int, int]) -> DataFrame:
@@ -106,5 +107,5 @@ def _labelled_outside(spark: SparkSession, sf_dir: str, fold: tuple[int, int]) -
 
 
 def _verdict(score: str, threshold: float, fold: tuple[int, int]) -> list[Column]:
-    predicted = (F.col(score) >= threshold).cast("int")
-    return [F.col("doc_id"), in_fold(*fold).alias("held_out"), F.col(score).alias("score"), predicted.alias("predicted")]
+    predicted = (F.col(score) >= threshold).cast("int").alias("predicted")
+    return [F.col("doc_id"), in_fold(*fold).alias("held_out"), F.col(score).alias("score"), predicted]

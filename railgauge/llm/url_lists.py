@@ -102,11 +102,12 @@ def _covering_patterns(fetches: DataFrame, most_labels: int, most_folders: int)
     depths = F.sequence(F.lit(0), F.least(F.size("labels"), F.lit(most_labels)))
     lengths = F.sequence(F.lit(0), F.least(F.size("folders"), F.lit(most_folders)))
     domain = F.slice("labels", F.size("labels") - F.col("depth") + 1, F.col("depth"))
+    path = F.slice("folders", 1, F.col("length"))
     return (
         fetches.withColumns({"labels": _labels("url"), "folders": _folders("url")})
         .withColumn("depth", F.explode(F.array_remove(depths, 0)))
         .withColumn("length", F.explode(lengths))
-        .select("url", "at", "depth", "length", _pattern(domain, F.slice("folders", 1, F.col("length"))).alias("pattern"))
+        .select("url", "at", "depth", "length", _pattern(domain, path).alias("pattern"))
     )
 
 

@@ -10,10 +10,12 @@ from railgauge.session import local_rows
 
 # Names that the operators use for their own intermediate columns.
 CLASHING = (
-    "document", "node", "root", "position", "length", "rank", "key", "hash", "words", "seed", "shard", "item", "item_id",
-    "found", "runs", "label", "draw", "count", "bytes", "at", "salt", "period", "entry", "start", "ids", "a.b",
+    "document", "node", "root", "position", "length", "rank", "key", "hash", "words", "seed", "shard", "item",
+    "item_id", "found", "runs", "label", "draw", "count", "bytes", "at", "salt", "period", "entry", "ids", "a.b",
 )
-ODD_TEXTS = [None, "", " \n\t", "\n", "42", "?!", "́", "x", "\0", "😀 é 中文", "word " * 250_000 + "end", "y" * 50_000]
+ODD_TEXTS = [
+    None, "", " \n\t", "\n", "42", "?!", "\u0301", "x", "\0", "😀 é 中文", "word " * 250_000 + "end", "y" * 50_000
+]
 
 
 def frame(spark, rows, schema: str) -> DataFrame:

@@ -16,7 +16,9 @@ from railgauge.llm.sampling import SampleBound, training_sample
 from railgauge.llm.toxicity import Ftrl, fit_toxicity, score_toxicity
 from tests.llm.support import ODD_TEXTS, by_id, documents, frame, kept_clashing_columns, prose, with_clashing_columns
 
-SYLLABLES = {"aa": ("ka", "lo", "mi", "ne", "su"), "bb": ("sch", "ung", "ei", "ä", "ne"), "cc": ("ou", "é", "eau", "lo")}
+SYLLABLES = {
+    "aa": ("ka", "lo", "mi", "ne", "su"), "bb": ("sch", "ung", "ei", "ä", "ne"), "cc": ("ou", "é", "eau", "lo")
+}
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +74,9 @@ def test_l1_keeps_the_weights_few(insults, toxicity_model):
 
 def test_attention_gradients_match_finite_differences():
     random = np.random.default_rng(0)
-    parameters = {name: random.normal(0, 0.4, value.shape) for name, value in quality.initial_parameters(5, random).items()}
+    parameters = {
+        name: random.normal(0, 0.4, value.shape) for name, value in quality.initial_parameters(5, random).items()
+    }
     features, sizes, labels = random.normal(size=(9, 5)), np.array([1, 5, 3]), np.array([1, 0, 1])
 
     def loss(name: str, change: np.ndarray) -> float:
@@ -174,6 +178,7 @@ def test_every_class_is_recognised_on_held_out_documents(spark, large_dir, query
 def test_held_out_labels_do_not_reach_the_model(spark, sample_dir, tmp_path):
     read_corpus(spark, sample_dir, "documents").write.parquet(str(tmp_path / "documents.parquet"))
     flipped = F.expr("IF(crc32(string(doc_id)) % 3 = 1, 1 - toxic, toxic)")
-    read_corpus(spark, sample_dir, "labels").withColumn("toxic", flipped).write.parquet(str(tmp_path / "labels.parquet"))
+    labels = read_corpus(spark, sample_dir, "labels").withColumn("toxic", flipped)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
     ours, theirs = (queries.toxicity_model(spark, folder) for folder in (sample_dir, str(tmp_path)))
     np.testing.assert_array_equal(ours.weights, theirs.weights)

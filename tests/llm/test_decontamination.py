@@ -9,7 +9,16 @@ from railgauge.llm import frames
 from railgauge.llm.corpus import read_corpus
 from railgauge.llm.decontamination import Seeds, find_contamination
 from railgauge.llm.queries import benchmark_overlaps
-from tests.llm.support import ODD_TEXTS, by_id, documents, edited, frame, kept_clashing_columns, prose, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    edited,
+    frame,
+    kept_clashing_columns,
+    prose,
+    with_clashing_columns,
+)
 
 ITEMS = "item_id long, text string"
 
@@ -54,7 +63,9 @@ def test_edited_excerpts_agree_with_brute_force(spark, native_only, monkeypatch,
 def test_odd_rows_and_short_items(spark, native_only):
     item, short = prose(1, 20), prose(2, 9)
     items = [(5, item), (5, item), (3, item.upper()), (None, prose(3, 15)), (6, None), (7, ""), (8, "word"), (9, short)]
-    rows = [(20, f"{ODD_TEXTS[-2]} {item}"), (21, item.replace(" ", ",\n")), (21, item.replace(" ", ",\n")), (21, "clean")]
+    rows = [
+        (20, f"{ODD_TEXTS[-2]} {item}"), (21, item.replace(" ", ",\n")), (21, item.replace(" ", ",\n")), (21, "clean")
+    ]
     rows += [(22, f"so {short}"), (23, edited(short, 8)), (None, prose(3, 15))]
     given = with_clashing_columns(frame(spark, [*enumerate(ODD_TEXTS), *rows], "doc_id long, text string"))
     found = by_id(find_contamination(given, with_clashing_columns(frame(spark, items, ITEMS))))
@@ -78,7 +89,7 @@ def test_the_sample_corpus_loses_its_quotations_and_nothing_else(spark, sample_d
         return " ".join(re.findall(r"[^\W_]+", text.lower()))
 
     # The outer words of a quotation can be glued to their neighbours.
-    items = [plain(row.text).split(" ", 1)[1].rsplit(" ", 1)[0] for row in read_corpus(spark, sample_dir, "benchmark").collect()]
+    items = [" ".join(plain(row.text).split()[1:-1]) for row in read_corpus(spark, sample_dir, "benchmark").collect()]
     runs = {" ".join(item.split()[at : at + 7]) for item in items for at in range(len(item.split()) - 6)}
     found = by_id(benchmark_overlaps(spark, sample_dir).join(read_corpus(spark, sample_dir, "documents"), "doc_id"))
     for row in found:

@@ -13,7 +13,16 @@ from railgauge.llm.corpus import read_corpus
 from railgauge.llm.near_dedup import Similarity, consistent_samples, find_near_duplicates
 from railgauge.llm.queries import near_duplicate_classes
 from railgauge.llm.shingle_weights import weighted_shingles
-from tests.llm.support import ODD_TEXTS, by_id, documents, edited, frame, kept_clashing_columns, prose, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    edited,
+    frame,
+    kept_clashing_columns,
+    prose,
+    with_clashing_columns,
+)
 
 
 def tf_idf(texts: list[str]) -> dict[str, Counter]:
@@ -52,7 +61,8 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(spread):
 
 def test_weights_count_documents_across_shards(spark):
     common = prose("common", 12)
-    texts = [f"{prose(seed, 9)} {common} {prose(seed % 7, 8)} {common * (seed % 2)}" for seed in range(300)] + ["a b", "A, b"]
+    texts = [f"{prose(seed, 9)} {common} {prose(seed % 7, 8)} {common * (seed % 2)}" for seed in range(300)]
+    texts += ["a b", "A, b"]
     given = frame(spark, enumerate(texts), "node long, text string")
     found, expected = weighted_shingles(given, len(texts), shards=5, shingle_words=5).collect(), tf_idf(texts)
     assert len(found) == len(texts)
@@ -85,20 +95,27 @@ def test_a_pair_is_found_although_neither_resembles_the_pivot(spark):
 
 def test_a_large_group_takes_a_few_comparisons_per_member(spark, monkeypatch):
     compared, verify = [], near_dedup._verified
-    monkeypatch.setattr(near_dedup, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+    monkeypatch.setattr(
+        near_dedup, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest)
+    )
     base = prose("base", 120)
     texts = [edited(base, copy % 120, tag=f"c{copy}w") for copy in range(1000)] + [base] * 1000 + [prose("other", 120)]
-    assert Counter(row.class_id for row in find_near_duplicates(documents(spark, texts)).collect()) == {0: 2000, 2000: 1}
+    found = find_near_duplicates(documents(spark, texts)).collect()
+    assert Counter(row.class_id for row in found) == {0: 2000, 2000: 1}
     assert sum(compared) < math.comb(1000, 2) / 100
 
 
 def test_odd_rows(spark):
     text, long = prose(1, 100), ODD_TEXTS[-2]
-    rows = [*enumerate(ODD_TEXTS), (20, text), (20, text), (20, prose(2, 100)), (21, "X!"), (22, "?!"), (23, long + " more")]
+    rows = [
+        *enumerate(ODD_TEXTS), (20, text), (20, text), (20, prose(2, 100)), (21, "X!"), (22, "?!"), (23, long + " more")
+    ]
     rows += [(None, edited(text, 50)), (None, prose(3, 100))]
     found = find_near_duplicates(with_clashing_columns(frame(spark, rows, "doc_id long, text string"))).collect()
     duplicates = {(row.doc_id, row.class_id) for row in found if row.is_duplicate}
-    assert duplicates == {(1, 0), (21, ODD_TEXTS.index("x")), (22, ODD_TEXTS.index("?!")), (23, ODD_TEXTS.index(long)), (None, 20)}
+    assert duplicates == {
+        (1, 0), (21, ODD_TEXTS.index("x")), (22, ODD_TEXTS.index("?!")), (23, ODD_TEXTS.index(long)), (None, 20)
+    }
     assert len(found) == len(rows) and all(row.class_id == row.doc_id for row in found if not row.is_duplicate)
     assert kept_clashing_columns(found[0])
     assert find_near_duplicates(documents(spark, [])).isEmpty()

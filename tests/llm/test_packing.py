@@ -35,7 +35,12 @@ def test_the_dot_product_pairs_pieces_that_complement_each_other():
 # In the last case all three limits bind at once, which no greedy placement can meet as closely.
 @pytest.mark.parametrize(
     "limits, slack",
-    [(Limits(512, 64, 512), 1.01), (Limits(512, 3, 512), 1.01), (Limits(512, 64, 200), 1.12), (Limits(512, 5, 260), 1.2)],
+    [
+        (Limits(512, 64, 512), 1.01),
+        (Limits(512, 3, 512), 1.01),
+        (Limits(512, 64, 200), 1.12),
+        (Limits(512, 5, 260), 1.2),
+    ],
 )
 def test_placement_comes_close_to_the_tightest_limit(limits, slack):
     random = np.random.default_rng(1)

@@ -10,14 +10,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from railgauge.llm.__main__ import main
 from railgauge.llm.byte_pairs import Vocabulary
 from railgauge.llm.corpus import read_corpus
 from railgauge.llm.queries import document_token_counts
 from railgauge.llm.token_counts import count_tokens
 from tests.llm.support import ODD_TEXTS, by_id, documents, frame, kept_clashing_columns, with_clashing_columns
 
-TRICKY = [" ", "  ", "\n", "\t", "\r\n", "\xa0", "\x1c", "\x85", " ", "'", "s", "t", "re", "ll", "l", "d", "S", "!", "7"]
-TRICKY += ["<|endoftext|>", "<|", "é", "中", "²", "́", "😀", "the"]
+TRICKY = [" ", "  ", "\n", "\t", "\r\n", "\xa0", "\x1c", "\x85", "\u2028", "'", "s", "t", "re", "ll", "l", "d", "S"]
+TRICKY += ["!", "7", "<|endoftext|>", "<|", "é", "中", "²", "\u0301", "😀", "the"]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=12).map("".join)
 
 
@@ -56,10 +57,15 @@ def test_odd_rows_are_counted_one_by_one(spark, vocabulary, library_ids):
 def test_broken_bytes_count_as_replacement_characters(spark, vocabulary, library_ids):
     # Deliberately corrupted text, made up for the test.
     broken = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text, 'old' AS n_tokens")
-    assert count_tokens(broken, vocabulary).select("n_tokens").first()[0] == len(library_ids("a�b"))
+    assert count_tokens(broken, vocabulary).select("n_tokens").first()[0] == len(library_ids("a\ufffdb"))
 
 
 def test_the_sample_corpus_is_counted_exactly(spark, sample_dir, library_ids):
     texts = [row.text for row in by_id(read_corpus(spark, sample_dir, "documents"))]
     expected = [(len(text.encode()), len(ids := library_ids(text)), len(ids) > 1024) for text in texts]
     assert [row[1:4] for row in by_id(document_token_counts(spark, sample_dir))] == expected
+
+
+def test_the_command_line_writes_the_counts(spark, sample_dir, tmp_path):
+    main(["count-tokens", "--data", sample_dir, "--output", output := str(tmp_path / "counts")])
+    assert spark.read.parquet(output).count() == read_corpus(spark, sample_dir, "documents").count()

@@ -29,7 +29,9 @@ def judged(spark, captures, entries) -> list:
 def test_entries_end_at_the_next_entry_or_their_expiry(spark):
     entries = [("a.test", "block", 0, None), ("A.test/", "remove", 10, None), ("a.test", "Block", 200, 900)]
     entries += [("a.test", "allow", 200, None), ("a.test", "allow", 400, 410), ("b.test", "block", -5, None)]
-    entries += [("b.test", "block", -5, 3), ("c.test", "block", 7, 7), (None, "block", 1, None), ("/", "block", 1, None)]
+    entries += [
+        ("b.test", "block", -5, 3), ("c.test", "block", 7, 7), (None, "block", 1, None), ("/", "block", 1, None)
+    ]
     entries += [("a.test", None, 5, None), ("a.test", "ban", 5, None), ("a.test", "remove", None, None)]
     days = [f"unix_seconds({end}) / 86400" for end in ("valid_from", "valid_until")]
     assert sorted(validity_intervals(entry_table(spark, entries)).selectExpr("pattern", *days, "action").collect()) == [
@@ -67,7 +69,9 @@ def test_random_histories_agree_with_replaying_the_list(spark):
 def test_odd_captures(spark):
     blocked = ["HTTP://user@WWW.A.Test.:8080//p//q#top", "a.test/p", "a.test/p", " //a.test/p/" + "x/" * 50_000]
     blocked += ["http://" + "s." * 50_000 + "a.test/p", "http://[::1]:80/"]
-    passed = [None, "", "not a url", "http://", "http://a.test/P", "http://a.test.evil.test/p", "http://b.test/?a.test/p"]
+    passed = [
+        None, "", "not a url", "http://", "http://a.test/P", "http://a.test.evil.test/p", "http://b.test/?a.test/p"
+    ]
     passed += ["http://a.test@b.test/p"]
     captures = [(url, 1) for url in blocked + passed] + [("a.test/p", None), ("a.test/p", 0), ("a.test/p", 2)]
     found = judged(spark, captures, [("a.test/p", "block", 0, 2), ("[::1]", "block", 0, None)] * 2)
