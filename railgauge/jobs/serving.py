@@ -48,8 +48,8 @@ def refresh_dashboard(facts: DataFrame, warehouse: Warehouse) -> None:
 def run_cycle(
     snapshots: DataFrame,
     cursor_log: DataFrame,
-    read_weather: Callable[..., DataFrame],
     warehouse: Warehouse,
+    read_weather: Callable[..., DataFrame],
     max_batch_bytes: int = BATCH_BYTES,
 ) -> CycleReport:
     """Publish new snapshots, enrich them, store the new facts and rebuild the serving table.
@@ -82,6 +82,6 @@ def publish_to_serving_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one whole cycle from the saved cursor and return the serving table."""
     warehouse = Warehouse.scratch(spark)
     read_weather = partial(read_table, spark, data_dir, "weather_observations")
-    run_cycle(*read_tables(spark, data_dir, "status_snapshots", "cursor_log"), read_weather, warehouse)
+    run_cycle(*read_tables(spark, data_dir, "status_snapshots", "cursor_log"), warehouse, read_weather)
     rows = warehouse.table("serving").read()
     return rows.select(*FACT_KEY, "formatted_ts", "status", "timestamp_unix_weather", *CLASSIFICATION)

@@ -90,13 +90,13 @@ def test_a_publish_that_stopped_before_logging_sends_only_the_rest(spark, wareho
 
 def test_a_cycle_survives_a_stop_at_every_stage_and_a_second_one_changes_nothing(spark, warehouse, awkward_dir):
     stores = load_stores(spark, awkward_dir)
-    inputs = stores[0], cursors(spark), partial(read_table, spark, awkward_dir, "weather_observations")
+    inputs = stores[0], cursors(spark), warehouse, partial(read_table, spark, awkward_dir, "weather_observations")
     for stage_output in ("cursor_log", "processed_messages", "seen_times", "delay_facts", "serving"):
         with failing_write(stage_output), pytest.raises(Exception, match="storage is down"):
-            serving.run_cycle(*inputs, warehouse)
+            serving.run_cycle(*inputs)
     expected = tuples(fact_plans.facts(*stores))
     for _ in range(2):
-        assert serving.run_cycle(*inputs, warehouse).served == len(expected)
+        assert serving.run_cycle(*inputs).served == len(expected)
         assert_same_rows(warehouse.table("serving").read().select(FACT.names), expected)
 
 
@@ -165,6 +165,6 @@ def test_a_cycle_works_off_a_backlog_in_batches_with_the_same_result(spark, ware
     middle = snapshots.selectExpr("median(timestamp_unix)").first()[0]
     publish.publish(snapshots.where(snapshots.timestamp_unix <= middle), cursors(spark), warehouse)
     read_weather = partial(read_table, spark, awkward_dir, "weather_observations")
-    serving.run_cycle(snapshots, cursors(spark), read_weather, warehouse, max_batch_bytes=1)
+    serving.run_cycle(snapshots, cursors(spark), warehouse, read_weather, max_batch_bytes=1)
     assert warehouse.table("consume_log").read().count() > 1
     assert_same_rows(warehouse.table("serving").read().select(FACT.names), fact_plans.facts(snapshots, observations))
