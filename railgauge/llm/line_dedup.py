@@ -28,8 +28,9 @@ def remove_repeated_runs(
     key = document_key(id_column, text_column)
     lines = _repeated_lines(documents.select(key.alias("document"), F.col(text_column).alias("text")), min_chars)
     suffixes = suffix_array(lines.select("sequence", "position", "length", "symbol"))
-    openings = lines.select("sequence", "position", "first_line", F.inline("ends")).join(suffixes, ["sequence", "position"])
-    cuts, measured = stored_and_measured(_maximal_runs(_later_copies(stored(openings))), runs=F.sum(F.size("runs")))
+    openings = lines.select("sequence", "position", "first_line", F.inline("ends"))
+    copies = _later_copies(stored(openings.join(suffixes, ["sequence", "position"])))
+    cuts, measured = stored_and_measured(_maximal_runs(copies), runs=F.sum(F.size("runs")))
 
     joined, found = with_lookup(documents, sized(cuts, measured["runs"] or 0), {"document": key})
     runs, split = F.col(found)["runs"], unused_name()
@@ -53,13 +54,11 @@ def _repeated_lines(texts: DataFrame, min_chars: int) -> DataFrame:
         lambda line, number: F.struct(number.alias("first_line"), F.btrim(line, F.lit(" \t\r")).alias("text")),
     )
     filled = F.posexplode(F.filter(numbered, lambda line: line["text"] != "")).alias("position", "line")
-    symbol = F.struct(F.xxhash64("line.text").alias("hash"), F.hash("line.text").alias("check")).alias("symbol")
-    lines = stored(
-        texts.select("document", filled).select(
-            "document", "position", "line.first_line", symbol, (F.length("line.text") + 1).alias("chars")
-        )
-    ).withColumn("hash", F.col("symbol.hash"))
-    repeated = stored(lines.groupBy("hash").count().where("count > 1").select("hash"))
+    content = {"hash": F.xxhash64("line.text"), "check": F.hash("line.text"), "chars": F.length("line.text") + 1}
+    lines = texts.select("document", filled).withColumns(content)
+    lines = stored(lines.select("document", "position", "line.first_line", *content))
+    repeated = lines.groupBy(*content).count().where("count > 1")
+    line_ids = stored(repeated.select(*content, F.monotonically_increasing_id().alias("symbol")))
 
     in_document = Window.partitionBy("document").orderBy("position")
     in_sequence = Window.partitionBy("document", "skipped")
@@ -69,11 +68,12 @@ def _repeated_lines(texts: DataFrame, min_chars: int) -> DataFrame:
     long_enough = F.filter(F.array_distinct("ends"), lambda last: last["after"] - F.col("before") >= min_chars)
 
     def run_to(last: Column) -> Column:
-        return F.struct((last["position"] - F.col("position") + 1).alias("needed"), last["first_line"].alias("last_line"))
+        needed = last["position"] - F.col("position") + 1
+        return F.struct(needed.alias("needed"), last["first_line"].alias("last_line"))
 
     return stored(
-        lines.join(repeated, "hash", "left_semi")
-        .drop("hash")
+        lines.join(line_ids, list(content))
+        .repartition("document")
         .distinct()
         .withColumn("skipped", F.col("position") - F.row_number().over(in_document))
         .withColumn("after", F.sum("chars").over(in_document))

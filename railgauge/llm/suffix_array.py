@@ -1,14 +1,16 @@
 """A suffix array over many sequences, with its longest common prefixes, in DataFrame operations alone.
 
-Suffixes are ranked by prefix doubling (Manber and Myers, 1993): the rank of a suffix's first 2h symbols follows from
-the ranks of its first h and of the h after them. Each round sorts only the distinct pairs of ranks, so copies are
-combined before they are shuffled, and hands the new ranks back by a join that adaptive execution splits where a
-pair is hot. A sequence drops out as soon as h covers it.
+Suffixes are ranked by prefix doubling (Manber and Myers, 1993): the order of a suffix's first 2h symbols follows from
+the ranks of its first h and of the h after them. A pair of ranks can be doubled again as it is, so the prefixes are
+sorted and ranked afresh only after every second doubling, which halves the rounds (Dementiev et al., 2008).
+
+A round sorts only the distinct prefixes, so copies are combined before they are shuffled, and hands the new ranks
+back by a join that adaptive execution splits where a prefix is hot. A sequence drops out as soon as it is covered.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railgauge.llm.frames import sized, stored, stored_and_measured
@@ -17,40 +19,43 @@ from railgauge.llm.frames import sized, stored, stored_and_measured
 _ROW_BITS = 33
 
 
-def suffix_array(symbols: DataFrame) -> DataFrame:
+def suffix_array(symbols: DataFrame, doublings_per_sort: int = 2) -> DataFrame:
     """Sort the suffixes of ``symbols`` (sequence, position, length, symbol) into (sequence, position, rank, lcp).
 
-    Positions within a sequence are consecutive, and ``length`` is the number of symbols from there to its end.
-    Ranks count from 0 without gaps, and equal suffixes share one. ``lcp`` is the number of leading symbols that a
-    suffix has in common with those of the rank before.
+    Symbols are integers, positions within a sequence are consecutive, and ``length`` is the number of symbols from
+    there to its end. Ranks count from 0 without gaps, and equal suffixes share one. ``lcp`` is the number of leading
+    symbols that a suffix has in common with those of the rank before.
     """
-    suffixes = _doubled(symbols)
+    suffixes, block_ends = _doubled(symbols, 2**doublings_per_sort)
     example = F.min(F.struct("sequence", "position", "length")).alias("example")
     distinct = _densely_ranked(suffixes.groupBy("ranks").agg(example).select("ranks", "example.*"), "ranks")
-    ranked = stored(distinct.select("ranks", "rank").join(_common_prefixes(distinct, suffixes), "rank", "left"))
-    return suffixes.join(ranked, "ranks").select("sequence", "position", "rank", "lcp").fillna({"lcp": 0})
+    return suffixes.join(_common_prefixes(distinct, suffixes, block_ends), "ranks").drop("ranks", "length")
 
 
-def _doubled(symbols: DataFrame) -> DataFrame:
-    """Give each suffix ``ranks``: those of its first 1, 2, 4, ... symbols, until it is covered. They sort as it does."""
-    rows = symbols.withColumnRenamed("symbol", "key").withColumn("ranks", F.array().cast("array<long>"))
+def _doubled(symbols: DataFrame, growth: int) -> tuple[DataFrame, list[int]]:
+    """Spell each suffix as ``ranks`` of ever longer blocks, which sort as it does, and tell where the blocks end."""
+    rows = symbols.withColumn("rank", F.col("symbol").cast("long")).withColumn("ranks", F.array("rank"))
     in_order = Window.partitionBy("sequence").orderBy("position")
-    finished, covered = [], 1
+    finished, block_ends = [], [1]
     while True:
-        names = _in_order(rows.select("key").distinct(), "key")
-        ranks = F.when(F.col("length") > covered // 2, F.array_append("ranks", F.col("rank"))).otherwise(F.col("ranks"))
-        following = F.when(F.col("length") > covered, F.lead("rank", covered).over(in_order)).otherwise(-1)
-        rows, measured = stored_and_measured(
-            rows.join(names, "key").select(
-                "sequence", "position", "length", ranks.alias("ranks"), F.struct("rank", following).alias("key"),
-                F.first("length").over(in_order).alias("whole"),
-            ),
-            longest=F.max("whole"),
+        ranked = block_ends[-1]
+        following = F.array_compact(F.array(*(F.lead("rank", n * ranked).over(in_order) for n in range(1, growth))))
+        block_ends += [n * ranked for n in range(2, growth + 1)]
+        extended = rows.select(
+            "sequence",
+            "position",
+            "length",
+            F.first("length").over(in_order).alias("whole"),
+            F.concat("ranks", following).alias("ranks"),
+            F.concat(F.array("rank"), following).alias("prefix"),
         )
-        finished.append(rows.where(F.col("whole") <= covered).drop("key", "whole"))
-        if (measured["longest"] or 0) <= covered:
-            return reduce(DataFrame.unionByName, finished)
-        rows, covered = rows.where(F.col("whole") > covered), covered * 2
+        rows, measured = stored_and_measured(extended, longest=F.max("whole"))
+        covered = F.col("whole") <= block_ends[-1]
+        finished.append(rows.where(covered).drop("prefix", "whole"))
+        if (measured["longest"] or 0) <= block_ends[-1]:
+            return reduce(DataFrame.unionByName, finished), block_ends
+        rows = rows.where(~covered)
+        rows = rows.join(_in_order(rows.select("prefix").distinct(), "prefix"), "prefix")
 
 
 def _in_order(rows: DataFrame, key: str) -> DataFrame:
@@ -66,35 +71,31 @@ def _densely_ranked(rows: DataFrame, key: str) -> DataFrame:
     return ordered.join(F.broadcast(shifts), "part").withColumn("rank", F.expr("rank + shift")).drop("part", "shift")
 
 
-def _common_prefixes(distinct: DataFrame, suffixes: DataFrame) -> DataFrame:
-    """``(rank, lcp)`` where it is not 0.
+def _common_prefixes(distinct: DataFrame, suffixes: DataFrame, block_ends: list[int]) -> DataFrame:
+    """``(ranks, rank, lcp)`` for each distinct suffix.
 
-    Two neighbours whose ranks agree on k levels share 2**(k-1) symbols and not twice as many. Both move on by that
-    much and are compared again, which settles one binary digit of the answer or more in each round.
+    Neighbours share the blocks in which their ranks agree, and part of the next one. Unless that is a single symbol,
+    both move on to its start and are compared again in shorter blocks.
     """
-    pair = F.explode(F.array("rank", F.col("rank") + 1)).alias("rank")
-    sides = distinct.select(pair, F.lit(0).alias("lcp"), "sequence", "position", "length", "ranks")
+    pair = F.explode(F.array("rank", F.col("rank") + 1)).alias("pair")
+    sides = distinct.select("*", pair).withColumns({"lcp": F.lit(0), "own": F.expr("IF(rank = pair, ranks, NULL)")})
+    same = F.zip_with(F.get("both.ranks", 0), F.get("both.ranks", 1), lambda one, other: one.eqNullSafe(other))
+    blocks = F.coalesce(F.array_position(F.array_append(same, False), False) - 1, F.lit(0))
+    agreed, doubted = (F.get(F.lit([0, *block_ends]), blocks + extra) for extra in (0, 1))
+    shorter = F.array_min("both.length")
     settled = []
     while True:
         both = F.collect_list(F.struct("sequence", "position", "length", "ranks")).alias("both")
-        shorter = F.array_min("both.length")
-        compared = (
-            sides.groupBy("rank", "lcp")
-            .agg(both)
-            .withColumn("step", F.least(_agreed_length(F.get("both.ranks", 0), F.get("both.ranks", 1)), shorter))
-            .withColumn("lcp", F.col("lcp") + F.col("step"))
-            .where("lcp > 0")
-            .withColumn("both", F.when((F.col("step") > 1) & (F.col("step") < shorter), F.col("both")))
-        )
-        compared, measured = stored_and_measured(compared, unsettled=F.count("both"))
-        settled.append(compared.where("both IS NULL").select("rank", "lcp"))
+        compared = sides.groupBy("pair", "lcp").agg(both, F.first("own", ignorenulls=True).alias("own"))
+        outcome = {
+            "step": agreed,
+            "lcp": F.col("lcp") + F.least(agreed, shorter),
+            "both": F.when((doubted > agreed + 1) & (agreed < shorter), F.col("both")),
+        }
+        compared, measured = stored_and_measured(compared.withColumns(outcome), unsettled=F.count("both"))
+        settled.append(compared.where("both IS NULL").selectExpr("own AS ranks", "pair AS rank", "lcp"))
         if not measured["unsettled"]:
             return reduce(DataFrame.unionByName, settled)
-        moved = compared.select("rank", "lcp", "step", F.inline("both"))
-        moved = moved.selectExpr("rank", "lcp", "sequence", "position + step AS position")
-        sides = suffixes.join(sized(moved, 2 * measured["unsettled"]), ["sequence", "position"])
-
-
-def _agreed_length(ranks: Column, other: Column) -> Column:
-    levels = F.size(F.filter(F.zip_with(ranks, other, lambda one, two: one == two), lambda equal: equal))
-    return F.when(levels > 0, F.pow(2, levels - 1).cast("int")).otherwise(0)
+        moved = compared.select("pair", "own", "lcp", "step", F.inline("both"))
+        moved = moved.selectExpr("pair", "own", "lcp", "sequence", "position + step AS position")
+        sides = suffixes.join(sized(moved, 2 * measured["unsettled"] * len(block_ends)), ["sequence", "position"])

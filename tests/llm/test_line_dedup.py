@@ -34,12 +34,14 @@ def by_brute_force(texts: list[str], min_chars: int) -> list[str]:
     return results
 
 
-def test_ranks_and_common_prefixes_equal_those_of_sorted_suffixes(spark):
+@pytest.mark.parametrize("doublings_per_sort", [1, 2])
+def test_ranks_and_common_prefixes_equal_those_of_sorted_suffixes(spark, doublings_per_sort):
     chance = random.Random(0)
     strings = ["".join(chance.choices("ab", k=chance.randint(1, 30))) for _ in range(30)]
     strings += ["banana", "banana", "a" * 16, "a" * 17, "c" + "ab" * 11 + "bx", "c" + "ab" * 11 + "by"]
-    rows = [(number, at, len(text) - at, letter) for number, text in enumerate(strings) for at, letter in enumerate(text)]
-    found = suffix_array(frame(spark, rows, "sequence int, position int, length int, symbol string")).collect()
+    rows = [(n, at, len(text) - at, ord(text[at])) for n, text in enumerate(strings) for at in range(len(text))]
+    symbols = frame(spark, rows, "sequence int, position int, length int, symbol int")
+    found = suffix_array(symbols, doublings_per_sort).collect()
     ordered = sorted({text[at:] for text in strings for at in range(len(text))})
     assert len(found) == len(rows)
     for row in found:
@@ -52,7 +54,8 @@ def test_random_lines_agree_with_brute_force(spark, min_chars):
     chance = random.Random(min_chars)
     lines = ["a", " a\r", "bb", "ccc", "a long line of text", "", "  "]
     texts = [
-        "\n".join(chance.choice([*lines, str(chance.random())]) for _ in range(chance.randint(1, 14))) for _ in range(80)
+        "\n".join(chance.choice([*lines, str(chance.random())]) for _ in range(chance.randint(1, 14)))
+        for _ in range(80)
     ]
     found = by_id(remove_repeated_runs(documents(spark, texts), min_chars))
     assert [row.text for row in found] == by_brute_force(texts, min_chars)
@@ -60,8 +63,11 @@ def test_random_lines_agree_with_brute_force(spark, min_chars):
 
 def test_odd_rows_and_a_hot_run(spark):
     run = "first line\n\nsecond line"
-    rows = [*enumerate(ODD_TEXTS), (20, f"top\n{run}"), (20, f"top\n{run}"), (21, f"own\n{run}\n\nend"), (22, "first line")]
-    rows += [(23, "same id\nother text"), (23, "same id\nother text\nmore"), *((100 + n, run) for n in range(500)), (None, run)]
+    rows = [
+        *enumerate(ODD_TEXTS), (20, f"top\n{run}"), (20, f"top\n{run}"), (21, f"own\n{run}\n\nend"), (22, "first line")
+    ]
+    rows += [(23, "same id\nother text"), (23, "same id\nother text\nmore")]
+    rows += [*((100 + n, run) for n in range(500)), (None, run)]
     given = with_clashing_columns(frame(spark, rows, "doc_id long, text string"))
     found = by_id(remove_repeated_runs(given, min_chars=15))
     odd, first, again, later, short, one, other, *copies = found[: len(ODD_TEXTS)], *found[len(ODD_TEXTS) :]
