@@ -43,6 +43,8 @@ def enrich(
         with cached(without_accepted_source(decode_snapshots(batch), "msg_value")) as decoded:
             warehouse.quarantine("status_messages", decoded, load)
             with first_arrivals(usable_snapshots(decoded), seen, load) as snapshots:
+                if snapshots.isEmpty():
+                    return
                 buckets = snapshots.select(floor_to("timestamp_unix", WEATHER_BUCKET_SECONDS).alias(BUCKET))
                 matched = with_all_weather(as_boards(snapshots), read_weather(near=bucket_ends(buckets, "time_unix")))
                 sent = topic.send(encode_enriched(enriched_entries(matched.orderBy(*_SEND_ORDER))), load)

@@ -206,3 +206,10 @@ def test_only_rejected_messages_are_cached_with_their_text(deliver, warehouse, m
     job = partial(enrichment.enrich, read_weather=warehouse.table("weather_observations").read)
     deliver(job, status_messages=[message(1, snapshot("a", 100)), message(2, "not JSON")])
     assert_same_rows(held, [(None,), ("not JSON",)])
+
+
+def test_a_batch_of_replays_leaves_no_empty_load_on_the_topic(deliver, warehouse):
+    job = partial(enrichment.enrich, read_weather=warehouse.table("weather_observations").read)
+    for offset in (1, 2):
+        deliver(job, status_messages=[message(offset, snapshot("a", 100, ("C", "DELAYS")))])
+    assert len(warehouse.topic("processed_messages").recent_loads()) == 1
