@@ -1,6 +1,6 @@
 """Exact nearest neighbours among binary codes by incremental multi-index hashing (Norouzi et al., 2012).
 
-A code is cut into m segments, each with a table of its own. Round r looks up, in every table, the values exactly r
+A code is cut into m segments, each with a table of its own. Step r looks up, in every table, the values exactly r
 bits from the query's. A code that is still unseen after it differs in more than r bits of every segment, so its
 distance is at least m (r + 1). A query stops as soon as its k-th verified distance is below that.
 

@@ -2,9 +2,9 @@
 
 Suffixes are ranked by prefix doubling (Manber and Myers, 1993): the order of a suffix's first 2h symbols follows from
 the ranks of its first h and of the h after them. A pair of ranks can be doubled again as it is, so the prefixes are
-sorted and ranked afresh only after every second doubling, which halves the rounds (Dementiev et al., 2008).
+sorted and ranked afresh only after every second doubling, which halves the sorts (Dementiev et al., 2008).
 
-A round sorts only the distinct prefixes, so copies are combined before they are shuffled, and hands the new ranks
+Only the distinct prefixes are sorted, so copies are combined before they are shuffled. The new ranks are handed
 back by a join that adaptive execution splits where a prefix is hot. A sequence drops out as soon as it is covered.
 """
 
