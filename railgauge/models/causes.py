@@ -33,7 +33,7 @@ def classify(snapshots: DataFrame) -> DataFrame:
     if not training.where(F.col("keyword_cause") != cause).isEmpty():
         labelled = training.select("tokens", (F.array_position(seen, F.col("keyword_cause")) - 1).alias("label"))
         regression = LogisticRegression(family="multinomial", regParam=0.002, standardization=False, tol=1e-3)
-        examples = fit_on_tokens(labelled, regression, vocabulary=2**16).transform(examples)
+        examples = fit_on_tokens(labelled, regression).transform(examples)
         cause, confidence = seen[F.col("prediction").cast("int")], F.array_max(vector_to_array("probability"))
     return examples.select(
         "raw_text", "held_out", "keyword_cause", cause.alias("predicted_cause"), confidence.alias("confidence")
