@@ -36,9 +36,23 @@ def stored_and_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, table.count()
 
 
+def fits_broadcast(records: int) -> bool:
+    """Whether every executor can hold so many fixed-width records."""
+    return records <= _BROADCAST_RECORDS
+
+
 def sized(rows: DataFrame, records: int) -> DataFrame:
     """Mark ``rows``, known to hold so many fixed-width records, for broadcast if they are few enough."""
-    return F.broadcast(rows) if records <= _BROADCAST_RECORDS else rows
+    return F.broadcast(rows) if fits_broadcast(records) else rows
+
+
+def lookup_side(rows: DataFrame, most_records: int) -> DataFrame:
+    """Prepare an aggregate of at most so many fixed-width records for a join whose other side may have hot keys.
+
+    Few are broadcast. More are stored: adaptive execution splits a hot key only if neither side of the join comes
+    straight from an aggregation.
+    """
+    return F.broadcast(rows) if fits_broadcast(most_records) else stored(rows)
 
 
 def unused_name() -> str:

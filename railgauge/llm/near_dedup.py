@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railgauge.llm.arrays import from_list_array, list_array, scrambled
+from railgauge.llm.components import lowest_linked
 from railgauge.llm.frames import (
     NO_ID,
     document_key,
+    lookup_side,
     sized,
     stored,
     stored_and_counted,
@@ -27,7 +29,6 @@ from railgauge.llm.frames import (
 )
 from railgauge.llm.shingle_weights import weighted_shingles
 from railgauge.llm.workers import plain_text
-from railgauge.operators.graph import connected_components
 
 _FEATURES_PER_STEP = 128
 _ROUNDING = 1e-9
@@ -63,12 +64,10 @@ def find_near_duplicates(
     key = document_key(id_column, text_column)
     texts = documents.select(key.alias("node"), plain_text(text_column).alias("text"))
     digests = stored(texts.selectExpr("node", "unhex(md5(text)) AS digest", "octet_length(text) AS bytes"))
-    originals, measured = stored_and_measured(
-        digests.groupBy("digest", "bytes").agg(F.min("node").alias("original")), texts=F.count("*"), size=F.sum("bytes")
-    )
-    copies, copy_count = stored_and_counted(
-        digests.join(originals, "digest").where("node != original").select("node", "original").distinct()
-    )
+    groups = digests.groupBy("digest", "bytes").agg(F.min("node").alias("original"), (F.count("*") > 1).alias("copied"))
+    groups, measured = stored_and_measured(groups, texts=F.count("*"), size=F.sum("bytes"), copied=F.count_if("copied"))
+    copies = digests.join(sized(groups.where("copied"), measured["copied"]), "digest").where("node != original")
+    copies, copy_count = stored_and_counted(copies.select("node", "original"))
     vectors = weighted_shingles(
         texts.join(sized(copies.select("node"), copy_count), "node", "left_anti"),
         count=measured["texts"],
@@ -76,11 +75,12 @@ def find_near_duplicates(
         shingle_words=similarity.shingle_words,
         least_shared=similarity.threshold - _ROUNDING,
     )
-    roots = _linked(stored(vectors.withColumn("buckets", _buckets(similarity))), similarity.threshold - _ROUNDING)
+    vectors, count = stored_and_counted(vectors.withColumn("buckets", _buckets(similarity)))
+    classes = _classes(vectors, count, similarity)
 
-    inherited = copies.join(roots.withColumnRenamed("node", "original"), "original", "left")
-    duplicates, count = stored_and_counted(roots.union(inherited.select("node", F.coalesce("root", "original"))))
-    joined, name = with_lookup(documents, sized(duplicates, count), {"node": key})
+    inherited = copies.join(sized(classes.toDF("original", "class"), count), "original", "left")
+    duplicates = inherited.selectExpr("node", "nvl(class, original) AS root").union(classes.where("node != class"))
+    joined, name = with_lookup(documents, lookup_side(duplicates.distinct(), copy_count + count), {"node": key})
     root = F.col(name)["root"]
     class_id = F.coalesce(F.nullif(root["id"], F.lit(NO_ID)), F.col(id_column).cast("long"))
     return joined.withColumns({"class_id": class_id, "is_duplicate": root.isNotNull()}).drop(name)
@@ -123,31 +123,37 @@ def _buckets(similarity: Similarity) -> Column:
     return band_hashes(F.array_append("shingles", F.xxhash64("node")), F.array_append("weights", F.col("private")))
 
 
-def _linked(vectors: DataFrame, threshold: float) -> DataFrame:
-    """``(node, root)`` for each vector that is linked to a lower one."""
+def _classes(vectors: DataFrame, count: int, similarity: Similarity) -> DataFrame:
+    """``(node, class)``: for each of the ``count`` vectors, the lowest that it is linked to, or itself."""
+    threshold = similarity.threshold - _ROUNDING
     members = vectors.selectExpr("node", "private / weight AS own", "explode(buckets) AS bucket")
     # The member with the least weight of its own is the likeliest original of the others.
     pivot = F.min(F.struct("own", "node"))["node"].alias("target")
-    pivots = stored(members.groupBy("bucket").agg(pivot, F.count("*").alias("size")).where("size > 1"))
-    spokes = members.join(pivots, "bucket").where("node != target").selectExpr("node AS source", "target").distinct()
-    verdicts = _verified(spokes, vectors, threshold)
-    roots = stored(connected_components(verdicts.where("similar")))
-
-    classes = stored(vectors.join(roots, "node", "left").selectExpr("node", "nvl(root, node) AS class"))
-    divided = _between_classes(verdicts.where("NOT similar"), classes)
-    contested = classes.join(divided.selectExpr("explode(array(source, target)) AS class"), "class", "left_semi")
-    pairs, count = stored_and_counted(_possible_pairs(vectors.join(contested, "node"), threshold))
-    if not count:
-        return roots
-    bridges = _between_classes(_verified(pairs, vectors, threshold).where("similar"), classes)
-    merged = classes.join(connected_components(bridges).withColumnRenamed("node", "class"), "class", "left")
-    return stored(merged.selectExpr("node", "nvl(root, class) AS root").where("node != root"))
-
-
-def _between_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    pivots = members.groupBy("bucket").agg(pivot, F.count("*").alias("size")).where("size > 1")
+    spokes = members.join(lookup_side(pivots, count * similarity.bands // 2), "bucket").where("node != target")
+    verdicts = _verified(spokes.selectExpr("node AS source", "target").distinct(), vectors, threshold)
+    classes = _merged(vectors.selectExpr("node", "node AS class"), verdicts.where("similar"), count)
+
+    divided = _between_classes(verdicts.where("NOT similar"), classes, count)
+    doubtful = divided.selectExpr("explode(array(source, target)) AS class").distinct()
+    contested = classes.join(lookup_side(doubtful, count), "class", "left_semi")
+    pairs, any_pairs = stored_and_counted(_possible_pairs(vectors.join(sized(contested, count), "node"), threshold))
+    if not any_pairs:
+        return classes
+    bridges = _verified(pairs, vectors, threshold).where("similar")
+    return _merged(classes, _between_classes(bridges, classes, count), count)
+
+
+def _merged(classes: DataFrame, links: DataFrame, count: int) -> DataFrame:
+    """``classes`` after joining up those that ``links`` connect."""
+    roots = lookup_side(lowest_linked(links).toDF("class", "root"), count)
+    return stored(classes.join(roots, "class", "left").selectExpr("node", "nvl(root, class) AS class"))
+
+
+def _between_classes(pairs: DataFrame, classes: DataFrame, count: int) -> DataFrame:
     """The pairs whose ends lie in different classes, as pairs of those classes."""
     for end in ("source", "target"):
-        pairs = pairs.join(classes.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("class", end)
+        pairs = pairs.join(sized(classes.toDF(end, "class"), count), end).drop(end).withColumnRenamed("class", end)
     return pairs.where("source != target")
 
 
@@ -165,12 +171,12 @@ def _possible_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
         return pa.array(enough, pa.list_(pa.float64()))
 
     prefix = F.arrays_zip(F.slice("shingles", 1, F.size("rest")).alias("shingle"), "rest")
-    entries = stored(
+    entries, count = stored_and_counted(
         vectors.withColumn("rest", weight_left("weights", "weight")).select("node", "class", "weight", F.inline(prefix))
     )
     largest = F.max(F.struct("count", "class"))["class"].alias("largest")
     mixed = entries.groupBy("shingle", "class").count().groupBy("shingle").agg(largest, F.count("*").alias("classes"))
-    entries = stored(entries.join(stored(mixed.where("classes > 1")), "shingle"))
+    entries = stored(entries.join(lookup_side(mixed.where("classes > 1"), count // 2), "shingle"))
     one, other = entries.where("class != largest").alias("one"), entries.alias("other")
     once = F.expr("other.class = other.largest OR other.class < one.class")
     enough = F.least("one.rest", "other.rest") * (1 + threshold) >= threshold * F.expr("one.weight + other.weight")

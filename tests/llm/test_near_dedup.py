@@ -8,7 +8,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from railgauge.llm import near_dedup
+from railgauge.llm import frames, near_dedup
+from railgauge.llm.components import lowest_linked
 from railgauge.llm.corpus import read_corpus
 from railgauge.llm.near_dedup import Similarity, consistent_samples, find_near_duplicates
 from railgauge.llm.queries import near_duplicate_classes
@@ -70,7 +71,15 @@ def test_weights_count_documents_across_shards(spark):
         assert row.weight == pytest.approx(expected[texts[row.node]].total()) == row.private + sum(row.weights)
 
 
-def test_families_of_edits_agree_with_brute_force(spark):
+def test_components_follow_chains_cycles_and_hubs(spark):
+    chain = random.Random(9).sample(range(100, 160), 60)
+    edges = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(10, 90)), (1, 2), (2, 3), (3, 1), (2, 1), (7, 7)]
+    expected = [(2, 1), (3, 1), *((node, 10) for node in range(11, 90)), *((node, 100) for node in range(101, 160))]
+    assert sorted(lowest_linked(frame(spark, edges, "source int, target int")).collect()) == expected
+
+
+def test_families_of_edits_agree_with_brute_force_when_nothing_is_marked_for_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "_BROADCAST_RECORDS", -1)
     chance, texts = random.Random(0), []
     for family in range(12):
         members = [f"{prose('header', 60)} {prose(family, 90)}"]
