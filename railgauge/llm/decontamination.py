@@ -10,7 +10,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railgauge.llm.frames import document_key, sized, stored_and_measured, with_lookup
+from railgauge.llm.frames import document_key, fits_broadcast, sized, stored_and_measured, with_lookup
+
+_FILTER_CELL_BITS = 21
 
 
 def _ones(mask: str) -> list[int]:
@@ -60,11 +62,10 @@ def find_contamination(
         distinct_items.withColumn("item", F.monotonically_increasing_id()), words=F.sum(F.size("words"))
     )
     item_words = measured["words"] or 0
+    seed_count = item_words * len(seeds.masks)
 
     item_seeds = _seeds(items.select("item", F.size("words").alias("item_size"), "words"), seeds, "item_at")
-    hits = _seeds(texts.select("document", _words("text").alias("words")), seeds, "at").join(
-        sized(item_seeds, item_words * len(seeds.masks)), "seed"
-    )
+    hits = _hits(_seeds(texts.select("document", _words("text").alias("words")), seeds, "at"), item_seeds, seed_count)
     alignments = _per_document(hits, F.struct("item", "item_size", (F.col("at") - F.col("item_at")).alias("shift")))
 
     # Only the documents with a hit are split into words again, and only the words that face the item travel on.
@@ -97,6 +98,20 @@ def _seeds(rows: DataFrame, seeds: Seeds, position: str) -> DataFrame:
     return places.withColumn("seed", F.explode(F.array(*hashes))).drop("words")
 
 
+def _hits(text_seeds: DataFrame, item_seeds: DataFrame, seed_count: int) -> DataFrame:
+    """Join the seeds of the texts with the ``seed_count`` of the items.
+
+    If those are too many to broadcast, a Bloom filter of fixed size keeps most of the corpus out of the shuffle.
+    """
+    if fits_broadcast(seed_count):
+        return text_seeds.join(F.broadcast(item_seeds), "seed")
+    cell = F.shiftrightunsigned("seed", 64 - _FILTER_CELL_BITS)
+    bits = F.expr("shiftleft(1L, int(seed & 63)) | shiftleft(1L, int(shiftright(seed, 6) & 63))")
+    cells = item_seeds.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
+    possible = [cell == F.col("cell"), F.col("bits").bitwiseAND(bits) == bits]
+    return text_seeds.join(F.broadcast(cells), possible, "left_semi").join(item_seeds, "seed")
+
+
 def _per_document(rows: DataFrame, record: Column) -> DataFrame:
     """``(document, found)``: the distinct records of each document in order, ready to be joined to the texts."""
     grouped = rows.groupBy("document").agg(F.sort_array(F.collect_set(record)).alias("found"))
