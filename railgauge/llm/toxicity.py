@@ -104,15 +104,13 @@ def _feature_values(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     counts = np.zeros((2, _SLOTS), np.int32)
     for slots, label in zip(rows, toxic):
         counts[int(label), slots] += 1
-    seen = np.flatnonzero(counts[0] + counts[1] > 1)
-    clean_count, toxic_count = counts[:, seen]
-    prior = (toxic.sum() + 1) / (len(toxic) + 2)
-    ratio = np.log((toxic_count / prior + 1) / (clean_count / (1 - prior) + 1))
-    error = 1 / np.sqrt((clean_count + toxic_count) * prior * (1 - prior))
-    word = seen < 1 << _SLOT_BITS
-    values = np.zeros(_SLOTS, np.float32)
-    values[seen] = np.maximum(0, np.where(word, ratio - error / 2, (ratio - 2 * error) / 4))
-    return values
+    prior, values = (toxic.sum() + 1) / (len(toxic) + 2), np.zeros((len(GRAMS), 1 << _SLOT_BITS), np.float32)
+    for pattern, own, clean_counts, toxic_counts in zip(GRAMS, values, *counts.reshape(2, *values.shape)):
+        seen = np.flatnonzero((toxic_counts > 0) & (clean_counts + toxic_counts > 1))
+        ratio = np.log((toxic_counts[seen] / prior + 1) / (clean_counts[seen] / (1 - prior) + 1))
+        error = 1 / np.sqrt((clean_counts[seen] + toxic_counts[seen]) * prior * (1 - prior))
+        own[seen] = np.maximum(0, ratio - error / 2 if len(pattern) == 1 else (ratio - 2 * error) / 4)
+    return values.ravel()
 
 
 def _fit(rows: list[np.ndarray], toxic: np.ndarray, settings: Ftrl) -> tuple[np.ndarray, np.ndarray, float]:

@@ -17,6 +17,8 @@ from railgauge.llm.frames import with_fields
 # Working arrays take some tens of bytes per byte of text, and a few hundred per row however short it is.
 _SLICE_BYTES = 1 << 20
 _ROW_BYTES = 64
+# Each task holds several copies of an Arrow batch outside the heap, and Spark's default lets one reach 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * _SLICE_BYTES
 
 
 def expose_package(spark: SparkSession) -> None:
@@ -43,12 +45,14 @@ def with_text_results(rows: DataFrame, text_column: str, compute: Callable[[pa.A
     """Add the columns ``ddl``, which ``compute`` returns in that order for a slice of texts.
 
     Only the text goes to Python, and nothing is shuffled. ``compute`` is shipped once per executor, along with
-    the model that it is a method of.
+    the model that it is a method of. A session that has not chosen a size for its Arrow batches is given one.
     """
-    expose_package(rows.sparkSession)
+    spark = rows.sparkSession
+    expose_package(spark)
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(_BATCH_BYTES)))
     schema = StructType.fromDDL(ddl)
     record = to_arrow_type(schema)
-    shipped = rows.sparkSession.sparkContext.broadcast(compute)
+    shipped = spark.sparkContext.broadcast(compute)
 
     @F.arrow_udf(schema)
     def text_results(texts: pa.Array) -> pa.Array:
