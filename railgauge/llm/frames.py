@@ -74,15 +74,16 @@ def unpacked(rows: DataFrame, name: str) -> DataFrame:
 def with_lookup(rows: DataFrame, results: DataFrame, keys: Mapping[str, Column]) -> tuple[DataFrame, str]:
     """Left-join ``results`` as one struct column, so that no names clash, and return that column's name too.
 
-    ``keys`` gives, for each key column of ``results``, the expression on ``rows`` that must equal it.
+    ``keys`` gives, for each key column of ``results``, the expression on ``rows`` that must equal it. The keys are
+    computed ahead of the join, so a text that is needed only for its hash is not shuffled.
     """
     name = unused_name()
     packed = results.select(
         *(F.col(key).alias(name + key) for key in keys),
         F.struct(*(column for column in results.columns if column not in keys)).alias(name),
     )
-    equal = [value == F.col(name + key) for key, value in keys.items()]
-    return rows.join(packed, equal, "left").drop(*(name + key for key in keys)), name
+    computed = {name + key: value for key, value in keys.items()}
+    return rows.withColumns(computed).join(packed, list(computed), "left").drop(*computed), name
 
 
 def document_key(id_column: str, text_column: str) -> Column:
