@@ -20,6 +20,7 @@ from railgauge.llm.components import lowest_linked
 from railgauge.llm.frames import (
     NO_ID,
     document_key,
+    fits_broadcast,
     lookup_side,
     sized,
     stored,
@@ -69,7 +70,7 @@ def find_near_duplicates(
     copies = digests.join(sized(groups.where("copied"), measured["copied"]), "digest").where("node != original")
     copies, copy_count = stored_and_counted(copies.select("node", "original"))
     vectors = weighted_shingles(
-        texts.join(sized(copies.select("node"), copy_count), "node", "left_anti"),
+        _without(texts, copies.select("node"), copy_count),
         count=measured["texts"],
         shards=(measured["size"] or 0) // shard_bytes + 1,
         shingle_words=similarity.shingle_words,
@@ -109,6 +110,13 @@ def consistent_samples(features: np.ndarray, weights: np.ndarray, samples: int)
     return scrambled(chosen + seeds[:samples])
 
 
+def _without(texts: DataFrame, nodes: DataFrame, count: int) -> DataFrame:
+    """Drop the ``count`` nodes at once if they are few. Many are withdrawn in the shuffle that deals the shards."""
+    if fits_broadcast(count):
+        return texts.join(F.broadcast(nodes), "node", "left_anti")
+    return texts.unionByName(nodes, allowMissingColumns=True)
+
+
 def _buckets(similarity: Similarity) -> Column:
     """One hash per band. A text's private weight is sampled too, as a feature that no other text has."""
 

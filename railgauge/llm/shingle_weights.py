@@ -41,9 +41,11 @@ def weighted_shingles(
     text can match nothing, so only their sum is kept, as ``private``; this changes no weighted Jaccard similarity.
     The others are listed rarest first, in the same order for all texts. A text shorter than a shingle is one
     shingle. Texts that share nothing, or less than the fraction ``least_shared`` of their weight, are left out.
+
+    A row with a null text withdraws its node, which spares the caller a shuffle to remove it.
     """
     expose_package(texts.sparkSession)
-    dealt = texts.withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards))).repartition("shard").distinct()
+    dealt = _dealt(texts, shards)
     message = "receiver long, sender long, hashes binary, counts binary"
 
     def count_shard(shard: pa.Table) -> pa.Table:
@@ -68,6 +70,18 @@ def idf(frequency: np.ndarray, texts: int) -> np.ndarray:
     return 2 - np.log(frequency) / np.log(max(2, texts))
 
 
+def _dealt(texts: DataFrame, shards: int) -> DataFrame:
+    """``(shard, node, text)``, once for each node that is not withdrawn. The grouping needs no second shuffle."""
+    return (
+        texts.withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards)))
+        .repartition("shard")
+        .groupBy("shard", "node")
+        .agg(F.first("text").alias("text"), F.bool_or(F.col("text").isNull()).alias("withdrawn"))
+        .where("NOT withdrawn")
+        .drop("withdrawn")
+    )
+
+
 def _shingles(texts: pa.Array, shards: int, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Each occurrence of a shingle, with its range in the high bits, and the number of its text."""
     words = Words(texts)

@@ -71,6 +71,14 @@ def test_weights_count_documents_across_shards(spark):
         assert row.weight == pytest.approx(expected[texts[row.node]].total()) == row.private + sum(row.weights)
 
 
+def test_a_withdrawn_text_counts_for_nothing(spark):
+    texts = [f"{prose('common', 12)} {prose(seed, 9)}" for seed in range(6)]
+    rows = [*enumerate(texts), (0, texts[0]), (4, None), (5, texts[5]), (5, None), (5, None), (9, None)]
+    found = weighted_shingles(frame(spark, rows, "node long, text string"), 4, shards=2, shingle_words=5).collect()
+    expected = [vector.total() for vector in tf_idf(texts[:4]).values()]
+    assert [row.weight for row in sorted(found)] == pytest.approx(expected)
+
+
 def test_components_follow_chains_cycles_and_hubs(spark):
     chain = random.Random(9).sample(range(100, 160), 60)
     edges = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(10, 90)), (1, 2), (2, 3), (3, 1), (2, 1), (7, 7)]
