@@ -65,20 +65,23 @@ def find_contamination(
     seed_count = item_words * len(seeds.masks)
 
     item_seeds = _seeds(items.select("item", F.size("words").alias("item_size"), "words"), seeds, "item_at")
-    hits = _hits(_seeds(texts.select("document", _words("text").alias("words")), seeds, "at"), item_seeds, seed_count)
-    alignments = _per_document(hits, F.struct("item", "item_size", (F.col("at") - F.col("item_at")).alias("shift")))
+    text_seeds = _seeds(texts.select("document", _words("text").alias("words")), seeds, "at")
+    hits = _sparse_join(text_seeds, item_seeds, "seed", seed_count)
+    alignment = F.struct("item", "item_size", (F.col("at") - F.col("item_at")).alias("shift"))
+    alignments, alignment_count = _per_document(hits, alignment)
 
     # Only the documents with a hit are split into words again, and only the words that face the item travel on.
     first = F.greatest("shift", F.lit(0))
     facing = (
-        texts.join(alignments, "document")
+        _sparse_join(texts, alignments, "document", alignment_count)
         .select("document", "found", _words("text").alias("words"))
         .select("document", F.inline(F.transform("found", lambda one: one.withField("own", _facing("words", one)))))
         .join(sized(items, item_words), "item")
         .withColumn("theirs", F.slice("words", first - F.col("shift") + 1, F.size("own")))
     )
     overlap = F.struct("item_id", (first + F.col("start")).alias("first_word"), "words", "substitutions")
-    joined, name = with_lookup(documents, _per_document(_verified(facing, seeds), overlap), {"document": key})
+    overlaps, overlap_count = _per_document(_verified(facing, seeds), overlap)
+    joined, name = with_lookup(documents, sized(overlaps, overlap_count), {"document": key})
     found = F.col(name)["found"]
     return joined.withColumns({"contaminated": found.isNotNull(), "overlaps": F.coalesce(found, F.array())}).drop(name)
 
@@ -98,25 +101,26 @@ def _seeds(rows: DataFrame, seeds: Seeds, position: str) -> DataFrame:
     return places.withColumn("seed", F.explode(F.array(*hashes))).drop("words")
 
 
-def _hits(text_seeds: DataFrame, item_seeds: DataFrame, seed_count: int) -> DataFrame:
-    """Join the seeds of the texts with the ``seed_count`` of the items.
+def _sparse_join(corpus: DataFrame, partners: DataFrame, key: str, records: int) -> DataFrame:
+    """An inner join in which few rows of ``corpus`` meet any of the ``partners``, which hold so many ``records``.
 
     If those are too many to broadcast, a Bloom filter of fixed size keeps most of the corpus out of the shuffle.
     """
-    if fits_broadcast(seed_count):
-        return text_seeds.join(F.broadcast(item_seeds), "seed")
-    cell = F.shiftrightunsigned("seed", 64 - _FILTER_CELL_BITS)
-    bits = F.expr("shiftleft(1L, int(seed & 63)) | shiftleft(1L, int(shiftright(seed, 6) & 63))")
-    cells = item_seeds.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
+    if fits_broadcast(records):
+        return corpus.join(F.broadcast(partners), key)
+    hashed = f"xxhash64({key})"
+    cell = F.shiftrightunsigned(F.expr(hashed), 64 - _FILTER_CELL_BITS)
+    bits = F.expr(f"shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(shiftright({hashed}, 6) & 63))")
+    cells = partners.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
     possible = [cell == F.col("cell"), F.col("bits").bitwiseAND(bits) == bits]
-    return text_seeds.join(F.broadcast(cells), possible, "left_semi").join(item_seeds, "seed")
+    return corpus.join(F.broadcast(cells), possible, "left_semi").join(partners, key)
 
 
-def _per_document(rows: DataFrame, record: Column) -> DataFrame:
-    """``(document, found)``: the distinct records of each document in order, ready to be joined to the texts."""
+def _per_document(rows: DataFrame, record: Column) -> tuple[DataFrame, int]:
+    """``(document, found)``, the distinct records of each document in order, and the number of records in all."""
     grouped = rows.groupBy("document").agg(F.sort_array(F.collect_set(record)).alias("found"))
     table, measured = stored_and_measured(grouped, records=F.sum(F.size("found")))
-    return sized(table, measured["records"] or 0)
+    return table, measured["records"] or 0
 
 
 def _facing(words: str, alignment: Column) -> Column:
