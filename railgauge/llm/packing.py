@@ -10,15 +10,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from railgauge.llm.arrays import binary_array
 from railgauge.llm.byte_pairs import ID_BYTES, Vocabulary
-from railgauge.llm.frames import stored_and_counted
+from railgauge.llm.frames import stored, stored_and_counted
 from railgauge.llm.workers import expose_package, with_text_results
 
+_TURNS_PER_BLOCK_BITS = 10
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -60,12 +62,30 @@ def conversation_pieces(
     A conversation is its turns in order, each followed by ``end_id``, and is cut only if it exceeds a limit. Turns
     with the same number are ordered by role and ids, and null numbers come first. A repeated row counts once.
     Turns without a ``conv_id`` belong to no conversation and are left out.
+
+    Turns are cut first and then joined piece by piece, so no row holds a whole conversation however long it is.
     """
     texts = turns.select("conv_id", "turn", "role", "text").where(F.col("conv_id").isNotNull()).distinct()
     encoded = with_text_results(texts, "text", partial(_ended_ids, vocabulary, end_id), "ids binary")
-    turn = F.struct("turn", "role", "ids", _mask(F.col("role") == loss_role).alias("loss_mask"))
-    ordered = encoded.groupBy(F.col("conv_id").alias("example_id")).agg(F.sort_array(F.collect_list(turn)).alias("all"))
-    return _cut(ordered.withColumns({name: _joined(f"all.{name}") for name in ("ids", "loss_mask")}), limits)
+    masked = stored(encoded.drop("text").withColumn("loss_mask", _mask(F.col("role") == loss_role)))
+
+    begin, end, start, step = map(F.col, ("begin", "end", "start", "step"))
+    skipped = F.greatest(start, begin) - begin
+    taken = F.least(start + step, end) - begin - skipped
+    share = F.struct(
+        begin,
+        F.col("ids").substr(skipped * ID_BYTES + 1, taken * ID_BYTES).alias("ids"),
+        F.col("loss_mask").substr(skipped + 1, taken).alias("loss_mask"),
+    )
+    return (
+        _lined_up(masked, limits)
+        .withColumn("start", F.explode(F.sequence(begin - begin % step, end - 1, step)))
+        .groupBy(F.col("conv_id").alias("example_id"), "example_tokens", "start")
+        .agg(F.sum(taken).alias("length"), F.sort_array(F.collect_list(share)).alias("shares"))
+        .withColumns({name: _joined(f"shares.{name}") for name in ("ids", "loss_mask")})
+        .withColumn("loss_tokens", _loss_tokens(F.col("loss_mask")))
+        .select("example_id", "example_tokens", "start", "length", "loss_tokens", "ids", "loss_mask")
+    )
 
 
 def pack(pieces: DataFrame, limits: Limits = Limits(), pool_size: int = 4096) -> DataFrame:
@@ -159,13 +179,39 @@ def _joined(binaries: str) -> Column:
     return F.array_join(F.col(binaries).cast("array<string>"), "").cast("binary")
 
 
+def _piece_length(loss_tokens: Column, limits: Limits) -> Column:
+    """How long the pieces of an example with so many loss-bearing tokens may be."""
+    tighter = F.when(loss_tokens > limits.loss_tokens, min(limits.tokens, limits.loss_tokens))
+    return tighter.otherwise(limits.tokens).cast("long")
+
+
+def _lined_up(turns: DataFrame, limits: Limits) -> DataFrame:
+    """Add each turn's ``begin`` and ``end`` among its conversation's ``example_tokens``, and the piece length ``step``.
+
+    Turns are sorted in blocks of turn numbers, and only one total per block meets the conversation's other blocks.
+    """
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(-(2**63)))
+    turns, block = turns.withColumn("block", F.shiftright(number, _TURNS_PER_BLOCK_BITS)), ["conv_id", "block"]
+    tokens, loss = F.octet_length("loss_mask"), _loss_tokens(F.col("loss_mask"))
+    whole = Window.partitionBy("conv_id")
+    totals = turns.groupBy(block).agg(F.sum(tokens).alias("tokens"), F.sum(loss).alias("loss"))
+    blocks = totals.select(
+        *block,
+        F.sum("tokens").over(whole).alias("example_tokens"),
+        _piece_length(F.sum("loss").over(whole), limits).alias("step"),
+        (F.sum("tokens").over(whole.orderBy("block")) - F.col("tokens")).alias("before"),
+    )
+    so_far = Window.partitionBy(block).orderBy("turn", "role", "ids").rowsBetween(Window.unboundedPreceding, 0)
+    ended = turns.join(blocks, block).withColumn("end", F.col("before") + F.sum(tokens).over(so_far))
+    return ended.withColumn("begin", F.col("end") - tokens)
+
+
 def _cut(examples: DataFrame, limits: Limits) -> DataFrame:
     mask, start, step = F.col("loss_mask"), F.col("start"), F.col("step")
     tokens = F.octet_length(mask).cast("long")
-    longest = F.when(_loss_tokens(mask) > limits.loss_tokens, min(limits.tokens, limits.loss_tokens))
     piece_mask = mask.substr(start + 1, step)
     return (
-        examples.withColumn("step", longest.otherwise(limits.tokens).cast("long"))
+        examples.withColumn("step", _piece_length(_loss_tokens(mask), limits))
         .withColumn("start", F.explode(F.sequence(F.lit(0), tokens - 1, step)))
         .select(
             "example_id",

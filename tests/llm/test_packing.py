@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from railgauge.llm.corpus import read_corpus
+from railgauge.llm.corpus import SCHEMAS, read_corpus
 from railgauge.llm.packing import Limits, conversation_pieces, document_pieces, pack, place, sequences
 from railgauge.llm.queries import packed_documents
 from tests.llm.support import ODD_TEXTS, documents, frame, prose, with_clashing_columns
@@ -85,6 +85,24 @@ def test_only_the_assistants_turns_bear_loss(spark, vocabulary, library_ids):
     assert examples.keys() == {1, 2, 3}
 
 
+@pytest.mark.parametrize("limits, step", [(Limits(64, 4, 10**6), 64), (Limits(64, 4, 24), 24)])
+def test_a_conversation_of_thousands_of_turns_is_cut_in_order(spark, vocabulary, library_ids, limits, step):
+    # Chat turns made up for the test, in the order in which they must come out.
+    turns = [(1, None, "system", "hello"), (1, -5, "assistant", "one"), (1, -5, "user", "two")]
+    turns += [(1, 3 * n, ("user", "assistant")[n % 2], prose(n, 100 if n % 500 == 0 else n % 4)) for n in range(2500)]
+    ids, mask = [], []
+    for _, _, role, text in turns:
+        ids += [*library_ids(text), 1]
+        mask += [role == "assistant"] * (len(ids) - len(mask))
+    given = with_clashing_columns(frame(spark, turns[::-1], SCHEMAS["conversations"]))
+    expected = []
+    for start in range(0, len(ids), step):
+        own, bearing = np.array(ids[start : start + step], "<u4"), bytes(mask[start : start + step])
+        expected.append((1, len(ids), start, len(own), sum(bearing), own.tobytes(), bearing))
+    assert sorted(conversation_pieces(given, vocabulary, 1, limits).collect()) == expected
+    assert conversation_pieces(frame(spark, [], SCHEMAS["conversations"]), vocabulary, 1, limits).isEmpty()
+
+
 def test_the_sample_conversations_pack_under_all_limits(spark, sample_dir, vocabulary):
     limits, turns = Limits(2048, 8, 1024), read_corpus(spark, sample_dir, "conversations")
     pieces = pack(conversation_pieces(turns, vocabulary, 1, limits), limits).collect()
