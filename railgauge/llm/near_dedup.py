@@ -65,14 +65,25 @@ def find_near_duplicates(
     key = document_key(id_column, text_column)
     texts = documents.select(key.alias("node"), plain_text(text_column).alias("text"))
     digests = stored(texts.selectExpr("node", "unhex(md5(text)) AS digest", "octet_length(text) AS bytes"))
-    groups = digests.groupBy("digest", "bytes").agg(F.min("node").alias("original"), (F.count("*") > 1).alias("copied"))
-    groups, measured = stored_and_measured(groups, texts=F.count("*"), size=F.sum("bytes"), copied=F.count_if("copied"))
-    copies = digests.join(sized(groups.where("copied"), measured["copied"]), "digest").where("node != original")
+    copied = F.col("rows") > 1
+    groups, measured = stored_and_measured(
+        digests.groupBy("digest", "bytes").agg(F.min("node").alias("original"), F.count("*").alias("rows")),
+        texts=F.count("*"),
+        copied=F.count_if(copied),
+        distinct_bytes=F.sum("bytes"),
+        all_bytes=F.sum(F.expr("bytes * rows")),
+    )
+    copies = digests.join(sized(groups.where(copied), measured["copied"]), "digest").where("node != original")
     copies, copy_count = stored_and_counted(copies.select("node", "original"))
+    # Few copies are dropped at once. Many are withdrawn in the shuffle that deals the shards, which saves a second.
+    if fits_broadcast(copy_count):
+        texts, size = texts.join(F.broadcast(copies.select("node")), "node", "left_anti"), measured["distinct_bytes"]
+    else:
+        texts, size = texts.unionByName(copies.select("node"), allowMissingColumns=True), measured["all_bytes"]
     vectors = weighted_shingles(
-        _without(texts, copies.select("node"), copy_count),
+        texts,
         count=measured["texts"],
-        shards=(measured["size"] or 0) // shard_bytes + 1,
+        shards=(size or 0) // shard_bytes + 1,
         shingle_words=similarity.shingle_words,
         least_shared=similarity.threshold - _ROUNDING,
     )
@@ -110,13 +121,6 @@ def consistent_samples(features: np.ndarray, weights: np.ndarray, samples: int)
     return scrambled(chosen + seeds[:samples])
 
 
-def _without(texts: DataFrame, nodes: DataFrame, count: int) -> DataFrame:
-    """Drop the ``count`` nodes at once if they are few. Many are withdrawn in the shuffle that deals the shards."""
-    if fits_broadcast(count):
-        return texts.join(F.broadcast(nodes), "node", "left_anti")
-    return texts.unionByName(nodes, allowMissingColumns=True)
-
-
 def _buckets(similarity: Similarity) -> Column:
     """One hash per band. A text's private weight is sampled too, as a feature that no other text has."""
 
