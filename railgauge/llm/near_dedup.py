@@ -87,7 +87,7 @@ def find_near_duplicates(
         shingle_words=similarity.shingle_words,
         least_shared=similarity.threshold - _ROUNDING,
     )
-    vectors, count = stored_and_counted(vectors.withColumn("buckets", _buckets(similarity)))
+    vectors, count = stored_and_counted(vectors)
     classes = _classes(vectors, count, similarity)
 
     inherited = copies.join(sized(classes.toDF("original", "class"), count), "original", "left")
@@ -138,7 +138,9 @@ def _buckets(similarity: Similarity) -> Column:
 def _classes(vectors: DataFrame, count: int, similarity: Similarity) -> DataFrame:
     """``(node, class)``: for each of the ``count`` vectors, the lowest that it is linked to, or itself."""
     threshold = similarity.threshold - _ROUNDING
-    members = vectors.selectExpr("node", "private / weight AS own", "explode(buckets) AS bucket")
+    # Sampling in the tasks that build the vectors would keep a second Python worker alive for each core.
+    sampled = stored(vectors.select("node", F.expr("private / weight AS own"), _buckets(similarity).alias("buckets")))
+    members = sampled.selectExpr("node", "own", "explode(buckets) AS bucket")
     # The member with the least weight of its own is the likeliest original of the others.
     pivot = F.min(F.struct("own", "node"))["node"].alias("target")
     pivots = members.groupBy("bucket").agg(pivot, F.count("*").alias("size")).where("size > 1")
