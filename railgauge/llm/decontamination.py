@@ -10,7 +10,14 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railgauge.llm.frames import document_key, fits_broadcast, sized, stored_and_measured, with_lookup
+from railgauge.llm.frames import (
+    document_key,
+    fits_broadcast,
+    sized,
+    stored_and_counted,
+    stored_and_measured,
+    with_lookup,
+)
 
 _FILTER_CELL_BITS = 21
 
@@ -21,11 +28,15 @@ def _ones(mask: str) -> list[int]:
 
 @dataclass(frozen=True)
 class Seeds:
-    """Masks that find every ``window`` words with at most ``substitutions`` changed. Others are refused."""
+    """Masks that find every ``window`` words with at most ``substitutions`` changed. Others are refused.
+
+    A seed is crowded if it occurs in more than ``crowd`` places of the benchmark, as in a prompt that items share.
+    """
 
     masks: tuple[str, ...] = ("1111011", "111010011")
     window: int = 13
     substitutions: int = 2
+    crowd: int = 64
 
     def __post_init__(self):
         placed = [
@@ -50,7 +61,8 @@ def find_contamination(
     Words are runs of letters and digits, compared without regard to case. A document overlaps an item if at least
     ``seeds.window`` consecutive words line up with at most ``seeds.substitutions`` differences. A shorter item must
     occur whole and unchanged, and one shorter than every mask is no evidence. Each alignment reports its longest
-    stretch, the first on a tie, as (item_id, first_word, words, substitutions).
+    stretch, the first on a tie, as (item_id, first_word, words, substitutions). A window of words that only crowded
+    seeds find is reported under the lowest id that has them, not once per item; ``contaminated`` is exact either way.
 
     Null and empty texts overlap nothing, and nothing overlaps an empty benchmark. Items with the same words are
     reported under their lowest id. Repeated rows get the same result, ids may be null, and an empty table stays empty.
@@ -62,20 +74,9 @@ def find_contamination(
         distinct_items.withColumn("item", F.monotonically_increasing_id()), words=F.sum(F.size("words"))
     )
     item_words = measured["words"] or 0
-    seed_count = item_words * len(seeds.masks)
-
-    item_seeds = _seeds(items.select("item", F.size("words").alias("item_size"), "words"), seeds, "item_at")
-    text_seeds = _seeds(texts.select("document", _words("text").alias("words")), seeds, "at")
-    hits = _sparse_join(text_seeds, item_seeds, "seed", seed_count)
-    alignment = F.struct("item", "item_size", (F.col("at") - F.col("item_at")).alias("shift"))
-    alignments, alignment_count = _per_document(hits, alignment)
-
-    # Only the documents with a hit are split into words again, and only the words that face the item travel on.
     first = F.greatest("shift", F.lit(0))
     facing = (
-        _sparse_join(texts, alignments, "document", alignment_count)
-        .select("document", "found", _words("text").alias("words"))
-        .select("document", F.inline(F.transform("found", lambda one: one.withField("own", _facing("words", one)))))
+        _facing_words(texts, *_alignments(texts, items, item_words, seeds))
         .join(sized(items, item_words), "item")
         .withColumn("theirs", F.slice("words", first - F.col("shift") + 1, F.size("own")))
     )
@@ -86,6 +87,44 @@ def find_contamination(
     return joined.withColumns({"contaminated": found.isNotNull(), "overlaps": F.coalesce(found, F.array())}).drop(name)
 
 
+def _alignments(texts: DataFrame, items: DataFrame, item_words: int, seeds: Seeds) -> tuple[DataFrame, int]:
+    """Per document, each (item, item_size, shift) that the seeds suggest, and the number of those in all.
+
+    A crowded seed would pair every document that has it with every item that has it. Its hits therefore name no
+    item, only the windows around them, which are looked up whole.
+    """
+    text_seeds = _seeds(texts.select("document", _words("text").alias("words")), seeds, "at")
+    item_seeds = _seeds(items.select("item", F.size("words").alias("item_size"), "words"), seeds, "item_at").dropna()
+    crowded, crowds = stored_and_counted(item_seeds.groupBy("seed").count().where(F.col("count") > seeds.crowd))
+    seed_count = item_words * len(seeds.masks) + crowds * seeds.window
+    alignment = F.struct("item", "item_size", (F.col("at") - F.col("item_at")).alias("shift"))
+    if not crowds:
+        return _per_document(_sparse_join(text_seeds, item_seeds, "seed", seed_count), alignment)
+
+    counted = item_seeds.join(sized(crowded, crowds), "seed", "left")
+    short, is_crowded = F.col("item_size") < seeds.window, F.col("count").isNotNull()
+    # An item shorter than a window must occur whole, so its least crowded seed is enough.
+    rarest = F.min(F.struct("count", "item_at", "item_size", "seed")).alias("rarest")
+    direct = counted.where(short).groupBy("item").agg(rarest).select("item", "rarest.*")
+    direct = direct.unionByName(counted.where(~short & ~is_crowded))
+    into_window = F.explode(F.sequence(F.lit(0), F.lit(seeds.window - min(map(len, seeds.masks)))))
+    nameless = crowded.select("seed", F.lit(seeds.window).alias("item_size"), into_window.alias("item_at"))
+    partners = direct.unionByName(nameless, allowMissingColumns=True)
+    hits, hit_count = _per_document(_sparse_join(text_seeds, partners, "seed", seed_count), alignment)
+
+    starts = counted.where(~short & is_crowded).withColumn("back", into_window)
+    starts = starts.selectExpr("item", "item_at - back AS item_at").where("item_at >= 0").distinct()
+    item_windows = starts.join(items, "item").withColumn("own", F.slice("words", F.col("item_at") + 1, seeds.window))
+    lowest = F.min(F.struct("item_id", "item_at", F.size("words").alias("item_size"), "item")).alias("lowest")
+    known, known_count = stored_and_counted(_window_seeds(item_windows, seeds).groupBy("seed").agg(lowest))
+
+    around = hits.withColumn("found", F.filter("found", lambda one: one["item"].isNull())).where("size(found) > 0")
+    text_windows = _facing_words(texts, around, hit_count).selectExpr("document", "shift AS at", "own")
+    matches = _sparse_join(_window_seeds(text_windows, seeds), known.select("seed", "lowest.*"), "seed", known_count)
+    named = hits.select("document", F.explode("found").alias("one")).where("one.item IS NOT NULL")
+    return _per_document(named.union(matches.select("document", alignment)), F.col("one"))
+
+
 def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
@@ -101,6 +140,15 @@ def _seeds(rows: DataFrame, seeds: Seeds, position: str) -> DataFrame:
     return places.withColumn("seed", F.explode(F.array(*hashes))).drop("words")
 
 
+def _window_seeds(windows: DataFrame, seeds: Seeds) -> DataFrame:
+    """One row for each choice of words to ignore in a full window ``own``. A hit of such a seed is an overlap."""
+    choices = combinations(range(seeds.window), seeds.substitutions)
+    ignored = F.explode(F.lit([sum(1 << at for at in changed) for changed in choices]))
+    chosen = [F.when(F.bit_get("ignored", F.lit(at)) == 0, F.get("own", at)) for at in range(seeds.window)]
+    masked = windows.where(F.size("own") == seeds.window).withColumn("ignored", ignored)
+    return masked.withColumn("seed", F.xxhash64("ignored", *chosen)).drop("own", "ignored")
+
+
 def _sparse_join(corpus: DataFrame, partners: DataFrame, key: str, records: int) -> DataFrame:
     """An inner join in which few rows of ``corpus`` meet any of the ``partners``, which hold so many ``records``.
 
@@ -123,9 +171,15 @@ def _per_document(rows: DataFrame, record: Column) -> tuple[DataFrame, int]:
     return table, measured["records"] or 0
 
 
-def _facing(words: str, alignment: Column) -> Column:
-    shift = alignment["shift"]
-    return F.slice(words, F.greatest(shift, F.lit(0)) + 1, alignment["item_size"] + F.least(shift, F.lit(0)))
+def _facing_words(texts: DataFrame, alignments: DataFrame, records: int) -> DataFrame:
+    """One row per alignment, with the document's ``own`` words that face the item. No other text is split again."""
+
+    def with_words(alignment: Column) -> Column:
+        first, overhang = F.greatest(alignment["shift"], F.lit(0)), F.least(alignment["shift"], F.lit(0))
+        return alignment.withField("own", F.slice("words", first + 1, alignment["item_size"] + overhang))
+
+    aligned = _sparse_join(texts, alignments, "document", records).withColumn("words", _words("text"))
+    return aligned.select("document", F.inline(F.transform("found", with_words)))
 
 
 def _verified(facing: DataFrame, seeds: Seeds) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from railgauge.llm import frames
+from railgauge.llm import decontamination, frames
 from railgauge.llm.corpus import read_corpus
 from railgauge.llm.decontamination import Seeds, find_contamination
 from railgauge.llm.queries import benchmark_overlaps
@@ -46,8 +46,8 @@ def test_masks_that_can_miss_a_window_are_refused():
         Seeds(masks=("111111",))
 
 
-@pytest.mark.parametrize("broadcast_records", [0, 10**6])
-def test_edited_excerpts_agree_with_brute_force(spark, native_only, monkeypatch, broadcast_records):
+@pytest.mark.parametrize(("broadcast_records", "seeds"), [(0, Seeds()), (10**6, Seeds()), (0, Seeds(crowd=0))])
+def test_edited_excerpts_agree_with_brute_force(spark, native_only, monkeypatch, broadcast_records, seeds):
     monkeypatch.setattr(frames, "_BROADCAST_RECORDS", broadcast_records)
     chance, items, texts = random.Random(0), [prose(seed, 13 + 3 * seed) for seed in range(6)], []
     for seed in range(150):
@@ -55,12 +55,30 @@ def test_edited_excerpts_agree_with_brute_force(spark, native_only, monkeypatch,
         words = edited(item, *chance.sample(range(len(item.split())), chance.randint(0, 5))).split()
         around = [prose(f"{side}{seed}", chance.choice([0, 7])) for side in "ab"]
         texts.append(" ".join([around[0], *words[chance.randint(0, 3) : len(words) - chance.randint(0, 3)], around[1]]))
-    found = by_id(find_contamination(documents(spark, texts), frame(spark, enumerate(items), ITEMS)))
+    found = by_id(find_contamination(documents(spark, texts), frame(spark, enumerate(items), ITEMS), seeds))
     assert [row.overlaps for row in found] == [by_brute_force(text, items) for text in texts]
     assert 40 < sum(row.contaminated for row in found) < 140
 
 
-def test_odd_rows_and_short_items(spark, native_only):
+def test_a_prompt_that_all_items_share_does_not_pair_each_document_with_each_item(spark, native_only, monkeypatch):
+    compared, verify = [], decontamination._verified
+    monkeypatch.setattr(
+        decontamination, "_verified", lambda facing, seeds: compared.append(facing.count()) or verify(facing, seeds)
+    )
+    opening, closing = prose("opening", 9), prose("closing", 15)
+    items = [f"{opening} {' '.join(f'q{number}w{at}' for at in range(10))} {closing}" for number in range(200)]
+    texts = [f"{opening} {prose(seed, 20)}" for seed in range(200)]
+    # The second has only two words of its item's own, too far apart for any seed that is not crowded.
+    texts += [edited(closing, 7), " ".join(edited(items[5], 9, 11).split()[:13]), items[7]]
+    found = by_id(find_contamination(documents(spark, texts), frame(spark, enumerate(items), ITEMS)))
+    assert [row.doc_id for row in found if row.contaminated] == [200, 201, 202]
+    assert (found[200].overlaps, found[201].overlaps) == ([(0, 0, 15, 1)], [(5, 0, 13, 2)])
+    assert (7, 0, 34, 0) in found[202].overlaps
+    assert sum(compared) < 10
+
+
+@pytest.mark.parametrize("seeds", [Seeds(), Seeds(crowd=0)])
+def test_odd_rows_and_short_items(spark, native_only, seeds):
     item, short = prose(1, 20), prose(2, 9)
     items = [(5, item), (5, item), (3, item.upper()), (None, prose(3, 15)), (6, None), (7, ""), (8, "word"), (9, short)]
     rows = [
@@ -68,7 +86,7 @@ def test_odd_rows_and_short_items(spark, native_only):
     ]
     rows += [(22, f"so {short}"), (23, edited(short, 8)), (None, prose(3, 15))]
     given = with_clashing_columns(frame(spark, [*enumerate(ODD_TEXTS), *rows], "doc_id long, text string"))
-    found = by_id(find_contamination(given, with_clashing_columns(frame(spark, items, ITEMS))))
+    found = by_id(find_contamination(given, with_clashing_columns(frame(spark, items, ITEMS)), seeds))
     assert [(row.doc_id, row.overlaps) for row in found if row.contaminated] == [
         (20, [(3, 250_001, 20, 0)]),
         (21, [(3, 0, 20, 0)]),
