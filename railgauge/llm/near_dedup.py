@@ -176,6 +176,9 @@ def _possible_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
 
     Two texts share at most the weight that is left from their rarest common shingle on. Only shingles with enough
     left need to be joined, which leaves boilerplate out. The largest class at a shingle is never paired with itself.
+
+    The lighter text of a pair has enough left to match one of its own weight: it is ``ample``. Pages that are mostly
+    one template, but not enough to resemble each other, are not, and the join key keeps them from meeting.
     """
 
     @F.arrow_udf("array<double>")
@@ -190,11 +193,13 @@ def _possible_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
     )
     largest = F.max(F.struct("count", "class"))["class"].alias("largest")
     mixed = entries.groupBy("shingle", "class").count().groupBy("shingle").agg(largest, F.count("*").alias("classes"))
-    entries = stored(entries.join(lookup_side(mixed.where("classes > 1"), count // 2), "shingle"))
-    one, other = entries.where("class != largest").alias("one"), entries.alias("other")
+    entries = entries.join(lookup_side(mixed.where("classes > 1"), count // 2), "shingle")
+    entries = stored(entries.withColumn("ample", F.col("rest") * (1 + threshold) >= 2 * threshold * F.col("weight")))
+    sought = F.explode(F.expr("IF(ample, array(true, false), array(true))"))
+    one, other = entries.where("class != largest").withColumn("sought", sought).alias("one"), entries.alias("other")
     once = F.expr("other.class = other.largest OR other.class < one.class")
     enough = F.least("one.rest", "other.rest") * (1 + threshold) >= threshold * F.expr("one.weight + other.weight")
-    pairs = one.join(other, F.expr("one.shingle = other.shingle") & once & enough)
+    pairs = one.join(other, F.expr("one.shingle = other.shingle AND one.sought = other.ample") & once & enough)
     return pairs.selectExpr("one.node AS source", "other.node AS target").distinct()
 
 

@@ -110,6 +110,20 @@ def test_a_pair_is_found_although_neither_resembles_the_pivot(spark):
     assert [row.class_id for row in found] == by_brute_force(texts) == [0, 1, 1]
 
 
+def test_pages_of_one_template_meet_only_the_texts_that_they_could_resemble(spark):
+    def vector(node: int, own: float) -> tuple:
+        return node, node, 100 + own, list(range(100)), [1.0] * 100
+
+    # Two pages share 100 of 140, and a page and a bare template 100 of 120.
+    pages, bare = range(1, 200), (0, 200)
+    rows = [*(vector(node, 20.0) for node in pages), *(vector(node, 0.0) for node in bare)]
+    vectors = frame(spark, rows, "node long, class long, weight double, shingles array<long>, weights array<double>")
+    pairs = near_dedup._possible_pairs(vectors, 0.8)
+    expected = {frozenset((one, other)) for one in bare for other in (*pages, *bare) if one != other}
+    assert set(map(frozenset, pairs.collect())) == expected
+    assert re.search(r"Join \[shingle#\w+, sought#", pairs._jdf.queryExecution().sparkPlan().toString())
+
+
 def test_a_large_group_takes_a_few_comparisons_per_member(spark, monkeypatch):
     compared, verify = [], near_dedup._verified
     monkeypatch.setattr(
