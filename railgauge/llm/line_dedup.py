@@ -11,15 +11,14 @@ _RANKS_PER_BLOCK_BITS = 16
 
 
 def remove_repeated_runs(
-    documents: DataFrame, min_chars: int = 100, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame, min_chars: int = 1, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Delete every run of lines with at least ``min_chars`` characters that also starts earlier in the corpus.
 
     Earlier means in a document with a lower id, or higher up in the same one, so the first occurrence of every line
     stays. Lines are compared by a 96-bit hash, without the spaces, tabs and carriage returns around them, and count
     one more character for their line break. Blank lines neither match nor interrupt a run, and go only from
-    between deleted lines. The default catches any repeat of 50 words and spares a stray "Read more"; with 1, every
-    repeated line goes.
+    between deleted lines. By default every later copy of a line goes, as the commonest boilerplate is short.
 
     The text is replaced, and ``removed_runs`` lists the deleted stretches as (first_line, last_line), from 0. A null
     or empty text stays as it is, and a text that is all copy becomes empty. Rows equal in id and text are one

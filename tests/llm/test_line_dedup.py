@@ -78,6 +78,12 @@ def test_odd_rows_and_a_hot_run(spark):
     assert [row.text for row in copies] == [""] * 501 and kept_clashing_columns(later)
 
 
+def test_short_lines_that_many_documents_share_survive_exactly_once(spark):
+    texts = [f"top {number}\n{'x' * 50}\nmiddle {number}\ny\nend {number}" for number in range(60)]
+    found = [row.text for row in by_id(remove_repeated_runs(documents(spark, texts)))]
+    assert found == [texts[0], *(f"top {number}\nmiddle {number}\nend {number}" for number in range(1, 60))]
+
+
 @pytest.mark.parametrize("texts", [[], ["nothing", "repeats"]])
 def test_nothing_to_delete(spark, texts):
     assert [row.text for row in by_id(remove_repeated_runs(documents(spark, texts)))] == texts
@@ -86,5 +92,5 @@ def test_nothing_to_delete(spark, texts):
 def test_the_sample_corpus_agrees_with_brute_force(spark, sample_dir):
     texts = [row.text for row in by_id(read_corpus(spark, sample_dir, "documents"))]
     found = by_id(deduplicated_lines(spark, sample_dir))
-    assert [row.text for row in found] == by_brute_force(texts, 100)
+    assert [row.text for row in found] == by_brute_force(texts, 1)
     assert sum(row.removed_lines for row in found) > 500

@@ -54,6 +54,12 @@ def test_each_stage_removes_what_was_planted_for_it(spark, folder):
     assert docs.where("doc_id = 1").select("text", "n_chars").first() == (prose("b", 100), len(prose("b", 100)))
 
 
+def test_a_short_shared_line_stays_only_in_the_first_document(spark, folder):
+    docs = document_table(spark, [(number, f"own {number}\n{'x' * 50}") for number in range(30)])
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, folder).collect()
+    assert len(kept) == 30 and [row.doc_id for row in kept if "x" in row.text] == [0]
+
+
 def test_the_run_packs_exactly_the_surviving_text(spark, folder, library_ids):
     pieces = corpus_pipeline.run(spark, folder).collect()
     clean = {doc_id for doc_id, text in TRAINING if "zorp" not in text}
