@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.llm.corpus import read_corpus
-from railgauge.llm.decontamination import find_contamination
+from railgauge.llm.decontamination import flag_contamination
 from railgauge.llm.frames import stored
 from railgauge.llm.line_dedup import remove_repeated_runs
 from railgauge.llm.near_dedup import find_near_duplicates
@@ -44,7 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote an item of the folder's benchmark. Null and empty texts stay."""
-    found = find_contamination(docs.select(COLUMNS), read_corpus(spark, sf_dir, "benchmark"))
+    found = flag_contamination(docs.select(COLUMNS), read_corpus(spark, sf_dir, "benchmark"))
     return found.where(~F.col("contaminated")).select(COLUMNS)
 
 

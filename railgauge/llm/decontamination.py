@@ -14,6 +14,7 @@ from railgauge.llm.frames import (
     document_key,
     fits_broadcast,
     sized,
+    stored,
     stored_and_counted,
     stored_and_measured,
     with_lookup,
@@ -31,6 +32,7 @@ class Seeds:
     """Masks that find every ``window`` words with at most ``substitutions`` changed. Others are refused.
 
     A seed is crowded if it occurs in more than ``crowd`` places of the benchmark, as in a prompt that items share.
+    That decides how its overlaps are looked up, never which are found.
     """
 
     masks: tuple[str, ...] = ("1111011", "111010011")
@@ -61,12 +63,33 @@ def find_contamination(
     Words are runs of letters and digits, compared without regard to case. A document overlaps an item if at least
     ``seeds.window`` consecutive words line up with at most ``seeds.substitutions`` differences. A shorter item must
     occur whole and unchanged, and one shorter than every mask is no evidence. Each alignment reports its longest
-    stretch, the first on a tie, as (item_id, first_word, words, substitutions). A window of words that only crowded
-    seeds find is reported under the lowest id that has them, not once per item; ``contaminated`` is exact either way.
+    stretch, the first on a tie, as (item_id, first_word, words, substitutions). A passage that many items share is
+    reported under each of them.
 
     Null and empty texts overlap nothing, and nothing overlaps an empty benchmark. Items with the same words are
     reported under their lowest id. Repeated rows get the same result, ids may be null, and an empty table stays empty.
     """
+    joined, name = _with_overlaps(documents, benchmark, seeds, id_column, text_column, every_item=True)
+    found = F.col(name)["found"]
+    return joined.withColumns({"contaminated": found.isNotNull(), "overlaps": F.coalesce(found, F.array())}).drop(name)
+
+
+def flag_contamination(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    seeds: Seeds = Seeds(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Add just the ``contaminated`` of ``find_contamination``, for which one item of a shared passage is proof."""
+    joined, name = _with_overlaps(documents, benchmark, seeds, id_column, text_column, every_item=False)
+    return joined.withColumn("contaminated", F.col(name)["found"].isNotNull()).drop(name)
+
+
+def _with_overlaps(
+    documents: DataFrame, benchmark: DataFrame, seeds: Seeds, id_column: str, text_column: str, every_item: bool
+) -> tuple[DataFrame, str]:
+    """``documents`` with a struct column that holds the overlaps ``found``, and that column's name."""
     key = document_key(id_column, text_column)
     texts = documents.select(key.alias("document"), F.col(text_column).alias("text"))
     distinct_items = benchmark.groupBy(_words("text").alias("words")).agg(F.min("item_id").alias("item_id"))
@@ -76,22 +99,23 @@ def find_contamination(
     item_words = measured["words"] or 0
     first = F.greatest("shift", F.lit(0))
     facing = (
-        _facing_words(texts, *_alignments(texts, items, item_words, seeds))
+        _facing_words(texts, *_alignments(texts, items, item_words, seeds, every_item))
         .join(sized(items, item_words), "item")
         .withColumn("theirs", F.slice("words", first - F.col("shift") + 1, F.size("own")))
     )
     overlap = F.struct("item_id", (first + F.col("start")).alias("first_word"), "words", "substitutions")
     overlaps, overlap_count = _per_document(_verified(facing, seeds), overlap)
-    joined, name = with_lookup(documents, sized(overlaps, overlap_count), {"document": key})
-    found = F.col(name)["found"]
-    return joined.withColumns({"contaminated": found.isNotNull(), "overlaps": F.coalesce(found, F.array())}).drop(name)
+    return with_lookup(documents, sized(overlaps, overlap_count), {"document": key})
 
 
-def _alignments(texts: DataFrame, items: DataFrame, item_words: int, seeds: Seeds) -> tuple[DataFrame, int]:
+def _alignments(
+    texts: DataFrame, items: DataFrame, item_words: int, seeds: Seeds, every_item: bool
+) -> tuple[DataFrame, int]:
     """Per document, each (item, item_size, shift) that the seeds suggest, and the number of those in all.
 
     A crowded seed would pair every document that has it with every item that has it. Its hits therefore name no
-    item, only the windows around them, which are looked up whole.
+    item, only the windows around them, which are looked up whole. A window that is found is an overlap, and leads to
+    ``every_item`` that has it, or else to one.
     """
     text_seeds = _seeds(texts.select("document", _words("text").alias("words")), seeds, "at")
     item_seeds = _seeds(items.select("item", F.size("words").alias("item_size"), "words"), seeds, "item_at").dropna()
@@ -115,12 +139,21 @@ def _alignments(texts: DataFrame, items: DataFrame, item_words: int, seeds: Seed
     starts = counted.where(~short & is_crowded).withColumn("back", into_window)
     starts = starts.selectExpr("item", "item_at - back AS item_at").where("item_at >= 0").distinct()
     item_windows = starts.join(items, "item").withColumn("own", F.slice("words", F.col("item_at") + 1, seeds.window))
-    lowest = F.min(F.struct("item_id", "item_at", F.size("words").alias("item_size"), "item")).alias("lowest")
-    known, known_count = stored_and_counted(_window_seeds(item_windows, seeds).groupBy("seed").agg(lowest))
+    members = item_windows.select(
+        F.xxhash64("own").alias("window"), "own", "item", F.size("words").alias("item_size"), "item_at"
+    )
+    known = _window_seeds(members.select("window", "own").distinct(), seeds)
+    if not every_item:
+        known = known.groupBy("seed").agg(F.min("window").alias("window"))
+        lowest = F.min(F.struct("item", "item_size", "item_at")).alias("lowest")
+        members = members.groupBy("window").agg(lowest).select("window", "lowest.*")
+    known, known_count = stored_and_counted(known)
+    members, member_count = stored_and_counted(members.drop("own"))
 
     around = hits.withColumn("found", F.filter("found", lambda one: one["item"].isNull())).where("size(found) > 0")
     text_windows = _facing_words(texts, around, hit_count).selectExpr("document", "shift AS at", "own")
-    matches = _sparse_join(_window_seeds(text_windows, seeds), known.select("seed", "lowest.*"), "seed", known_count)
+    matches = _sparse_join(_window_seeds(text_windows, seeds), known, "seed", known_count)
+    matches = stored(matches.select("document", "at", "window").distinct()).join(sized(members, member_count), "window")
     named = hits.select("document", F.explode("found").alias("one")).where("one.item IS NOT NULL")
     return _per_document(named.union(matches.select("document", alignment)), F.col("one"))
 

@@ -7,7 +7,7 @@ import pytest
 
 from railgauge.llm import decontamination, frames
 from railgauge.llm.corpus import read_corpus
-from railgauge.llm.decontamination import Seeds, find_contamination
+from railgauge.llm.decontamination import Seeds, find_contamination, flag_contamination
 from railgauge.llm.queries import benchmark_overlaps
 from tests.llm.support import (
     ODD_TEXTS,
@@ -60,23 +60,41 @@ def test_edited_excerpts_agree_with_brute_force(spark, native_only, monkeypatch,
     assert 40 < sum(row.contaminated for row in found) < 140
 
 
-def test_a_prompt_that_all_items_share_does_not_pair_each_document_with_each_item(spark, native_only, monkeypatch):
-    compared, verify = [], decontamination._verified
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of alignments that each search compares word by word."""
+    counts, verify = [], decontamination._verified
     monkeypatch.setattr(
-        decontamination, "_verified", lambda facing, seeds: compared.append(facing.count()) or verify(facing, seeds)
+        decontamination, "_verified", lambda facing, seeds: counts.append(facing.count()) or verify(facing, seeds)
     )
+    return counts
+
+
+def texts_and_items_with_a_prompt() -> tuple[list[str], list[str]]:
     opening, closing = prose("opening", 9), prose("closing", 15)
     items = [f"{opening} {' '.join(f'q{number}w{at}' for at in range(10))} {closing}" for number in range(200)]
     texts = [f"{opening} {prose(seed, 20)}" for seed in range(200)]
     # The second has only two words of its item's own, too far apart for any seed that is not crowded.
     texts += [edited(closing, 7), " ".join(edited(items[5], 9, 11).split()[:13]), items[7]]
-    found = by_id(find_contamination(documents(spark, texts), frame(spark, enumerate(items), ITEMS)))
+    return texts, items
+
+
+def test_a_prompt_that_all_items_share_does_not_pair_each_document_with_each_item(spark, native_only, compared):
+    texts, items = texts_and_items_with_a_prompt()
+    found = by_id(flag_contamination(documents(spark, texts), frame(spark, enumerate(items), ITEMS)))
     assert [row.doc_id for row in found if row.contaminated] == [200, 201, 202]
-    assert (found[200].overlaps, found[201].overlaps) == ([(0, 0, 15, 1)], [(5, 0, 13, 2)])
-    assert (7, 0, 34, 0) in found[202].overlaps
     assert sum(compared) < 10
 
 
+def test_a_passage_that_all_items_share_is_reported_under_each(spark, native_only, compared):
+    texts, items = texts_and_items_with_a_prompt()
+    found = by_id(find_contamination(documents(spark, texts), frame(spark, enumerate(items), ITEMS)))
+    assert [row.doc_id for row in found if row.contaminated] == [200, 201, 202]
+    assert (found[200].overlaps, found[201].overlaps) == ([(item, 0, 15, 1) for item in range(200)], [(5, 0, 13, 2)])
+    assert (7, 0, 34, 0) in found[202].overlaps and found[202].overlaps == by_brute_force(texts[202], items)
+    assert sum(compared) == sum(len(row.overlaps) for row in found)
+
+
 @pytest.mark.parametrize("seeds", [Seeds(), Seeds(crowd=0)])
 def test_odd_rows_and_short_items(spark, native_only, seeds):
     item, short = prose(1, 20), prose(2, 9)
