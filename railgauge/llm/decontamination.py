@@ -4,6 +4,7 @@ A seed hashes the words under the ones of a mask and ignores those under its zer
 so that, wherever the substitutions fall, some seed avoids them all. No Python runs on the executors.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -50,6 +51,14 @@ class Seeds:
             if not any(seed.isdisjoint(changed) for seed in placed):
                 raise ValueError(f"the masks miss a window with substitutions at {changed}")
 
+    def tolerance(self, span: int) -> int:
+        """The substitutions allowed in ``span`` words, up to a window: no greater a share than in a full one."""
+        return span * self.substitutions // self.window
+
+    def block(self, span: int) -> str:
+        """The longest solid mask of which ``span`` words hold one more than their substitutions can spoil."""
+        return "1" * (span // (self.tolerance(span) + 1))
+
 
 def find_contamination(
     documents: DataFrame,
@@ -62,9 +71,9 @@ def find_contamination(
 
     Words are runs of letters and digits, compared without regard to case. A document overlaps an item if at least
     ``seeds.window`` consecutive words line up with at most ``seeds.substitutions`` differences. A shorter item must
-    occur whole and unchanged, and one shorter than every mask is no evidence. Each alignment reports its longest
-    stretch, the first on a tie, as (item_id, first_word, words, substitutions). A passage that many items share is
-    reported under each of them.
+    occur whole, with differences in proportion: by default one in 7 to 12 words, and none in 1 to 6. Each alignment
+    reports its longest stretch, the first on a tie, as (item_id, first_word, words, substitutions). A passage that
+    many items share is reported under each of them.
 
     Null and empty texts overlap nothing, and nothing overlaps an empty benchmark. Items with the same words are
     reported under their lowest id. Repeated rows get the same result, ids may be null, and an empty table stays empty.
@@ -93,14 +102,18 @@ def _with_overlaps(
     key = document_key(id_column, text_column)
     texts = documents.select(key.alias("document"), F.col(text_column).alias("text"))
     distinct_items = benchmark.groupBy(_words("text").alias("words")).agg(F.min("item_id").alias("item_id"))
+    sizes = {"item_size": F.size("words"), "span": F.least(F.size("words"), F.lit(seeds.window))}
     items, measured = stored_and_measured(
-        distinct_items.withColumn("item", F.monotonically_increasing_id()), words=F.sum(F.size("words"))
+        distinct_items.withColumns({"item": F.monotonically_increasing_id(), **sizes}),
+        words=F.sum("item_size"),
+        spans=F.collect_set("span"),
     )
     item_words = measured["words"] or 0
+    short_sizes = sorted(set(measured["spans"]) - {0, seeds.window})
     first = F.greatest("shift", F.lit(0))
     facing = (
-        _facing_words(texts, *_alignments(texts, items, item_words, seeds, every_item))
-        .join(sized(items, item_words), "item")
+        _facing_words(texts, *_alignments(texts, items, item_words, short_sizes, seeds, every_item))
+        .join(sized(items.drop(*sizes), item_words), "item")
         .withColumn("theirs", F.slice("words", first - F.col("shift") + 1, F.size("own")))
     )
     overlap = F.struct("item_id", (first + F.col("start")).alias("first_word"), "words", "substitutions")
@@ -109,7 +122,7 @@ def _with_overlaps(
 
 
 def _alignments(
-    texts: DataFrame, items: DataFrame, item_words: int, seeds: Seeds, every_item: bool
+    texts: DataFrame, items: DataFrame, item_words: int, short_sizes: list[int], seeds: Seeds, every_item: bool
 ) -> tuple[DataFrame, int]:
     """Per document, each (item, item_size, shift) that the seeds suggest, and the number of those in all.
 
@@ -117,8 +130,9 @@ def _alignments(
     item, only the windows around them, which are looked up whole. A window that is found is an overlap, and leads to
     ``every_item`` that has it, or else to one.
     """
-    text_seeds = _seeds(texts.select("document", _words("text").alias("words")), seeds, "at")
-    item_seeds = _seeds(items.select("item", F.size("words").alias("item_size"), "words"), seeds, "item_at").dropna()
+    masks = sorted({*seeds.masks, *map(seeds.block, short_sizes)})
+    text_seeds = _seeds(texts.select("document", _words("text").alias("words")), masks, "at")
+    item_seeds = _item_seeds(items.drop("item_id"), short_sizes, seeds)
     crowded, crowds = stored_and_counted(item_seeds.groupBy("seed").count().where(F.col("count") > seeds.crowd))
     seed_count = item_words * len(seeds.masks) + crowds * seeds.window
     alignment = F.struct("item", "item_size", (F.col("at") - F.col("item_at")).alias("shift"))
@@ -126,23 +140,20 @@ def _alignments(
         return _per_document(_sparse_join(text_seeds, item_seeds, "seed", seed_count), alignment)
 
     counted = item_seeds.join(sized(crowded, crowds), "seed", "left")
-    short, is_crowded = F.col("item_size") < seeds.window, F.col("count").isNotNull()
-    # An item shorter than a window must occur whole, so its least crowded seed is enough.
-    rarest = F.min(F.struct("count", "item_at", "item_size", "seed")).alias("rarest")
-    direct = counted.where(short).groupBy("item").agg(rarest).select("item", "rarest.*")
-    direct = direct.unionByName(counted.where(~short & ~is_crowded))
-    into_window = F.explode(F.sequence(F.lit(0), F.lit(seeds.window - min(map(len, seeds.masks)))))
-    nameless = crowded.select("seed", F.lit(seeds.window).alias("item_size"), into_window.alias("item_at"))
-    partners = direct.unionByName(nameless, allowMissingColumns=True)
+    is_crowded = F.col("count").isNotNull()
+    # An item shorter than a window is its own only window.
+    reach = F.when(F.col("span") < seeds.window, F.col("span")).otherwise(seeds.window - min(map(len, seeds.masks)))
+    placed = counted.where(is_crowded).withColumn("back", F.explode(F.sequence(F.lit(0), reach)))
+    placed = placed.where("item_at - back BETWEEN 0 AND item_size - span")
+    nameless = placed.selectExpr("seed", "span AS item_size", "back AS item_at").distinct()
+    partners = counted.where(~is_crowded).unionByName(nameless, allowMissingColumns=True)
     hits, hit_count = _per_document(_sparse_join(text_seeds, partners, "seed", seed_count), alignment)
 
-    starts = counted.where(~short & is_crowded).withColumn("back", into_window)
-    starts = starts.selectExpr("item", "item_at - back AS item_at").where("item_at >= 0").distinct()
-    item_windows = starts.join(items, "item").withColumn("own", F.slice("words", F.col("item_at") + 1, seeds.window))
-    members = item_windows.select(
-        F.xxhash64("own").alias("window"), "own", "item", F.size("words").alias("item_size"), "item_at"
-    )
-    known = _window_seeds(members.select("window", "own").distinct(), seeds)
+    starts = placed.selectExpr("item", "item_at - back AS item_at").distinct()
+    item_windows = starts.join(items, "item").withColumn("own", F.slice("words", F.col("item_at") + 1, F.col("span")))
+    members = item_windows.select(F.xxhash64("own").alias("window"), "own", "item", "item_size", "item_at")
+    spans = [*short_sizes, seeds.window]
+    known = _window_seeds(members.select("window", "own").distinct(), spans, seeds)
     if not every_item:
         known = known.groupBy("seed").agg(F.min("window").alias("window"))
         lowest = F.min(F.struct("item", "item_size", "item_at")).alias("lowest")
@@ -151,8 +162,9 @@ def _alignments(
     members, member_count = stored_and_counted(members.drop("own"))
 
     around = hits.withColumn("found", F.filter("found", lambda one: one["item"].isNull())).where("size(found) > 0")
-    text_windows = _facing_words(texts, around, hit_count).selectExpr("document", "shift AS at", "own")
-    matches = _sparse_join(_window_seeds(text_windows, seeds), known, "seed", known_count)
+    text_windows = _facing_words(texts, around, hit_count).where("size(own) = item_size")
+    text_windows = text_windows.selectExpr("document", "shift AS at", "own")
+    matches = _sparse_join(_window_seeds(text_windows, spans, seeds), known, "seed", known_count)
     matches = stored(matches.select("document", "at", "window").distinct()).join(sized(members, member_count), "window")
     named = hits.select("document", F.explode("found").alias("one")).where("one.item IS NOT NULL")
     return _per_document(named.union(matches.select("document", alignment)), F.col("one"))
@@ -162,23 +174,36 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _seeds(rows: DataFrame, seeds: Seeds, position: str) -> DataFrame:
+def _seeds(rows: DataFrame, masks: Sequence[str], position: str) -> DataFrame:
     """One row for each mask at each position of ``words`` where it fits."""
     at = F.col(position)
     hashes = []
-    for kind, mask in enumerate(seeds.masks):
+    for mask in masks:
         chosen = [F.get("words", at + offset) for offset in _ones(mask)]
-        hashes.append(F.when(at + len(mask) <= F.size("words"), F.xxhash64(F.lit(kind), *chosen)))
+        hashes.append(F.when(at + len(mask) <= F.size("words"), F.xxhash64(F.lit(int(mask, 2)), *chosen)))
     places = rows.withColumn(position, F.explode(F.sequence(F.lit(0), F.size("words"))))
     return places.withColumn("seed", F.explode(F.array(*hashes))).drop("words")
 
 
-def _window_seeds(windows: DataFrame, seeds: Seeds) -> DataFrame:
-    """One row for each choice of words to ignore in a full window ``own``. A hit of such a seed is an overlap."""
-    choices = combinations(range(seeds.window), seeds.substitutions)
-    ignored = F.explode(F.lit([sum(1 << at for at in changed) for changed in choices]))
+def _item_seeds(items: DataFrame, short_sizes: list[int], seeds: Seeds) -> DataFrame:
+    """The spaced seeds of the items that fill a window, and the disjoint blocks of the shorter ones."""
+    found = _seeds(items.where(F.col("span") == seeds.window), seeds.masks, "item_at")
+    for size in short_sizes:
+        block = seeds.block(size)
+        blocks = _seeds(items.where(F.col("span") == size), [block], "item_at")
+        found = found.union(blocks.where(F.col("item_at") % len(block) == 0))
+    return found.dropna()
+
+
+def _window_seeds(windows: DataFrame, spans: list[int], seeds: Seeds) -> DataFrame:
+    """One row for each choice of words to ignore in ``own``, which has one of the ``spans``. A hit is an overlap."""
+
+    def choices(span: int) -> Column:
+        bits = [sum(1 << at for at in changed) for changed in combinations(range(span), seeds.tolerance(span))]
+        return F.when(F.size("own") == span, F.lit(bits))
+
     chosen = [F.when(F.bit_get("ignored", F.lit(at)) == 0, F.get("own", at)) for at in range(seeds.window)]
-    masked = windows.where(F.size("own") == seeds.window).withColumn("ignored", ignored)
+    masked = windows.withColumn("ignored", F.explode(F.coalesce(*map(choices, spans))))
     return masked.withColumn("seed", F.xxhash64("ignored", *chosen)).drop("own", "ignored")
 
 
@@ -231,7 +256,8 @@ def _verified(facing: DataFrame, seeds: Seeds) -> DataFrame:
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     longest = F.array_min(F.transform("posts", stretch))
-    whole_item = (F.col("words") == F.col("item_size")) & (F.col("substitutions") == 0)
+    in_proportion = F.col("substitutions") * seeds.window <= F.col("words") * seeds.substitutions
+    whole_item = (F.col("words") == F.col("item_size")) & in_proportion
     return (
         facing.withColumn("posts", posts)
         .select("document", "item_id", "item_size", "shift", F.inline(F.array(longest)))

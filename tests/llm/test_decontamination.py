@@ -26,14 +26,15 @@ ITEMS = "item_id long, text string"
 def by_brute_force(text: str, items: list[str]) -> list[tuple]:
     words, overlaps = text.split(), []
     for item_id, item in enumerate(map(str.split, items)):
+        least, allowed = min(len(item), 13), (len(item) >= 7) + (len(item) >= 13)
         for shift in range(-len(item), len(words)):
             facing = range(max(0, shift), min(len(words), shift + len(item)))
             wrong = [words[at] != item[at - shift] for at in facing]
             stretches = [
                 (start - end, facing[start], sum(wrong[start:end]))
                 for start in range(len(wrong))
-                for end in range(start + 13, len(wrong) + 1)
-                if sum(wrong[start:end]) <= 2
+                for end in range(start + least, len(wrong) + 1)
+                if sum(wrong[start:end]) <= allowed
             ]
             if stretches:
                 length, first, substitutions = min(stretches)
@@ -105,16 +106,36 @@ def test_odd_rows_and_short_items(spark, native_only, seeds):
     rows += [(22, f"so {short}"), (23, edited(short, 8)), (None, prose(3, 15))]
     given = with_clashing_columns(frame(spark, [*enumerate(ODD_TEXTS), *rows], "doc_id long, text string"))
     found = by_id(find_contamination(given, with_clashing_columns(frame(spark, items, ITEMS)), seeds))
+    each_word = [(8, at, 1, 0) for at in range(250_000)]
     assert [(row.doc_id, row.overlaps) for row in found if row.contaminated] == [
-        (20, [(3, 250_001, 20, 0)]),
+        (10, each_word),
+        (20, [(3, 250_001, 20, 0), *each_word]),
         (21, [(3, 0, 20, 0)]),
         (21, [(3, 0, 20, 0)]),
         (22, [(9, 1, 9, 0)]),
+        (23, [(9, 0, 9, 1)]),
         (None, [(None, 0, 15, 0)]),
     ]
     assert len(found) == len(ODD_TEXTS) + len(rows) and kept_clashing_columns(found[0])
 
 
+@pytest.mark.parametrize("seeds", [Seeds(), Seeds(crowd=1)])
+def test_items_of_every_length_are_found_with_substitutions_in_proportion(spark, native_only, seeds):
+    # The two items of each size share their first half.
+    items = [
+        " ".join(f"s{size}w{at}{twin * (at >= size // 2)}" for at in range(size))
+        for size in range(1, 15)
+        for twin in "ab"
+    ]
+    texts = [*items, *(item.partition(" ")[2] for item in items), *(edited(item, 0, 5) for item in items)]
+    texts += [f"so {edited(item, at)} then" for item in items for at in range(len(item.split()))]
+    given = documents(spark, texts), frame(spark, enumerate(items), ITEMS), seeds
+    wanted = [by_brute_force(text, items) for text in texts]
+    assert all(wanted[: len(items)]) and not all(wanted)
+    assert [row.overlaps for row in by_id(find_contamination(*given))] == wanted
+    assert [row.contaminated for row in by_id(flag_contamination(*given))] == list(map(bool, wanted))
+
+
 def test_empty_tables(spark):
     assert not find_contamination(documents(spark, [prose(1, 30)]), frame(spark, [], ITEMS)).first().contaminated
     assert find_contamination(documents(spark, []), frame(spark, [(1, prose(1, 30))], ITEMS)).isEmpty()
