@@ -1,6 +1,7 @@
 """Toxicity scores from sparse logistic regression, fitted by FTRL-proximal (McMahan et al., 2013)."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,23 +34,21 @@ class Ftrl:
 class ToxicityModel:
     """The weights that are not zero. There can be no more than the hash has slots, however much is learned.
 
-    Stray weights add up in a text far longer than those learned from, so that is scored in parts of ``part_words``.
+    Stray weights add up in a text far longer than those learned from. A text of over ``part_words`` is therefore
+    viewed part by part, and as a whole with an allowance for the ``rates`` per word of its grams in clean text.
     """
 
     slots: np.ndarray
     weights: np.ndarray
+    rates: np.ndarray
     bias: float
     part_words: int
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray]:
-        """The probability that each text is toxic, which is that of its worst part."""
-        weights = np.zeros(_SLOTS, np.float32)
-        weights[self.slots] = self.weights
-        words = Words(texts)
-        parts, lengths = even_parts(words.counts, self.part_words)
-        slots, offsets = _hashed_features(words, lengths)
-        evidence = row_sums(weights[slots].astype(float), offsets)
-        return (sigmoid(self.bias + np.maximum.reduceat(evidence, offsets_of(parts)[:-1])),)
+        """The probability that each text is toxic, which is that of its worst view."""
+        features, strengths, offsets, views = _views(Words(texts), self.slots, self.rates, self.part_words)
+        evidence = row_sums(self.weights[features] * strengths, offsets)
+        return (sigmoid(self.bias + np.maximum.reduceat(evidence, views[:-1])),)
 
 
 def fit_toxicity(
@@ -61,21 +60,26 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from a sample, within ``bound``, of the rows whose label (1 for toxic, else 0) is not null.
 
-    Without any labelled row the model scores every text 0.5.
+    A text is learned from by its worst view, as it is scored. Without any labelled row the model scores every text 0.5.
     """
     texts, labels = training_sample(examples, text_column, label_column, bound)
-    rows, lengths = [], [1]
+    toxic = labels == 1
+    slots, values, rates, part_words = _telling_slots(texts, toxic)
+    rows = []
     for words in map(Words, text_slices(texts)):
-        slots, offsets = _hashed_features(words, words.counts)
-        rows += np.split(slots, offsets[1:-1])
-        lengths += words.counts.tolist()
-    return ToxicityModel(*_fit(rows, labels == 1, settings), part_words=max(1, int(np.percentile(lengths, 95))))
+        features, strengths, offsets, views = _views(words, slots, rates, part_words)
+        viewed = list(zip(np.split(features, offsets[1:-1]), np.split(values[features] * strengths, offsets[1:-1])))
+        rows += [viewed[first:end] for first, end in pairwise(views)]
+    weights, bias = _fit(rows, toxic, len(slots), settings)
+    kept = np.flatnonzero(weights)
+    return ToxicityModel(slots[kept], (weights * values)[kept].astype(np.float32), rates[kept], bias, part_words)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """Add ``toxicity``, from 0 to 1, computed on the whole text. Nothing is shuffled.
 
     Features are present or absent, so an insult weighs as much in a long text as in a short one, wherever it stands.
+    Cues add up however far apart they are, unless clean text of that length would hold them by chance.
     Null, empty and wordless texts get the score of the bias alone. Equal texts get equal scores, and an empty table
     stays empty.
     """
@@ -93,7 +97,42 @@ def _hashed_features(words: Words, lengths: np.ndarray) -> tuple[np.ndarray, np.
     return keys.astype(np.int32), offsets_of(np.bincount(keys >> 32, minlength=len(lengths)))
 
 
-def _feature_values(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+def _views(words: Words, slots: np.ndarray, rates: np.ndarray, part_words: int) -> tuple[np.ndarray, ...]:
+    """Features as places in ``slots``, their strengths, the offsets of the views among them, and of the texts' views.
+
+    A text's views are its parts and, if there are several, the whole. In a part each feature has strength 1. In the
+    whole, its strength is the chance that the words beyond ``part_words`` would not hold it if they were clean.
+    """
+    parts, lengths = even_parts(words.counts, part_words)
+    hashed, offsets = _hashed_features(words, lengths)
+    is_known = np.zeros(_SLOTS, bool)
+    is_known[slots] = True
+    known = np.flatnonzero(is_known[hashed])
+    features, part = np.searchsorted(slots, hashed[known]), np.searchsorted(offsets, known, "right") - 1
+    text, views = owners_of(parts)[part], offsets_of(parts + (parts > 1))
+    in_part, in_whole = part + (views - offsets_of(parts))[text], views[text + 1] - 1
+    keys = np.sort(np.concatenate([in_part << 32 | features, (in_whole << 32 | features)[parts[text] > 1]]))
+    keys = keys[run_starts(keys)]
+    view, features, excess = keys >> 32, keys.astype(np.int32), np.zeros(views[-1])
+    excess[views[1:] - 1] = np.maximum(0, words.counts - part_words)
+    return features, np.exp(-rates[features] * excess[view]), offsets_of(np.bincount(view, minlength=views[-1])), views
+
+
+def _telling_slots(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """The slots that lean toxic, their values, their rates per clean word, and the length that few texts exceed."""
+    counts, lengths = np.zeros((2, _SLOTS), np.int32), []
+    for words in map(Words, text_slices(texts)):
+        hashed, offsets = _hashed_features(words, words.counts)
+        for row, label in zip(np.split(hashed, offsets[1:-1]), toxic[len(lengths) :]):
+            counts[int(label), row] += 1
+        lengths += words.counts.tolist()
+    values = _feature_values(counts, toxic)
+    slots = np.flatnonzero(values).astype(np.int32)
+    rates = (counts[0, slots] + 1) / (np.sum(lengths, where=~toxic) + 1)
+    return slots, values[slots], rates, max(1, int(np.percentile([1, *lengths], 95)))
+
+
+def _feature_values(counts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """The value that each slot takes when present: how much commoner it is in toxic texts, as a log ratio.
 
     With equal values, the thousands of neutral grams of a text would drown its few telling ones (Wang and
@@ -101,9 +140,6 @@ def _feature_values(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     they are so many that some always look telling by chance. Slots that lean the other way are left at 0, so that
     padding an insult with harmless words does not excuse it.
     """
-    counts = np.zeros((2, _SLOTS), np.int32)
-    for slots, label in zip(rows, toxic):
-        counts[int(label), slots] += 1
     prior, values = (toxic.sum() + 1) / (len(toxic) + 2), np.zeros((len(GRAMS), 1 << _SLOT_BITS), np.float32)
     for pattern, own, clean_counts, toxic_counts in zip(GRAMS, values, *counts.reshape(2, *values.shape)):
         seen = np.flatnonzero((toxic_counts > 0) & (clean_counts + toxic_counts > 1))
@@ -113,15 +149,12 @@ def _feature_values(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     return values.ravel()
 
 
-def _fit(rows: list[np.ndarray], toxic: np.ndarray, settings: Ftrl) -> tuple[np.ndarray, np.ndarray, float]:
-    """The slots whose weight is not zero, those weights, and the bias."""
-    values = _feature_values(rows, toxic)
-    slots = np.flatnonzero(values)
-    # The bias is one more coordinate, which every row has and which L1 leaves alone.
-    rows = [np.append(np.searchsorted(slots, row[values[row] > 0]), len(slots)).astype(np.int32) for row in rows]
-    values = np.append(values[slots], 1).astype(float)
-    l1 = np.append(np.full(len(slots), settings.l1), 0)
-    adjusted, squares = np.zeros((2, len(values)))
+def _fit(rows: list[list[tuple]], toxic: np.ndarray, features: int, settings: Ftrl) -> tuple[np.ndarray, float]:
+    """The weights of so many ``features``, and the bias, from the views of each text as (features, their values)."""
+    # The bias is one more coordinate, which every view has and which L1 leaves alone.
+    rows = [[(np.append(at, features), np.append(present, 1)) for at, present in views] for views in rows]
+    l1 = np.append(np.full(features, settings.l1), 0)
+    adjusted, squares = np.zeros((2, features + 1))
 
     def weights_at(at: np.ndarray | slice) -> np.ndarray:
         excess = np.sign(adjusted[at]) * np.maximum(0, np.abs(adjusted[at]) - l1[at])
@@ -130,12 +163,12 @@ def _fit(rows: list[np.ndarray], toxic: np.ndarray, settings: Ftrl) -> tuple[np.
     random = np.random.default_rng(0)
     for _ in range(max(settings.epochs, settings.least_updates // max(1, len(rows)))):
         for example in random.permutation(len(rows)):
-            at = rows[example]
-            weights, present, before = weights_at(at), values[at], squares[at]
+            views = rows[example]
+            at, present = views[0] if len(views) == 1 else max(views, key=lambda view: weights_at(view[0]) @ view[1])
+            weights, before = weights_at(at), squares[at]
             gradient = (sigmoid(weights @ present) - toxic[example]) * present
             squares[at] = after = before + gradient**2
             adjusted[at] += gradient - (np.sqrt(after) - np.sqrt(before)) / settings.alpha * weights
 
-    weights = weights_at(slice(None)) * values
-    kept = np.flatnonzero(weights[:-1])
-    return slots[kept].astype(np.int32), weights[kept].astype(np.float32), float(weights[-1])
+    weights = weights_at(slice(None))
+    return weights[:-1], float(weights[-1])

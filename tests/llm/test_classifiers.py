@@ -67,6 +67,20 @@ def test_toxic_words_and_skip_grams_count_anywhere_in_a_text(spark, toxicity_mod
     assert [row.toxicity >= 0.7 for row in scored] == [True, True, False, False]
 
 
+def test_cues_that_are_scattered_over_a_long_text_add_up(spark):
+    # Insults made up for the test, none of which is enough alone.
+    cues = ["zorp", "blug", "snarf", "grib", "plonx", "yurk"]
+
+    def spread(seed, gap: int) -> str:
+        return " ".join(f"{prose(f'{seed}{cue}', gap)} {cue}" for cue in cues)
+
+    rows = [(spread(seed, 5), 1) for seed in range(100)] + [(prose(seed, 36), 0) for seed in range(500)]
+    model = fit_toxicity(frame(spark, rows, "text string, toxic int"))
+    texts = [spread("a", 5), spread("a", 2 * model.part_words), f"{prose('a', 430)} zorp", prose("a", 430)]
+    scored = by_id(score_toxicity(documents(spark, texts), model))
+    assert [row.toxicity >= 0.7 for row in scored] == [True, True, False, False]
+
+
 def test_l1_keeps_the_weights_few(insults, toxicity_model):
     dense = fit_toxicity(insults, settings=Ftrl(l1=0))
     assert len(toxicity_model.slots) < len(dense.slots) / 5
