@@ -3,13 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.functions.basics import Source, column
 from railgauge.operators.quantiles import start_of_last_part
+from railgauge.session import scratch_folder
 
 _EXAMPLES_PER_TASK = 100_000
 _WORD_SLOTS = 2**20
@@ -65,7 +67,8 @@ def fit_on_tokens(examples: DataFrame, estimator: Estimator) -> PipelineModel:
     """Fit ``estimator`` on the presence of every token in the column ``tokens``: categories and ``hashed_words``."""
     counter = CountVectorizer(inputCol="tokens", outputCol="features", binary=True, vocabSize=_UNLIMITED)
     presence = counter.fit(examples)
-    return PipelineModel([presence, _fit(estimator, presence.transform(examples))])
+    model = _fit(estimator, presence.transform(examples))
+    return PipelineModel([presence, _detached(model, examples.sparkSession)])
 
 
 def fit_on_columns(examples: DataFrame, estimator: Estimator, names: Sequence[str]) -> Model:
@@ -76,3 +79,16 @@ def fit_on_columns(examples: DataFrame, estimator: Estimator, names: Sequence[st
 def _fit(estimator: Estimator, examples: DataFrame) -> Model:
     """Every iteration is a job, so the examples, which should be materialized, get no more tasks than they fill."""
     return estimator.fit(examples.coalesce(1 + examples.count() // _EXAMPLES_PER_TASK))
+
+
+def _detached(model: Model, spark: SparkSession) -> Model:
+    """``model`` without a reference to the session, so that it can be sent to the tasks that score with it.
+
+    The training summary of a two-class regression holds the session, which cannot be serialized once it has observed
+    any metric. Saving a model keeps its weights and settings and leaves the summary out.
+    """
+    if not isinstance(model, LogisticRegressionModel) or model.numClasses > 2:
+        return model
+    path = scratch_folder(spark)
+    model.save(path)
+    return LogisticRegressionModel.load(path)

@@ -4,13 +4,16 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from railgauge.catalog import QUERIES
 from railgauge.models import causes, forecasts, regimes, topics, weather_effects
+from railgauge.models.training import fit_on_tokens
 from railgauge.plans.readings import load_readings
 from railgauge.plans.weather import load_weather_readings
 from railgauge.reports import notices, places, rain, weather
 from railgauge.settings import RUSH_HOURS
+from railgauge.sources.exports import Sink
 from railgauge.sources.inputs import read_table
 from railgauge.sqltext import has_sql
 from tests.support import NEW_YORK, assert_same_rows, at, frame, records, snapshot, sql_result, table
@@ -159,6 +162,14 @@ def test_awkward_rows_all_get_a_prediction(spark, awkward_dir, name):
     assert len(result) > 0 and not result.isna().any(axis=None)
 
 
+@pytest.mark.parametrize("family", ["binomial", "multinomial"])
+def test_two_classes_are_scored_in_a_session_that_has_exported_rows(spark, tmp_path, family):
+    examples = frame(spark, "tokens ARRAY<STRING>, label DOUBLE", [(["dry"], 0.0), (["wet"], 1.0)]).repartition(2)
+    Sink("parquet", {"path": str(tmp_path / "export")}).append(examples)
+    model = fit_on_tokens(examples, LogisticRegression(family=family, maxIter=5))
+    assert_same_rows(model.transform(examples).select("label", "prediction"), [(0.0, 0.0), (1.0, 1.0)])
+
+
 def test_regimes_are_compact_and_ordered_by_temperature(spark, sample_dir):
     axes = list(regimes.AXES)
     observations = sql_result(sample_dir, "weather_series").to_pandas().dropna(subset=axes)
