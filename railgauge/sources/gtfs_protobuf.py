@@ -11,6 +11,9 @@ from typing import NamedTuple
 
 import pyarrow as pa
 
+# Decoded feeds are many times larger as Python objects, so only about this many bytes are decoded at a time.
+_SLICE_BYTES = 256 * 1024
+
 # The part of the public GTFS-realtime schema that is stored: field numbers with their types and names.
 MESSAGES = {
     "Feed": {1: "Header header", 2: "repeated Entity entity"},
@@ -88,14 +91,13 @@ def declared_schema(messages: dict[str, dict[int, str]], enums: dict[str, dict[i
 def decode_batches(
     batches: Iterable[pa.RecordBatch], schema: FeedSchema, convert: Callable, feed_type: pa.DataType
 ) -> Iterator[pa.RecordBatch]:
-    """Append to each batch a ``_feed`` column decoded from ``body``. It is null for a body that is not a feed.
+    """The rows in small batches, with a ``_feed`` column decoded from ``body``: null for a body that is not a feed.
 
     ``convert`` gives the value of an entity. Bodies that gave a feed with a timestamp are no longer needed and are
     not sent back.
     """
     feed = _feed_class(schema)
-    for batch in batches:
-        bodies = batch.column("body").to_pylist()
+    for batch, bodies in _slices(batches):
         feeds = [_decode(feed, body, convert) for body in bodies]
         kept = [None if one and one["timestamp_unix"] is not None else body for one, body in zip(feeds, bodies)]
         position = batch.schema.get_field_index("body")
@@ -121,6 +123,18 @@ def entity_record(entity, with_stops: bool) -> dict:
     }
 
 
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """The batches cut after every ``_SLICE_BYTES`` of bodies, each slice with its bodies."""
+    for batch in batches:
+        bodies, size = [], 0
+        for end, body in enumerate(batch.column("body"), 1):
+            bodies.append(body.as_py())
+            size += len(bodies[-1] or b"")
+            if size >= _SLICE_BYTES or end == batch.num_rows:
+                yield batch.slice(end - len(bodies), len(bodies)), bodies
+                bodies, size = [], 0
+
+
 def _feed_class(schema: FeedSchema) -> type:
     from google.protobuf import descriptor_pb2, message_factory
 
