@@ -48,3 +48,8 @@ def test_every_entity_is_flattened_in_its_place(spark, feeds_dir):
     entities = QUERIES["realtime_feed_decode"](spark, feeds_dir)
     expected = [(poll, poll, train, str(train)) for poll in POLLS for train in TRAINS]
     assert_same_rows(entities.select("payload_id", "timestamp_unix", "entity_no", "entity_id"), expected)
+
+
+def test_every_poll_counts_towards_a_routes_activity(spark, feeds_dir):
+    activity = QUERIES["route_activity_all_routes"](spark, feeds_dir)
+    assert_same_rows(activity, [("1", 0, len(POLLS), 0, float(len(TRAINS)), len(TRAINS))])
