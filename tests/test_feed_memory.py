@@ -53,3 +53,8 @@ def test_every_entity_is_flattened_in_its_place(spark, feeds_dir):
 def test_every_poll_counts_towards_a_routes_activity(spark, feeds_dir):
     activity = QUERIES["route_activity_all_routes"](spark, feeds_dir)
     assert_same_rows(activity, [("1", 0, len(POLLS), 0, float(len(TRAINS)), len(TRAINS))])
+
+
+def test_every_snapshot_of_a_route_is_stored_with_its_entities_in_order(spark, feeds_dir):
+    stored = QUERIES["realtime_route_ingest"](spark, feeds_dir).select("payload_id", "timestamp_unix", "entity_ids")
+    assert_same_rows(stored, [(poll, poll, ",".join(map(str, TRAINS))) for poll in POLLS])
