@@ -64,14 +64,15 @@ def publish(
 
 def check_messages(messages: DataFrame, warehouse: Warehouse) -> None:
     """Record in ``message_log`` what each raw message holds, and quarantine those that cannot be used."""
-    with cached(without_accepted_source(decode_snapshots(messages), "msg_value")) as decoded:
-        summary = {
-            "outcome": F.coalesce("reject_reason", F.lit("ok")),
-            "entry_count": entry_count(),
-            "text_chars": text_chars(),
-        }
-        warehouse.table("message_log").insert_new(decoded.withColumns(summary))
-        warehouse.quarantine("status_messages", decoded)
+    summary = {
+        "outcome": F.coalesce("reject_reason", F.lit("ok")),
+        "entry_count": entry_count(),
+        "text_chars": text_chars(),
+    }
+    decoded = without_accepted_source(decode_snapshots(messages, for_cache=True), "msg_value")
+    with cached(decoded.withColumns(summary).drop("lines")) as checked:
+        warehouse.table("message_log").insert_new(checked)
+        warehouse.quarantine("status_messages", checked)
 
 
 def incremental_publish(spark: SparkSession, data_dir: str) -> DataFrame:

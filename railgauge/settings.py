@@ -14,6 +14,9 @@ PUBLISH_SECONDS = 5 * HOUR
 # A backlog on a topic is worked off in batches of about this many bytes.
 BATCH_BYTES = 4 * 1024**3
 
+# Messages whose decoded form is cached are shared out so that a task gets about this many bytes of text.
+TASK_TEXT_BYTES = 64 * 1024**2
+
 # A status and an observation belong together when they share a bucket of this width.
 WEATHER_BUCKET_SECONDS = 120
 

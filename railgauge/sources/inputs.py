@@ -5,10 +5,12 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railgauge.functions.basics import total
+from railgauge.functions.times import floor_to
 from railgauge.operators.spans import spans_of
 from railgauge.schemas import TABLES, TEXT, TOPICS, record
 from railgauge.session import local_rows
-from railgauge.settings import BATCH_BYTES
+from railgauge.settings import BATCH_BYTES, TASK_TEXT_BYTES
 from railgauge.sources.folders import Folder
 from railgauge.sources.tables import ROLL_UP
 from railgauge.sources.topics import stream_parquet
@@ -16,6 +18,7 @@ from railgauge.sources.warehouse import Warehouse
 
 _BYTES_WORTH_A_TASK = 64 * 1024
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_NEIGHBOURING_OFFSETS = 64
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, near: DataFrame | None = None) -> DataFrame:
@@ -79,6 +82,19 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES // 2 else rows
 
 
+def in_bounded_tasks(messages: DataFrame) -> DataFrame:
+    """Deal out a batch of messages to as many tasks as their text fills. That takes one more scan.
+
+    Their size on disk says little, as they may compress fiftyfold. Neighbours are alike and stay together, which
+    keeps the shuffle small.
+    """
+    tasks = 1 + messages.agg(total(F.octet_length("msg_value"))).first()[0] // TASK_TEXT_BYTES
+    if tasks == 1:
+        return use_all_cores(messages)
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    return messages.repartition(max(tasks, cores), floor_to("msg_offset", _NEIGHBOURING_OFFSETS))
+
+
 def _exported_path(spark: SparkSession, data_dir: str, name: str) -> str | None:
     path = f"{data_dir}/{name}.parquet"
     if Folder(spark, path).exists():

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from railgauge.functions import json
 from railgauge.functions.basics import evaluated_once
 from railgauge.schemas import FACT, FACT_CORE, LINES, LONG, SNAPSHOT, TEXT, WEATHER_CONTEXT, record
-from railgauge.sources.inputs import use_all_cores
+from railgauge.sources.inputs import in_bounded_tasks, use_all_cores
 
 # Columns that go by another name inside a message.
 _FIELD_NAMES = {"timestamp_text": "timestamp"}
@@ -30,9 +30,13 @@ def encode_enriched(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"msg_key": F.lit(None).cast(TEXT), "msg_value": value})
 
 
-def decode_snapshots(messages: DataFrame) -> DataFrame:
-    """Add the snapshot that each raw message holds, and a ``reject_reason``: ``malformed`` or ``no_time``."""
-    return _parse(messages, "msg_value", SNAPSHOT).selectExpr(*messages.columns, *_unpacked(SNAPSHOT, "timestamp_unix"))
+def decode_snapshots(messages: DataFrame, for_cache: bool = False) -> DataFrame:
+    """Add the snapshot that each raw message holds, and a ``reject_reason``: ``malformed`` or ``no_time``.
+
+    With ``for_cache`` the result has partitions of a bounded size, however large the batch is.
+    """
+    dealt = in_bounded_tasks(messages) if for_cache else use_all_cores(messages)
+    return _parse(dealt, "msg_value", SNAPSHOT).selectExpr(*messages.columns, *_unpacked(SNAPSHOT, "timestamp_unix"))
 
 
 def decode_enriched(messages: DataFrame) -> DataFrame:
@@ -40,7 +44,7 @@ def decode_enriched(messages: DataFrame) -> DataFrame:
 
     Not every producer sends the place, the extras and the id of the observation, so they never reject a message.
     """
-    decoded = _parse(messages, "msg_value", record(FACT_CORE, _STORAGE_IDS), optional=_WEATHER_DETAILS.names)
+    decoded = _parse(use_all_cores(messages), "msg_value", record(FACT_CORE, _STORAGE_IDS), _WEATHER_DETAILS.names)
     kinds = {field.name: field.dataType.simpleString() for field in _WEATHER_DETAILS}
     details = [f"try_cast(_fields.{name} AS {kind}) AS {name}" for name, kind in kinds.items()]
     fact = _unpacked(FACT_CORE, "timestamp_unix_status")
@@ -59,7 +63,7 @@ def decode_updates(updates: DataFrame) -> DataFrame:
 
     A field that the correction supplies becomes a struct around its ``value``, which may be null.
     """
-    decoded = _parse(updates, "body", record(PATCH, _id=record(**{"$oid": TEXT})))
+    decoded = _parse(use_all_cores(updates), "body", record(PATCH, _id=record(**{"$oid": TEXT})))
     oid = F.col("_fields._id.`$oid`")
     supplied = F.json_object_keys("body")
     patch = [
@@ -92,4 +96,4 @@ def _parse(rows: DataFrame, text: str, schema: StructType, optional: Sequence[st
     declared = _in_message(schema)
     fields = json.parse_object(text, record(declared, **dict.fromkeys(optional, TEXT)))
     checked = F.when(~json.has_mistyped_text(text, declared), fields)
-    return use_all_cores(rows).withColumn("_fields", evaluated_once(checked))
+    return rows.withColumn("_fields", evaluated_once(checked))
