@@ -6,7 +6,7 @@ A report on statuses therefore never reads the notices, and one on causes does n
 descriptions of planned work.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.functions.status import cause_flags, delay_text, status_flags
@@ -33,6 +33,15 @@ def without_notices(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumn("lines", blanked)
 
 
+def only_delay_notices(snapshots: DataFrame) -> DataFrame:
+    """Reduce each notice to its ``delay_text``, so that a cache does not hold the long descriptions of planned work."""
+
+    def reduced(entry: Column) -> Column:
+        return entry.withField("raw_text", delay_text(entry["status"], entry["raw_text"]))
+
+    return snapshots.withColumn("lines", F.transform("lines", reduced))
+
+
 def first_of_each_time(snapshots: DataFrame, order: str = "oid") -> DataFrame:
     """One whole snapshot or board per non-null feed time: the one that arrived first."""
     return first_per_key(snapshots.where("timestamp_unix IS NOT NULL"), ["timestamp_unix"], order)

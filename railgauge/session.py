@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from railgauge.settings import TASK_SHUFFLE_BYTES
+
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for each column costs several JVM calls per expression.
@@ -93,6 +95,18 @@ def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterato
         spark.conf.set(name, previous)
 
 
+@contextmanager
+def small_partitions(spark: SparkSession) -> Iterator[None]:
+    """Have the block's shuffles aim at partitions of ``TASK_SHUFFLE_BYTES``, unless the session asks for less.
+
+    Spark goes by compressed bytes, and snapshots that repeat each other unpack to many times as much.
+    """
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    asked = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name))
+    with session_setting(spark, name, min(asked, TASK_SHUFFLE_BYTES)):
+        yield
+
+
 def local_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
     """A few rows as a relation whose size the optimizer knows and that needs no Python worker."""
     records = [dict(zip(schema.names, row)) for row in rows]

@@ -17,6 +17,9 @@ BATCH_BYTES = 4 * 1024**3
 # Messages whose decoded form is cached are shared out so that a task gets about this many bytes of text.
 TASK_TEXT_BYTES = 64 * 1024**2
 
+# Rows that are cached or sorted after a shuffle come in partitions of about this many compressed bytes.
+TASK_SHUFFLE_BYTES = 8 * 1024**2
+
 # A status and an observation belong together when they share a bucket of this width.
 WEATHER_BUCKET_SECONDS = 120
 

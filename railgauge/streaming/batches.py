@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railgauge.plans.readings import first_of_each_time
 from railgauge.schemas import SNAPSHOT
-from railgauge.session import cached
+from railgauge.session import cached, small_partitions
 from railgauge.sources.inputs import stream_table
 from railgauge.sources.tables import Table
 from railgauge.sources.warehouse import Warehouse, accepted
@@ -48,7 +48,8 @@ def first_arrivals(snapshots: DataFrame, seen: Table, load: str) -> Iterator[Dat
 
     The times of ``snapshots`` are read beforehand, so these should come from a cache.
     """
-    with cached(seen.unknown(first_of_each_time(snapshots, "msg_offset"), load, near=snapshots)) as fresh:
+    unseen = seen.unknown(first_of_each_time(snapshots, "msg_offset"), load, near=snapshots)
+    with small_partitions(snapshots.sparkSession), cached(unseen) as fresh:
         yield fresh
         seen.append(fresh, load)
 

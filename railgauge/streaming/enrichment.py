@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railgauge.functions.times import floor_to
 from railgauge.plans.facts import CLASSIFICATION, FACT_SUMMARY, enriched_entries, first_facts
-from railgauge.plans.readings import as_boards
+from railgauge.plans.readings import as_boards, only_delay_notices
 from railgauge.plans.weather import BUCKET, bucket_ends, with_all_weather
 from railgauge.session import cached, local_rows
 from railgauge.settings import WEATHER_BUCKET_SECONDS
@@ -40,7 +40,8 @@ def enrich(
     seen, topic = warehouse.state("enrich", "seen_times"), warehouse.topic("processed_messages")
 
     def step(batch: DataFrame, load: str) -> None:
-        with cached(without_accepted_source(decode_snapshots(batch), "msg_value")) as decoded:
+        arrived = only_delay_notices(decode_snapshots(batch, for_cache=True))
+        with cached(without_accepted_source(arrived, "msg_value")) as decoded:
             warehouse.quarantine("status_messages", decoded, load)
             with first_arrivals(usable_snapshots(decoded), seen, load) as snapshots:
                 if snapshots.isEmpty():

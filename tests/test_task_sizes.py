@@ -51,3 +51,8 @@ def test_a_backlog_is_decoded_by_as_many_tasks_as_its_text_fills(spark, monkeypa
 def test_checking_messages_caches_no_notices(spark, wordy_dir, cached_sizes):
     assert_same_rows(QUERIES["message_decode"](spark, wordy_dir), sql_result(wordy_dir, "message_decode"))
     assert max(cached_sizes) < len(WORKS)
+
+
+def test_enrichment_caches_no_planned_work(spark, wordy_dir, cached_sizes):
+    assert_same_rows(QUERIES["stream_enrich"](spark, wordy_dir), sql_result(wordy_dir, "stream_enrich"))
+    assert max(cached_sizes) < len(WORKS)
