@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railgauge.functions.status import delayed_entries
 from railgauge.functions.times import floor_to
-from railgauge.plans.readings import as_boards, board_readings, first_of_each_time, without_notices
+from railgauge.plans.readings import as_boards, board_readings, first_of_each_time, only_delay_notices, without_notices
 from railgauge.plans.weather import BUCKET, bucket_ends, bucketed_weather, earliest_in_bucket
 from railgauge.schemas import BUCKET_MATCH, OBSERVATION
 from railgauge.session import cached
@@ -26,7 +26,7 @@ def keep_line_board(messages: DataFrame, warehouse: Warehouse, every: str | None
     board = warehouse.table("line_board")
 
     def step(batch: DataFrame, load: str) -> None:
-        arrived = usable_snapshots(decode_snapshots(batch))
+        arrived = only_delay_notices(usable_snapshots(decode_snapshots(batch, for_cache=True)))
         with cached(arrived), first_arrivals(arrived, seen, load) as snapshots:
             candidates = board_readings(as_boards(snapshots)).selectExpr(
                 "line",
@@ -66,7 +66,7 @@ def keep_sliding_counts(
         return rows.groupBy(key).agg(*[F.sum(name).alias(name) for name in counts])
 
     def step(batch: DataFrame, load: str) -> None:
-        arrived = without_notices(usable_snapshots(decode_snapshots(batch)))
+        arrived = without_notices(usable_snapshots(decode_snapshots(batch, for_cache=True)))
         with cached(arrived), first_arrivals(arrived, seen, load) as snapshots:
             readings = board_readings(as_boards(snapshots)).withColumn("window_start_unix", F.explode(window_starts))
             each = readings.selectExpr(*key, "1 AS readings", "delay AS delays", "service_change AS service_changes")

@@ -55,7 +55,7 @@ def alert_long_delays(
     still_open = warehouse.state("alert-delays", "open_episodes")
 
     def step(batch: DataFrame, load: str) -> None:
-        with cached(without_notices(usable_snapshots(decode_snapshots(batch)))) as snapshots:
+        with cached(without_notices(usable_snapshots(decode_snapshots(batch, for_cache=True)))) as snapshots:
             marked = _with_high_water(snapshots, marks, load)
             newest = marked.where("high_water_unix IS NULL OR timestamp_unix > high_water_unix")
             arrived = board_readings(as_boards(newest)).selectExpr(

@@ -56,3 +56,9 @@ def test_checking_messages_caches_no_notices(spark, wordy_dir, cached_sizes):
 def test_enrichment_caches_no_planned_work(spark, wordy_dir, cached_sizes):
     assert_same_rows(QUERIES["stream_enrich"](spark, wordy_dir), sql_result(wordy_dir, "stream_enrich"))
     assert max(cached_sizes) < len(WORKS)
+
+
+def test_the_line_board_caches_no_planned_work(spark, wordy_dir, cached_sizes):
+    board = QUERIES["stream_current_line_status"](spark, wordy_dir)
+    assert_same_rows(board, sql_result(wordy_dir, "stream_current_line_status"))
+    assert max(cached_sizes) < len(WORKS)
