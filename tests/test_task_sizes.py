@@ -62,3 +62,8 @@ def test_the_line_board_caches_no_planned_work(spark, wordy_dir, cached_sizes):
     board = QUERIES["stream_current_line_status"](spark, wordy_dir)
     assert_same_rows(board, sql_result(wordy_dir, "stream_current_line_status"))
     assert max(cached_sizes) < len(WORKS)
+
+
+def test_delivery_caches_no_planned_work(spark, wordy_dir, cached_sizes):
+    assert_same_rows(QUERIES["topic_sink_delivery"](spark, wordy_dir), sql_result(wordy_dir, "topic_sink_delivery"))
+    assert max(cached_sizes) < len(WORKS)
