@@ -74,10 +74,12 @@ def archive_snapshots(snapshots: DataFrame, cursor_log: DataFrame, warehouse: Wa
 
 def daily_inventory(snapshots: DataFrame) -> DataFrame:
     """What a snapshot table holds for each local date. Snapshots without a time share a null date."""
-    times = snapshots.groupBy("timestamp_unix").agg(
+    # The lowest and highest of a text are found by sorting, so the entries are measured and left behind first.
+    sizes = snapshots.select("timestamp_unix", "oid", entry_count().alias("entries"), text_chars().alias("text_chars"))
+    times = sizes.groupBy("timestamp_unix").agg(
         F.count("*").alias("snapshots"),
-        total(entry_count()).alias("entries"),
-        total(text_chars()).alias("text_chars"),
+        total("entries").alias("entries"),
+        total("text_chars").alias("text_chars"),
         F.min("oid").alias("first_oid"),
         F.max("oid").alias("last_oid"),
     )

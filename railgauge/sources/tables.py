@@ -16,18 +16,20 @@ import re
 import uuid
 from bisect import bisect
 from collections.abc import Iterator, Sequence
+from contextlib import nullcontext
 from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from railgauge.functions.times import floor_to
 from railgauge.operators.dedupe import first_per_key
 from railgauge.operators.joins import null_safe_join
 from railgauge.operators.spans import spans_of, utc_year
 from railgauge.schemas import BOOLEAN, INT, TEXT, Layout, record
-from railgauge.session import cached, local_rows
+from railgauge.session import cached, local_rows, small_partitions
 from railgauge.settings import DAY
 from railgauge.sources.folders import Folder
 
@@ -176,7 +178,10 @@ class Table:
             (balanced.sortWithinPartitions(key[0]) if key else balanced).write.parquet(path)
         else:
             dated = (rows if gathered else gathered_by_time(rows, time)).withColumn("year", utc_year(time))
-            dated.sortWithinPartitions("year", time).write.partitionBy("year").parquet(path)
+            # Whole snapshots of nearby times compress so well that a usual partition is too much for one sort.
+            nested = any(isinstance(field.dataType, ArrayType) for field in self.layout.schema)
+            with small_partitions(rows.sparkSession) if nested else nullcontext():
+                dated.sortWithinPartitions("year", time).write.partitionBy("year").parquet(path)
 
     def _loads_of(self, era: int) -> list[Load]:
         matches = filter(None, map(_LOAD_FOLDER.fullmatch, self._folder.child(f"era={era}").children()))

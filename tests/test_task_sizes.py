@@ -1,5 +1,7 @@
 """What one task holds does not grow with the notices or the backlog. The notices are made up for the tests."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
@@ -67,3 +69,11 @@ def test_the_line_board_caches_no_planned_work(spark, wordy_dir, cached_sizes):
 def test_delivery_caches_no_planned_work(spark, wordy_dir, cached_sizes):
     assert_same_rows(QUERIES["topic_sink_delivery"](spark, wordy_dir), sql_result(wordy_dir, "topic_sink_delivery"))
     assert max(cached_sizes) < len(WORKS)
+
+
+def test_the_archives_inventory_sorts_no_entries(spark, wordy_dir, capsys):
+    inventory = QUERIES["snapshot_archive_append"](spark, wordy_dir)
+    inventory.explain("formatted")
+    sorted_columns = re.findall(r"\) Sort\nInput .*", capsys.readouterr().out)
+    assert sorted_columns and "lines#" not in "".join(sorted_columns)
+    assert_same_rows(inventory, sql_result(wordy_dir, "snapshot_archive_append"))
