@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railgauge.functions.status import entry_count
 from railgauge.plans.readings import first_of_each_time
-from railgauge.session import cached
 from railgauge.settings import PUBLISH_SECONDS
 from railgauge.sources.messages import decode_snapshots
 from railgauge.sources.warehouse import Warehouse
@@ -40,7 +39,7 @@ def dedupe_recent(
     ``dropDuplicates`` would send every copy of a stale document to one task. An aggregation combines the
     copies first. It reports a time whenever a batch touches it, so only times whose first batch is also
     their latest are written. Its state is an offset and two clocks per time. The snapshots themselves pass it
-    by and are picked by their offsets within the batch.
+    by and meet its verdicts in one aggregation of the batch, which is therefore read once and never cached.
     """
     snapshots = usable_snapshots(decode_snapshots(messages))
     held = F.greatest(F.least("timestamp_unix", F.lit(_EVENT_TIME_SHIFT)), F.lit(1 - _EVENT_TIME_SHIFT))
@@ -53,15 +52,17 @@ def dedupe_recent(
         .agg(F.min("msg_offset").alias("msg_offset"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
     table = warehouse.table("timely_snapshots")
+    first_snapshot = F.min_by(F.struct(*snapshots.columns), F.when(F.isnull("is_new"), F.col("msg_offset")))
 
     def step(batch: DataFrame, load: str) -> None:
-        with cached(batch):
+        if any(done.name == load for done in table.recent_loads()):
             # The state advances only when the whole batch is computed, even if its rows are already stored.
             batch.count()
-            firsts = first_of_each_time(batch.where("is_new IS NULL"), "msg_offset")
-            table.append(firsts.join(batch.where("is_new").select("msg_offset"), "msg_offset", "left_semi"), load)
+            return
+        firsts = batch.groupBy("timestamp_unix").agg(first_snapshot.alias("first"), F.bool_or("is_new").alias("is_new"))
+        table.append(firsts.where("is_new").select("first.*"), load)
 
-    both = snapshots.unionByName(touched.select("msg_offset", "is_new"), allowMissingColumns=True)
+    both = snapshots.unionByName(touched.select("timestamp_unix", "msg_offset", "is_new"), allowMissingColumns=True)
     return start(both, step, warehouse.checkpoint("dedupe-recent"), every, output_mode="update")
 
 

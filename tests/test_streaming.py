@@ -162,6 +162,21 @@ def test_bounded_dedupe_forgets_old_times_without_repeating_them(deliver, wareho
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+def test_bounded_dedupe_remembers_a_batch_that_stopped_after_its_write(deliver, warehouse, monkeypatch):
+    append = tables.Table.append
+
+    def append_and_stop(*arguments):
+        append(*arguments)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(tables.Table, "append", append_and_stop)
+        deliver(dedupe.dedupe_recent, status_messages=[message(1, snapshot("a", 100))])
+    deliver(dedupe.dedupe_recent, status_messages=[message(2, snapshot("b", 100)), message(3, snapshot("c", 200))])
+    survivors = warehouse.table("timely_snapshots").read().select("timestamp_unix", "msg_offset", "oid")
+    assert_same_rows(survivors, [(100, 1, "a"), (200, 3, "c")])
+
+
 def test_bounded_dedupe_keeps_every_time_of_a_backlog(spark, sample_dir):
     expected = sql_result(sample_dir, "stream_snapshot_dedupe").drop_columns("timestamp_text")
     assert_same_rows(dedupe.stream_dedupe_bounded_state(spark, sample_dir), expected)

@@ -77,3 +77,9 @@ def test_the_archives_inventory_sorts_no_entries(spark, wordy_dir, capsys):
     sorted_columns = re.findall(r"\) Sort\nInput .*", capsys.readouterr().out)
     assert sorted_columns and "lines#" not in "".join(sorted_columns)
     assert_same_rows(inventory, sql_result(wordy_dir, "snapshot_archive_append"))
+
+
+def test_bounded_dedupe_caches_nothing(spark, wordy_dir, cached_sizes):
+    expected = sql_result(wordy_dir, "stream_snapshot_dedupe").drop_columns("timestamp_text")
+    assert_same_rows(QUERIES["stream_dedupe_bounded_state"](spark, wordy_dir), expected)
+    assert cached_sizes == []
