@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from railgauge.functions.status import entry_count, text_chars
 from railgauge.operators.lookup import rows_after
-from railgauge.session import cached, local_rows
+from railgauge.session import cached, local_rows, small_partitions
 from railgauge.sources.exports import Sink
-from railgauge.sources.inputs import read_table, read_tables
+from railgauge.sources.inputs import read_table, read_tables, tasks_filled
 from railgauge.sources.messages import decode_snapshots, encode_snapshots
 from railgauge.sources.warehouse import Warehouse, without_accepted_source
 
@@ -42,7 +42,7 @@ def publish(
     log, topic = warehouse.table("cursor_log"), warehouse.topic("status_messages")
     cursor = highest_cursor(cursor_log.unionByName(log.read()))
     pending = rows_after(snapshots, "timestamp_unix", cursor)
-    found, reached = pending.agg(F.count("*"), F.max("timestamp_unix")).first()
+    found, reached, tasks = encode_snapshots(pending).agg(F.count("*"), F.max("timestamp_unix"), tasks_filled()).first()
 
     run = f"after-{cursor}-attempt"
     unsent = found
@@ -50,7 +50,8 @@ def publish(
         pending = pending.join(topic.read_loads(*loads).selectExpr("msg_key AS oid"), "oid", "left_anti")
         unsent = pending.count()
     if unsent:
-        loads.append(topic.send(encode_snapshots(pending.orderBy("timestamp_unix", "oid")), f"{run}-{len(loads)}"))
+        with small_partitions(pending.sparkSession, tasks):
+            loads.append(topic.send(encode_snapshots(pending.orderBy("timestamp_unix", "oid")), f"{run}-{len(loads)}"))
     if sink:
         for load in loads:
             warehouse.deliver("status_messages", load, sink)

@@ -96,14 +96,16 @@ def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterato
 
 
 @contextmanager
-def small_partitions(spark: SparkSession) -> Iterator[None]:
+def small_partitions(spark: SparkSession, at_least: int = 1) -> Iterator[None]:
     """Have the block's shuffles aim at partitions of ``TASK_SHUFFLE_BYTES``, unless the session asks for less.
 
-    Spark goes by compressed bytes, and snapshots that repeat each other unpack to many times as much.
+    Spark goes by compressed bytes, and snapshots that repeat each other unpack to many times as much. It merges the
+    partitions of a sort or an aggregation but never splits them, so these start from ``at_least`` partitions.
     """
-    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    asked = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name))
-    with session_setting(spark, name, min(asked, TASK_SHUFFLE_BYTES)):
+    size, count = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.shuffle.partitions"
+    asked = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(size))
+    partitions = max(int(spark.conf.get(count)), at_least)
+    with session_setting(spark, size, min(asked, TASK_SHUFFLE_BYTES)), session_setting(spark, count, partitions):
         yield
 
 

@@ -2,7 +2,7 @@
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.functions.basics import total
@@ -82,13 +82,18 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES // 2 else rows
 
 
+def tasks_filled() -> Column:
+    """An aggregate of messages: how many tasks their text fills, and at least one."""
+    return 1 + F.floor(total(F.octet_length("msg_value")) / TASK_TEXT_BYTES)
+
+
 def in_bounded_tasks(messages: DataFrame) -> DataFrame:
     """Deal out a batch of messages to as many tasks as their text fills. That takes one more scan.
 
     Their size on disk says little, as they may compress fiftyfold. Neighbours are alike and stay together, which
     keeps the shuffle small.
     """
-    tasks = 1 + messages.agg(total(F.octet_length("msg_value"))).first()[0] // TASK_TEXT_BYTES
+    tasks = messages.agg(tasks_filled()).first()[0]
     if tasks == 1:
         return use_all_cores(messages)
     cores = messages.sparkSession.sparkContext.defaultParallelism

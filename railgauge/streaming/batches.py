@@ -46,10 +46,11 @@ def usable_snapshots(decoded: DataFrame) -> DataFrame:
 def first_arrivals(snapshots: DataFrame, seen: Table, load: str) -> Iterator[DataFrame]:
     """The first message of each feed time that no earlier batch had. They count as seen once the block ends.
 
-    The times of ``snapshots`` are read beforehand, so these should come from a cache.
+    The times of ``snapshots`` are read beforehand, so these should come from a cache. The result and the block's
+    shuffles may have as many partitions as that cache, so a longer backlog makes more tasks and not larger ones.
     """
     unseen = seen.unknown(first_of_each_time(snapshots, "msg_offset"), load, near=snapshots)
-    with small_partitions(snapshots.sparkSession), cached(unseen) as fresh:
+    with small_partitions(snapshots.sparkSession, snapshots.rdd.getNumPartitions()), cached(unseen) as fresh:
         yield fresh
         seen.append(fresh, load)
 

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from railgauge.catalog import QUERIES
+from railgauge.jobs.publish import publish
+from railgauge.session import cached, session_setting
 from railgauge.sources import inputs
 from railgauge.sources.messages import decode_snapshots
+from railgauge.streaming.batches import first_arrivals
 from tests.support import assert_same_rows, at, message, snapshot, sql_result, table, tuples, write_table
 
 WORKS = "Track work. " * 5000
@@ -42,6 +45,17 @@ def cached_sizes(monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def few_tiny_partitions(spark):
+    """Four shuffle partitions that a handful of rows overfill, as a long backlog does to the usual ones."""
+    with (
+        session_setting(spark, "spark.sql.shuffle.partitions", 4),
+        session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", 100),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", 100),
+    ):
+        yield
+
+
 def test_a_backlog_is_decoded_by_as_many_tasks_as_its_text_fills(spark, monkeypatch):
     monkeypatch.setattr(inputs, "TASK_TEXT_BYTES", 20_000)
     backlog = table(spark, "status_messages", [message(offset, snapshot("a", 100)) for offset in range(10_000)])
@@ -50,6 +64,24 @@ def test_a_backlog_is_decoded_by_as_many_tasks_as_its_text_fills(spark, monkeypa
     assert sum(shares) == 10_000 and max(shares) < 1000
 
 
+def test_a_backlog_is_sent_in_order_by_as_many_tasks_as_it_fills(spark, warehouse, monkeypatch, few_tiny_partitions):
+    monkeypatch.setattr(inputs, "TASK_TEXT_BYTES", 10_000)
+    backlog = [snapshot(f"{poll:04d}", 90 * poll) for poll in range(1, 2001)]
+    publish(table(spark, "status_snapshots", backlog[::-1]), table(spark, "cursor_log", []), warehouse)
+    sent = warehouse.topic("status_messages").read()
+    assert [key for _, key in sorted(tuples(sent.select("msg_offset", "msg_key")))] == [row["oid"] for row in backlog]
+    assert max(count for _, count in tuples(sent.groupBy(F.input_file_name()).count())) < 250
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
+def test_first_arrivals_are_cached_by_as_many_tasks_as_their_batch(spark, warehouse, few_tiny_partitions):
+    times = spark.range(0, 4000, numPartitions=20).selectExpr("id % 2000 AS timestamp_unix", "id AS msg_offset")
+    with cached(times), first_arrivals(times, warehouse.state("enrich", "seen_times"), "backlog") as firsts:
+        assert_same_rows(firsts, [(time, time) for time in range(2000)])
+        assert max(count for _, count in tuples(firsts.groupBy(F.spark_partition_id()).count())) < 250
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
 def test_checking_messages_caches_no_notices(spark, wordy_dir, cached_sizes):
     assert_same_rows(QUERIES["message_decode"](spark, wordy_dir), sql_result(wordy_dir, "message_decode"))
     assert max(cached_sizes) < len(WORKS)
